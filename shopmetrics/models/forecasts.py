@@ -1,0 +1,97 @@
+"""Forecasts of customer spend and category traffic, returned beside what really happened."""
+
+from datetime import date, timedelta
+
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from shopmetrics.functions.events import is_sale
+from shopmetrics.operators.activity import daily_category_traffic
+from shopmetrics.operators.cleaning import drop_missing_keys
+from shopmetrics.operators.joins import attach
+from shopmetrics.operators.ordering import top_k
+from shopmetrics.workspace import checkpoint
+
+
+def customer_value_forecast(
+    cleaned: DataFrame, cutoff: date, horizon_days: int = 14, lookback_days: int = 28
+) -> DataFrame:
+    """What each user seen before ``cutoff`` is expected to spend in the days from it, and did spend.
+
+    The same question is first asked one horizon earlier, where the answer lies before the cutoff. A
+    Poisson regression learns it there from each user's recent events, sales and spend; its log link
+    keeps predictions positive and their total in line with the real one.
+    """
+
+    def outlook(origin: date) -> Column:
+        age = F.datediff(F.lit(origin), "date")
+        is_recent, is_ahead = age.between(1, lookback_days), age.between(1 - horizon_days, 0)
+        recent = [F.count_if(is_recent), F.count_if(is_recent & is_sale()), _spend(is_recent)]
+        return F.struct(
+            (F.max(age) > 0).alias("is_known"), F.array(*map(F.log1p, recent)).alias("recent"), _spend(is_ahead).alias("label")
+        )
+
+    users = checkpoint(
+        drop_missing_keys(cleaned)
+        .groupBy("user_id")
+        .agg(outlook(cutoff - timedelta(horizon_days)).alias("then"), outlook(cutoff).alias("now"))
+    )
+    training, current = (
+        users.select("user_id", f"{moment}.*").where("is_known").withColumn("features", array_to_vector("recent"))
+        for moment in ("then", "now")
+    )
+    spenders, mean_spend = training.agg(F.count_if(F.col("label") > 0), F.avg("label")).first()
+    if spenders > 1:
+        # Spend is fitted in units of its mean, so the penalty does not depend on the currency.
+        regression = GeneralizedLinearRegression(family="poisson", regParam=0.01, tol=1e-3)
+        model = regression.fit(training.withColumn("label", F.col("label") / mean_spend))
+        current, predicted = model.transform(current), F.col("prediction") * mean_spend
+    else:
+        predicted = F.expm1(F.col("recent")[2]) * horizon_days / lookback_days
+    return current.select("user_id", F.col("label").alias("actual_spend"), predicted.alias("predicted_spend"))
+
+
+def category_demand_forecast(cleaned: DataFrame, cutoff: date, horizon_days: int = 7, history_days: int = 56) -> DataFrame:
+    """Each top-level category's expected and real events on the days from ``cutoff``.
+
+    The forecast is the shop's current level, times its pattern over the week, times the category's
+    usual share. All three are medians over the last ``history_days`` dates on which the shop logged
+    anything, so that neither campaigns nor outages move them.
+    """
+    traffic = checkpoint(daily_category_traffic(cleaned))
+    history = traffic.where(F.col("event_date") < cutoff)
+    shop_days = history.groupBy("event_date").agg(F.sum("events").alias("total"))
+    days = checkpoint(top_k(shop_days, history_days, [F.desc("event_date")], rank="age"))
+    future = F.sequence(F.lit(cutoff), F.lit(cutoff + timedelta(horizon_days - 1)))
+
+    by_weekday = days.withColumn("weekday", F.weekday("event_date"))
+    usual = by_weekday.withColumn("usual", F.median("total").over(Window.partitionBy("weekday")))
+    level = usual.where(F.col("age") <= 14).agg(
+        F.median(F.col("total") / F.col("usual")).alias("level"), F.median("total").alias("any_day")
+    )
+    expected = F.col("share") * F.coalesce(F.col("level") * F.col("usual"), "any_day")
+    return (
+        attach(_usual_shares(history, days), level)
+        .withColumn("event_date", F.explode(future))
+        .withColumn("weekday", F.weekday("event_date"))
+        .join(usual.select("weekday", "usual").distinct(), "weekday", "left")
+        .join(traffic, ["main_category", "event_date"], "left")
+        .select("main_category", "event_date", F.zeroifnull("events").alias("actual_events"), expected.alias("predicted_events"))
+    )
+
+
+def _usual_shares(history: DataFrame, days: DataFrame) -> DataFrame:
+    """Each category's median ``share`` of the shop's events on the given days, counting its quiet days."""
+    calendar = days.agg(F.collect_list(F.struct("event_date", "total")).alias("days"))
+    gapless = attach(history.select("main_category").distinct(), calendar).select("main_category", F.inline("days"))
+    return (
+        gapless.join(history, ["main_category", "event_date"], "left")
+        .groupBy("main_category")
+        .agg(F.median(F.zeroifnull("events") / F.col("total")).alias("share"))
+    )
+
+
+def _spend(in_period: Column) -> Column:
+    return F.sum(F.when(in_period & is_sale(), F.col("price")).otherwise(0.0))

@@ -1,0 +1,45 @@
+"""Streaming de-duplication and distinct counts that stay balanced when one key is hot.
+
+``dropDuplicates`` on a stream shuffles every copy of a row to one task, and ``collect_set`` keeps a
+bestseller's whole audience in one state row. An aggregation instead collapses copies before the
+shuffle and keeps one small state row per key. It tells a new key by the times of the first and the
+latest batch that held it.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def first_occurrences(stream: DataFrame) -> DataFrame:
+    """In update mode: each distinct row once, in the batch that first holds it."""
+    seen = _with_batch_time(stream).groupBy(*stream.columns).agg(_is_new())
+    return seen.where("is_new").drop("is_new")
+
+
+def totals_and_members(stream: DataFrame, keys: Sequence[str], member: str, totals: Sequence[Column]) -> DataFrame:
+    """In update mode: the running ``totals`` of each changed group, and a row per member seen in it.
+
+    :func:`count_new_members` turns a batch of these into one row per group.
+    """
+    groups = _with_batch_time(stream).groupingSets([list(keys), [*keys, member]], *keys, member)
+    return groups.agg((F.grouping(member) == 1).alias("is_total"), _is_new(), *totals).drop(member)
+
+
+def count_new_members(batch: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """Each group's totals, with the number of members that it did not have before this batch."""
+    is_total = F.col("is_total")
+    totals = batch.drop(*keys, "is_total", "is_new").columns
+    return batch.groupBy(*keys).agg(
+        *[F.max(F.when(is_total, F.col(total))).alias(total) for total in totals],
+        F.count_if(F.col("is_new") & ~is_total).alias(name),
+    )
+
+
+def _with_batch_time(stream: DataFrame) -> DataFrame:
+    return stream.withColumn("_batch_time", F.current_timestamp())
+
+
+def _is_new() -> Column:
+    return (F.min("_batch_time") == F.max("_batch_time")).alias("is_new")
