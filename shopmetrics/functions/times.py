@@ -12,8 +12,8 @@ DAY = 86_400
 WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
 
 # Layouts of a date (2020-04-01) and of an event time (2020-04-01 13:05:09 UTC).
-DATE_LAYOUT = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
-TIME_LAYOUT = DATE_LAYOUT + " (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9] UTC"
+_DATE_LAYOUT = r"\d\d\d\d-\d\d-\d\d"
+_TIME_LAYOUT = _DATE_LAYOUT + r" (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d UTC"
 
 
 def _has_layout(text: Column, layout: str) -> Column:
@@ -21,18 +21,18 @@ def _has_layout(text: Column, layout: str) -> Column:
 
 
 def leading_date(text: Column) -> Column:
-    """The date in the first ten characters of a time; cheaper than parsing all of it."""
-    return F.substring(text, 1, 10).try_cast("date")
+    """The date with which a time's text begins; far cheaper than parsing all of it."""
+    return text.try_cast("date")
 
 
 def is_valid_time(text: Column) -> Column:
     """Whether text is a real instant written exactly as ``YYYY-MM-DD HH:MM:SS UTC``. Never null."""
-    return _has_layout(text, TIME_LAYOUT) & leading_date(text).isNotNull()
+    return _has_layout(text, _TIME_LAYOUT) & leading_date(text).isNotNull()
 
 
 def parse_event_time(text: Column, strict: bool = False) -> Column:
     """The instant that text names. Malformed text gives null, or fails the query if ``strict``."""
-    instant = F.when(_has_layout(text, TIME_LAYOUT), text.try_cast("timestamp"))
+    instant = F.when(_has_layout(text, _TIME_LAYOUT), text.try_cast("timestamp"))
     if not strict:
         return instant
     refusal = F.raise_error(F.concat(F.lit("Malformed event_time: "), text))
@@ -41,7 +41,7 @@ def parse_event_time(text: Column, strict: bool = False) -> Column:
 
 def parse_date(text: Column) -> Column:
     """The real date written exactly as ``YYYY-MM-DD``, else null."""
-    return F.when(_has_layout(text, DATE_LAYOUT), text.try_cast("date"))
+    return F.when(_has_layout(text, _DATE_LAYOUT), text.try_cast("date"))
 
 
 def time_slot(instant: Column, seconds: int) -> Column:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from shopmetrics.operators.cleaning import silver_events
 from shopmetrics.operators.profiling import malformed_times
 from shopmetrics.schemas import EVENT_COLUMNS
+from shopmetrics.session import isolated_session
 from shopmetrics.sources import files
 from shopmetrics.sources.csv import csv_scan
 from shopmetrics.sources.parquet import DatedTable, silver_table
@@ -67,7 +68,8 @@ def bronze_to_silver(
     """
     if files.contains(spark, output_path, input_path):
         raise ValueError(f"Replacing {output_path} would destroy the input {input_path}.")
-    raw = csv_scan(spark, input_path, allow_non_finite, multiline).select(*EVENT_COLUMNS)
+    # An observation leaves its session unserialisable, which would break MLlib models in the caller's.
+    raw = csv_scan(isolated_session(spark), input_path, allow_non_finite, multiline).select(*EVENT_COLUMNS)
     log.info("Read %s as %s", input_path, raw.schema.simpleString())
     tally = Observation()
     silver = replace_silver(raw if strict else raw.observe(tally, F.count("*").alias("rows")), output_path, strict)

@@ -2,12 +2,12 @@
 
 from datetime import date, timedelta
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopmetrics.functions.events import is_sale
+from shopmetrics.models.linear import fit_linear_predictor
 from shopmetrics.operators.activity import daily_category_traffic
 from shopmetrics.operators.cleaning import drop_missing_keys
 from shopmetrics.operators.joins import attach
@@ -30,7 +30,10 @@ def customer_value_forecast(
         is_recent, is_ahead = age.between(1, lookback_days), age.between(1 - horizon_days, 0)
         recent = [F.count_if(is_recent), F.count_if(is_recent & is_sale()), _spend(is_recent)]
         return F.struct(
-            (F.max(age) > 0).alias("is_known"), F.array(*map(F.log1p, recent)).alias("recent"), _spend(is_ahead).alias("label")
+            (F.max(age) > 0).alias("is_known"),
+            F.array(*map(F.log1p, recent)).alias("features"),
+            _spend(is_recent).alias("recent_spend"),
+            _spend(is_ahead).alias("label"),
         )
 
     users = checkpoint(
@@ -38,18 +41,16 @@ def customer_value_forecast(
         .groupBy("user_id")
         .agg(outlook(cutoff - timedelta(horizon_days)).alias("then"), outlook(cutoff).alias("now"))
     )
-    training, current = (
-        users.select("user_id", f"{moment}.*").where("is_known").withColumn("features", array_to_vector("recent"))
-        for moment in ("then", "now")
-    )
+    training = users.select("then.*").where("is_known")
+    current = users.select("user_id", "now.*").where("is_known")
     spenders, mean_spend = training.agg(F.count_if(F.col("label") > 0), F.avg("label")).first()
     if spenders > 1:
         # Spend is fitted in units of its mean, so the penalty does not depend on the currency.
         regression = GeneralizedLinearRegression(family="poisson", regParam=0.01, tol=1e-3)
-        model = regression.fit(training.withColumn("label", F.col("label") / mean_spend))
-        current, predicted = model.transform(current), F.col("prediction") * mean_spend
+        relative = training.withColumn("label", F.col("label") / mean_spend)
+        predicted = mean_spend * F.exp(fit_linear_predictor(regression, relative))
     else:
-        predicted = F.expm1(F.col("recent")[2]) * horizon_days / lookback_days
+        predicted = F.col("recent_spend") * horizon_days / lookback_days
     return current.select("user_id", F.col("label").alias("actual_spend"), predicted.alias("predicted_spend"))
 
 

@@ -3,12 +3,12 @@
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopmetrics.functions.events import CART, FUNNEL_STEPS, PURCHASE, VIEW, has_positive_price, is_type
 from shopmetrics.functions.times import event_date
+from shopmetrics.models.linear import fit_linear_predictor
 from shopmetrics.operators.cleaning import drop_missing_keys
 from shopmetrics.operators.joins import lookup
 from shopmetrics.workspace import checkpoint
@@ -45,10 +45,9 @@ def cart_purchase_propensity(silver: DataFrame, cutoff: date) -> DataFrame:
         "user_id_log_odds",
         "product_id_log_odds",
     )
-    examples = checkpoint(rated.select(*columns, "label", array_to_vector(features).alias("features")))
-    model = LogisticRegression(regParam=0.001, tol=1e-4).fit(examples.where(is_training))
-    scored = model.transform(examples.where(~is_training))
-    return scored.select(*columns, vector_to_array(F.col("probability"))[1].alias("probability"))
+    examples = checkpoint(rated.select(*columns, "label", features.alias("features")))
+    log_odds = fit_linear_predictor(LogisticRegression(regParam=0.001, tol=1e-4), examples.where(is_training))
+    return examples.where(~is_training).select(*columns, (1 / (1 + F.exp(-log_odds))).alias("probability"))
 
 
 def _cases(silver: DataFrame, cutoff: date) -> DataFrame:

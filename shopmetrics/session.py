@@ -34,11 +34,11 @@ def is_set(spark: SparkSession, key: str) -> bool:
     return spark.conf.get(key, None) is not None
 
 
-def isolated_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+def isolated_session(spark: SparkSession, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the same SQL settings plus ``settings``, but with its own views and functions."""
     session = spark.newSession()
     inherited = {key: value for key, value in spark.conf.getAll.items() if spark.conf.isModifiable(key)}
-    for key, value in {**inherited, **settings}.items():
+    for key, value in {**inherited, **(settings or {})}.items():
         session.conf.set(key, value)
     return session
 
