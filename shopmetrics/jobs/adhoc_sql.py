@@ -16,7 +16,6 @@ from shopmetrics.jobs.gold import SERVING_TABLE
 from shopmetrics.operators.ordering import running_totals
 from shopmetrics.session import isolated_session
 from shopmetrics.sources.parquet import gold_table
-from shopmetrics.sources.tables import literal_table
 from shopmetrics.workspace import scratch_folder
 
 log = logging.getLogger(__name__)
@@ -94,10 +93,11 @@ def answer_statements(console: GoldConsole, statements: DataFrame) -> DataFrame:
     asked = statements.select("statement_id", "sql_text").collect()
     paths = run_concurrently(spark, store_result, asked)
     answered = {statement.statement_id: path for statement, path in zip(asked, paths, strict=True) if path}
-    rows = spark.read.schema(_STORED_ROWS).parquet(*answered.values()) if answered else literal_table(spark, [], _STORED_ROWS)
+    rows = spark.read.schema(_STORED_ROWS).parquet(*answered.values())
     cells = (
         running_totals(rows, ["position"], {"rows": F.lit(1)}, by=["statement_id"])
-        .select("statement_id", (F.col("rows_before") + 1).alias("row_no"), F.posexplode("cells").alias("index", "cell"))
+        .withColumn("row_no", F.col("rows_before") + 1)
+        .select("statement_id", "row_no", F.posexplode("cells").alias("index", "cell"))
         .select("statement_id", "row_no", (F.col("index") + 1).alias("column_no"), "cell.*")
     )
     without_cells = statements.select("statement_id").subtract(rows.select("statement_id").distinct())

@@ -14,7 +14,7 @@ from shopmetrics import schemas
 from shopmetrics.errors import brief
 from shopmetrics.jobs.adhoc_sql import STATEMENT_ERRORS, GoldConsole, run_concurrently
 from shopmetrics.jobs.gold import SERVING_TABLE
-from shopmetrics.sources.tables import literal_table
+from shopmetrics.literals import literal_table
 
 LanguageModel = Callable[[str], str]
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopmetrics import schemas
+from shopmetrics.literals import literal_table
 from shopmetrics.operators import activity
 from shopmetrics.operators.cleaning import cleaned_events
 from shopmetrics.operators.funnel import funnel_rates
@@ -15,7 +16,6 @@ from shopmetrics.operators.profiling import null_counts
 from shopmetrics.operators.quantiles import quantiles, sorted_counts, value_counts
 from shopmetrics.sources.csv import csv_scan
 from shopmetrics.sources.parquet import parquet_scan, parquet_snapshot
-from shopmetrics.sources.tables import literal_table
 
 log = logging.getLogger(__name__)
 
@@ -57,7 +57,7 @@ def save_cleaned_snapshot(raw: DataFrame, prefix: str) -> Snapshot:
 def exploratory_report(spark: SparkSession, input_path: str, prefix: str, multiline: bool = False) -> DataFrame:
     """Snapshot a CSV export and return its headline figures as ``section``, ``label`` and ``value``.
 
-    The analyses read the snapshot, one column each, so the export is parsed and de-duplicated once.
+    The analyses read the snapshot, one column each, so the export is de-duplicated only once.
     """
     raw = csv_scan(spark, input_path, allow_non_finite=True, multiline=multiline).select(*schemas.EVENT_COLUMNS)
     snapshot = save_cleaned_snapshot(raw, prefix)

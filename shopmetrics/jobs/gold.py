@@ -41,6 +41,7 @@ def silver_to_gold(
     The metrics are computed once for both. Parquet is written first and is the record: the two writes
     are not atomic, and running the date again repairs the serving table.
     """
+    files.refuse_to_replace_input(spark, input_path, output_path)
     events = silver_table(spark, input_path).require().read_dates([day])
     event_count = events.count()
     metrics = checkpoint(gold_for_day(events, day))

@@ -8,10 +8,10 @@ from pyspark.sql.types import StructType
 
 from shopmetrics import schemas
 from shopmetrics.errors import SPARK_ERRORS, brief
+from shopmetrics.literals import literal_table
 from shopmetrics.operators.profiling import PREVIEW_ROWS
 from shopmetrics.sources import files
 from shopmetrics.sources.parquet import parquet_scan
-from shopmetrics.sources.tables import literal_table
 
 log = logging.getLogger(__name__)
 

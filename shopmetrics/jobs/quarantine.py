@@ -5,10 +5,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopmetrics.operators.cleaning import with_parsed_time
-from shopmetrics.operators.landing import check_lines
+from shopmetrics.operators.cleaning import with_parsed_numbers, with_parsed_time
+from shopmetrics.operators.landing import check_lines, file_headers
 from shopmetrics.schemas import EVENT_COLUMNS
-from shopmetrics.sources.csv import typed_fields
 from shopmetrics.sources.parquet import parquet_overwrite, parquet_scan
 from shopmetrics.workspace import checkpoint
 
@@ -27,12 +26,13 @@ def quarantine_lines(lines: DataFrame, output_dir: str) -> Validation:
     checked = checkpoint(check_lines(lines))
     passed = F.col("reason").isNull()
     records = checked.where(passed).select("file_name", "line_no", *EVENT_COLUMNS)
+    counts = checked.groupBy("file_name").agg(
+        F.count_if(passed).alias("accepted"), F.count("reason").alias("quarantined")
+    )
     tables = {
-        "accepted": with_parsed_time(typed_fields(records)),
+        "accepted": with_parsed_time(with_parsed_numbers(records)),
         "quarantine": checked.where(~passed).select("file_name", "line_no", "reason", "raw_line"),
-        "file_counts": checked.groupBy("file_name").agg(
-            F.count_if(passed).alias("accepted"), F.count("reason").alias("quarantined")
-        ),
+        "file_counts": file_headers(lines).select("file_name").join(counts, "file_name", "full").fillna(0),
     }
     stored = {}
     for name, rows in tables.items():

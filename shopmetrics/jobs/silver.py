@@ -66,8 +66,7 @@ def bronze_to_silver(
 
     ``allow_non_finite`` and ``multiline`` describe the export, as in :func:`csv_scan`.
     """
-    if files.contains(spark, output_path, input_path):
-        raise ValueError(f"Replacing {output_path} would destroy the input {input_path}.")
+    files.refuse_to_replace_input(spark, input_path, output_path)
     # An observation leaves its session unserialisable, which would break MLlib models in the caller's.
     raw = csv_scan(isolated_session(spark), input_path, allow_non_finite, multiline).select(*EVENT_COLUMNS)
     log.info("Read %s as %s", input_path, raw.schema.simpleString())

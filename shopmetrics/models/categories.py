@@ -12,6 +12,7 @@ from shopmetrics.workspace import checkpoint
 # How much each kind of company says about a product. The whole shop only breaks ties.
 _EVIDENCE_WEIGHTS = {"session": 1.0, "brand": 0.5, "price_band": 0.2, "shop": 0.01}
 _CIRCLE = ["evidence", "circle"]
+_LABEL = ["product_id", "known_category"]
 
 
 def missing_category_prediction(cleaned: DataFrame) -> DataFrame:
@@ -24,29 +25,8 @@ def missing_category_prediction(cleaned: DataFrame) -> DataFrame:
     """
     events = drop_missing_keys(cleaned, ["product_id"])
     products = checkpoint(_usual_attributes(events))
-    sessions = events.select("product_id", F.lit("session").alias("evidence"), F.col("user_session").alias("circle"))
-    labels = products.select("product_id", "known_category")
-    members = checkpoint(
-        lookup(sessions.distinct(), labels, ["product_id"])
-        .unionByName(products.withColumn("shop", F.lit("")).unpivot(labels.columns, ["brand", "price_band", "shop"], *_CIRCLE))
-        .where(F.col("circle").isNotNull())
-    )
-    mixes = (
-        members.where(F.col("known_category").isNotNull())
-        .groupBy(*_CIRCLE, F.col("known_category").alias("category"))
-        .count()
-        .groupBy(*_CIRCLE)
-        .agg(F.sum("count").alias("labelled"), F.collect_list(F.struct("category", "count")).alias("mix"))
-    )
-    alike = F.col("count") - F.col("category").eqNullSafe(F.col("known_category")).cast("int")
-    others = F.col("labelled") - F.col("known_category").isNotNull().cast("int")
-    votes = (
-        lookup(members, mixes, _CIRCLE)
-        .select("*", F.inline("mix"))
-        .groupBy("product_id", "category")
-        .agg(*[F.sum(F.when(F.col("evidence") == name, alike / (others + 1)).otherwise(0.0)).alias(name) for name in _EVIDENCE_WEIGHTS])
-    )
-    return labels.join(_winners(votes), "product_id", "left")
+    predictions = _winners(_votes(checkpoint(_circle_members(events, products))))
+    return products.select(*_LABEL).join(predictions, "product_id", "left")
 
 
 def _usual_attributes(events: DataFrame) -> DataFrame:
@@ -65,9 +45,35 @@ def _usual_attributes(events: DataFrame) -> DataFrame:
     )
 
 
+def _circle_members(events: DataFrame, products: DataFrame) -> DataFrame:
+    """Each product, with its label, once for every ``circle`` of every kind of ``evidence`` that holds it."""
+    sessions = events.select("product_id", F.lit("session").alias("evidence"), F.col("user_session").alias("circle"))
+    attributes = products.withColumn("shop", F.lit("")).unpivot(_LABEL, ["brand", "price_band", "shop"], *_CIRCLE)
+    labelled_sessions = lookup(sessions.distinct(), products.select(*_LABEL), ["product_id"])
+    return labelled_sessions.unionByName(attributes.where(F.col("circle").isNotNull()))
+
+
+def _votes(members: DataFrame) -> DataFrame:
+    """Per product and ``category``, the votes of its circles, in one column per kind of evidence."""
+    label = F.col("known_category")
+    mixes = (
+        members.where(label.isNotNull())
+        .groupBy(*_CIRCLE, label.alias("category"))
+        .count()
+        .groupBy(*_CIRCLE)
+        .agg(F.sum("count").alias("labelled"), F.collect_list(F.struct("category", "count")).alias("mix"))
+    )
+    others_alike = F.col("count") - F.col("category").eqNullSafe(label).cast("int")
+    others = F.col("labelled") - label.isNotNull().cast("int")
+    vote = others_alike / (others + 1)
+    tallies = [F.sum(F.when(F.col("evidence") == kind, vote).otherwise(0.0)).alias(kind) for kind in _EVIDENCE_WEIGHTS]
+    return lookup(members, mixes, _CIRCLE).select("*", F.inline("mix")).groupBy("product_id", "category").agg(*tallies)
+
+
 def _winners(votes: DataFrame) -> DataFrame:
     """The category with the best weighted share of the votes; a kind with few votes counts for less."""
     product = Window.partitionBy("product_id")
-    score = sum(weight * F.col(name) / (F.sum(name).over(product) + 0.5) for name, weight in _EVIDENCE_WEIGHTS.items())
-    best = top_k_per_group(votes.withColumn("score", F.round(score, 12)), 1, ["product_id"], [F.desc("score"), "category"])
+    shares = [weight * F.col(kind) / (F.sum(kind).over(product) + 0.5) for kind, weight in _EVIDENCE_WEIGHTS.items()]
+    scored = votes.withColumn("score", F.round(sum(shares), 12))
+    best = top_k_per_group(scored, 1, ["product_id"], [F.desc("score"), "category"])
     return best.select("product_id", F.col("category").alias("predicted_category"))

@@ -14,6 +14,9 @@ from shopmetrics.operators.joins import attach
 from shopmetrics.operators.ordering import top_k
 from shopmetrics.workspace import checkpoint
 
+# The shop's current level of traffic is taken from this many of its latest days.
+_LEVEL_DAYS = 14
+
 
 def customer_value_forecast(
     cleaned: DataFrame, cutoff: date, horizon_days: int = 14, lookback_days: int = 28
@@ -37,7 +40,7 @@ def customer_value_forecast(
         )
 
     users = checkpoint(
-        drop_missing_keys(cleaned)
+        drop_missing_keys(cleaned, ["user_id", "date"])
         .groupBy("user_id")
         .agg(outlook(cutoff - timedelta(horizon_days)).alias("then"), outlook(cutoff).alias("now"))
     )
@@ -54,7 +57,9 @@ def customer_value_forecast(
     return current.select("user_id", F.col("label").alias("actual_spend"), predicted.alias("predicted_spend"))
 
 
-def category_demand_forecast(cleaned: DataFrame, cutoff: date, horizon_days: int = 7, history_days: int = 56) -> DataFrame:
+def category_demand_forecast(
+    cleaned: DataFrame, cutoff: date, horizon_days: int = 7, history_days: int = 56
+) -> DataFrame:
     """Each top-level category's expected and real events on the days from ``cutoff``.
 
     The forecast is the shop's current level, times its pattern over the week, times the category's
@@ -69,7 +74,7 @@ def category_demand_forecast(cleaned: DataFrame, cutoff: date, horizon_days: int
 
     by_weekday = days.withColumn("weekday", F.weekday("event_date"))
     usual = by_weekday.withColumn("usual", F.median("total").over(Window.partitionBy("weekday")))
-    level = usual.where(F.col("age") <= 14).agg(
+    level = usual.where(F.col("age") <= _LEVEL_DAYS).agg(
         F.median(F.col("total") / F.col("usual")).alias("level"), F.median("total").alias("any_day")
     )
     expected = F.col("share") * F.coalesce(F.col("level") * F.col("usual"), "any_day")
@@ -79,7 +84,8 @@ def category_demand_forecast(cleaned: DataFrame, cutoff: date, horizon_days: int
         .withColumn("weekday", F.weekday("event_date"))
         .join(usual.select("weekday", "usual").distinct(), "weekday", "left")
         .join(traffic, ["main_category", "event_date"], "left")
-        .select("main_category", "event_date", F.zeroifnull("events").alias("actual_events"), expected.alias("predicted_events"))
+        .withColumns({"actual_events": F.zeroifnull("events"), "predicted_events": expected})
+        .select("main_category", "event_date", "actual_events", "predicted_events")
     )
 
 

@@ -19,6 +19,7 @@ def price_response_model(cleaned: DataFrame) -> DataFrame:
 
     A case is a product viewed in a session, at the lowest price shown there. ``intercept`` and
     ``slope`` are null where the price separates bought from unbought cases, as no best fit exists.
+    Repeated events change nothing, so they need not be removed first.
     """
     cells = checkpoint(_cells(cleaned))
     x_bought = F.when(F.col("bought") > 0, F.col("x"))

@@ -1,8 +1,8 @@
 """Item-to-item recommendations.
 
 Scoring every product for every user, as matrix factorisation does, grows with users times products.
-Here each product has a short list of neighbours, and a user's scores come from the lists of the
-products that they know, so the work grows with the history alone.
+Here a product's neighbours are those that take a noticeable share of the traffic around it. A user's
+scores come from the neighbours of the products that they know, so the work grows with the history alone.
 """
 
 from datetime import date
@@ -20,11 +20,11 @@ from shopmetrics.workspace import checkpoint
 _PAIR = ["user_id", "product_id"]
 
 # Imagined moves added to each product's total, so that a rarely seen product has a weak say.
-_PRIOR_MOVES = 10
+_PRIOR_MOVES = 30
 
 
 def product_recommendations(
-    silver: DataFrame, cutoff: date, k: int = 10, bestsellers: int = 10, neighbours: int = 20
+    silver: DataFrame, cutoff: date, k: int = 10, bestsellers: int = 10, min_affinity: float = 0.01
 ) -> DataFrame:
     """``k`` products for each user that are new to them and not among the most popular ``bestsellers``.
 
@@ -42,7 +42,7 @@ def product_recommendations(
         .select("product_id", (F.col("popularity") - bestsellers).alias("popularity"))
     )
     scores = (
-        lookup(known, _neighbours(history, eligible, neighbours), ["product_id"])
+        lookup(known, _neighbours(history, eligible, min_affinity), ["product_id"])
         .groupBy("user_id", F.col("neighbour").alias("product_id"))
         .agg(F.round(F.sum(F.col("interest") * F.col("affinity")), 12).alias("score"))
     )
@@ -51,17 +51,22 @@ def product_recommendations(
     return recommended.select("user_id", "rank", "product_id", "score")
 
 
-def _neighbours(history: DataFrame, eligible: DataFrame, count: int) -> DataFrame:
-    """For each product, the eligible ones most often met just before or after it, with their ``affinity``."""
+def _neighbours(history: DataFrame, eligible: DataFrame, min_affinity: float) -> DataFrame:
+    """For each product, the eligible ones met just before or after it; ``affinity`` is their share of such moves."""
     earlier, later = F.col("previous_product_id"), F.col("product_id")
-    directions = [F.struct(a.alias("product_id"), b.alias("neighbour")) for a, b in ((earlier, later), (later, earlier))]
+    both_ways = F.array(
+        F.struct(earlier.alias("product_id"), later.alias("neighbour")),
+        F.struct(later.alias("product_id"), earlier.alias("neighbour")),
+    )
     steps = with_previous_product(history, "user_id").where(earlier != later)
-    moves = checkpoint(steps.select(F.inline(F.array(*directions))).groupBy("product_id", "neighbour").count())
-    allowed = lookup(moves, eligible.select(F.col("product_id").alias("neighbour")), ["neighbour"], "semi")
-    closest = top_k_per_group(allowed, count, ["product_id"], [F.desc("count"), "neighbour"])
+    moves = steps.select(F.inline(both_ways)).groupBy("product_id", "neighbour").count()
+    moves = checkpoint(lookup(moves, eligible.select(F.col("product_id").alias("neighbour")), ["neighbour"], "semi"))
     totals = moves.groupBy("product_id").agg(F.sum("count").alias("total"))
-    affinity = F.col("count") / (F.col("total") + _PRIOR_MOVES)
-    return lookup(closest, totals, ["product_id"]).select("product_id", "neighbour", affinity.alias("affinity"))
+    return (
+        lookup(moves, totals, ["product_id"])
+        .select("product_id", "neighbour", (F.col("count") / (F.col("total") + _PRIOR_MOVES)).alias("affinity"))
+        .where(F.col("affinity") >= min_affinity)
+    )
 
 
 def _popular_fill(known: DataFrame, personal: DataFrame, eligible: DataFrame, k: int) -> DataFrame:

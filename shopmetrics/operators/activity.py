@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopmetrics.functions.events import PURCHASE, is_type
+from shopmetrics.functions.events import PURCHASE, is_type, sums
 from shopmetrics.functions.times import weekday_name
 from shopmetrics.operators.cleaning import drop_missing_keys, exclude_unknown
 from shopmetrics.operators.joins import attach
@@ -53,24 +53,31 @@ def events_per_hour(cleaned: DataFrame) -> DataFrame:
 
 def weekday_hour_activity(cleaned: DataFrame) -> DataFrame:
     """Events, purchases and users for all 168 hours of the week, and events per observed date."""
-    timed = drop_missing_keys(cleaned, ["event_time"]).withColumn("weekday", F.weekday("date"))
-    busy = timed.groupBy("weekday", "hour_of_day").agg(
-        F.count("*").alias("events"),
-        F.count_if(is_type(PURCHASE)).alias("purchases"),
-        F.count_distinct("user_id").alias("users"),
+    hour = ["weekday", "hour_of_day"]
+    # Users are counted per hour and dates per weekday; grouping sets get both from one pass.
+    parts = (
+        cleaned.withColumn("weekday", F.weekday("date"))
+        .groupingSets([[*hour, "user_id"], ["weekday", "date"]], *hour, "user_id", "date")
+        .agg(F.count("*").alias("events"), F.count_if(is_type(PURCHASE)).alias("purchases"))
     )
-    dates = timed.groupBy("weekday").agg(F.count_distinct("date").alias("dates"))
-    week = cleaned.sparkSession.range(0, 7, 1, 1).select(
-        F.col("id").cast("int").alias("weekday"), F.explode(F.lit(list(range(24)))).alias("hour_of_day")
+    whole_week = cleaned.sparkSession.range(0, 7, 1, 1).select(
+        F.col("id").cast("int").alias("weekday"), F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour_of_day")
     )
-    filled = week.join(busy, ["weekday", "hour_of_day"], "left").fillna(0).join(dates, "weekday", "left")
-    return filled.select(
+    hours = (
+        parts.unionByName(whole_week, allowMissingColumns=True)
+        .groupBy(*hour)
+        .agg(*sums("events", "purchases"), F.count("user_id").alias("users"), F.count("date").alias("dates"))
+        .withColumn("dates", F.sum("dates").over(Window.partitionBy("weekday")))
+        .where(F.col("hour_of_day").isNotNull())
+        .fillna(0, ["events", "purchases"])
+    )
+    return hours.select(
         weekday_name(F.col("weekday")).alias("day_of_week"),
         "hour_of_day",
         "events",
         "purchases",
         "users",
-        (F.col("events") / F.col("dates")).alias("events_per_date"),
+        F.try_divide("events", "dates").alias("events_per_date"),
     )
 
 
@@ -84,7 +91,8 @@ def active_users(silver: DataFrame, spans: tuple[int, ...] = (1, 7, 30)) -> Data
     longest = max(spans)
     history = Window.partitionBy("user_id").orderBy("event_date")
     gap = F.datediff(F.lead("event_date").over(history), "event_date")
-    active_days = silver.select("user_id", "event_date").distinct().select(
+    user_days = silver.select("user_id", "event_date").distinct()
+    active_days = user_days.select(
         "event_date",
         F.least(gap, F.lit(longest)).alias("stands_for"),
         F.lag("event_date").over(history).isNull().alias("is_first"),
@@ -105,16 +113,12 @@ def daily_category_traffic(cleaned: DataFrame) -> DataFrame:
     return events_by(cleaned, "main_category", "date").withColumnRenamed("date", "event_date")
 
 
-def traffic_spikes(
-    cleaned: DataFrame, lookback_days: int = 14, min_days: int = 7, factor: float = 2.0
-) -> DataFrame:
+def traffic_spikes(cleaned: DataFrame, lookback_days: int = 14, min_days: int = 7, factor: float = 2.0) -> DataFrame:
     """Each category's daily events against the median of its recent active days.
 
     A day is a spike if it reaches ``factor`` times that baseline, which takes ``min_days`` of history.
     """
-    recent = (
-        Window.partitionBy("main_category").orderBy(F.unix_date("event_date")).rangeBetween(-lookback_days, -1)
-    )
+    recent = Window.partitionBy("main_category").orderBy(F.unix_date("event_date")).rangeBetween(-lookback_days, -1)
     counts, days = F.col("recent"), F.size("recent")
     middle = (F.get(counts, F.shiftright(days - 1, 1)) + F.get(counts, F.shiftright(days, 1))) / 2
     return (

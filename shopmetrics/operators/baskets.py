@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopmetrics.functions.events import PURCHASE, is_type
+from shopmetrics.literals import literal_table
 from shopmetrics.operators.cleaning import drop_missing_keys
 from shopmetrics.operators.graphs import connected_components
 from shopmetrics.operators.joins import lookup, with_count
 from shopmetrics.operators.overlaps import both_directions, nearest_by_cosine, repeated_pairs, similar_by_jaccard
-from shopmetrics.sources.tables import literal_table
 from shopmetrics.workspace import checkpoint
 
 
@@ -44,9 +44,8 @@ def frequent_baskets(silver: DataFrame, min_baskets: int = 3, one_in: int = 10_0
     total = _count_groups(baskets)
     needed = max(min_baskets, math.ceil(total / one_in))
     common = checkpoint(_items_of_size(baskets, needed))
-    pairs = both_directions(repeated_pairs(common).where(F.col("shared") >= needed)).where(
-        F.struct("item_size", "item") < F.struct(F.col("other_size").alias("item_size"), F.col("other_item").alias("item"))
-    )
+    is_rarer = F.array("item_size", "item") < F.array("other_size", "other_item")
+    pairs = both_directions(repeated_pairs(common).where(F.col("shared") >= needed)).where(is_rarer)
     possible = lookup(common, pairs.select("item", "other_item"), ["item"])
     present = lookup(possible, common.withColumnRenamed("item", "other_item"), ["group", "other_item"])
     transactions = checkpoint(

@@ -19,7 +19,8 @@ def unbought_carts(silver: DataFrame) -> DataFrame:
     keys = ["user_id", "product_id", "event_date"]
     events = drop_missing_keys(silver, ["product_id"])
     time, carted_at = F.col("event_time"), F.col("carted_at")
-    carts = events.where(is_type(CART)).groupBy(*keys, time.alias("carted_at")).agg(F.max(finite_price()).alias("price"))
+    cart_events = events.where(is_type(CART))
+    carts = cart_events.groupBy(*keys, time.alias("carted_at")).agg(F.max(finite_price()).alias("price"))
     purchases = (
         events.where(is_type(PURCHASE))
         .withColumn("days_later", F.explode(F.lit([0, 1])))

@@ -74,7 +74,7 @@ def price_elasticity(cleaned: DataFrame) -> DataFrame:
     """
     product = ["main_category", "product_id"]
     observations = (
-        drop_missing_keys(cleaned.where(has_positive_price()), ["event_time", "product_id"])
+        drop_missing_keys(cleaned.where(has_positive_price()), ["date", "product_id"])
         .groupBy(*product, "price")
         .agg(F.count_if(is_type(PURCHASE)).alias("purchases"), F.count_distinct("date").alias("days"))
         .where(F.col("purchases") > 0)

@@ -8,14 +8,13 @@ and repeats are removed.
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopmetrics.functions import times
 from shopmetrics.functions.events import UNKNOWN, id_to_string, main_category
-from shopmetrics.schemas import EVENT_COLUMNS
-
-LABEL_COLUMNS = ("category_code", "brand")
+from shopmetrics.functions.fields import parse_decimal, parse_integer
+from shopmetrics.schemas import EVENT_COLUMNS, ID_COLUMNS, LABEL_COLUMNS
 
 
 def drop_missing_keys(events: DataFrame, keys: Sequence[str] = ("event_time", "user_id")) -> DataFrame:
@@ -40,6 +39,12 @@ def exclude_unknown(events: DataFrame, column: str) -> DataFrame:
     return events.where(F.col(column) != UNKNOWN)
 
 
+def with_parsed_numbers(fields: DataFrame, allow_non_finite: bool = False) -> DataFrame:
+    """Convert the numeric event columns from text. A bad field becomes null and harms no other."""
+    ids = {name: parse_integer(F.col(name)) for name in ID_COLUMNS}
+    return fields.withColumns({**ids, "price": parse_decimal(F.col("price"), allow_non_finite)})
+
+
 def with_parsed_time(raw: DataFrame, strict: bool = False) -> DataFrame:
     """Turn ``event_time`` into an instant; a malformed one becomes null, or fails if ``strict``."""
     return raw.withColumn("event_time", times.parse_event_time(F.col("event_time"), strict))
@@ -77,13 +82,10 @@ def with_text_category_id(events: DataFrame) -> DataFrame:
     return events.withColumn("category_id", id_to_string(F.col("category_id")))
 
 
-def cleaned_events(raw: DataFrame) -> DataFrame:
-    """Distinct events with a session, plus ``main_category`` and the calendar columns.
-
-    Everything that widens a row happens after the one shuffle.
-    """
+def with_analysis_columns(events: DataFrame) -> DataFrame:
+    """Turn ``category_id`` into text, and add ``main_category`` and the calendar columns."""
     instant = F.col("event_time")
-    return with_text_category_id(drop_duplicates(standardised_events(raw))).withColumns(
+    return with_text_category_id(events).withColumns(
         {
             "main_category": main_category(),
             "day_of_week": times.day_of_week(instant),
@@ -91,3 +93,27 @@ def cleaned_events(raw: DataFrame) -> DataFrame:
             "date": times.event_date(instant),
         }
     )
+
+
+def cleaned_events(raw: DataFrame) -> DataFrame:
+    """Distinct events with a session. The columns that widen a row are added after the one shuffle."""
+    return with_analysis_columns(drop_duplicates(standardised_events(raw)))
+
+
+def cleaned_columns(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Some columns of :func:`cleaned_events`, for an analysis that has no use for the others.
+
+    Repeats are recognised by their :func:`fingerprint`, so the other columns stay out of the shuffle.
+    """
+    events = with_analysis_columns(standardised_events(raw).select("*", *fingerprint(EVENT_COLUMNS)))
+    return drop_duplicates(events.select("fingerprint_0", "fingerprint_1", *columns)).select(*columns)
+
+
+def fingerprint(columns: Sequence[str]) -> list[Column]:
+    """A 128-bit hash of some columns, in two halves, that is equal wherever ``distinct`` sees equal rows.
+
+    The chance that any two of a trillion different rows share one is about 1 in 10**15.
+    """
+    # Spark's hashes skip nulls, so without the flags (null, 7) would hash like (7, null).
+    parts = [part for name in columns for part in (F.isnull(name), F.col(name))]
+    return [F.xxhash64(F.lit(half), *parts).alias(f"fingerprint_{half}") for half in range(2)]

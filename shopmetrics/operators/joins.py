@@ -12,14 +12,13 @@ def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str
     """Join on ``keys``, nulls matching nulls, in a shape that adaptive execution can split.
 
     Spark splits a skewed join only if both sides come straight from a shuffle and nothing later
-    relies on its partitioning. Joining rows to their own aggregate breaks both conditions. Joining
-    on a struct of the keys gives the join shuffles of its own, so hot keys are split; a dimension
-    that turns out small is still broadcast, by its measured size.
+    relies on its partitioning. Joining rows to their own aggregate breaks both conditions. A
+    null-safe join is keyed differently from any aggregate and gets shuffles of its own, so hot keys
+    are split. A dimension that turns out small is still broadcast, by its measured size.
     """
     aliases = {key: f"_matched_{key}" for key in keys}
-    matched = F.struct(*[F.col(alias).alias(key) for key, alias in aliases.items()])
-    joined = facts.join(dimension.withColumnsRenamed(aliases), F.struct(*keys) == matched, how)
-    return joined.drop(*aliases.values())
+    same_keys = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
+    return facts.join(dimension.withColumnsRenamed(aliases), same_keys, how).drop(*aliases.values())
 
 
 def attach(rows: DataFrame, summary: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -43,7 +42,8 @@ def tiled_self_join(rows: DataFrame, keys: Sequence[str], member: str) -> DataFr
     ``rows`` down to those that can yield a result.
     """
     bands = F.ceil(F.col("_members") / _TILE_SIDE)
-    banded = with_count(rows, keys, "_members").where(F.col("_members") > 1).select(
+    accompanied = with_count(rows, keys, "_members").where(F.col("_members") > 1)
+    banded = accompanied.select(
         *keys,
         F.struct(*rows.columns).alias("row"),
         F.pmod(F.xxhash64(member), bands).alias("own_band"),

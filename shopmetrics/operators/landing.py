@@ -6,17 +6,21 @@ from pyspark.sql import functions as F
 from shopmetrics.functions.fields import has_balanced_quotes, is_blank, parse_decimal, parse_integer, split_fields
 from shopmetrics.functions.times import is_valid_time
 from shopmetrics.operators.joins import lookup
-from shopmetrics.schemas import EVENT_COLUMNS
-from shopmetrics.sources.csv import ID_COLUMNS
+from shopmetrics.schemas import EVENT_COLUMNS, ID_COLUMNS
 
 # Inferred types, narrowest first. Each numeric type holds those before it.
 _TYPES = ("int", "bigint", "double", "timestamp", "string")
 
 
+def file_headers(lines: DataFrame) -> DataFrame:
+    """The first line of every file."""
+    return lines.where(F.col("line_no") == 1).select("file_name", "raw_line")
+
+
 def check_lines(lines: DataFrame) -> DataFrame:
     """Every line after the header with its nine fields as text, and the first ``reason`` to reject it."""
     line = F.col("raw_line")
-    headers = _headers(lines).withColumn("is_header", F.lit(True))
+    headers = file_headers(lines).withColumn("is_header", F.lit(True))
     split = (
         lookup(_records(lines), headers, ["file_name", "raw_line"], "left")
         .withColumn("fields", split_fields(line))
@@ -43,7 +47,7 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
     Blank lines and repeated headers are skipped, and a column without values is a string.
     """
     line, value = F.col("raw_line"), F.col("value")
-    records = lookup(_records(lines).where(~is_blank(line)), _headers(lines), ["file_name", "raw_line"], "anti")
+    records = lookup(_records(lines).where(~is_blank(line)), file_headers(lines), ["file_name", "raw_line"], "anti")
     values = _fields(records, "value").where(value != "").withColumn("integer", parse_integer(value))
     kind = (
         F.when(F.col("integer").try_cast("int").isNotNull(), _TYPES.index("int"))
@@ -59,7 +63,8 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
     )
     widest = F.col("widest")
     fits_all = (widest == F.col("narrowest")) | (widest <= _TYPES.index("double"))
-    return _fields(_headers(lines), "column_name").join(seen, ["file_name", "position"], "left").select(
+    columns = _fields(file_headers(lines), "column_name")
+    return columns.join(seen, ["file_name", "position"], "left").select(
         "file_name",
         "position",
         "column_name",
@@ -68,10 +73,6 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
     )
 
 
-def _headers(lines: DataFrame) -> DataFrame:
-    return lines.where(F.col("line_no") == 1).select("file_name", "raw_line")
-
-
 def _records(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("line_no") > 1).select("file_name", "line_no", "raw_line")
 

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopmetrics.functions.events import is_finite
+from shopmetrics.literals import literal_table
 from shopmetrics.operators.quantiles import box_stats, quantiles, sorted_counts, value_counts
-from shopmetrics.sources.tables import literal_table
 from shopmetrics.workspace import checkpoint
 
 # The quantile above which prices are trimmed, and the resolution of the two price charts.

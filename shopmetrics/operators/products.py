@@ -53,27 +53,35 @@ def product_catalog(silver: DataFrame) -> DataFrame:
 def product_price_history(silver: DataFrame) -> DataFrame:
     """Each product's periods of constant price, with the change from the period before.
 
-    Unchanged prices are first dropped day by day, so the pass over a product's whole history sees
-    only its changes and one row per day, however popular the product is.
+    Periods are found day by day. Only the first and last of each day then meet in one task to be
+    linked across midnight, however popular the product is and however often its price changes.
     """
-
-    def changes(prices: DataFrame, *within: str) -> DataFrame:
-        previous = F.lag("price").over(Window.partitionBy(*within).orderBy("valid_from"))
-        return prices.withColumn("previous", previous).where(~F.col("price").eqNullSafe(F.col("previous")))
-
-    per_second = (
+    start, end, price, previous = map(F.col, ("valid_from", "valid_to", "price", "previous"))
+    is_change = ~price.eqNullSafe(previous)
+    within_day = Window.partitionBy("product_id", "event_date").orderBy(start)
+    daily = (
         _with_product(silver)
         .where(has_positive_price())
         .groupBy("product_id", "event_date", F.col("event_time").alias("valid_from"))
-        .agg(F.max("price").alias("price"))
+        .agg(F.max(price).alias("price"))
+        .withColumn("previous", F.lag(price).over(within_day))
+        .where(is_change)
+        .withColumn("valid_to", F.lead(start).over(within_day))
     )
-    return changes(changes(per_second, "product_id", "event_date"), "product_id").select(
-        "product_id",
-        "valid_from",
-        F.lead("valid_from").over(Window.partitionBy("product_id").orderBy("valid_from")).alias("valid_to"),
-        "price",
-        percent(F.col("price") - F.col("previous"), F.col("previous")).alias("change_pct"),
+
+    is_settled = previous.isNotNull() & end.isNotNull()
+    product = Window.partitionBy("product_id")
+    later_periods = product.orderBy(start.desc()).rowsBetween(Window.unboundedPreceding, -1)
+    # Where a day opens at the price of the day before, the next change comes when that period ends.
+    next_change = F.min(F.when(is_change, start).otherwise(end)).over(later_periods)
+    linked = (
+        daily.where(~is_settled)
+        .withColumn("previous", F.coalesce(previous, F.lag(price).over(product.orderBy(start))))
+        .withColumn("valid_to", F.coalesce(end, next_change))
+        .where(is_change)
     )
+    periods = daily.where(is_settled).unionByName(linked)
+    return periods.select("product_id", start, end, price, percent(price - previous, previous).alias("change_pct"))
 
 
 def top_products_by_revenue(gold: DataFrame, day: date, k: int = 5) -> DataFrame:

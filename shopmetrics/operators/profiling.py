@@ -9,9 +9,10 @@ from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType, St
 
 from shopmetrics.functions.events import FUNNEL_STEPS, has_positive_price, is_finite
 from shopmetrics.functions.times import is_valid_time, leading_date
-from shopmetrics.operators.cleaning import LABEL_COLUMNS, standardised_events
+from shopmetrics.operators.cleaning import fingerprint, standardised_events
 from shopmetrics.operators.ordering import top_k
 from shopmetrics.operators.quantiles import quantiles, sorted_counts, value_counts
+from shopmetrics.schemas import EVENT_COLUMNS, LABEL_COLUMNS
 
 PREVIEW_ROWS = 5
 
@@ -114,8 +115,8 @@ def preview_rows(rows: DataFrame, n: int = PREVIEW_ROWS, order_by: Sequence[str]
 def duplicate_count(raw: DataFrame) -> DataFrame:
     """How many rows cleaning checks, how many copies it removes, and how many events have copies."""
     copies = F.col("count")
-    events = standardised_events(raw)
-    return events.groupBy(*events.columns).count().agg(
+    events = standardised_events(raw).groupBy(*fingerprint(EVENT_COLUMNS)).count()
+    return events.agg(
         F.coalesce(F.sum(copies), F.lit(0)).alias("rows_checked"),
         F.coalesce(F.sum(copies - 1), F.lit(0)).alias("duplicates"),
         F.count_if(copies > 1).alias("repeated_events"),
@@ -152,10 +153,11 @@ def daily_data_quality(raw: DataFrame) -> DataFrame:
         "other_type": ~F.col("event_type").isin(*FUNNEL_STEPS).eqNullSafe(True),
     }
     copies = F.col("count")
-    return _with_event_date(raw.groupBy(*raw.columns).count()).groupBy("event_date").agg(
+    events = _with_event_date(raw).withColumns(flaws).groupBy(*fingerprint(EVENT_COLUMNS), "event_date", *flaws).count()
+    return events.groupBy("event_date").agg(
         F.sum(copies).alias("n_rows"),
         F.sum(copies - 1).alias("repeats"),
-        *[F.sum(F.when(flaw, copies).otherwise(0)).alias(name) for name, flaw in flaws.items()],
+        *[F.sum(F.when(F.col(flaw), copies).otherwise(0)).alias(flaw) for flaw in flaws],
     )
 
 

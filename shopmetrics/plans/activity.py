@@ -9,7 +9,7 @@ from shopmetrics.plans.inputs import CLEANED_SQL, SILVER_SQL
 
 def event_type_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned events per type, with each type's share."""
-    return activity.event_type_distribution(inputs.cleaned(spark, data_dir))
+    return activity.event_type_distribution(inputs.cleaned(spark, data_dir, "event_type"))
 
 
 EVENT_TYPE_DISTRIBUTION_SQL = f"""
@@ -19,7 +19,7 @@ FROM {CLEANED_SQL} WHERE event_type IS NOT NULL GROUP BY event_type"""
 
 def top_brands(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 15 brands with the most events."""
-    return activity.top_brands(inputs.cleaned(spark, data_dir))
+    return activity.top_brands(inputs.cleaned(spark, data_dir, "brand"))
 
 
 TOP_BRANDS_SQL = f"""
@@ -29,7 +29,7 @@ FROM {CLEANED_SQL} WHERE brand <> 'unknown' GROUP BY brand QUALIFY rank <= 15"""
 
 def top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 15 top-level categories with the most events."""
-    return activity.top_categories(inputs.cleaned(spark, data_dir))
+    return activity.top_categories(inputs.cleaned(spark, data_dir, "main_category"))
 
 
 TOP_CATEGORIES_SQL = f"""
@@ -40,7 +40,7 @@ FROM {CLEANED_SQL} WHERE main_category <> 'unknown' GROUP BY main_category QUALI
 
 def events_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned events per date."""
-    return activity.events_per_day(inputs.cleaned(spark, data_dir))
+    return activity.events_per_day(inputs.cleaned(spark, data_dir, "date"))
 
 
 EVENTS_PER_DAY_SQL = f"SELECT date, count(*) AS events FROM {CLEANED_SQL} WHERE date IS NOT NULL GROUP BY ALL"
@@ -48,7 +48,7 @@ EVENTS_PER_DAY_SQL = f"SELECT date, count(*) AS events FROM {CLEANED_SQL} WHERE
 
 def events_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned events per hour of the day."""
-    return activity.events_per_hour(inputs.cleaned(spark, data_dir))
+    return activity.events_per_hour(inputs.cleaned(spark, data_dir, "hour_of_day"))
 
 
 EVENTS_PER_HOUR_SQL = f"""
@@ -57,7 +57,8 @@ SELECT hour_of_day, count(*) AS events FROM {CLEANED_SQL} WHERE date IS NOT NULL
 
 def weekday_hour_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events, purchases and users for every weekday and hour."""
-    return activity.weekday_hour_activity(inputs.cleaned(spark, data_dir))
+    cleaned = inputs.cleaned(spark, data_dir, "date", "hour_of_day", "event_type", "user_id")
+    return activity.weekday_hour_activity(cleaned)
 
 
 WEEKDAY_HOUR_ACTIVITY_SQL = f"""
@@ -90,7 +91,7 @@ GROUP BY event_date"""
 
 def traffic_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's daily events, flagged where they reach twice its recent median."""
-    return activity.traffic_spikes(inputs.cleaned(spark, data_dir))
+    return activity.traffic_spikes(inputs.cleaned(spark, data_dir, "main_category", "date"))
 
 
 TRAFFIC_SPIKES_SQL = f"""

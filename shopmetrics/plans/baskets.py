@@ -43,7 +43,7 @@ def also_bought(spark: SparkSession, data_dir: str) -> DataFrame:
 ALSO_BOUGHT_SQL = f"""
 WITH members AS {_members_sql("user_id")}
 SELECT product_id,
-    CAST(row_number() OVER (PARTITION BY product_id ORDER BY round(similarity, 9) DESC, other_product_id) AS INTEGER) AS rank,
+    row_number() OVER (PARTITION BY product_id ORDER BY round(similarity, 9) DESC, other_product_id)::INTEGER AS rank,
     other_product_id, shared AS shared_buyers, similarity
 FROM (SELECT *, shared / sqrt(size * other_size) AS similarity FROM {_PAIRS_SQL}) QUALIFY rank <= 10"""
 

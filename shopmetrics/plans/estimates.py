@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shopmetrics.jobs import audience
 from shopmetrics.operators import sketches
 from shopmetrics.plans import inputs
-from shopmetrics.sources.parquet import parquet_overwrite, parquet_scan
 from shopmetrics.workspace import scratch_folder
 
 _TRAFFIC_COLUMNS = ("product_id", "brand", "user_id", "user_session")
@@ -13,9 +13,8 @@ _TRAFFIC_COLUMNS = ("product_id", "brand", "user_id", "user_session")
 def approx_unique_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unique users per brand by day, week and month, estimated from stored daily sketches alone."""
     path = scratch_folder(spark, "user-sketches")
-    daily = sketches.daily_user_sketches(inputs.silver(spark, data_dir))
-    parquet_overwrite(daily, path)
-    return sketches.unique_users_by_period(parquet_scan(spark, path, daily.schema))
+    audience.store_user_sketches(inputs.silver(spark, data_dir), path)
+    return audience.estimate_unique_users(spark, path)
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

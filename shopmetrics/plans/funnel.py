@@ -13,7 +13,7 @@ _RATES_SQL = """100 * carts / nullif(views, 0) AS view_to_cart_pct,
 
 def funnel_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned events at each step of the funnel."""
-    return funnel.funnel_counts(inputs.cleaned(spark, data_dir))
+    return funnel.funnel_counts(inputs.cleaned(spark, data_dir, "event_type"))
 
 
 FUNNEL_COUNTS_SQL = f"""
@@ -24,7 +24,7 @@ LEFT JOIN {CLEANED_SQL} USING (event_type) GROUP BY ALL"""
 
 def funnel_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shop's three conversion rates."""
-    return funnel.funnel_rates(inputs.cleaned(spark, data_dir))
+    return funnel.funnel_rates(inputs.cleaned(spark, data_dir, "event_type"))
 
 
 FUNNEL_RATES_SQL = f"SELECT {_RATES_SQL} FROM (SELECT {STEP_COUNTS_SQL} FROM {CLEANED_SQL})"
@@ -32,7 +32,7 @@ FUNNEL_RATES_SQL = f"SELECT {_RATES_SQL} FROM (SELECT {STEP_COUNTS_SQL} FROM {CL
 
 def funnel_by_category_brand(spark: SparkSession, data_dir: str) -> DataFrame:
     """The funnel by category and brand, with subtotals and a grand total."""
-    return funnel.funnel_by_category_brand(inputs.cleaned(spark, data_dir))
+    return funnel.funnel_by_category_brand(inputs.cleaned(spark, data_dir, "main_category", "brand", "event_type"))
 
 
 FUNNEL_BY_CATEGORY_BRAND_SQL = f"""
@@ -64,7 +64,8 @@ FROM journeys GROUP BY ALL"""
 
 def time_to_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long and how often each buyer looked at a product before first buying it."""
-    return funnel.time_to_purchase(inputs.cleaned(spark, data_dir))
+    cleaned = inputs.cleaned(spark, data_dir, "user_id", "product_id", "event_time", "event_type", "user_session")
+    return funnel.time_to_purchase(cleaned)
 
 
 TIME_TO_PURCHASE_SQL = f"""

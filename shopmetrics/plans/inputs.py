@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopmetrics.jobs.gold import rebuild_gold
 from shopmetrics.jobs.silver import replace_silver
-from shopmetrics.operators.cleaning import cleaned_events, silver_events
+from shopmetrics.operators.cleaning import cleaned_columns, cleaned_events, silver_events
+from shopmetrics.schemas import EVENT_COLUMNS
 from shopmetrics.sources.parquet import DatedTable
 from shopmetrics.sources.tables import read_table
 from shopmetrics.workspace import scratch_folder
@@ -26,9 +27,10 @@ def silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver_events(raw(spark, data_dir))
 
 
-def cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The export's distinct events that have a session."""
-    return cleaned_events(raw(spark, data_dir))
+def cleaned(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """The export's distinct events that have a session. Naming the columns wanted makes this cheaper."""
+    events = raw(spark, data_dir)
+    return cleaned_columns(events, columns) if columns else cleaned_events(events)
 
 
 def stored_silver(spark: SparkSession, data_dir: str) -> DatedTable:
@@ -41,7 +43,7 @@ def stored_gold(spark: SparkSession, data_dir: str) -> DatedTable:
     return rebuild_gold(silver(spark, data_dir), scratch_folder(spark, "gold"))
 
 
-EVENT_COLUMNS_SQL = "event_time, event_type, product_id, category_id, category_code, brand, price, user_id, user_session"
+EVENT_COLUMNS_SQL = ", ".join(EVENT_COLUMNS)
 
 
 def parsed_time_sql(text: str = "event_time") -> str:

@@ -1,13 +1,13 @@
-"""Building, updating and checking the silver and gold layers and the serving table."""
+"""Building and updating the silver and gold layers and the serving table."""
 
 import logging
-from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopmetrics.jobs import exploration, inspection, late
+from shopmetrics.jobs import exploration, late
 from shopmetrics.jobs import gold as gold_jobs
 from shopmetrics.jobs.silver import MalformedTimesError, replace_silver
+from shopmetrics.literals import literal_table
 from shopmetrics.plans import inputs
 from shopmetrics.plans.inputs import (
     CLEANED_SQL,
@@ -20,14 +20,14 @@ from shopmetrics.plans.inputs import (
     silver_sql,
 )
 from shopmetrics.schemas import EVENT_COLUMNS
-from shopmetrics.sources.jdbc import require_serving_database, serving_database
+from shopmetrics.sources.jdbc import serving_database
 from shopmetrics.sources.parquet import gold_table
-from shopmetrics.sources.tables import literal_table, read_table
-from shopmetrics.workspace import checkpoint, scratch_folder
+from shopmetrics.sources.tables import read_table
+from shopmetrics.workspace import scratch_folder
 
 log = logging.getLogger(__name__)
 
-_REQUESTED_DATES_SQL = r"""(
+REQUESTED_DATES_SQL = r"""(
     SELECT * FROM (
         SELECT run_id, requested_at, CASE
             WHEN processing_date IS NULL THEN DATE '2020-04-01'
@@ -36,7 +36,7 @@ _REQUESTED_DATES_SQL = r"""(
     WHERE day IS NOT NULL)"""
 
 _SAME_EVENT_SQL = " AND ".join(f"held.{name} IS NOT DISTINCT FROM late.{name}" for name in EVENT_COLUMNS)
-_MERGED_SILVER_SQL = f"""(
+MERGED_SILVER_SQL = f"""(
     SELECT *, CAST(NULL AS TIMESTAMP) AS arrived_at FROM {SILVER_SQL}
     UNION ALL BY NAME
     SELECT {EVENT_COLUMNS_SQL}, event_date, make_timestamp(epoch_us(min(arrived_at))) AS arrived_at
@@ -71,21 +71,7 @@ def gold_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold_table(spark, f"{folder}/gold").read()
 
 
-GOLD_BACKFILL_SQL = f"SELECT * FROM {GOLD_SQL} WHERE processing_date IN (SELECT day FROM {_REQUESTED_DATES_SQL})"
-
-
-def serving_table_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The serving table after the latest valid request has replaced an earlier day's rows in it."""
-    database, silver = require_serving_database(spark), inputs.silver(spark, data_dir)
-    gold_jobs.serve_day(silver, REPORT_DATE - timedelta(days=1), database)
-    gold_jobs.refresh_serving_table(silver, read_table(spark, data_dir, "run_requests"), database)
-    return checkpoint(gold_jobs.read_serving_table(spark, database))
-
-
-SERVING_TABLE_REFRESH_SQL = f"""
-SELECT * EXCLUDE (processing_date) FROM {GOLD_SQL}
-WHERE processing_date = coalesce(
-    (SELECT day FROM {_REQUESTED_DATES_SQL} ORDER BY requested_at DESC, run_id DESC LIMIT 1), DATE '2020-03-31')"""
+GOLD_BACKFILL_SQL = f"SELECT * FROM {GOLD_SQL} WHERE processing_date IN (SELECT day FROM {REQUESTED_DATES_SQL})"
 
 
 def silver_merge_late(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +81,7 @@ def silver_merge_late(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver.read().drop("event_date")
 
 
-SILVER_MERGE_LATE_SQL = f"SELECT {EVENT_COLUMNS_SQL}, arrived_at FROM {_MERGED_SILVER_SQL}"
+SILVER_MERGE_LATE_SQL = f"SELECT {EVENT_COLUMNS_SQL}, arrived_at FROM {MERGED_SILVER_SQL}"
 
 
 def gold_rerun_late(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +92,7 @@ def gold_rerun_late(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 GOLD_RERUN_LATE_SQL = f"""
-WITH merged AS {_MERGED_SILVER_SQL}
+WITH merged AS {MERGED_SILVER_SQL}
 SELECT gold.*, CASE
     WHEN NOT EXISTS (
         SELECT 1 FROM {GOLD_SQL} AS old
@@ -120,37 +106,6 @@ SELECT gold.*, CASE
 FROM {gold_sql("merged")} AS gold"""
 
 
-def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver against gold per date, after silver alone has taken in the late deliveries."""
-    silver = inputs.stored_silver(spark, data_dir)
-    gold = gold_jobs.rebuild_gold(silver.read(), scratch_folder(spark, "gold"))
-    late.merge_late_events(read_table(spark, data_dir, "late_events"), silver.path)
-    return late.reconcile_layers(spark, silver.path, gold.path)
-
-
-LAYER_RECONCILIATION_SQL = f"""
-WITH silver AS (
-    SELECT event_date, count(*) FILTER (event_type IN ('view', 'cart', 'purchase')) AS events,
-        sum(price) FILTER (event_type = 'purchase') AS revenue
-    FROM {_MERGED_SILVER_SQL} GROUP BY ALL),
-gold AS (
-    SELECT processing_date AS event_date, CAST(sum(total_views + total_carts + total_purchases) AS BIGINT) AS events,
-        sum(total_revenue) AS revenue
-    FROM {GOLD_SQL} GROUP BY ALL)
-SELECT event_date, coalesce(silver.events, 0) AS silver_events, coalesce(gold.events, 0) AS gold_events,
-    coalesce(silver.revenue, 0) AS silver_revenue, coalesce(gold.revenue, 0) AS gold_revenue,
-    CASE WHEN gold.events IS NULL THEN 'missing' WHEN silver_events <> gold_events THEN 'stale' ELSE 'ok' END AS status
-FROM silver FULL JOIN gold USING (event_date)"""
-
-
-def layer_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The check of a folder that was never written, then of freshly built silver and gold."""
-    silver = inputs.stored_silver(spark, data_dir)
-    gold = gold_jobs.rebuild_gold(silver.read(), scratch_folder(spark, "gold"))
-    layers = {"missing": scratch_folder(spark, "missing"), "silver": silver.path, "gold": gold.path}
-    return inspection.layer_report(spark, layers)
-
-
 def event_time_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The malformed times for which a strict load of silver is refused; none if the load went ahead."""
     try:

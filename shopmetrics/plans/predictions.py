@@ -5,6 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from shopmetrics.models import categories, clusters, forecasts, price_response, propensity, recommendations
+from shopmetrics.operators.cleaning import standardised_events, with_analysis_columns
 from shopmetrics.plans import inputs
 from shopmetrics.plans.inputs import END_OF_EXPORT
 
@@ -29,19 +30,22 @@ def cart_purchase_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_response_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per category, how the chance of buying a viewed product changes with its price."""
-    return price_response.price_response_model(inputs.cleaned(spark, data_dir))
+    with_repeats = with_analysis_columns(standardised_events(inputs.raw(spark, data_dir)))
+    return price_response.price_response_model(with_repeats)
 
 
 def customer_value_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each known user's predicted and real spend in the last two weeks."""
-    return forecasts.customer_value_forecast(inputs.cleaned(spark, data_dir), LAST_TWO_WEEKS)
+    cleaned = inputs.cleaned(spark, data_dir, "user_id", "date", "event_type", "price")
+    return forecasts.customer_value_forecast(cleaned, LAST_TWO_WEEKS)
 
 
 def category_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each top-level category's predicted and real daily events in the last week."""
-    return forecasts.category_demand_forecast(inputs.cleaned(spark, data_dir), LAST_WEEK)
+    return forecasts.category_demand_forecast(inputs.cleaned(spark, data_dir, "main_category", "date"), LAST_WEEK)
 
 
 def missing_category_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """A predicted top-level category for every product, made without its own label."""
-    return categories.missing_category_prediction(inputs.cleaned(spark, data_dir))
+    cleaned = inputs.cleaned(spark, data_dir, "product_id", "main_category", "brand", "price", "user_session")
+    return categories.missing_category_prediction(cleaned)

@@ -32,7 +32,7 @@ def _box_sql(events: str, group: str) -> str:
 
 def price_quantile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact 0.99 quantile of prices."""
-    return prices.price_quantile(inputs.cleaned(spark, data_dir))
+    return prices.price_quantile(inputs.cleaned(spark, data_dir, "price"))
 
 
 PRICE_QUANTILE_SQL = f"SELECT quantile_cont(price, 0.99) AS cutoff FROM {_PRICED_SQL}"
@@ -49,7 +49,7 @@ SELECT {EVENT_COLUMNS_SQL} FROM {_PRICED_SQL} WHERE price < (SELECT {_quantile_s
 
 def price_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prices counted in 50 equal bins."""
-    return prices.price_histogram(inputs.cleaned(spark, data_dir))
+    return prices.price_histogram(inputs.cleaned(spark, data_dir, "price"))
 
 
 PRICE_HISTOGRAM_SQL = f"""
@@ -61,14 +61,14 @@ WITH prices AS (
         FROM {_PRICED_SQL})),
 bins AS (SELECT CAST(unnest(range(50)) AS INTEGER) AS bin, * FROM (SELECT DISTINCT low, high FROM prices)),
 filled AS (SELECT least(floor((price - low) * 50 / (high - low)), 49) AS bin, count(*) AS events FROM prices GROUP BY 1)
-SELECT bins.bin, low + bins.bin * (high - low) / 50 AS lower_edge, low + (bins.bin + 1) * (high - low) / 50 AS upper_edge,
-    coalesce(events, 0) AS events
+SELECT bins.bin, low + bins.bin * (high - low) / 50 AS lower_edge,
+    low + (bins.bin + 1) * (high - low) / 50 AS upper_edge, coalesce(events, 0) AS events
 FROM bins LEFT JOIN filled ON bins.bin = filled.bin"""
 
 
 def price_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """The smooth density curve that goes over the price histogram."""
-    return prices.price_density(inputs.cleaned(spark, data_dir))
+    return prices.price_density(inputs.cleaned(spark, data_dir, "price"))
 
 
 PRICE_DENSITY_SQL = f"""
@@ -87,7 +87,7 @@ FROM curve"""
 
 def price_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The box summary of prices after trimming the top one percent."""
-    return prices.price_box_stats(inputs.cleaned(spark, data_dir))
+    return prices.price_box_stats(inputs.cleaned(spark, data_dir, "price"))
 
 
 PRICE_BOX_STATS_SQL = f"SELECT * EXCLUDE (main_category, n) FROM ({_box_sql(f'({TRIM_ABOVE_QUANTILE_SQL})', '1')})"
@@ -95,7 +95,7 @@ PRICE_BOX_STATS_SQL = f"SELECT * EXCLUDE (main_category, n) FROM ({_box_sql(f'({
 
 def price_box_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The box summary of each top-level category's prices."""
-    return prices.price_box_by_category(inputs.cleaned(spark, data_dir))
+    return prices.price_box_by_category(inputs.cleaned(spark, data_dir, "main_category", "price"))
 
 
 PRICE_BOX_BY_CATEGORY_SQL = _box_sql(_PRICED_SQL, "main_category")

@@ -59,7 +59,7 @@ def top_products_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 TOP_PRODUCTS_PER_CATEGORY_SQL = f"""
 SELECT event_date, main_category,
-    CAST(row_number() OVER (PARTITION BY event_date, main_category ORDER BY revenue DESC, product_id) AS INTEGER) AS rank,
+    row_number() OVER (PARTITION BY event_date, main_category ORDER BY revenue DESC, product_id)::INTEGER AS rank,
     product_id, purchases, revenue
 FROM (
     SELECT date AS event_date, main_category, product_id, count(*) AS purchases, round(sum(price), 2) AS revenue
@@ -123,7 +123,8 @@ FROM ranked"""
 
 def category_tree_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Activity, revenue and audience at every level of the category hierarchy."""
-    return categories.category_tree_metrics(inputs.cleaned(spark, data_dir))
+    cleaned = inputs.cleaned(spark, data_dir, "category_code", "product_id", "user_id", "event_type", "price")
+    return categories.category_tree_metrics(cleaned)
 
 
 CATEGORY_TREE_METRICS_SQL = f"""
@@ -156,7 +157,8 @@ FROM shares"""
 
 def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per category, how strongly units sold respond to a product's own price changes."""
-    return categories.price_elasticity(inputs.cleaned(spark, data_dir))
+    cleaned = inputs.cleaned(spark, data_dir, "main_category", "product_id", "date", "event_type", "price")
+    return categories.price_elasticity(cleaned)
 
 
 PRICE_ELASTICITY_SQL = f"""

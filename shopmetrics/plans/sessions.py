@@ -27,7 +27,8 @@ def viewed_next(spark: SparkSession, data_dir: str) -> DataFrame:
 
 VIEWED_NEXT_SQL = f"""
 WITH steps AS (
-    SELECT product_id, lead(product_id) OVER (PARTITION BY user_session ORDER BY event_time, product_id) AS next_product_id
+    SELECT product_id,
+        lead(product_id) OVER (PARTITION BY user_session ORDER BY event_time, product_id) AS next_product_id
     FROM {SILVER_SQL} WHERE event_type = 'view' AND user_session IS NOT NULL AND product_id IS NOT NULL)
 SELECT product_id,
     CAST(row_number() OVER (PARTITION BY product_id ORDER BY moves DESC, next_product_id) AS INTEGER) AS rank,
@@ -53,7 +54,8 @@ def user_visits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 USER_VISITS_SQL = f"""
 WITH paused AS (
-    SELECT *, event_time > lag(event_time) OVER (PARTITION BY user_id ORDER BY event_time) + INTERVAL 1800 SECONDS AS opens
+    SELECT *,
+        event_time > lag(event_time) OVER (PARTITION BY user_id ORDER BY event_time) + INTERVAL 1800 SECONDS AS opens
     FROM {SILVER_SQL})
 SELECT user_id, min(event_time) AS started_at, max(event_time) AS ended_at, count(*) AS events,
     count(*) FILTER (event_type = 'purchase') AS purchases, {FINITE_REVENUE_SQL} AS revenue

@@ -5,6 +5,7 @@ a single bad value.
 """
 
 from pyspark.sql.types import (
+    BinaryType,
     DataType,
     DateType,
     DoubleType,
@@ -35,6 +36,8 @@ RAW_EVENTS = _table(
     user_session=StringType(),
 )
 EVENT_COLUMNS = tuple(RAW_EVENTS.names)
+ID_COLUMNS = ("product_id", "category_id", "user_id")
+LABEL_COLUMNS = ("category_code", "brand")
 
 # arrived_at is null for exported events and set for those merged in from a late delivery.
 SILVER = _table(RAW_EVENTS, event_time=TimestampType(), arrived_at=TimestampType(), event_date=DateType())
@@ -56,6 +59,8 @@ SERVING = _table(
 )
 GOLD = _table(SERVING, processing_date=DateType())
 
+USER_SKETCHES = _table(brand=StringType(), events=LongType(), users=BinaryType(), event_date=DateType())
+
 LATE_EVENTS = _table(RAW_EVENTS, delivery_id=LongType(), arrived_at=TimestampType())
 LANDING_LINES = _table(
     file_name=StringType(), line_no=LongType(), arrived_at=TimestampType(), raw_line=StringType()

@@ -8,13 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from shopmetrics.functions.fields import parse_decimal, parse_integer
+from shopmetrics.operators.cleaning import with_parsed_numbers
 from shopmetrics.operators.ordering import number_in_read_order
 from shopmetrics.schemas import EVENT_COLUMNS
 from shopmetrics.sources import files
 
-ID_COLUMNS = ("product_id", "category_id", "user_id")
-
 # How many records a first look at an export loads.
 PREFIX_RECORDS = 10_000_000
 
@@ -32,15 +30,7 @@ _SPLIT = ("file_name", "part", "split_start")
 _FIRST_FILES_TO_COUNT = 16
 
 
-def typed_fields(fields: DataFrame, allow_non_finite: bool = False) -> DataFrame:
-    """Convert the numeric event columns from text. A bad field becomes null and harms no other."""
-    numbers = {name: parse_integer(F.col(name)) for name in ID_COLUMNS}
-    return fields.withColumns({**numbers, "price": parse_decimal(F.col("price"), allow_non_finite)})
-
-
-def csv_scan(
-    spark: SparkSession, path: str, allow_non_finite: bool = False, multiline: bool = False
-) -> DataFrame:
+def csv_scan(spark: SparkSession, path: str, allow_non_finite: bool = False, multiline: bool = False) -> DataFrame:
     """Raw events with the ``file_name`` of each. Empty, missing and mistyped fields are null.
 
     ``allow_non_finite`` accepts NaN and infinite prices. ``multiline`` accepts line breaks inside
@@ -49,7 +39,7 @@ def csv_scan(
     _require_input(spark, path)
     options = {**_READ_OPTIONS, **({"multiLine": "true", "lineSep": "\n"} if multiline else {})}
     fields = spark.read.schema(_TEXT_FIELDS).options(**options).csv(path)
-    return typed_fields(fields.select(_file_name(spark, path), *EVENT_COLUMNS), allow_non_finite)
+    return with_parsed_numbers(fields.select(_file_name(spark, path), *EVENT_COLUMNS), allow_non_finite)
 
 
 def csv_scan_inferred(spark: SparkSession, path: str) -> DataFrame:
@@ -81,7 +71,7 @@ def csv_stream(spark: SparkSession, folder: str, max_files_per_batch: int | None
     reader = spark.readStream.schema(_TEXT_FIELDS).options(**_READ_OPTIONS, maxFileAge="36500d")
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    return typed_fields(reader.csv(folder))
+    return with_parsed_numbers(reader.csv(folder))
 
 
 def csv_export(events: DataFrame, path: str) -> None:

@@ -42,9 +42,10 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString().rstrip("/")
 
 
-def contains(spark: SparkSession, folder: str, path: str) -> bool:
-    """Whether a path is the folder itself or lies below it."""
-    return f"{qualified(spark, path)}/".startswith(f"{qualified(spark, folder)}/")
+def refuse_to_replace_input(spark: SparkSession, input_path: str, output_path: str) -> None:
+    """Raise ``ValueError`` if a job's input is, or lies inside, the folder that the job would replace."""
+    if f"{qualified(spark, input_path)}/".startswith(f"{qualified(spark, output_path)}/"):
+        raise ValueError(f"Replacing {output_path} would destroy the input {input_path}.")
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:

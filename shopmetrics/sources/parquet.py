@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shopmetrics import schemas
+from shopmetrics.literals import literal_table
 from shopmetrics.sources import files
-from shopmetrics.sources.tables import literal_table
 
 
 def parquet_scan(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:

@@ -1,10 +1,6 @@
-"""The shop's input tables, and tiny tables made from Python values."""
-
-from collections.abc import Sequence
+"""The shop's input tables."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
 
 from shopmetrics import schemas
 
@@ -20,11 +16,3 @@ INPUT_TABLES = {
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The input table stored as ``<data_dir>/<name>.parquet``, a file or a folder."""
     return spark.read.schema(INPUT_TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
-
-
-def literal_table(spark: SparkSession, rows: Sequence[tuple], schema: StructType | str) -> DataFrame:
-    """A handful of rows as a table. Unlike ``createDataFrame`` it starts no Python workers."""
-    row_type = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
-    structs = [F.struct(*map(F.lit, row)).cast(row_type) for row in rows]
-    table = spark.range(0, 1, 1, 1).select(F.inline(F.array(*structs).cast(ArrayType(row_type))))
-    return table if rows else table.limit(0)

@@ -53,7 +53,9 @@ def _log_entries(events: DataFrame) -> DataFrame:
     matters = F.col("event_type").isin(CART, PURCHASE)
     keys = [F.when(matters, F.col(name)).alias(name) for name in ("event_type", "user_id", "product_id")]
     entries = events.groupBy(*keys, F.when(matters, F.col("event_time")).alias("second")).agg(
-        F.max("event_time").alias("event_time"), F.max(finite_price()).alias("price"), F.max("event_date").alias("event_date")
+        F.max("event_time").alias("event_time"),
+        F.max(finite_price()).alias("price"),
+        F.max("event_date").alias("event_date"),
     )
     return entries.drop("second")
 

@@ -1,16 +1,13 @@
 """Loading events as they arrive."""
 
-from collections.abc import Sequence
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 
 from shopmetrics import schemas
+from shopmetrics.literals import literal_table
 from shopmetrics.operators.cleaning import silver_events, standardised_events, with_text_category_id
 from shopmetrics.sources import files
 from shopmetrics.sources.csv import csv_stream
 from shopmetrics.sources.parquet import DatedTable, parquet_overwrite, parquet_scan, silver_table
-from shopmetrics.sources.tables import literal_table
 from shopmetrics.streaming.runner import StreamRun, run_stream
 from shopmetrics.streaming.state import first_occurrences
 
@@ -25,19 +22,19 @@ def ingest_on_arrival(
     """
     silver = silver_table(spark, silver_path)
     events = silver_events(csv_stream(spark, landing_dir, max_files_per_batch))
-    run_stream(spark, events.writeStream.format("parquet").partitionBy(silver.date_column).option("path", silver_path), run)
+    writer = events.writeStream.format("parquet").partitionBy(silver.date_column).option("path", silver_path)
+    run_stream(spark, writer, run)
     return silver
 
 
-def keep_cleaned_events(sources: Sequence[DataFrame], path: str, run: StreamRun) -> DataFrame:
-    """Append each distinct cleaned event of some raw streams to a table, once; return the table.
+def keep_cleaned_events(raw: DataFrame, path: str, run: StreamRun) -> DataFrame:
+    """Append each distinct cleaned event of a raw stream to a table, once; return the table.
 
     A copy is recognised however long after the first it comes. Every batch has a folder of its own,
     which a replay overwrites.
     """
-    spark = sources[0].sparkSession
-    events = reduce(DataFrame.unionByName, map(standardised_events, sources))
-    new = with_text_category_id(first_occurrences(events))
+    spark = raw.sparkSession
+    new = with_text_category_id(first_occurrences(standardised_events(raw)))
 
     def append_batch(batch: DataFrame, batch_id: int) -> None:
         parquet_overwrite(batch, f"{path}/batch={batch_id}")

@@ -4,11 +4,9 @@ import math
 import random
 from datetime import timedelta
 
-from shopmetrics.schemas import EVENT_COLUMNS
-from tests.support import instant
-
-HEADER = ",".join(EVENT_COLUMNS)
+from tests.support import HEADER, csv_line, instant
 
+# Deliberately malformed event times.
 MALFORMED_TIMES = [
     "2020-04-31 10:00:00 UTC",
     "2019-02-29 10:00:00 UTC",
@@ -89,14 +87,6 @@ def events(seed: int, sessions: int) -> list[dict]:
     return rows
 
 
-def csv_line(row: dict) -> str:
-    def field(value: object) -> str:
-        text = "" if value is None else str(value).replace("\n", " ")
-        return '"' + text.replace('"', '""') + '"' if '"' in text or "," in text else text
-
-    return ",".join(field(row[name]) for name in EVENT_COLUMNS)
-
-
 def landed(files: dict[str, list[str]]) -> list[dict]:
     """Rows of landing_lines for files that arrive an hour apart."""
     start = instant("2020-04-02 00:00:00")

@@ -1,21 +1,25 @@
 """Building small input tables, and comparing results with DuckDB."""
 
-import math
 import os
 from collections.abc import Iterable, Mapping
 from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from shopmetrics import schemas
+from shopmetrics.operators.cleaning import cleaned_events, silver_events
 from shopmetrics.sources.tables import INPUT_TABLES
 
+HEADER = ",".join(schemas.EVENT_COLUMNS)
+
 
 def supplied(scale: str) -> str:
     """The folder of the supplied tables at one scale."""
@@ -49,6 +53,14 @@ def frame(spark: SparkSession, rows: Iterable[Mapping], schema: StructType = sch
     return spark.createDataFrame(_arrow(rows, schema), schema)
 
 
+def silver_of(spark: SparkSession, rows: Iterable[Mapping]) -> DataFrame:
+    return silver_events(frame(spark, rows))
+
+
+def cleaned_of(spark: SparkSession, rows: Iterable[Mapping]) -> DataFrame:
+    return cleaned_events(frame(spark, rows))
+
+
 def table(spark: SparkSession, rows: Iterable[tuple], columns: str) -> DataFrame:
     schema = StructType.fromDDL(columns)
     return frame(spark, [dict(zip(schema.names, row, strict=True)) for row in rows], schema)
@@ -59,6 +71,22 @@ def write_parquet(path: Path, rows: Iterable[Mapping], schema: StructType = sche
     pq.write_table(_arrow(rows, schema), path)
 
 
+def csv_line(row: Mapping) -> str:
+    def field(value: object) -> str:
+        text = "" if value is None else str(value).replace("\n", " ")
+        return '"' + text.replace('"', '""') + '"' if '"' in text or "," in text else text
+
+    return ",".join(field(row[name]) for name in schemas.EVENT_COLUMNS)
+
+
+def write_csv(path: Path, records: Iterable[Mapping | str]) -> str:
+    """Write a CSV file with a header; a record is an event or a ready-made line."""
+    lines = [HEADER, *(record if isinstance(record, str) else csv_line(record) for record in records)]
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_text("\n".join(lines) + "\n", encoding="utf-8")
+    return str(path)
+
+
 def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
     """Write all input tables to a folder; those not given are empty."""
     for name, schema in INPUT_TABLES.items():
@@ -74,44 +102,57 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
-def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
-    """A result as sorted tuples, with instants in UTC whatever the time zone of the host."""
+def _in_order(result: DataFrame | pa.Table) -> pa.Table:
+    """A result sorted by all columns, with instants in UTC whatever the time zone of the host."""
     arrow = result.toArrow() if isinstance(result, DataFrame) else result
-    columns = [
-        (column.cast(pa.timestamp("us", "UTC")) if pa.types.is_timestamp(column.type) else column).to_pylist()
-        for column in arrow.columns
-    ]
+    in_utc = [pa.timestamp("us", "UTC") if pa.types.is_timestamp(kind) else kind for kind in arrow.schema.types]
+    arrow = arrow.cast(pa.schema(zip(arrow.column_names, in_utc, strict=True)))
     # Doubles sort last, so that noise in their final digits cannot change the order.
-    order = sorted(range(len(columns)), key=lambda index: pa.types.is_floating(arrow.schema.types[index]))
-
-    def sort_key(row: tuple) -> list[tuple]:
-        return [(2, 0) if row[i] is None else (1, 0) if row[i] != row[i] else (0, row[i]) for i in order]
+    fields = sorted(arrow.schema, key=lambda field: pa.types.is_floating(field.type))
+    return arrow.sort_by([(field.name, "ascending") for field in fields])
 
-    return sorted(zip(*columns, strict=True), key=sort_key)
 
-
-def _same_value(actual: object, expected: object) -> bool:
-    if isinstance(actual, float) and isinstance(expected, float):
-        both_nan = math.isnan(actual) and math.isnan(expected)
-        return both_nan or math.isclose(actual, expected, rel_tol=1e-9)
-    return actual == expected
+def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
+    """A result as sorted tuples, nulls last."""
+    return list(zip(*[column.to_pylist() for column in _in_order(result).columns], strict=True))
 
 
-def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
-    for found, wanted in zip(actual, expected, strict=False):
-        assert len(found) == len(wanted) and all(map(_same_value, found, wanted)), f"{found} != {wanted}"
+def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
+    """Two results have the same column names, types and rows; doubles may differ in their last digits."""
+    actual, expected = _in_order(actual), _in_order(expected)
+    assert actual.schema == expected.schema, f"{actual.schema}\ninstead of\n{expected.schema}"
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
+    for name in actual.column_names:
+        found, wanted = actual[name], expected[name]
+        if pa.types.is_floating(found.type):
+            assert found.is_null().equals(wanted.is_null()), f"The nulls in {name} differ"
+            np.testing.assert_allclose(found.to_numpy(), wanted.to_numpy(), rtol=1e-9, err_msg=name)
+        elif not found.equals(wanted):
+            np.testing.assert_equal(found.to_pylist(), wanted.to_pylist(), err_msg=name)
 
 
 def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
-    """The result has the column names, types and rows that the SQL gives."""
+    """The result is what the SQL gives over the input tables in a folder."""
+    assert_same_table(result, run_sql(data_dir, sql))
+
+
+def stored_files(folder: Path | str) -> dict[str, int]:
+    """The Parquet files below a folder with the time of their last change, to tell what a job rewrote."""
+    return {str(path.relative_to(folder)): path.stat().st_mtime_ns for path in Path(folder).rglob("*.parquet")}
+
+
+def fail_on_call(monkeypatch: pytest.MonkeyPatch, owner: object, name: str, *failing: int) -> list[tuple]:
+    """Make some calls of a function, counted from 1, raise ``OSError``; return the growing list of calls."""
+    original, calls = getattr(owner, name), []
 
-    def columns(arrow: pa.Table) -> list[tuple[str, str]]:
-        return [(field.name, str(field.type).partition("[")[0]) for field in arrow.schema]
+    def unreliable(*args, **kwargs):
+        calls.append(args)
+        if len(calls) in failing:
+            raise OSError("Simulated outage")
+        return original(*args, **kwargs)
 
-    actual, expected = result.toArrow(), run_sql(data_dir, sql)
-    assert columns(actual) == columns(expected), f"{columns(actual)} != {columns(expected)}"
-    assert_same_rows(rows_of(actual), rows_of(expected))
+    monkeypatch.setattr(owner, name, unreliable)
+    return calls
 
 
 def final_plan(result: DataFrame) -> str:
