@@ -30,9 +30,21 @@ def is_valid_time(text: Column) -> Column:
     return _has_layout(text, _TIME_LAYOUT) & leading_date(text).isNotNull()
 
 
+def valid_time_to_instant(text: Column) -> Column:
+    """The instant of a time whose layout has been checked.
+
+    A cast would look up the time zone for every row, which takes longer than all the rest.
+    """
+    hours, minutes, seconds = (
+        F.substring(text.cast("binary"), position, 2).cast("string").try_cast("int") for position in (12, 15, 18)
+    )
+    midnight = F.unix_date(leading_date(text)).cast("bigint") * DAY
+    return F.timestamp_seconds(midnight + hours * HOUR + minutes * 60 + seconds)
+
+
 def parse_event_time(text: Column, strict: bool = False) -> Column:
     """The instant that text names. Malformed text gives null, or fails the query if ``strict``."""
-    instant = F.when(_has_layout(text, _TIME_LAYOUT), text.try_cast("timestamp"))
+    instant = F.when(_has_layout(text, _TIME_LAYOUT), valid_time_to_instant(text))
     if not strict:
         return instant
     refusal = F.raise_error(F.concat(F.lit("Malformed event_time: "), text))

@@ -1,87 +1,98 @@
-"""Item-to-item recommendations.
+"""Recommendations from each user's taste for the shop's shelves.
 
-Scoring every product for every user, as matrix factorisation does, grows with users times products.
-Here a product's neighbours are those that take a noticeable share of the traffic around it. A user's
-scores come from the neighbours of the products that they know, so the work grows with the history alone.
+A product stands on three shelves: its category, its top-level category and the whole shop. The model
+learns how much of each user's interest goes to each shelf, and how much of each shelf's audience goes
+to each product. A product's score is the chance of reaching it by its likeliest shelf.
+
+Matrix factorisation would have to score every product for every user. Here all users see a shelf in
+the same order, so the exact best products are found with work that grows only with the history.
 """
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopmetrics.functions.events import CART, PURCHASE, is_type
+from shopmetrics.functions.events import CART, PURCHASE, is_type, main_category, sums
 from shopmetrics.operators.cleaning import drop_missing_keys
 from shopmetrics.operators.joins import lookup
-from shopmetrics.operators.ordering import top_k_per_group, with_rank
-from shopmetrics.operators.sessions import with_previous_product
+from shopmetrics.operators.ordering import running_totals, top_k, top_k_per_group
 from shopmetrics.workspace import checkpoint
 
 _PAIR = ["user_id", "product_id"]
+_PLACE = ["shelf", "place"]
 
-# Imagined moves added to each product's total, so that a rarely seen product has a weak say.
-_PRIOR_MOVES = 30
+# Imagined users added to each shelf's audience, so that leading a rarely visited shelf counts for little.
+_PRIOR_USERS = 30
 
 
-def product_recommendations(
-    silver: DataFrame, cutoff: date, k: int = 10, bestsellers: int = 10, min_affinity: float = 0.01
-) -> DataFrame:
-    """``k`` products for each user that are new to them and not among the most popular ``bestsellers``.
+def product_recommendations(silver: DataFrame, cutoff: date, k: int = 10, bestsellers: int = 10) -> DataFrame:
+    """The ``k`` best products for each user that are new to them and not among the top ``bestsellers``."""
+    known = checkpoint(_interests(silver.where(F.col("event_date") < cutoff)))
+    products = checkpoint(_shelved_products(known))
+    too_popular = top_k(products, bestsellers, [F.desc("users"), "product_id"])
+    shelves = checkpoint(_ranked_shelves(products.join(too_popular, "product_id", "anti")))
+    scores = _contenders(_tastes(known, products), shelves, k).groupBy(*_PAIR).agg(F.max("score").alias("score"))
+    best = top_k_per_group(scores.join(known, _PAIR, "anti"), k, ["user_id"], [F.desc("score"), "product_id"])
+    return best.select("user_id", "rank", "product_id", "score")
 
-    A product scores by how often people move between it and the user's own products, weighted by the
-    user's interest in those. If that yields too few, the most popular remaining products fill the
-    list, with negative scores.
-    """
-    history = drop_missing_keys(silver, ["product_id"]).where(F.col("event_date") < cutoff)
+
+def _interests(history: DataFrame) -> DataFrame:
+    """Each user's ``interest`` in each product: three for a purchase, two for a cart, one for any other event."""
     strength = F.when(is_type(PURCHASE), 3).when(is_type(CART), 2).otherwise(1)
-    known = checkpoint(history.groupBy(*_PAIR).agg(F.log1p(F.sum(strength)).alias("interest")))
-    audiences = known.groupBy("product_id").count()
-    eligible = checkpoint(
-        with_rank(audiences, [F.desc("count"), "product_id"], "popularity")
-        .where(F.col("popularity") > bestsellers)
-        .select("product_id", (F.col("popularity") - bestsellers).alias("popularity"))
-    )
-    scores = (
-        lookup(known, _neighbours(history, eligible, min_affinity), ["product_id"])
-        .groupBy("user_id", F.col("neighbour").alias("product_id"))
-        .agg(F.round(F.sum(F.col("interest") * F.col("affinity")), 12).alias("score"))
+    # The maximum of a text would turn the hash aggregation into a sort.
+    department = F.when(F.col("category_code").isNotNull(), F.xxhash64(main_category()))
+    return (
+        drop_missing_keys(history, ["product_id"])
+        .groupBy(*_PAIR)
+        .agg(
+            F.sum(strength).alias("interest"),
+            F.max("category_id").alias("category"),
+            F.max(department).alias("department"),
+        )
     )
-    personal = checkpoint(_best(scores.join(known, _PAIR, "anti"), k).drop("rank"))
-    recommended = _best(personal.unionByName(_popular_fill(known, personal, eligible, k)), k)
-    return recommended.select("user_id", "rank", "product_id", "score")
 
 
-def _neighbours(history: DataFrame, eligible: DataFrame, min_affinity: float) -> DataFrame:
-    """For each product, the eligible ones met just before or after it; ``affinity`` is their share of such moves."""
-    earlier, later = F.col("previous_product_id"), F.col("product_id")
-    both_ways = F.array(
-        F.struct(earlier.alias("product_id"), later.alias("neighbour")),
-        F.struct(later.alias("product_id"), earlier.alias("neighbour")),
+def _shelved_products(known: DataFrame) -> DataFrame:
+    """Each product's number of ``users`` and its three ``shelves``. A missing label is a shelf too."""
+    labels = {"category": F.max("category"), "department": F.max("department"), "shop": F.lit(0)}
+    shelves = [F.xxhash64(F.lit(level), label) for level, label in labels.items()]
+    return known.groupBy("product_id").agg(F.count("*").alias("users"), F.array(*shelves).alias("shelves"))
+
+
+def _ranked_shelves(products: DataFrame) -> DataFrame:
+    """Each product's ``place`` on each of its shelves, and its ``share`` of that shelf's audience."""
+    shelved = products.select("product_id", "users", F.explode("shelves").alias("shelf"))
+    weights = {"products": F.lit(1), "users": F.col("users")}
+    return running_totals(shelved, [F.desc("users"), "product_id"], weights, by=["shelf"]).select(
+        "shelf",
+        (F.col("products_before") + 1).alias("place"),
+        "product_id",
+        (F.col("users") / (F.col("users_total") + _PRIOR_USERS)).alias("share"),
     )
-    steps = with_previous_product(history, "user_id").where(earlier != later)
-    moves = steps.select(F.inline(both_ways)).groupBy("product_id", "neighbour").count()
-    moves = checkpoint(lookup(moves, eligible.select(F.col("product_id").alias("neighbour")), ["neighbour"], "semi"))
-    totals = moves.groupBy("product_id").agg(F.sum("count").alias("total"))
-    return (
-        lookup(moves, totals, ["product_id"])
-        .select("product_id", "neighbour", (F.col("count") / (F.col("total") + _PRIOR_MOVES)).alias("affinity"))
-        .where(F.col("affinity") >= min_affinity)
+
+
+def _tastes(known: DataFrame, products: DataFrame) -> DataFrame:
+    """Per user and shelf: the ``taste`` as a share of their interest, and how many of its products they ``own``."""
+    per_shelf = (
+        lookup(known, products, ["product_id"])
+        .withColumn("shelf", F.explode("shelves"))
+        .groupBy("user_id", "shelf")
+        .agg(*sums("interest"), F.count("*").alias("own"))
     )
+    in_whole_shop = F.max("interest").over(Window.partitionBy("user_id"))
+    return per_shelf.select("user_id", "shelf", "own", (F.col("interest") / in_whole_shop).alias("taste"))
 
 
-def _popular_fill(known: DataFrame, personal: DataFrame, eligible: DataFrame, k: int) -> DataFrame:
-    """Popular products for the users with fewer than ``k`` personal ones.
+def _contenders(tastes: DataFrame, shelves: DataFrame, k: int) -> DataFrame:
+    """The scores of all products that can be among a user's best ``k`` new ones.
 
-    Whoever knows ``n`` products finds ``k`` new ones among the ``n + k`` most popular, if they exist.
+    Whoever knows ``n`` products of a shelf finds ``k`` new ones in its first ``n + k`` places. So no later
+    place matters, and neither does any product, on any shelf, that scores below the last of those.
     """
-    taken = known.unionByName(personal, allowMissingColumns=True)
-    short = taken.groupBy("user_id").agg(F.count("interest").alias("own"), F.count("score").alias("found"))
-    places = short.where(F.col("found") < k).select(
-        "user_id", F.explode(F.sequence(F.lit(1), F.col("own") + k)).alias("popularity")
+    depth, score = F.col("own") + k, F.col("taste") * F.col("share")
+    with_bar = lookup(tastes.withColumn("place", depth), shelves, _PLACE, "left").select(
+        *tastes.columns, F.max(F.zeroifnull(score)).over(Window.partitionBy("user_id")).alias("bar")
     )
-    popular = lookup(places, eligible, ["popularity"]).join(taken, _PAIR, "anti")
-    return popular.select(*_PAIR, (-F.col("popularity")).cast("double").alias("score"))
-
-
-def _best(scores: DataFrame, k: int) -> DataFrame:
-    return top_k_per_group(scores, k, ["user_id"], [F.desc("score"), "product_id"])
+    places = with_bar.withColumn("place", F.explode(F.sequence(F.lit(1), depth)))
+    return lookup(places, shelves, _PLACE).where(score >= F.col("bar")).select(*_PAIR, score.alias("score"))

@@ -58,7 +58,7 @@ def silver_events(raw: DataFrame) -> DataFrame:
     """
     text = F.col("event_time")
     kept = drop_missing_keys(raw).where(times.is_valid_time(text))
-    return kept.withColumns({"event_time": text.try_cast("timestamp"), "event_date": times.leading_date(text)})
+    return kept.withColumns({"event_time": times.valid_time_to_instant(text), "event_date": times.leading_date(text)})
 
 
 def filter_day(silver: DataFrame, day: date) -> DataFrame:

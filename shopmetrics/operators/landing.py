@@ -50,7 +50,7 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
     records = lookup(_records(lines).where(~is_blank(line)), file_headers(lines), ["file_name", "raw_line"], "anti")
     values = _fields(records, "value").where(value != "").withColumn("integer", parse_integer(value))
     kind = (
-        F.when(F.col("integer").try_cast("int").isNotNull(), _TYPES.index("int"))
+        F.when(F.col("integer").between(-(2**31), 2**31 - 1), _TYPES.index("int"))
         .when(F.col("integer").isNotNull(), _TYPES.index("bigint"))
         .when(parse_decimal(value).isNotNull(), _TYPES.index("double"))
         .when(is_valid_time(value), _TYPES.index("timestamp"))

@@ -27,9 +27,7 @@ def top_k_per_group(rows: DataFrame, k: int, by: Sequence[str], order: Order) ->
     return ranked.where(F.col("rank") <= k)
 
 
-def running_totals(
-    rows: DataFrame, order: Order, weights: Mapping[str, Column], by: Sequence[str] = ()
-) -> DataFrame:
+def running_totals(rows: DataFrame, order: Order, weights: Mapping[str, Column], by: Sequence[str] = ()) -> DataFrame:
     """Add ``<name>_before`` and ``<name>_total`` for each weight, within the groups of ``by``.
 
     The first sums the weight over all earlier rows, the second over the whole group. ``order`` must
@@ -52,15 +50,7 @@ def running_totals(
     return lookup(ranged, starts, keys).withColumns(totals).drop("_range")
 
 
-def with_rank(rows: DataFrame, order: Order, rank: str = "rank") -> DataFrame:
-    """Number all rows from 1 in an order that tells them apart."""
-    counted = running_totals(rows, order, {"_rows": F.lit(1)})
-    return counted.select(*rows.columns, (F.col("_rows_before") + 1).alias(rank))
-
-
-def number_in_read_order(
-    rows: DataFrame, block: Sequence[str], name: str, by: Sequence[str] = ()
-) -> DataFrame:
+def number_in_read_order(rows: DataFrame, block: Sequence[str], name: str, by: Sequence[str] = ()) -> DataFrame:
     """Number rows from 1 in the order in which they are read, without sorting them.
 
     The ``block`` columns name a run of rows that one task reads in sequence, such as a byte range of

@@ -25,12 +25,17 @@ def price_quantile(events: DataFrame, level: float = TRIM_LEVEL, column: str = "
     return quantiles(sorted_counts(value_counts(events, column)), {"cutoff": level})
 
 
-def trim_above_quantile(events: DataFrame, level: float = TRIM_LEVEL, column: str = "price") -> DataFrame:
-    """The rows priced strictly below the quantile. As a literal, the cutoff is pushed down to the scan."""
-    (cutoff,) = price_quantile(events, level, column).first()
+def priced_below(events: DataFrame, quantile: DataFrame, column: str = "price") -> DataFrame:
+    """The rows strictly below a :func:`price_quantile`. As a literal, the cutoff is pushed down to the scan."""
+    (cutoff,) = quantile.first()
     return events.where(is_finite(column) & (F.col(column) < F.lit(cutoff)))
 
 
+def trim_above_quantile(events: DataFrame, level: float = TRIM_LEVEL, column: str = "price") -> DataFrame:
+    """The rows priced strictly below their own quantile."""
+    return priced_below(events, price_quantile(events, level, column), column)
+
+
 def price_box_stats(events: DataFrame, level: float = TRIM_LEVEL) -> DataFrame:
     """The box summary of the prices strictly below the quantile; no row if there are none.
 

@@ -40,7 +40,7 @@ PRICE_QUANTILE_SQL = f"SELECT quantile_cont(price, 0.99) AS cutoff FROM {_PRICED
 
 def trim_above_quantile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events priced strictly below the 0.99 quantile."""
-    return prices.trim_above_quantile(inputs.cleaned(spark, data_dir).select(*EVENT_COLUMNS))
+    return prices.priced_below(inputs.cleaned(spark, data_dir).select(*EVENT_COLUMNS), price_quantile(spark, data_dir))
 
 
 TRIM_ABOVE_QUANTILE_SQL = f"""
