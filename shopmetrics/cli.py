@@ -6,6 +6,7 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 import shopmetrics
@@ -65,7 +66,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     spark = SparkSession.getActiveSession() or build_session(f"shopmetrics {_dashed(command.__name__)}")
     try:
         result = command(spark, **options)
-    except (OSError, ValueError) as refusal:
+    except (OSError, ValueError, AnalysisException) as refusal:
         log.error("%s", brief(refusal))
         return 1
     if save_to:

@@ -24,7 +24,7 @@ from shopmetrics.operators.gold import DEFAULT_PROCESSING_DATE
 from shopmetrics.operators.landing import infer_column_types
 from shopmetrics.plans.catalog import named_queries
 from shopmetrics.sources.csv import csv_lines
-from shopmetrics.sources.jdbc import Database, MissingDatabaseError
+from shopmetrics.sources.jdbc import Database, MissingDatabaseError, jdbc_tables
 from shopmetrics.sources.parquet import parquet_scan, silver_table
 from shopmetrics.streaming import carts, metrics, visits
 from shopmetrics.streaming.ingest import ingest_on_arrival, keep_cleaned_events
@@ -66,9 +66,7 @@ def backfill(spark: SparkSession, silver: str, gold: str, requests: str, progres
 
 def refresh_serving(spark: SparkSession, silver: str, requests: str) -> None:
     """Replace the serving table with the date of the latest valid run request."""
-    database = Database.from_environment()
-    if database is None:
-        raise MissingDatabaseError
+    database = _require_database()
     refresh_serving_table(_read_silver(spark, silver), parquet_scan(spark, requests, schemas.RUN_REQUESTS), database)
 
 
@@ -86,6 +84,11 @@ def check_layers(spark: SparkSession, silver: str, gold: str) -> DataFrame:
     return layer_report(spark, {"silver": silver, "gold": gold})
 
 
+def check_database(spark: SparkSession) -> DataFrame:
+    """Log in to the serving database and list its tables."""
+    return jdbc_tables(spark, _require_database())
+
+
 def reconcile(spark: SparkSession, silver: str, gold: str) -> DataFrame:
     """Compare silver with gold, to find the dates whose gold is missing or stale."""
     return reconcile_layers(spark, silver, gold).orderBy("event_date")
@@ -149,6 +152,13 @@ def _read_silver(spark: SparkSession, path: str) -> DataFrame:
     return silver_table(spark, path).require().read()
 
 
+def _require_database() -> Database:
+    database = Database.from_environment()
+    if database is None:
+        raise MissingDatabaseError
+    return database
+
+
 ALL = (
     daily_run,
     load_silver,
@@ -157,6 +167,7 @@ ALL = (
     refresh_serving,
     merge_late,
     check_layers,
+    check_database,
     reconcile,
     validate,
     infer_types,

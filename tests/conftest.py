@@ -2,7 +2,7 @@
 
 import pytest
 
-from shopmetrics.session import build_session
+from shopmetrics.session import build_session, temporary_settings
 from tests import odd_shop
 from tests.support import supplied, write_tables
 
@@ -18,6 +18,12 @@ def spark(tmp_path_factory):
             "spark.driver.extraJavaOptions": f"-Dderby.system.home={scratch}",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
+            "spark.sql.maxMetadataStringLength": "1000",
+            # Thousands of tiny queries spend their time on setting up, not on rows.
+            "spark.buffer.pageSize": "1m",
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.checkpoint.dir": str(scratch / "checkpoints"),
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             # Far from UTC and off the full hour, to expose any dependence on the time zone.
@@ -53,3 +59,23 @@ def supplied_dir():
 @pytest.fixture(params=["supplied", "odd", "empty"])
 def data_dir(request):
     return request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.fixture(params=["odd", "empty"])
+def small_dir(request):
+    return request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.fixture
+def large_cluster(spark):
+    """Make small tables behave like large ones: nothing is broadcast, and a few kilobytes fill a task."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.files.maxPartitionBytes": "4k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    with temporary_settings(spark, settings):
+        yield

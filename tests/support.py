@@ -141,15 +141,22 @@ def stored_files(folder: Path | str) -> dict[str, int]:
     return {str(path.relative_to(folder)): path.stat().st_mtime_ns for path in Path(folder).rglob("*.parquet")}
 
 
-def fail_on_call(monkeypatch: pytest.MonkeyPatch, owner: object, name: str, *failing: int) -> list[tuple]:
-    """Make some calls of a function, counted from 1, raise ``OSError``; return the growing list of calls."""
+def fail_on_call(
+    monkeypatch: pytest.MonkeyPatch, owner: object, name: str, *failing: int, after_effect: bool = False
+) -> list[tuple]:
+    """Make some calls of a function, counted from 1, raise ``OSError``; return the growing list of calls.
+
+    With ``after_effect`` such a call first does its work, like a process that dies just afterwards.
+    """
     original, calls = getattr(owner, name), []
 
     def unreliable(*args, **kwargs):
         calls.append(args)
-        if len(calls) in failing:
-            raise OSError("Simulated outage")
-        return original(*args, **kwargs)
+        if len(calls) not in failing:
+            return original(*args, **kwargs)
+        if after_effect:
+            original(*args, **kwargs)
+        raise OSError("Simulated outage")
 
     monkeypatch.setattr(owner, name, unreliable)
     return calls
