@@ -1,10 +1,12 @@
 """Reports along the category hierarchy."""
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopmetrics.functions.events import PURCHASE, finite_revenue, has_positive_price, is_sale, is_type, sums
-from shopmetrics.functions.times import week_start
+from shopmetrics.functions.times import month_start, week_start
 from shopmetrics.operators.cleaning import drop_missing_keys
 from shopmetrics.operators.joins import lookup
 
@@ -66,6 +68,38 @@ def brand_weekly_share(cleaned: DataFrame) -> DataFrame:
     return shares.select(*market, "brand", "revenue", "share", previous.alias("previous_share"))
 
 
+def revenue_bridge(cleaned: DataFrame, month: date) -> DataFrame:
+    """Why each top-level category's revenue in a month differs from that of the month before.
+
+    For products sold in both, ``volume_effect`` is the change in units at the old average price and
+    ``price_effect`` the rest. With ``new_products`` and ``lost_products`` they add up to the difference.
+    """
+    current = month.replace(day=1)
+    previous = (current - timedelta(days=1)).replace(day=1)
+    sold_in = month_start(F.col("date"))
+    old_price, new_price = (F.when(sold_in == start, F.col("price")) for start in (previous, current))
+    products = (
+        cleaned.where(is_sale() & sold_in.isin(previous, current))
+        .groupBy("main_category", "product_id")
+        .agg(
+            F.sum(old_price).alias("old"),
+            F.sum(new_price).alias("new"),
+            (F.count(new_price) * F.avg(old_price)).alias("new_at_old_price"),
+        )
+    )
+    old, new, new_at_old_price = F.col("old"), F.col("new"), F.col("new_at_old_price")
+    amounts = {
+        "previous_revenue": old,
+        "volume_effect": F.when(new.isNotNull(), new_at_old_price - old),
+        "price_effect": new - new_at_old_price,
+        "new_products": F.when(old.isNull(), new),
+        "lost_products": F.when(new.isNull(), -old),
+        "revenue": new,
+    }
+    totals = [F.sum(F.zeroifnull(amount)).alias(name) for name, amount in amounts.items()]
+    return products.groupBy("main_category").agg(*totals)
+
+
 def price_elasticity(cleaned: DataFrame) -> DataFrame:
     """Per category, the slope of log daily units on log price, within products.
 

@@ -1,6 +1,6 @@
 """Cohorts and value segments of the shop's customers."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -49,6 +49,31 @@ def cohort_lifetime_value(cleaned: DataFrame) -> DataFrame:
     return gapless.withColumn("lifetime_value", so_far / F.col("cohort_buyers"))
 
 
+def repeat_purchase_curve(cleaned: DataFrame, as_of: date) -> DataFrame:
+    """The share of buyers who have bought on a second date within so many ``days`` of their first.
+
+    Recent buyers have had less time to return. The Kaplan-Meier estimate counts each as ``waiting`` only
+    for the days that can be seen before ``as_of``. There is a row for each day on which someone returns.
+    """
+    history = Window.partitionBy("user_id").orderBy("date")
+    second_date = F.lead("date").over(history)
+    buying_days = _sales(cleaned).where(F.col("date") < as_of).select("user_id", "date").distinct()
+    waits = buying_days.select(
+        (F.row_number().over(history) == 1).alias("is_first"),
+        F.datediff(F.coalesce(second_date, F.lit(as_of - timedelta(days=1))), "date").alias("days"),
+        second_date.isNotNull().alias("has_returned"),
+    )
+    ended = waits.where("is_first").groupBy("days").agg(
+        F.count("*").alias("buyers"), F.count_if("has_returned").alias("returned")
+    )
+    still_away = F.product(1 - F.col("returned") / F.col("waiting")).over(Window.orderBy("days"))
+    return (
+        ended.withColumn("waiting", F.sum("buyers").over(Window.orderBy(F.desc("days"))))
+        .select("days", "waiting", "returned", (1 - still_away).alias("returned_share"))
+        .where(F.col("returned") > 0)
+    )
+
+
 def buyer_measures(cleaned: DataFrame, as_of: date) -> DataFrame:
     """Days since the last sale, sessions with a sale and money spent, for each buyer before a date."""
     return (

@@ -41,6 +41,23 @@ SELECT cohort_week, week_offset, count(DISTINCT user_id) AS cohort_buyers,
 FROM weeks JOIN sales USING (cohort_week) GROUP BY cohort_week, week_offset"""
 
 
+def repeat_purchase_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How soon first-time buyers buy again, allowing for those who have not had the time yet."""
+    return customers.repeat_purchase_curve(inputs.cleaned(spark, data_dir), END_OF_EXPORT)
+
+
+REPEAT_PURCHASE_CURVE_SQL = f"""
+WITH buyers AS (
+    SELECT list_sort(list(DISTINCT date)) AS dates FROM {CLEANED_SQL}
+    WHERE {IS_SALE_SQL} AND user_id IS NOT NULL AND date < DATE '{END_OF_EXPORT}' GROUP BY user_id),
+steps AS (
+    SELECT days, returned,
+        (SELECT count(*) FROM buyers WHERE coalesce(dates[2], DATE '{END_OF_EXPORT}' - 1) >= dates[1] + days) AS waiting
+    FROM (SELECT CAST(dates[2] - dates[1] AS INTEGER) AS days, count(*) AS returned FROM buyers GROUP BY ALL)
+    WHERE days IS NOT NULL)
+SELECT days, waiting, returned, 1 - product(1 - returned / waiting) OVER (ORDER BY days) AS returned_share FROM steps"""
+
+
 def rfm_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every buyer's scores from 1 to 5 for recency, frequency and spend at the end of the export."""
     return customers.rfm_segments(inputs.cleaned(spark, data_dir), END_OF_EXPORT)

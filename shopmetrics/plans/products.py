@@ -155,6 +155,28 @@ SELECT *, (
 FROM shares"""
 
 
+def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's change in revenue up to the report month, split into volume, price and range."""
+    return categories.revenue_bridge(inputs.cleaned(spark, data_dir), REPORT_DATE)
+
+
+REVENUE_BRIDGE_SQL = f"""
+WITH months AS (
+    SELECT (main_category, product_id) AS product, main_category, strftime(date, '%Y-%m') AS month,
+        count(*) AS units, avg(price) AS price, sum(price) AS revenue
+    FROM {CLEANED_SQL} WHERE {IS_SALE_SQL} GROUP BY ALL)
+SELECT coalesce(march.main_category, april.main_category) AS main_category,
+    coalesce(sum(march.revenue), 0) AS previous_revenue,
+    coalesce(sum((april.units - march.units) * march.price), 0) AS volume_effect,
+    coalesce(sum((april.price - march.price) * april.units), 0) AS price_effect,
+    coalesce(sum(april.revenue) FILTER (march.units IS NULL), 0) AS new_products,
+    coalesce(sum(-march.revenue) FILTER (april.units IS NULL), 0) AS lost_products,
+    coalesce(sum(april.revenue), 0) AS revenue
+FROM (FROM months WHERE month = '2020-03') AS march
+FULL JOIN (FROM months WHERE month = '2020-04') AS april ON march.product IS NOT DISTINCT FROM april.product
+GROUP BY 1"""
+
+
 def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per category, how strongly units sold respond to a product's own price changes."""
     cleaned = inputs.cleaned(spark, data_dir, "main_category", "product_id", "date", "event_type", "price")
