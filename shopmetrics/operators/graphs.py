@@ -9,7 +9,7 @@ from shopmetrics.workspace import checkpoint
 _STEPS_PER_CHECKPOINT = 6
 
 
-def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
+def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
     """The weighted PageRank ``score`` of every ``node``; the scores add up to 1.
 
     ``edges`` has ``source``, ``target`` and a positive ``weight``; a row with a null source only

@@ -4,7 +4,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopmetrics.models import categories, clusters, forecasts, price_response, propensity, recommendations
+from shopmetrics.models import categories, clusters, demand, price_response, propensity, recommendations, spend
 from shopmetrics.operators.cleaning import standardised_events, with_analysis_columns
 from shopmetrics.plans import inputs
 from shopmetrics.plans.inputs import END_OF_EXPORT
@@ -37,12 +37,12 @@ def price_response_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_value_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each known user's predicted and real spend in the last two weeks."""
     cleaned = inputs.cleaned(spark, data_dir, "user_id", "date", "event_type", "price")
-    return forecasts.customer_value_forecast(cleaned, LAST_TWO_WEEKS)
+    return spend.customer_value_forecast(cleaned, LAST_TWO_WEEKS)
 
 
 def category_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each top-level category's predicted and real daily events in the last week."""
-    return forecasts.category_demand_forecast(inputs.cleaned(spark, data_dir, "main_category", "date"), LAST_WEEK)
+    return demand.category_demand_forecast(inputs.cleaned(spark, data_dir, "main_category", "date"), LAST_WEEK)
 
 
 def missing_category_prediction(spark: SparkSession, data_dir: str) -> DataFrame:

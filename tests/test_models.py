@@ -1,7 +1,7 @@
 """The models: their quality on held-out days, their output on odd and empty tables, and what they may not see."""
 
 from collections import Counter, defaultdict
-from datetime import timedelta
+from datetime import date, timedelta
 
 import numpy as np
 import pytest
@@ -9,16 +9,17 @@ from pyspark.sql import functions as F
 
 from shopmetrics.models.categories import missing_category_prediction
 from shopmetrics.models.clusters import customer_clusters
-from shopmetrics.models.forecasts import category_demand_forecast, customer_value_forecast
+from shopmetrics.models.demand import category_demand_forecast
 from shopmetrics.models.price_response import price_response_model
 from shopmetrics.models.propensity import cart_purchase_propensity
 from shopmetrics.models.recommendations import product_recommendations
+from shopmetrics.models.spend import customer_value_forecast
 from shopmetrics.plans import inputs, predictions
 from shopmetrics.plans.customers import RFM_SEGMENTS_SQL
 from shopmetrics.plans.inputs import CLEANED_SQL, END_OF_EXPORT, IS_SALE_SQL, SILVER_SQL
 from shopmetrics.plans.predictions import LAST_TWO_WEEKS, LAST_WEEK
 from tests import odd_shop
-from tests.support import assert_matches_sql, assert_same_table, cleaned_of, event, rows_of, run_sql, silver_of
+from tests.support import assert_matches_sql, assert_same_table, cleaned_of, event, rows_of, run_sql, silver_of, table
 
 
 def test_buyers_lie_in_tight_clusters(spark, data_dir, supplied_dir):
@@ -40,7 +41,8 @@ def test_buyers_lie_in_tight_clusters(spark, data_dir, supplied_dir):
 def test_fewer_kinds_of_buyer_than_clusters(spark, prices):
     sales = [event(event_type="purchase", user_id=user, price=price) for user, price in enumerate(prices)]
     buyers = customer_clusters(cleaned_of(spark, sales), END_OF_EXPORT).collect()
-    assert len({row.cluster for row in buyers}) == len({(row.cluster, row.monetary) for row in buyers}) == len({*prices})
+    assert len({row.cluster for row in buyers}) == len(set(prices))
+    assert len({(row.cluster, row.monetary) for row in buyers}) == len(set(prices))
 
 
 def test_recommendations_are_new_and_beat_popularity(spark, data_dir, supplied_dir):
@@ -178,6 +180,16 @@ def test_the_demand_forecast_beats_repeating_last_week(spark, data_dir, supplied
         assert sum(abs(actual - predicted) for *_, actual, predicted in forecast) < naive_error
 
 
+def test_the_demand_forecast_follows_growth_and_weekends_but_not_campaigns(spark):
+    days = [LAST_WEEK + timedelta(offset) for offset in range(-35, 7)]
+    traffic = {day: round(200 * 1.01**number * (1.5 if day.weekday() > 4 else 1)) for number, day in enumerate(days)}
+    campaign, outage, reset_clock = {days[33]: 2_000}, {days[30]: 0}, {date(2010, 1, 1): 1}
+    events = Counter(traffic | campaign | outage | reset_clock).elements()
+    cleaned = table(spark, [("toys", day) for day in events], "main_category string, date date")
+    predicted = [row[-1] for row in rows_of(category_demand_forecast(cleaned, LAST_WEEK))]
+    assert predicted == pytest.approx([traffic[day] for day in days[-7:]], rel=0.01)
+
+
 @pytest.mark.parametrize("forecast", [customer_value_forecast, category_demand_forecast])
 def test_forecasts_see_nothing_from_the_cutoff_on(spark, odd_dir, forecast):
     cleaned, outcomes = inputs.cleaned(spark, odd_dir), ("actual_spend", "actual_events")
