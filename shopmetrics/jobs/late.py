@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopmetrics.operators.cleaning import silver_events
+from shopmetrics.operators.cleaning import new_events, silver_events
 from shopmetrics.operators.gold import GOLD_KEYS, daily_product_metrics, reconcile
 from shopmetrics.operators.joins import lookup
 from shopmetrics.schemas import EVENT_COLUMNS, SILVER
@@ -44,15 +44,8 @@ def merge_late_events(late: DataFrame, silver_path: str) -> MergeReport:
     silver = silver_table(late.sparkSession, silver_path).require()
     usable = checkpoint(silver_events(late).select(*SILVER.names))
     dates = distinct_dates(usable, "event_date")
-    # Grouping both sides together matches nulls and NaNs, and collapses copies before the shuffle.
-    new = checkpoint(
-        usable.withColumn("is_stored", F.lit(False))
-        .unionByName(silver.read_dates(dates).withColumn("is_stored", F.lit(True)))
-        .groupBy(*EVENT_COLUMNS, "event_date")
-        .agg(F.min("arrived_at").alias("arrived_at"), F.bool_or("is_stored").alias("is_stored"))
-        .where(~F.col("is_stored"))
-        .select(*SILVER.names)
-    )
+    first_arrivals = usable.groupBy(*EVENT_COLUMNS, "event_date").agg(F.min("arrived_at").alias("arrived_at"))
+    new = checkpoint(new_events(first_arrivals, silver.read_dates(dates)))
     silver.append(new)
     inserted, kept = new.count(), usable.count()
     report = MergeReport(inserted, kept - inserted, late.count() - kept, dates)

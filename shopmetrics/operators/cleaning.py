@@ -16,6 +16,8 @@ from shopmetrics.functions.events import UNKNOWN, id_to_string, main_category
 from shopmetrics.functions.fields import parse_decimal, parse_integer
 from shopmetrics.schemas import EVENT_COLUMNS, ID_COLUMNS, LABEL_COLUMNS
 
+_FINGERPRINT = ["fingerprint_0", "fingerprint_1"]
+
 
 def drop_missing_keys(events: DataFrame, keys: Sequence[str] = ("event_time", "user_id")) -> DataFrame:
     """Drop rows with a null in any of ``keys``. Unlike ``dropna`` this is pushed down to the scan."""
@@ -106,7 +108,14 @@ def cleaned_columns(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
     Repeats are recognised by their :func:`fingerprint`, so the other columns stay out of the shuffle.
     """
     events = with_analysis_columns(standardised_events(raw).select("*", *fingerprint(EVENT_COLUMNS)))
-    return drop_duplicates(events.select("fingerprint_0", "fingerprint_1", *columns)).select(*columns)
+    return drop_duplicates(events.select(*_FINGERPRINT, *columns)).select(*columns)
+
+
+def new_events(events: DataFrame, stored: DataFrame) -> DataFrame:
+    """One copy of each event that ``stored`` lacks. Of the stored events, only fingerprints are shuffled."""
+    marks = fingerprint(EVENT_COLUMNS)
+    distinct = events.select("*", *marks).dropDuplicates(_FINGERPRINT)
+    return distinct.join(stored.select(*marks).distinct(), _FINGERPRINT, "anti").select(*events.columns)
 
 
 def fingerprint(columns: Sequence[str]) -> list[Column]:
@@ -116,4 +125,4 @@ def fingerprint(columns: Sequence[str]) -> list[Column]:
     """
     # Spark's hashes skip nulls, so without the flags (null, 7) would hash like (7, null).
     parts = [part for name in columns for part in (F.isnull(name), F.col(name))]
-    return [F.xxhash64(F.lit(half), *parts).alias(f"fingerprint_{half}") for half in range(2)]
+    return [F.xxhash64(F.lit(half), *parts).alias(name) for half, name in enumerate(_FINGERPRINT)]

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopmetrics import schemas
-from shopmetrics.functions.events import FUNNEL_STEPS, PURCHASE, is_type, step_counts
+from shopmetrics.functions.events import FUNNEL_STEPS, PURCHASE, is_type, step_counts, sums
 from shopmetrics.functions.times import parse_date
 from shopmetrics.operators.cleaning import filter_day
 
@@ -26,8 +26,7 @@ def _unique_users() -> Column:
     return F.count_distinct("user_id").alias("unique_users")
 
 
-def additive_metrics() -> list[Column]:
-    """The gold aggregates that can be added up across groups: all but the user count."""
+def _additive_metrics() -> list[Column]:
     return [*step_counts("total_"), _total_revenue()]
 
 
@@ -52,7 +51,7 @@ def product_metrics(silver: DataFrame, keys: Sequence[str] = PRODUCT_KEYS) -> Da
     Because of the distinct count the first shuffle is by group and user, which spreads a
     bestseller's events over all tasks.
     """
-    return silver.groupBy(*keys).agg(*additive_metrics(), _unique_users())
+    return silver.groupBy(*keys).agg(*_additive_metrics(), _unique_users())
 
 
 def stamp_processing_date(metrics: DataFrame, day: date) -> DataFrame:
@@ -71,6 +70,18 @@ def daily_product_metrics(silver: DataFrame) -> DataFrame:
     return product_metrics(dated, GOLD_KEYS).select(*schemas.GOLD.names)
 
 
+def metrics_per_user(silver: DataFrame) -> DataFrame:
+    """Gold split by user. Unlike gold, the results for separate parts of the events can be combined."""
+    dated = silver.withColumnRenamed("event_date", "processing_date")
+    return dated.groupBy(*GOLD_KEYS, "user_id").agg(*_additive_metrics())
+
+
+def add_up_users(per_user: DataFrame) -> DataFrame:
+    """Gold from any number of results of :func:`metrics_per_user`."""
+    totals = per_user.drop(*GOLD_KEYS, "user_id").columns
+    return per_user.groupBy(*GOLD_KEYS).agg(*sums(*totals), _unique_users())
+
+
 def serving_projection(gold: DataFrame) -> DataFrame:
     """Gold as the serving table holds it: without the date."""
     return gold.select(*schemas.SERVING.names)

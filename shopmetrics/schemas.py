@@ -47,7 +47,7 @@ SNAPSHOT = _table(
     CLEANED, main_category=StringType(), day_of_week=StringType(), hour_of_day=IntegerType(), date=DateType()
 )
 
-SERVING = _table(
+_PRODUCT_TOTALS = _table(
     product_id=LongType(),
     category_id=LongType(),
     brand=StringType(),
@@ -55,17 +55,65 @@ SERVING = _table(
     total_carts=LongType(),
     total_purchases=LongType(),
     total_revenue=DoubleType(),
-    unique_users=LongType(),
 )
+SERVING = _table(_PRODUCT_TOTALS, unique_users=LongType())
 GOLD = _table(SERVING, processing_date=DateType())
+GOLD_PER_USER = _table(_PRODUCT_TOTALS, user_id=LongType(), processing_date=DateType())
 
 USER_SKETCHES = _table(brand=StringType(), events=LongType(), users=BinaryType(), event_date=DateType())
 
 LATE_EVENTS = _table(RAW_EVENTS, delivery_id=LongType(), arrived_at=TimestampType())
-LANDING_LINES = _table(
-    file_name=StringType(), line_no=LongType(), arrived_at=TimestampType(), raw_line=StringType()
-)
+LANDING_LINES = _table(file_name=StringType(), line_no=LongType(), arrived_at=TimestampType(), raw_line=StringType())
 RUN_REQUESTS = _table(run_id=LongType(), requested_at=TimestampType(), processing_date=StringType())
 CHAT_STATEMENTS = _table(
     statement_id=LongType(), asked_at=TimestampType(), question=StringType(), sql_text=StringType()
 )
+
+# The tables that streams keep current.
+LIVE_CLEANED = _table(CLEANED, filed_under=DateType())
+HOURLY_FUNNEL = _table(
+    hour_start=TimestampType(),
+    main_category=StringType(),
+    views=LongType(),
+    carts=LongType(),
+    purchases=LongType(),
+    revenue=DoubleType(),
+    view_to_purchase_pct=DoubleType(),
+    month=DateType(),
+)
+TRENDING_PRODUCTS = _table(
+    window_start=TimestampType(), rank=IntegerType(), product_id=LongType(), views=LongType(), month=DateType()
+)
+LATE_DATES = _table(
+    event_date=DateType(),
+    late_rows=LongType(),
+    deliveries=LongType(),
+    last_arrived_at=TimestampType(),
+    max_delay_s=LongType(),
+)
+VISITS = _table(
+    user_id=LongType(),
+    started_at=TimestampType(),
+    ended_at=TimestampType(),
+    events=LongType(),
+    purchases=LongType(),
+    revenue=DoubleType(),
+    start_date=DateType(),
+    end_date=DateType(),
+)
+CART_LOG = _table(
+    event_type=StringType(),
+    user_id=LongType(),
+    product_id=LongType(),
+    event_time=TimestampType(),
+    price=DoubleType(),
+    event_date=DateType(),
+)
+UNBOUGHT_CARTS = _table(
+    user_id=LongType(),
+    product_id=LongType(),
+    carted_at=TimestampType(),
+    price=DoubleType(),
+    status=StringType(),
+    event_date=DateType(),
+)

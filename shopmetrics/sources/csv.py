@@ -86,11 +86,9 @@ def _require_input(spark: SparkSession, path: str) -> None:
 
 def _file_name(spark: SparkSession, path: str) -> Column:
     """The name under which :func:`files.entries` lists the file that a row comes from."""
-    depth = len([step for step in files.qualified(spark, path).split("/") if step])
+    depth = len(files.qualified(spark, path).split("/"))
     position = depth + 1 if files.is_folder(spark, path) else depth
-    url = F.col("_metadata.file_path")
-    steps = F.replace(F.replace(url, F.lit("///"), F.lit("/")), F.lit("//"), F.lit("/"))
-    encoded = F.substring_index(F.substring_index(steps, "/", position), "/", -1)
+    encoded = F.substring_index(F.substring_index("_metadata.file_path", "/", position), "/", -1)
     return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B"))).alias("file_name")
 
 

@@ -19,6 +19,13 @@ def parquet_scan(spark: SparkSession, path: str, schema: StructType | None = Non
     return (spark.read.schema(schema) if schema else spark.read).parquet(path)
 
 
+def parquet_scan_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read a Parquet table that has no rows until it is first written."""
+    if not files.exists(spark, path):
+        return literal_table(spark, [], schema)
+    return parquet_scan(spark, path, schema).select(*schema.names)
+
+
 def parquet_overwrite(rows: DataFrame, path: str) -> None:
     """Replace an unpartitioned Parquet table."""
     rows.write.mode("overwrite").parquet(path)
@@ -77,9 +84,7 @@ class DatedTable:
 
     def read(self) -> DataFrame:
         """All rows; none if the table does not exist yet."""
-        if not files.exists(self.spark, self.path):
-            return self._no_rows()
-        return parquet_scan(self.spark, self.path, self.schema).select(*self.schema.names)
+        return parquet_scan_or_empty(self.spark, self.path, self.schema)
 
     def read_dates(self, dates: Iterable[date]) -> DataFrame:
         """The rows of some dates. The other dates' files are not even listed."""
@@ -100,6 +105,11 @@ class DatedTable:
         self._refuse_if_fed_by_stream()
         self._writer(rows).mode("append").parquet(self.path)
 
+    def append_once(self, rows: DataFrame, batch: int) -> None:
+        """Add a numbered batch of rows. It has its own folder in each date, so adding it again changes nothing."""
+        writer = self._writer(rows.withColumn("batch", F.lit(batch))).partitionBy(self.date_column, "batch")
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
+
     def replace_dates(self, rows: DataFrame, dates: Iterable[date]) -> None:
         """Make ``rows`` the whole content of ``dates`` and keep all other dates.
 

@@ -9,17 +9,14 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from shopmetrics import schemas
 from shopmetrics.functions.events import CART, PURCHASE, finite_price
 from shopmetrics.operators.carts import unbought_carts
 from shopmetrics.operators.cleaning import silver_events
 from shopmetrics.sources.parquet import DatedTable, distinct_dates
 from shopmetrics.streaming.runner import StreamRun, run_stream
 
-_LOG = "event_type string, user_id bigint, product_id bigint, event_time timestamp, price double, event_date date"
-_CARTS = "user_id bigint, product_id bigint, carted_at timestamp, price double, status string, event_date date"
-
 
 def keep_unbought_carts(raw: DataFrame, path: str, run: StreamRun) -> DataFrame:
     """Keep the table of open and abandoned carts current with a stream of raw events; return it.
@@ -27,10 +24,10 @@ def keep_unbought_carts(raw: DataFrame, path: str, run: StreamRun) -> DataFrame:
     Repeats in the log change nothing, so a batch that is replayed after a crash does no harm.
     """
     spark = raw.sparkSession
-    log = DatedTable(spark, f"{run.checkpoint_path}/carts_and_purchases", StructType.fromDDL(_LOG), "event_date")
-    carts = DatedTable(spark, path, StructType.fromDDL(_CARTS), "event_date")
+    log = DatedTable(spark, f"{run.checkpoint_path}/carts_and_purchases", schemas.CART_LOG, "event_date")
+    carts = DatedTable(spark, path, schemas.UNBOUGHT_CARTS, "event_date")
 
-    def settle_batch(batch: DataFrame, _batch_id: int) -> None:
+    def settle_batch(batch: DataFrame, _number: int) -> None:
         entries = _log_entries(batch).persist()
         try:
             changed = set(distinct_dates(entries, "event_date"))

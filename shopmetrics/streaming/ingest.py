@@ -1,15 +1,19 @@
 """Loading events as they arrive."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shopmetrics import schemas
-from shopmetrics.literals import literal_table
-from shopmetrics.operators.cleaning import silver_events, standardised_events, with_text_category_id
-from shopmetrics.sources import files
+from shopmetrics.functions.times import event_date
+from shopmetrics.operators.cleaning import new_events, silver_events, standardised_events, with_text_category_id
 from shopmetrics.sources.csv import csv_stream
-from shopmetrics.sources.parquet import DatedTable, parquet_overwrite, parquet_scan, silver_table
+from shopmetrics.sources.parquet import DatedTable, distinct_dates, silver_table
 from shopmetrics.streaming.runner import StreamRun, run_stream
-from shopmetrics.streaming.state import first_occurrences
+
+# The date under which cleaned events without a time are filed.
+_UNDATED = date(1970, 1, 1)
 
 
 def ingest_on_arrival(
@@ -30,16 +34,15 @@ def ingest_on_arrival(
 def keep_cleaned_events(raw: DataFrame, path: str, run: StreamRun) -> DataFrame:
     """Append each distinct cleaned event of a raw stream to a table, once; return the table.
 
-    A copy is recognised however long after the first it comes. Every batch has a folder of its own,
-    which a replay overwrites.
+    A copy has the date of its original, so it is recognised there however long after it comes. That also
+    makes a batch that is replayed after a crash harmless.
     """
-    spark = raw.sparkSession
-    new = with_text_category_id(first_occurrences(standardised_events(raw)))
+    table = DatedTable(raw.sparkSession, path, schemas.LIVE_CLEANED, "filed_under")
+    filed_under = F.coalesce(event_date(F.col("event_time")), F.lit(_UNDATED))
+    events = with_text_category_id(standardised_events(raw)).withColumn(table.date_column, filed_under)
 
-    def append_batch(batch: DataFrame, batch_id: int) -> None:
-        parquet_overwrite(batch, f"{path}/batch={batch_id}")
+    def append_new(batch: DataFrame, _number: int) -> None:
+        table.append(new_events(batch, table.read_dates(distinct_dates(batch, table.date_column))))
 
-    run_stream(spark, new.writeStream.outputMode("update").foreachBatch(append_batch), run)
-    if not files.exists(spark, path):
-        return literal_table(spark, [], schemas.CLEANED)
-    return parquet_scan(spark, path, schemas.CLEANED).drop("batch")
+    run_stream(raw.sparkSession, events.writeStream.foreachBatch(append_new), run)
+    return table.read().drop(table.date_column)

@@ -2,29 +2,39 @@
 
 import json
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from shopmetrics.operators.joins import lookup
 from shopmetrics.sources import files
 from shopmetrics.sources.parquet import DatedTable, distinct_dates, parquet_overwrite, parquet_scan
 from shopmetrics.streaming.runner import StreamRun, run_stream
 
-# The new content of the touched dates, from their stored rows and a batch.
-Merge = Callable[[DataFrame, DataFrame], DataFrame]
+
+@dataclass(frozen=True)
+class Batch:
+    """A micro-batch and the table's dates that it touches. A replay has the same number and rows."""
+
+    number: int
+    rows: DataFrame
+    dates: list[date]
 
 
 def merge_stream(
     updates: DataFrame,
     table: DatedTable,
-    merge: Merge,
+    merge: Callable[[DataFrame, Batch], DataFrame],
     run: StreamRun,
     reduce_batch: Callable[[DataFrame], DataFrame] | None = None,
     touched_dates: Callable[[DataFrame], list[date]] | None = None,
 ) -> None:
     """Run a stream in update mode, rewriting for each batch only the dates that it touches.
 
+    ``merge`` gets those dates' stored rows and the batch, after ``reduce_batch``, and returns their new
+    content. ``touched_dates`` is needed if a row can affect other dates than its own.
+
     Replacing Parquet partitions is not atomic, and a merge must not see its own output. So the merged
     dates are first staged beside the checkpoint, and a batch that is replayed after a crash publishes
     that copy instead of merging again.
@@ -32,38 +42,26 @@ def merge_stream(
     spark = table.spark
     staging = files.OwnedFolders(spark)
 
-    def merge_batch(batch: DataFrame, batch_id: int) -> None:
+    def merge_batch(rows: DataFrame, number: int) -> None:
         staging.discard()
-        folder = staging.create(f"{run.checkpoint_path}/staged/{batch_id}")
-        changes_path, rows_path, marker = (f"{folder}/{name}" for name in ("changes", "rows", "dates.json"))
+        folder = staging.create(f"{run.checkpoint_path}/staged/{number}")
+        changes_path, merged_path, marker = (f"{folder}/{name}" for name in ("changes", "merged", "dates.json"))
         # A batch is always computed, even on replay, because that is what commits the stream's state.
-        changes = reduce_batch(batch) if reduce_batch else batch
+        changes = reduce_batch(rows) if reduce_batch else rows
         parquet_overwrite(changes, changes_path)
         if not files.exists(spark, marker):
             changes = parquet_scan(spark, changes_path, changes.schema)
             dates = touched_dates(changes) if touched_dates else distinct_dates(changes, table.date_column)
-            parquet_overwrite(merge(table.read_dates(dates), changes).select(*table.schema.names), rows_path)
+            merged = merge(table.read_dates(dates), Batch(number, changes, dates))
+            parquet_overwrite(merged.select(*table.schema.names), merged_path)
             files.write_marker(spark, marker, json.dumps(dates, default=str))
-        dates = map(date.fromisoformat, json.loads(files.read_marker(spark, marker)))
-        table.replace_dates(parquet_scan(spark, rows_path, table.schema), dates)
+        staged_dates = map(date.fromisoformat, json.loads(files.read_marker(spark, marker)))
+        table.replace_dates(parquet_scan(spark, merged_path, table.schema), staged_dates)
 
     run_stream(spark, updates.writeStream.outputMode("update").foreachBatch(merge_batch), run)
     staging.discard()
 
 
-def upsert(keys: Sequence[str], added: Sequence[str] = ()) -> Merge:
-    """A merge in which a changed row replaces the stored row with the same keys, null keys included.
-
-    The ``added`` columns hold increments, which are added to the stored value instead.
-    """
-
-    def merge(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        def merged(name: str) -> Column:
-            return (F.sum(name) if name in added else F.max_by(name, "is_change")).alias(name)
-
-        versions = stored.withColumn("is_change", F.lit(False)).unionByName(
-            changes.withColumn("is_change", F.lit(True))
-        )
-        return versions.groupBy(*keys).agg(*map(merged, stored.drop(*keys).columns))
-
-    return merge
+def upsert(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored rows with each changed row added, or in place of the one with its keys, null keys included."""
+    return lookup(stored, changes.select(*keys), keys, "anti").unionByName(changes)

@@ -1,46 +1,43 @@
 """Live metrics. Each job takes a stream of raw events, keeps a stored table current and returns it."""
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shopmetrics.functions.events import VIEW, finite_revenue, is_type, main_category, percent, step_counts
+from shopmetrics import schemas
+from shopmetrics.functions.events import VIEW, finite_revenue, is_type, main_category, percent, step_counts, sums
 from shopmetrics.functions.times import event_date, month_start, seconds_between
 from shopmetrics.operators.cleaning import drop_missing_keys, silver_events
-from shopmetrics.operators.gold import GOLD_KEYS, additive_metrics
+from shopmetrics.operators.gold import GOLD_KEYS, add_up_users, metrics_per_user
+from shopmetrics.operators.joins import lookup
 from shopmetrics.operators.ordering import top_k_per_group
-from shopmetrics.sources.parquet import DatedTable, gold_table
-from shopmetrics.streaming.merging import merge_stream, upsert
-from shopmetrics.streaming.runner import StreamRun
-from shopmetrics.streaming.state import count_new_members, totals_and_members
-
-_HOURLY_FUNNEL = (
-    "hour_start timestamp, main_category string, views bigint, carts bigint, purchases bigint, "
-    "revenue double, view_to_purchase_pct double"
-)
-_TRENDING = "window_start timestamp, rank int, product_id bigint, views bigint"
-_LATE_DATES = "event_date date, late_rows bigint, deliveries bigint, last_arrived_at timestamp, max_delay_s bigint"
+from shopmetrics.sources.parquet import DatedTable, gold_table, parquet_overwrite, parquet_scan_or_empty
+from shopmetrics.streaming.merging import Batch, merge_stream, upsert
+from shopmetrics.streaming.runner import StreamRun, run_stream
 
 
 def keep_gold(raw: DataFrame, path: str, run: StreamRun) -> DataFrame:
-    """Gold for all dates, equal to the batch result whatever the order in which events arrive."""
+    """Gold for all dates, equal to the batch result whatever the order in which events arrive.
+
+    Distinct users cannot be added up. So each batch's metrics are logged per user beside the checkpoint,
+    and the gold rows that it changes are added up again from that log.
+    """
     gold = gold_table(raw.sparkSession, path)
-    events = silver_events(raw).withColumnRenamed("event_date", "processing_date")
-    merge_stream(
-        totals_and_members(events, GOLD_KEYS, "user_id", additive_metrics()),
-        gold,
-        upsert(GOLD_KEYS, added=["unique_users"]),
-        run,
-        reduce_batch=partial(count_new_members, keys=GOLD_KEYS, name="unique_users"),
-    )
+    log = DatedTable(raw.sparkSession, f"{run.checkpoint_path}/users", schemas.GOLD_PER_USER, gold.date_column)
+
+    def recount(stored: DataFrame, batch: Batch) -> DataFrame:
+        log.append_once(batch.rows, batch.number)
+        changed = lookup(log.read_dates(batch.dates), batch.rows.select(*GOLD_KEYS).distinct(), GOLD_KEYS, "semi")
+        return upsert(stored, add_up_users(changed), GOLD_KEYS)
+
+    events = silver_events(raw).drop("event_time", "category_code", "user_session")
+    merge_stream(events, gold, recount, run, reduce_batch=metrics_per_user)
     return gold.read()
 
 
 def keep_hourly_funnel(raw: DataFrame, path: str, run: StreamRun) -> DataFrame:
     """Funnel counts and revenue per clock hour of event time and top-level category."""
-    table = _monthly_table(raw.sparkSession, path, _HOURLY_FUNNEL)
+    table = _monthly_table(raw.sparkSession, path, schemas.HOURLY_FUNNEL)
     hours = (
         silver_events(raw)
         .groupBy(F.window("event_time", "1 hour"), main_category().alias("main_category"))
@@ -54,7 +51,7 @@ def keep_hourly_funnel(raw: DataFrame, path: str, run: StreamRun) -> DataFrame:
         )
         .drop("window")
     )
-    merge_stream(hours, table, upsert(["month", "hour_start", "main_category"]), run)
+    merge_stream(hours, table, lambda stored, batch: upsert(stored, batch.rows, ["hour_start", "main_category"]), run)
     return table.read().drop("month")
 
 
@@ -66,7 +63,7 @@ def keep_trending_products(
     Counts only grow, so a window's new leaders are among its stored leaders and the products whose
     count changed. The other products' counts stay in the stream's state and are not read.
     """
-    table = _monthly_table(raw.sparkSession, path, _TRENDING)
+    table = _monthly_table(raw.sparkSession, path, schemas.TRENDING_PRODUCTS)
     window = ["month", "window_start"]
     counts = (
         drop_missing_keys(silver_events(raw).where(is_type(VIEW)), ["product_id"])
@@ -76,8 +73,8 @@ def keep_trending_products(
         .drop("window")
     )
 
-    def rerank(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        contenders = stored.drop("rank").unionByName(changes)
+    def rerank(stored: DataFrame, batch: Batch) -> DataFrame:
+        contenders = stored.drop("rank").unionByName(batch.rows)
         latest = contenders.groupBy(*window, "product_id").agg(F.max("views").alias("views"))
         return top_k_per_group(latest, k, window, [F.desc("views"), "product_id"])
 
@@ -86,32 +83,37 @@ def keep_trending_products(
 
 
 def keep_late_dates(deliveries: DataFrame, path: str, run: StreamRun) -> DataFrame:
-    """The dates to run again: those with events that were delivered after the date had ended."""
-    table = _monthly_table(deliveries.sparkSession, path, _LATE_DATES)
-    keys = ["month", "event_date"]
-    late = (
+    """The dates to run again: those with events that were delivered after the date had ended.
+
+    The state has one row per date and delivery, so the whole list is written anew after each batch.
+    """
+    per_delivery = (
         silver_events(deliveries)
         .where(event_date(F.col("arrived_at")) > F.col("event_date"))
-        .withColumn("month", month_start(F.col("event_date")))
-    )
-    totals = [
-        F.count("*").alias("late_rows"),
-        F.max("arrived_at").alias("last_arrived_at"),
-        F.max(seconds_between(F.col("event_time"), F.col("arrived_at"))).alias("max_delay_s"),
-    ]
-    merge_stream(
-        totals_and_members(late, keys, "delivery_id", totals),
-        table,
-        upsert(keys, added=["deliveries"]),
-        run,
-        reduce_batch=partial(count_new_members, keys=keys, name="deliveries"),
+        .groupBy("event_date", "delivery_id")
+        .agg(
+            F.count("*").alias("late_rows"),
+            F.max("arrived_at").alias("arrived_at"),
+            F.max(seconds_between(F.col("event_time"), F.col("arrived_at"))).alias("delay_s"),
+        )
     )
-    return table.read().drop("month")
+
+    def publish(totals: DataFrame, _number: int) -> None:
+        dates = totals.groupBy("event_date").agg(
+            *sums("late_rows"),
+            F.count("delivery_id").alias("deliveries"),
+            F.max("arrived_at").alias("last_arrived_at"),
+            F.max("delay_s").alias("max_delay_s"),
+        )
+        parquet_overwrite(dates, path)
+
+    run_stream(deliveries.sparkSession, per_delivery.writeStream.outputMode("complete").foreachBatch(publish), run)
+    return parquet_scan_or_empty(deliveries.sparkSession, path, schemas.LATE_DATES)
 
 
-def _monthly_table(spark: SparkSession, path: str, columns: str) -> DatedTable:
+def _monthly_table(spark: SparkSession, path: str, schema: StructType) -> DatedTable:
     """A table whose size follows the calendar, not the traffic, so that a folder per month is enough."""
-    return DatedTable(spark, path, StructType.fromDDL(f"{columns}, month date"), "month")
+    return DatedTable(spark, path, schema, "month")
 
 
 def _month_of(instant: Column) -> Column:

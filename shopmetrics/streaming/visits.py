@@ -12,28 +12,23 @@ from itertools import groupby
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from shopmetrics import schemas
 from shopmetrics.functions.times import event_date
 from shopmetrics.operators.cleaning import silver_events
 from shopmetrics.operators.visits import IDLE_SECONDS, join_pieces, visit_pieces
 from shopmetrics.sources.parquet import DatedTable, distinct_dates
-from shopmetrics.streaming.merging import merge_stream
+from shopmetrics.streaming.merging import Batch, merge_stream
 from shopmetrics.streaming.runner import StreamRun
 
-_VISITS = (
-    "user_id bigint, started_at timestamp, ended_at timestamp, events bigint, purchases bigint, "
-    "revenue double, start_date date, end_date date"
-)
-
 
 def keep_user_visits(raw: DataFrame, path: str, run: StreamRun, idle_seconds: int = IDLE_SECONDS) -> DataFrame:
     """Keep the table of visits, open ones included, current with a stream of raw events; return it."""
-    table = DatedTable(raw.sparkSession, path, StructType.fromDDL(_VISITS), "end_date")
+    table = DatedTable(raw.sparkSession, path, schemas.VISITS, "end_date")
     dates = {"start_date": event_date(F.col("started_at")), "end_date": event_date(F.col("ended_at"))}
 
-    def merge(stored: DataFrame, pieces: DataFrame) -> DataFrame:
-        return join_pieces(stored.drop(*dates).unionByName(pieces), idle_seconds).withColumns(dates)
+    def merge(stored: DataFrame, batch: Batch) -> DataFrame:
+        return join_pieces(stored.drop(*dates).unionByName(batch.rows), idle_seconds).withColumns(dates)
 
     merge_stream(
         silver_events(raw).select("user_id", "event_time", "event_type", "price"),

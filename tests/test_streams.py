@@ -70,7 +70,7 @@ def test_gold_counts_a_returning_user_once_and_rewrites_only_touched_dates(deliv
 
 def test_copies_are_recognised_across_restarts_and_replays(spark, deliver, monkeypatch):
     deliver(ingest.keep_cleaned_events, EVENTS[:120])
-    fail_on_call(monkeypatch, ingest, "parquet_overwrite", 1, after_effect=True)
+    fail_on_call(monkeypatch, DatedTable, "append", 1, after_effect=True)
     with pytest.raises(StreamingQueryException, match="Simulated outage"):
         deliver(ingest.keep_cleaned_events, EVENTS[60:])
     cleaned = deliver(ingest.keep_cleaned_events, EVENTS)
