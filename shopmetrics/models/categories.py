@@ -1,6 +1,6 @@
 """Top-level categories for products that lack one."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopmetrics.functions.events import UNKNOWN, has_positive_price
@@ -11,7 +11,6 @@ from shopmetrics.workspace import checkpoint
 
 # How much each kind of company says about a product. The whole shop only breaks ties.
 _EVIDENCE_WEIGHTS = {"session": 1.0, "brand": 0.5, "price_band": 0.2, "shop": 0.01}
-_CIRCLE = ["evidence", "circle"]
 _LABEL = ["product_id", "known_category"]
 
 
@@ -47,10 +46,18 @@ def _usual_attributes(events: DataFrame) -> DataFrame:
 
 def _circle_members(events: DataFrame, products: DataFrame) -> DataFrame:
     """Each product, with its label, once for every ``circle`` of every kind of ``evidence`` that holds it."""
-    sessions = events.select("product_id", F.lit("session").alias("evidence"), F.col("user_session").alias("circle"))
-    attributes = products.withColumn("shop", F.lit("")).unpivot(_LABEL, ["brand", "price_band", "shop"], *_CIRCLE)
-    labelled_sessions = lookup(sessions.distinct(), products.select(*_LABEL), ["product_id"])
-    return labelled_sessions.unionByName(attributes.where(F.col("circle").isNotNull()))
+
+    def circle(evidence: Column, value: str) -> list[Column]:
+        return [evidence.alias("evidence"), F.xxhash64(evidence, value).alias("circle")]
+
+    sessions = events.select("product_id", *circle(F.lit("session"), "user_session")).distinct()
+    attributes = (
+        products.withColumn("shop", F.lit(""))
+        .unpivot(_LABEL, ["brand", "price_band", "shop"], "attribute", "value")
+        .where(F.col("value").isNotNull())
+        .select(*_LABEL, *circle(F.col("attribute"), "value"))
+    )
+    return lookup(sessions, products.select(*_LABEL), ["product_id"]).unionByName(attributes)
 
 
 def _votes(members: DataFrame) -> DataFrame:
@@ -58,16 +65,15 @@ def _votes(members: DataFrame) -> DataFrame:
     label = F.col("known_category")
     mixes = (
         members.where(label.isNotNull())
-        .groupBy(*_CIRCLE, label.alias("category"))
+        .groupBy("circle", label.alias("category"))
         .count()
-        .groupBy(*_CIRCLE)
-        .agg(F.sum("count").alias("labelled"), F.collect_list(F.struct("category", "count")).alias("mix"))
+        .withColumn("labelled", F.sum("count").over(Window.partitionBy("circle")))
     )
     others_alike = F.col("count") - F.col("category").eqNullSafe(label).cast("int")
     others = F.col("labelled") - label.isNotNull().cast("int")
     vote = others_alike / (others + 1)
     tallies = [F.sum(F.when(F.col("evidence") == kind, vote).otherwise(0.0)).alias(kind) for kind in _EVIDENCE_WEIGHTS]
-    return lookup(members, mixes, _CIRCLE).select("*", F.inline("mix")).groupBy("product_id", "category").agg(*tallies)
+    return lookup(members, mixes, ["circle"]).groupBy("product_id", "category").agg(*tallies)
 
 
 def _winners(votes: DataFrame) -> DataFrame:

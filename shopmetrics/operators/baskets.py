@@ -11,7 +11,13 @@ from shopmetrics.literals import literal_table
 from shopmetrics.operators.cleaning import drop_missing_keys
 from shopmetrics.operators.graphs import connected_components
 from shopmetrics.operators.joins import lookup, with_count
-from shopmetrics.operators.overlaps import both_directions, nearest_by_cosine, repeated_pairs, similar_by_jaccard
+from shopmetrics.operators.overlaps import (
+    both_directions,
+    nearest_by_cosine,
+    repeated_pairs,
+    similar_by_jaccard,
+    spanning_links,
+)
 from shopmetrics.workspace import checkpoint
 
 
@@ -69,7 +75,7 @@ def frequent_baskets(silver: DataFrame, min_baskets: int = 3, one_in: int = 10_0
 def co_purchase_groups(silver: DataFrame) -> DataFrame:
     """Families of bought products: those that chains of pairs with two or more shared baskets connect."""
     baskets = _baskets(silver)
-    components = connected_components(repeated_pairs(baskets).select("item", "other_item"))
+    components = connected_components(spanning_links(baskets))
     products = baskets.select(F.col("item").alias("node")).distinct().join(components, "node", "left")
     families = products.select(F.col("node").alias("product_id"), F.coalesce("component", "node").alias("group_id"))
     return with_count(families, ["group_id"], "group_size")

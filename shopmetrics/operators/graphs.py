@@ -62,7 +62,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     node, parent = F.col("node"), F.col("parent")
     links = edges.select(F.greatest(*edges.columns).alias("node"), F.least(*edges.columns).alias("parent"))
-    links = checkpoint(links.where(node != parent))
+    links = checkpoint(links.where(node != parent).distinct())
     while not _is_flat(links):
         # Large star: skip over a parent to its own smallest parent.
         grandparents = _smallest_parents(links).withColumnRenamed("node", "parent")

@@ -48,6 +48,24 @@ def repeated_pairs(memberships: DataFrame) -> DataFrame:
     )
 
 
+def spanning_links(memberships: DataFrame) -> DataFrame:
+    """Enough of the :func:`repeated_pairs` to connect the same items, as ``item`` and ``other_item``.
+
+    Two items in two groups form a square, which is looked for only from its largest corner (Chiba and
+    Nishizeki 1985). If that corner is a group, all items that it shares with the other group are linked
+    to the smallest of them. So not even several huge groups have their items paired up.
+    """
+    sized = checkpoint(with_count(with_count(memberships, ["item"], "item_size"), ["group"], "group_size"))
+    item_leads = F.col("item_size") > F.col("group_size")
+    item_pairs = _two_steps(sized.where(item_leads), sized, "item", "group").groupBy("item", "other_item").count()
+
+    group_pair = ["group", "other_group"]
+    shared = _two_steps(sized.where(~item_leads), sized, "group", "item")
+    smallest = shared.groupBy(*group_pair).agg(F.min("item").alias("other_item"), F.count("*").alias("count"))
+    links = item_pairs.unionByName(lookup(shared, smallest, group_pair).drop(*group_pair))
+    return links.where((F.col("count") > 1) & (F.col("item") != F.col("other_item"))).drop("count")
+
+
 def both_directions(pairs: DataFrame) -> DataFrame:
     """Every pair once as it is and once with its items swapped."""
     swapped = F.struct(*[F.col(source).alias(name) for source, name in zip(_MIRRORED, PAIR, strict=True)])
@@ -111,6 +129,15 @@ def similar_by_jaccard(memberships: DataFrame, threshold: float) -> DataFrame:
     )
 
 
+def _two_steps(first_steps: DataFrame, sized: DataFrame, end: str, middle: str) -> DataFrame:
+    """The paths from an ``end`` by one of its first steps to a ``middle``, and on to a smaller ``other_<end>``."""
+    other = f"other_{end}"
+    second_steps = sized.select(middle, end, f"{end}_size").toDF(middle, other, "other_size")
+    size, other_size = F.col(f"{end}_size"), F.col("other_size")
+    is_smaller = (other_size < size) | ((other_size == size) & (F.col(other) < F.col(end)))
+    return lookup(second_steps, first_steps, [middle]).where(is_smaller).select(end, middle, other)
+
+
 def _size_cuts(sized: DataFrame, threshold: float) -> DataFrame:
     """Per item: its ``size``, the group size ``cut`` up to which it keeps groups, and how many are ``set_aside``.
 

@@ -8,10 +8,11 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+from shopmetrics.operators.graphs import connected_components
 from shopmetrics.operators.joins import tiled_self_join
-from shopmetrics.operators.overlaps import nearest_by_cosine, repeated_pairs, similar_by_jaccard
+from shopmetrics.operators.overlaps import nearest_by_cosine, repeated_pairs, similar_by_jaccard, spanning_links
 from shopmetrics.workspace import checkpoint
-from tests.support import table
+from tests.support import assert_same_table, table
 
 CATALOGUE = 100_000
 
@@ -47,6 +48,13 @@ def test_repeated_pairs_are_exact(memberships, groups_of):
     assert by_pair(repeated_pairs(memberships), "shared") == [pair for pair in shared if pair[2] >= 2]
 
 
+@pytest.mark.parametrize("first_group", [0, 1, 3])
+def test_spanning_links_connect_what_repeated_pairs_connect(memberships, first_group):
+    some = memberships.where(F.col("group") >= first_group)
+    all_links = repeated_pairs(some).select("item", "other_item")
+    assert_same_table(connected_components(spanning_links(some)), connected_components(all_links))
+
+
 @pytest.mark.parametrize("threshold", [0.3, 0.5, 1.0])
 def test_similar_pairs_are_exact(memberships, groups_of, threshold):
     similarities = [
@@ -78,6 +86,11 @@ def test_a_group_that_holds_the_whole_catalogue_is_never_paired_up(crawled):
     assert nearest_by_cosine(crawled, 2).count() == 2 * CATALOGUE
 
 
+def test_two_groups_that_hold_the_whole_catalogue_are_linked_as_a_star(crawled):
+    crawled_twice = crawled.union(crawled.where(F.col("group") == -1).withColumn("group", F.lit(-2)))
+    assert CATALOGUE - 1 <= spanning_links(crawled_twice).count() < 3 * CATALOGUE
+
+
 def test_tiles_cover_every_match_once(spark):
     matches = tiled_self_join(spark.range(600).withColumn("key", F.lit(0)), ["key"], "id")
     assert matches.agg(F.count("*"), F.count_distinct("one.id", "other.id")).first() == (600**2, 600**2)
