@@ -31,9 +31,12 @@ _OPTIONS = {
     "tables": {"help": "folder of the input tables, such as shop_events.parquet"},
     "inbox": {"nargs": "+", "help": "folders in which Parquet files of events appear"},
     "progress": {"help": "folder in which the job records what it has done, to resume from there"},
-    "day": {"type": date.fromisoformat, "help": "processing date as YYYY-MM-DD, in UTC"},
+    "day": {"type": date.fromisoformat, "help": "the date to process or report on, as YYYY-MM-DD in UTC"},
     "days": {"type": date.fromisoformat, "nargs": "+", "help": "dates to replace; all if left out"},
     "run_id": {"help": "name of the run; starting it again skips its finished stages"},
+    "input_timeout": {"type": float, "metavar": "SECONDS", "help": "how long to wait for the files"},
+    "retry_delay": {"type": float, "metavar": "SECONDS", "help": "pause before a failed stage is tried again"},
+    "first": {"type": int, "metavar": "N", "help": "take only the first N records, by file name and line"},
     "every": {"help": "keep running at this interval, such as '1 minute'; otherwise stop when caught up"},
     "strict": {"action": "store_true", "help": "refuse the load if any event time is malformed"},
     "multiline": {"action": "store_true", "help": "allow line breaks inside quoted fields"},
@@ -42,7 +45,7 @@ _OPTIONS = {
     "question": {"help": "a question in plain language"},
     "model": {"help": "a function from prompt to reply, as module:function"},
     "table": {"choices": list(commands.LIVE_TABLES), "help": "the table to keep current"},
-    "query": {"choices": list(named_queries()), "metavar": "NAME", "help": "one of: %(choices)s"},
+    "query": {"choices": list(named_queries()), "metavar": "NAME", "help": "one of the queries listed below"},
 }
 
 
@@ -53,7 +56,14 @@ def build_parser() -> argparse.ArgumentParser:
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
     for command in commands.ALL:
         purpose = inspect.getdoc(command)
-        _add_options(subparsers.add_parser(_dashed(command.__name__), help=purpose, description=purpose), command)
+        subparser = subparsers.add_parser(
+            _dashed(command.__name__),
+            help=purpose,
+            description=purpose,
+            epilog=_list_of_queries() if command is commands.report else None,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
+        _add_options(subparser, command)
     return parser
 
 
@@ -86,5 +96,9 @@ def _add_options(parser: argparse.ArgumentParser, command: Callable) -> None:
     parser.set_defaults(command=command)
 
 
+def _list_of_queries() -> str:
+    return "\n".join(f"{name:30}{inspect.getdoc(query)}" for name, query in sorted(named_queries().items()))
+
+
 def _dashed(name: str) -> str:
     return name.replace("_", "-")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shopmetrics import schemas
 from shopmetrics.jobs import audience, chat
 from shopmetrics.jobs.adhoc_sql import GoldConsole
-from shopmetrics.jobs.daily import run_daily
+from shopmetrics.jobs.daily import Patience, run_daily
 from shopmetrics.jobs.exploration import exploratory_report
 from shopmetrics.jobs.gold import backfill_gold, refresh_serving_table, silver_to_gold
 from shopmetrics.jobs.inspection import layer_report
@@ -22,10 +22,12 @@ from shopmetrics.jobs.quarantine import quarantine_lines
 from shopmetrics.jobs.silver import bronze_to_silver
 from shopmetrics.operators.gold import DEFAULT_PROCESSING_DATE
 from shopmetrics.operators.landing import infer_column_types
-from shopmetrics.plans.catalog import named_queries
-from shopmetrics.sources.csv import csv_lines
+from shopmetrics.plans.catalog import run_query
+from shopmetrics.sources import files
+from shopmetrics.sources.csv import csv_lines, csv_scan, csv_scan_prefix
 from shopmetrics.sources.jdbc import Database, MissingDatabaseError, jdbc_tables
-from shopmetrics.sources.parquet import parquet_scan, silver_table
+from shopmetrics.sources.parquet import parquet_overwrite, parquet_scan, silver_table
+from shopmetrics.sources.tables import table_path
 from shopmetrics.streaming import carts, metrics, visits
 from shopmetrics.streaming.ingest import ingest_on_arrival, keep_cleaned_events
 from shopmetrics.streaming.runner import StreamRun, parquet_stream
@@ -43,10 +45,17 @@ LIVE_TABLES = {
 
 
 def daily_run(
-    spark: SparkSession, source: str, data_dir: str, day: date = DEFAULT_PROCESSING_DATE, run_id: str | None = None
+    spark: SparkSession,
+    source: str,
+    data_dir: str,
+    day: date = DEFAULT_PROCESSING_DATE,
+    run_id: str | None = None,
+    input_timeout: float = Patience.input_timeout,
+    retry_delay: float = Patience.retry_delay,
 ) -> None:
     """Wait for the CSV files, load silver, and publish one date to gold and the serving table."""
-    run_daily(spark, source, data_dir, day, Database.from_environment(), run_id=run_id)
+    patience = Patience(input_timeout=input_timeout, retry_delay=retry_delay)
+    run_daily(spark, source, data_dir, day, Database.from_environment(), patience, run_id)
 
 
 def load_silver(spark: SparkSession, source: str, silver: str, strict: bool = False, multiline: bool = False) -> None:
@@ -143,9 +152,20 @@ def stream(
     keep_current(events, output, StreamRun(progress, every))
 
 
-def report(spark: SparkSession, query: str, tables: str) -> DataFrame:
+def convert(spark: SparkSession, source: str, tables: str, first: int | None = None) -> None:
+    """Store a CSV export, or its first records, as the table of raw events that reports read."""
+    path = table_path(tables, "shop_events")
+    files.refuse_to_replace_input(spark, source, path)
+    if first is None:
+        records = csv_scan(spark, source, allow_non_finite=True)
+    else:
+        records = csv_scan_prefix(spark, source, first, allow_non_finite=True)
+    parquet_overwrite(records.select(*schemas.EVENT_COLUMNS), path)
+
+
+def report(spark: SparkSession, query: str, tables: str, day: date | None = None) -> DataFrame:
     """Run a named analysis, such as funnel_rates or rfm_segments, on a folder of input tables."""
-    return named_queries()[query](spark, tables)
+    return run_query(spark, query, tables, day)
 
 
 def _read_silver(spark: SparkSession, path: str) -> DataFrame:
@@ -178,5 +198,6 @@ ALL = (
     ask,
     ingest,
     stream,
+    convert,
     report,
 )

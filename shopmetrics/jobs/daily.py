@@ -68,6 +68,7 @@ def wait_for_input(spark: SparkSession, path: str, patience: Patience) -> None:
     while not files.entries(spark, path):
         if time.monotonic() >= deadline:
             raise TimeoutError(f"No input came to {path} within {patience.input_timeout} seconds.")
+        log.info("Waiting for input at %s", path)
         time.sleep(patience.poll_interval)
 
 

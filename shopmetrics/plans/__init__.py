@@ -1,6 +1,7 @@
 """Named queries: each takes a session and the folder of the shop's input tables, and returns a table.
 
 They connect the input tables to operators, models and jobs, with the shop's usual parameters. Those
-that store something do so in a fresh folder under ``spark.checkpoint.dir``. The ``*_SQL`` constant
-beside a query states the same result plainly in DuckDB's SQL; the tests compare the two.
+that depend on a date take it as a third argument. Those that store something do so in a fresh folder
+under ``spark.checkpoint.dir``. The ``*_SQL`` constant beside a query states the same result plainly in
+DuckDB's SQL; the tests compare the two.
 """

@@ -4,12 +4,13 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shopmetrics import plans
 
-NamedQuery = Callable[[SparkSession, str], DataFrame]
+NamedQuery = Callable[..., DataFrame]
 
 _SUPPORT_MODULES = ("catalog", "inputs")
 
@@ -22,5 +23,19 @@ def named_queries() -> dict[str, NamedQuery]:
         name: function
         for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
-        if not name.startswith("_") and list(inspect.signature(function).parameters) == ["spark", "data_dir"]
+        if not name.startswith("_") and _parameters(function)[:2] == ["spark", "data_dir"]
     }
+
+
+def run_query(spark: SparkSession, name: str, data_dir: str, day: date | None = None) -> DataFrame:
+    """Run a query by its name, with ``day`` in place of its default date if one is given."""
+    query = named_queries()[name]
+    if day is None:
+        return query(spark, data_dir)
+    if len(_parameters(query)) < 3:
+        raise ValueError(f"The query {name} takes no date.")
+    return query(spark, data_dir, day)
+
+
+def _parameters(function: Callable) -> list[str]:
+    return list(inspect.signature(function).parameters)

@@ -1,5 +1,7 @@
 """Cohorts and value segments of customers."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shopmetrics.operators import customers
@@ -41,9 +43,9 @@ SELECT cohort_week, week_offset, count(DISTINCT user_id) AS cohort_buyers,
 FROM weeks JOIN sales USING (cohort_week) GROUP BY cohort_week, week_offset"""
 
 
-def repeat_purchase_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def repeat_purchase_curve(spark: SparkSession, data_dir: str, as_of: date = END_OF_EXPORT) -> DataFrame:
     """How soon first-time buyers buy again, allowing for those who have not had the time yet."""
-    return customers.repeat_purchase_curve(inputs.cleaned(spark, data_dir), END_OF_EXPORT)
+    return customers.repeat_purchase_curve(inputs.cleaned(spark, data_dir), as_of)
 
 
 REPEAT_PURCHASE_CURVE_SQL = f"""
@@ -58,9 +60,9 @@ steps AS (
 SELECT days, waiting, returned, 1 - product(1 - returned / waiting) OVER (ORDER BY days) AS returned_share FROM steps"""
 
 
-def rfm_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every buyer's scores from 1 to 5 for recency, frequency and spend at the end of the export."""
-    return customers.rfm_segments(inputs.cleaned(spark, data_dir), END_OF_EXPORT)
+def rfm_segments(spark: SparkSession, data_dir: str, as_of: date = END_OF_EXPORT) -> DataFrame:
+    """Every buyer's scores from 1 to 5 for recency, frequency and spend before a date."""
+    return customers.rfm_segments(inputs.cleaned(spark, data_dir), as_of)
 
 
 RFM_SEGMENTS_SQL = f"""

@@ -1,4 +1,4 @@
-"""The forms of the event log from which the named queries start, and the dates that they use."""
+"""The forms of the event log from which the named queries start, and their default dates."""
 
 from datetime import date
 

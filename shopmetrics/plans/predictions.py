@@ -1,6 +1,6 @@
-"""Learned segments, recommendations and forecasts. The export's last days are held out to test them."""
+"""Learned segments, recommendations and forecasts. By default the export's last days are held out to test them."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,19 +13,19 @@ LAST_TWO_WEEKS = END_OF_EXPORT - timedelta(weeks=2)
 LAST_WEEK = END_OF_EXPORT - timedelta(weeks=1)
 
 
-def customer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five customer segments learned from recency, frequency and spend."""
-    return clusters.customer_clusters(inputs.cleaned(spark, data_dir), END_OF_EXPORT)
+def customer_clusters(spark: SparkSession, data_dir: str, as_of: date = END_OF_EXPORT) -> DataFrame:
+    """Five customer segments learned from recency, frequency and spend before a date."""
+    return clusters.customer_clusters(inputs.cleaned(spark, data_dir), as_of)
 
 
-def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten new products for every user seen before the last two weeks."""
-    return recommendations.product_recommendations(inputs.silver(spark, data_dir), LAST_TWO_WEEKS)
+def product_recommendations(spark: SparkSession, data_dir: str, cutoff: date = LAST_TWO_WEEKS) -> DataFrame:
+    """Ten new products for every user seen before the cutoff."""
+    return recommendations.product_recommendations(inputs.silver(spark, data_dir), cutoff)
 
 
-def cart_purchase_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each cart of the last two weeks, the chance that the product is bought in that session."""
-    return propensity.cart_purchase_propensity(inputs.silver(spark, data_dir), LAST_TWO_WEEKS)
+def cart_purchase_propensity(spark: SparkSession, data_dir: str, cutoff: date = LAST_TWO_WEEKS) -> DataFrame:
+    """For each cart from the cutoff on, the chance that the product is bought in that session."""
+    return propensity.cart_purchase_propensity(inputs.silver(spark, data_dir), cutoff)
 
 
 def price_response_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,15 +34,15 @@ def price_response_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return price_response.price_response_model(with_repeats)
 
 
-def customer_value_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each known user's predicted and real spend in the last two weeks."""
+def customer_value_forecast(spark: SparkSession, data_dir: str, cutoff: date = LAST_TWO_WEEKS) -> DataFrame:
+    """Each known user's predicted and real spend in the two weeks from the cutoff."""
     cleaned = inputs.cleaned(spark, data_dir, "user_id", "date", "event_type", "price")
-    return spend.customer_value_forecast(cleaned, LAST_TWO_WEEKS)
+    return spend.customer_value_forecast(cleaned, cutoff)
 
 
-def category_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each top-level category's predicted and real daily events in the last week."""
-    return demand.category_demand_forecast(inputs.cleaned(spark, data_dir, "main_category", "date"), LAST_WEEK)
+def category_demand_forecast(spark: SparkSession, data_dir: str, cutoff: date = LAST_WEEK) -> DataFrame:
+    """Each top-level category's predicted and real daily events in the week from the cutoff."""
+    return demand.category_demand_forecast(inputs.cleaned(spark, data_dir, "main_category", "date"), cutoff)
 
 
 def missing_category_prediction(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Reports on products and categories."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shopmetrics.operators import categories, products
@@ -39,9 +41,9 @@ FROM (SELECT *, lag(price) OVER (PARTITION BY product_id ORDER BY valid_from) AS
 WHERE price IS DISTINCT FROM previous"""
 
 
-def top_products_by_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five products with the most revenue on the report date."""
-    return products.top_products_by_revenue(gold_for_day(inputs.silver(spark, data_dir), REPORT_DATE), REPORT_DATE)
+def top_products_by_revenue(spark: SparkSession, data_dir: str, day: date = REPORT_DATE) -> DataFrame:
+    """The five products with the most revenue on a date."""
+    return products.top_products_by_revenue(gold_for_day(inputs.silver(spark, data_dir), day), day)
 
 
 TOP_PRODUCTS_BY_REVENUE_SQL = f"""
@@ -87,9 +89,9 @@ FROM (
 GROUP BY month, product_id"""
 
 
-def product_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A gapless daily revenue series per selling product for the report month, with trailing totals."""
-    return products.product_revenue_trend(inputs.silver(spark, data_dir), REPORT_DATE)
+def product_revenue_trend(spark: SparkSession, data_dir: str, month: date = REPORT_DATE) -> DataFrame:
+    """A gapless daily revenue series per selling product for a month, with trailing totals."""
+    return products.product_revenue_trend(inputs.silver(spark, data_dir), month)
 
 
 PRODUCT_REVENUE_TREND_SQL = f"""
@@ -155,9 +157,9 @@ SELECT *, (
 FROM shares"""
 
 
-def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each category's change in revenue up to the report month, split into volume, price and range."""
-    return categories.revenue_bridge(inputs.cleaned(spark, data_dir), REPORT_DATE)
+def revenue_bridge(spark: SparkSession, data_dir: str, month: date = REPORT_DATE) -> DataFrame:
+    """Each category's change in revenue from the month before, split into volume, price and range."""
+    return categories.revenue_bridge(inputs.cleaned(spark, data_dir), month)
 
 
 REVENUE_BRIDGE_SQL = f"""

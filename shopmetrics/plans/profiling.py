@@ -1,5 +1,7 @@
 """Profiles and quality checks of the export."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shopmetrics.operators import profiling
@@ -97,9 +99,9 @@ SELECT CAST(row_number() OVER (ORDER BY {EVENT_COLUMNS_SQL}) AS INTEGER) AS row_
 FROM {SILVER_SQL} QUALIFY row_no <= 5"""
 
 
-def row_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows before and after cleaning and on the report date, with the reasons for the loss."""
-    return profiling.row_audit(inputs.raw(spark, data_dir), REPORT_DATE)
+def row_audit(spark: SparkSession, data_dir: str, day: date = REPORT_DATE) -> DataFrame:
+    """Rows before and after cleaning and on one date, with the reasons for the loss."""
+    return profiling.row_audit(inputs.raw(spark, data_dir), day)
 
 
 ROW_AUDIT_SQL = f"""

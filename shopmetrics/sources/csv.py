@@ -48,9 +48,11 @@ def csv_scan_inferred(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.options(**_READ_OPTIONS, inferSchema="true").csv(path)
 
 
-def csv_scan_prefix(spark: SparkSession, path: str, n: int = PREFIX_RECORDS) -> DataFrame:
+def csv_scan_prefix(
+    spark: SparkSession, path: str, n: int = PREFIX_RECORDS, allow_non_finite: bool = False
+) -> DataFrame:
     """The first ``n`` raw events by file name and line, with their ``row_no`` from 1."""
-    records = _with_split(csv_scan(spark, path))
+    records = _with_split(csv_scan(spark, path, allow_non_finite))
     needed = records.where(_covers_first(records, files.entries(spark, path), n))
     numbered = number_in_read_order(needed, _SPLIT, "row_no")
     return numbered.where(F.col("row_no") <= n).select("row_no", *EVENT_COLUMNS)

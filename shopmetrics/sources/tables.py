@@ -13,6 +13,11 @@ INPUT_TABLES = {
 }
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where an input table is stored, as a Parquet file or folder."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The input table stored as ``<data_dir>/<name>.parquet``, a file or a folder."""
-    return spark.read.schema(INPUT_TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    """An input table with its declared schema."""
+    return spark.read.schema(INPUT_TABLES[name]).parquet(table_path(data_dir, name))

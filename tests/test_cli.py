@@ -9,7 +9,7 @@ from shopmetrics.cli import main
 from shopmetrics.jobs.gold import read_serving_table
 from shopmetrics.sources.jdbc import Database
 from shopmetrics.sources.parquet import gold_table, silver_table
-from tests.support import event, instant, rows_of, write_csv, write_parquet, write_tables
+from tests.support import event, instant, rows_of, write_csv, write_parquet
 
 EVENTS = [event(), event(event_type="purchase"), event("2020-04-02 12:00:00", product_id=2), event("2020-04-31 12:00")]
 
@@ -83,8 +83,13 @@ def test_a_stream_over_two_inboxes(spark, run, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/cleaned").count() == len(EVENTS)
 
 
+def test_a_report_on_the_first_records_for_another_date(run):
+    run("convert --source @/landing --tables @ --first 3")
+    assert "|3|0|0|3|1|" in run("report --query row_audit --tables @ --day 2020-04-02")
+
+
 def test_a_report_can_be_saved(spark, run, tmp_path):
-    write_tables(tmp_path, shop_events=EVENTS)
+    run("convert --source @/landing --tables @")
     run("report --query funnel_counts --tables @ --save-to @/funnel")
     assert rows_of(spark.read.parquet(f"{tmp_path}/funnel")) == [(1, "view", 3), (2, "cart", 0), (3, "purchase", 1)]
 
@@ -96,6 +101,8 @@ def test_a_report_can_be_saved(spark, run, tmp_path):
         ("load-silver --source @/landing --silver @/silver --strict", "malformed event times"),
         ("publish-gold --silver @/absent --gold @/gold --day 2020-04-01", "no table"),
         ("report --query funnel_counts --tables @/absent", "PATH_NOT_FOUND"),
+        ("report --query funnel_counts --tables @ --day 2020-04-01", "takes no date"),
+        ("daily-run --source @/absent --data-dir @ --input-timeout 0", "No input came"),
         ("check-database", "SERVING_JDBC_URL"),
     ],
 )
