@@ -36,6 +36,13 @@ def entries(spark: SparkSession, path: str) -> list[str]:
     return _visible_names(file_system.globStatus(location))
 
 
+def any_file(spark: SparkSession, folder: str) -> str | None:
+    """The path of one of a folder's files, without listing them all; none if it has no file."""
+    file_system, location = _locate(spark, folder)
+    statuses = file_system.listStatusIterator(location)
+    return statuses.next().getPath().toString() if statuses.hasNext() else None
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of a path, with its scheme."""
     file_system, location = _locate(spark, path)

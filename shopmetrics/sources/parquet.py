@@ -28,6 +28,7 @@ def parquet_scan_or_empty(spark: SparkSession, path: str, schema: StructType) ->
 
 def parquet_overwrite(rows: DataFrame, path: str) -> None:
     """Replace an unpartitioned Parquet table."""
+    _refuse_to_replace_other_files(rows.sparkSession, path)
     rows.write.mode("overwrite").parquet(path)
 
 
@@ -98,6 +99,8 @@ class DatedTable:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
+        self._refuse_if_fed_by_stream()
+        _refuse_to_replace_other_files(self.spark, self.path, f"{self.date_column}=")
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path)
 
     def append(self, rows: DataFrame) -> None:
@@ -113,15 +116,16 @@ class DatedTable:
     def replace_dates(self, rows: DataFrame, dates: Iterable[date]) -> None:
         """Make ``rows`` the whole content of ``dates`` and keep all other dates.
 
-        A dynamic overwrite skips dates that have no new rows, so those are overwritten as empty.
+        A dynamic overwrite skips dates that have no new rows. They are recognised by an old file that is
+        still there, and overwritten as empty.
         """
         self._refuse_if_fed_by_stream()
-        emptied = set(dates).intersection(self.dates())
-        if emptied:
-            emptied.difference_update(distinct_dates(rows, self.date_column))
+        folders = [self._folder(day) for day in set(dates).intersection(self.dates())]
+        old_files = {folder: files.any_file(self.spark, folder) for folder in folders}
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
-        for day in sorted(emptied):
-            parquet_overwrite(self._no_rows().drop(self.date_column), self._folder(day))
+        for folder, old_file in old_files.items():
+            if old_file and files.exists(self.spark, old_file):
+                parquet_overwrite(self._no_rows().drop(self.date_column), folder)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         # Rebalancing splits a busy date over many tasks and gives a quiet one a single file.
@@ -150,3 +154,10 @@ def silver_table(spark: SparkSession, path: str) -> DatedTable:
 def gold_table(spark: SparkSession, path: str) -> DatedTable:
     """The gold layer stored at a path, by processing date."""
     return DatedTable(spark, path, schemas.GOLD, "processing_date")
+
+
+def _refuse_to_replace_other_files(spark: SparkSession, path: str, *partition_prefixes: str) -> None:
+    """Spark empties a folder before it overwrites it, which a mistyped path must not bring about."""
+    for name in files.entries(spark, path):
+        if not name.startswith(("part-", *partition_prefixes)):
+            raise ValueError(f"{path} was not replaced: {name} is no part of a table that this job writes.")

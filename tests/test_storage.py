@@ -1,6 +1,7 @@
 """Dated Parquet tables, snapshots, the SQL database and the shared working folder."""
 
 import math
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -11,9 +12,9 @@ from pyspark.sql.types import StructType
 
 from shopmetrics import workspace
 from shopmetrics.sources import files, jdbc
-from shopmetrics.sources.jdbc import Database, jdbc_overwrite, jdbc_scan
-from shopmetrics.sources.parquet import DatedTable, parquet_scan, parquet_snapshot
-from tests.support import assert_same_table, rows_of, stored_files, table
+from shopmetrics.sources.jdbc import Database, jdbc_overwrite, jdbc_scan, jdbc_tables
+from shopmetrics.sources.parquet import DatedTable, parquet_overwrite, parquet_scan, parquet_snapshot
+from tests.support import assert_same_table, fail_on_call, rows_of, stored_files, table
 
 MONDAY, TUESDAY, WEDNESDAY = (date(2020, 4, day) for day in (6, 7, 8))
 COLUMNS = "amount int, day date"
@@ -38,6 +39,18 @@ def test_overwriting_drops_all_earlier_dates(spark, dated):
     assert dated.dates() == [TUESDAY]
 
 
+def test_a_folder_that_holds_anything_else_is_never_replaced(spark, dated, tmp_path):
+    notes = tmp_path / "home" / "notes.txt"
+    notes.parent.mkdir()
+    notes.write_text("keep me")
+    with pytest.raises(ValueError, match="notes.txt"):
+        replace(dated, path=str(notes.parent)).overwrite(dated.read())
+    for path in (notes, notes.parent, dated.path):
+        with pytest.raises(ValueError, match="was not replaced"):
+            parquet_overwrite(spark.range(1), str(path))
+    assert notes.read_text() == "keep me"
+
+
 def test_reading_dates_opens_only_their_files(dated):
     rows = dated.read_dates([TUESDAY, date(2000, 1, 1)])
     assert rows_of(rows) == [(2, TUESDAY)]
@@ -84,6 +97,16 @@ def test_a_write_that_left_too_many_rows_is_repeated(spark, monkeypatch):
     assert not list(stored_counts)
 
 
+def test_a_failed_load_leaves_the_old_table_and_nothing_else(spark, monkeypatch):
+    database, old = Database.in_process(), spark.range(3)
+    jdbc_overwrite(old, database, "things")
+    fail_on_call(monkeypatch, jdbc, "_load", 1, after_effect=True)
+    with pytest.raises(OSError):
+        jdbc_overwrite(spark.range(5), database, "things")
+    assert rows_of(jdbc_scan(spark, database, "things", old.schema, split_on="id")) == rows_of(old)
+    assert rows_of(jdbc_tables(spark, database)) == [("THINGS",)]
+
+
 def test_database_settings_come_from_the_environment():
     # The host, user and password are made up for the test.
     postgres = {"POSTGRES_HOST": "db.invalid", "POSTGRES_DB": "shop", "POSTGRES_USER": "etl", "POSTGRES_PASSWORD": "pw"}
