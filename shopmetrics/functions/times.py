@@ -4,6 +4,9 @@ Dates, hours and weeks are UTC. They are derived from epoch seconds, because ``t
 ``hour`` would follow the session's time zone.
 """
 
+from collections.abc import Iterable
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -56,6 +59,16 @@ def parse_date(text: Column) -> Column:
     return F.when(_has_layout(text, _DATE_LAYOUT), text.try_cast("date"))
 
 
+def date_literal(day: date) -> Column:
+    """A date as a column. ``lit`` goes through Java's old calendar, which shifts or rejects some early dates."""
+    return F.lit(day.isoformat()).cast("date")
+
+
+def is_any_date(column: str, dates: Iterable[date]) -> Column:
+    """Whether a column holds one of some dates."""
+    return F.col(column).isin([date_literal(day) for day in dates])
+
+
 def time_slot(instant: Column, seconds: int) -> Column:
     """The number of the epoch-aligned slot of that length which holds the instant."""
     return F.floor(F.unix_seconds(instant) / seconds)

@@ -6,9 +6,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from shopmetrics import schemas
+from shopmetrics.functions.times import is_any_date
 from shopmetrics.operators.sketches import daily_user_sketches, unique_users_by_period
 from shopmetrics.sources.parquet import DatedTable
-from shopmetrics.workspace import checkpoint
 
 
 def store_user_sketches(silver: DataFrame, path: str, dates: Collection[date] = ()) -> None:
@@ -16,7 +16,7 @@ def store_user_sketches(silver: DataFrame, path: str, dates: Collection[date] =
     table = _sketch_table(silver.sparkSession, path)
     sketches = daily_user_sketches(silver)
     if dates:
-        table.replace_dates(checkpoint(sketches.where(sketches.event_date.isin(*dates))), dates)
+        table.replace_dates(sketches.where(is_any_date("event_date", dates)), dates)
     else:
         table.overwrite(sketches)
 

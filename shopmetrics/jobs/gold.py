@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopmetrics import schemas
+from shopmetrics.functions.times import is_any_date
 from shopmetrics.operators.gold import daily_product_metrics, gold_for_day, serving_projection, with_requested_date
 from shopmetrics.sources import files
 from shopmetrics.sources.jdbc import Database, jdbc_overwrite, jdbc_scan
@@ -87,8 +88,8 @@ def backfill_gold(
     gold = gold_table(spark, gold_path)
     for start in range(0, len(dates), dates_per_step):
         step = dates[start : start + dates_per_step]
-        gold.replace_dates(daily_product_metrics(silver.where(F.col("event_date").isin(step))), step)
-        pending.where(F.col("day").isin(step)).select("run_id").write.mode("append").parquet(progress_path)
+        gold.replace_dates(daily_product_metrics(silver.where(is_any_date("event_date", step))), step)
+        pending.where(is_any_date("day", step)).select("run_id").write.mode("append").parquet(progress_path)
         log.info("Replaced %d dates from %s to %s in %s", len(step), step[0], step[-1], gold_path)
     return BackfillReport(dates, rejected)
 

@@ -12,6 +12,7 @@ from statistics import median
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopmetrics.functions.times import date_literal
 from shopmetrics.operators.activity import daily_category_traffic
 from shopmetrics.workspace import checkpoint
 
@@ -78,5 +79,6 @@ def _usual_shares(history: DataFrame, totals: Mapping[date, int]) -> DataFrame:
 
 def _each_date(totals: Mapping[date, float]) -> Column:
     """Repeats a row for each ``event_date`` with its ``total``."""
-    dates, values = F.lit(list(totals)).cast("array<date>"), F.lit(list(totals.values())).cast("array<double>")
+    dates = F.array(*map(date_literal, totals)).cast("array<date>")
+    values = F.lit(list(totals.values())).cast("array<double>")
     return F.explode(F.map_from_arrays(dates, values)).alias("event_date", "total")

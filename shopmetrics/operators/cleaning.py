@@ -65,7 +65,7 @@ def silver_events(raw: DataFrame) -> DataFrame:
 
 def filter_day(silver: DataFrame, day: date) -> DataFrame:
     """The events of one UTC date. On stored silver this reads a single partition."""
-    return silver.where(F.col("event_date") == day)
+    return silver.where(F.col("event_date") == times.date_literal(day))
 
 
 def standardised_events(raw: DataFrame) -> DataFrame:

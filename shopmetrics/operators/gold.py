@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shopmetrics import schemas
 from shopmetrics.functions.events import FUNNEL_STEPS, PURCHASE, is_type, step_counts, sums
-from shopmetrics.functions.times import parse_date
+from shopmetrics.functions.times import date_literal, parse_date
 from shopmetrics.operators.cleaning import filter_day
 
 PRODUCT_KEYS = ("product_id", "category_id", "brand")
@@ -56,7 +56,7 @@ def product_metrics(silver: DataFrame, keys: Sequence[str] = PRODUCT_KEYS) -> Da
 
 def stamp_processing_date(metrics: DataFrame, day: date) -> DataFrame:
     """Add the date of a run as the column ``processing_date``."""
-    return metrics.withColumn("processing_date", F.lit(day))
+    return metrics.withColumn("processing_date", date_literal(day))
 
 
 def gold_for_day(silver: DataFrame, day: date) -> DataFrame:

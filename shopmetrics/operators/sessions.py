@@ -48,34 +48,6 @@ def session_summary(cleaned: DataFrame) -> DataFrame:
     )
 
 
-def with_previous_product(events: DataFrame, key: str) -> DataFrame:
-    """Distinct ``key``, time and product, each with the ``previous_product_id`` under the same key.
-
-    Events are ordered by time, then product. Each quarter of an hour is ordered on its own; a second
-    pass over only the first and last event of each quarter links them up. So no task holds all
-    events of one key.
-    """
-    order = ("event_time", "product_id")
-    in_slot = Window.partitionBy(key, time_slot(F.col("event_time"), _SLOT_SECONDS)).orderBy(*order)
-    steps = (
-        events.select(key, *order)
-        .distinct()
-        .withColumns(
-            {
-                "previous_product_id": F.lag("product_id").over(in_slot),
-                "ends_slot": F.lead("product_id").over(in_slot).isNull(),
-            }
-        )
-        .withColumn("starts_slot", F.col("previous_product_id").isNull())
-    )
-    linked = (
-        steps.where(F.col("starts_slot") | F.col("ends_slot"))
-        .withColumn("previous_product_id", F.lag("product_id").over(Window.partitionBy(key).orderBy(*order)))
-        .where("starts_slot")
-    )
-    return steps.where(~F.col("starts_slot")).unionByName(linked).drop("starts_slot", "ends_slot")
-
-
 def view_steps(silver: DataFrame) -> DataFrame:
     """How often (``weight``) a view of ``target`` directly follows a view of ``source`` in a session.
 
@@ -83,7 +55,7 @@ def view_steps(silver: DataFrame) -> DataFrame:
     """
     views = drop_missing_keys(silver.where(is_type(VIEW)), ["user_session", "product_id"])
     return (
-        with_previous_product(views, "user_session")
+        _with_previous_product(views)
         .groupBy(F.col("previous_product_id").alias("source"), F.col("product_id").alias("target"))
         .agg(F.count("*").alias("weight"))
     )
@@ -118,3 +90,27 @@ def session_sample(raw: DataFrame, fraction: float = 0.1, seed: int = 0) -> Data
         raise ValueError(f"The fraction must lie between 0 and 1, got {fraction}.")
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed).cast("bigint"), "user_session"), 11) / 2.0**53
     return drop_missing_session(raw).where(draw < fraction)
+
+
+def _with_previous_product(events: DataFrame) -> DataFrame:
+    """Distinct sessions, times and products, each with the ``previous_product_id`` in its session.
+
+    Events are ordered by time, then product. Each quarter of an hour is ordered on its own; a second
+    pass over only the first and last event of each quarter links them up. So no task holds all
+    events of one session.
+    """
+    order = ("event_time", "product_id")
+    in_session = Window.partitionBy("user_session").orderBy(*order)
+    in_slot = Window.partitionBy("user_session", time_slot(F.col("event_time"), _SLOT_SECONDS)).orderBy(*order)
+    neighbours = {
+        "previous_product_id": F.lag("product_id").over(in_slot),
+        "ends_slot": F.lead("product_id").over(in_slot).isNull(),
+    }
+    steps = events.select("user_session", *order).distinct().withColumns(neighbours)
+    starts_slot = F.col("previous_product_id").isNull()
+    linked = (
+        steps.where(starts_slot | F.col("ends_slot"))
+        .withColumns({"is_start": starts_slot, "previous_product_id": F.lag("product_id").over(in_session)})
+        .where("is_start")
+    )
+    return steps.where(~starts_slot).unionByName(linked.drop("is_start")).drop("ends_slot")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from shopmetrics import schemas
 from shopmetrics.functions.events import CART, PURCHASE, finite_price
+from shopmetrics.functions.times import is_any_date
 from shopmetrics.operators.carts import unbought_carts
 from shopmetrics.operators.cleaning import silver_events
 from shopmetrics.sources.parquet import DatedTable, distinct_dates
@@ -38,7 +39,7 @@ def keep_unbought_carts(raw: DataFrame, path: str, run: StreamRun) -> DataFrame:
         changed.update(sorted(set(log.dates()) - changed)[-1:])
         affected = changed | _shifted(changed, -1)
         unbought = unbought_carts(log.read_dates(affected | _shifted(affected, 1)))
-        carts.replace_dates(unbought.where(F.col("event_date").isin(sorted(affected))), affected)
+        carts.replace_dates(unbought.where(is_any_date("event_date", affected)), affected)
 
     events = silver_events(raw).select(*log.schema.names)
     run_stream(spark, events.writeStream.foreachBatch(settle_batch), run)

@@ -40,9 +40,11 @@ def merge_stream(
     that copy instead of merging again.
     """
     spark = table.spark
-    staging = files.OwnedFolders(spark)
+    staging, latest = files.OwnedFolders(spark), None
 
     def merge_batch(rows: DataFrame, number: int) -> None:
+        nonlocal latest
+        latest = number
         staging.discard()
         folder = staging.create(f"{run.checkpoint_path}/staged/{number}")
         changes_path, merged_path, marker = (f"{folder}/{name}" for name in ("changes", "merged", "dates.json"))
@@ -59,7 +61,9 @@ def merge_stream(
         table.replace_dates(parquet_scan(spark, merged_path, table.schema), staged_dates)
 
     run_stream(spark, updates.writeStream.outputMode("update").foreachBatch(merge_batch), run)
-    staging.discard()
+    # A stream that was stopped in the middle of a batch will replay it, and needs the copy then.
+    if latest is not None and run.has_committed(spark, latest):
+        staging.discard()
 
 
 def upsert(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:

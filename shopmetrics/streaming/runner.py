@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from shopmetrics.session import is_local, is_set, temporary_settings
+from shopmetrics.sources import files
 
 # State without a watermark outgrows the heap, so it goes to disk unless the session says otherwise.
 _STATE_SETTINGS = {
@@ -30,6 +31,10 @@ class StreamRun:
     checkpoint_path: str
     every: str | None = None
 
+    def has_committed(self, spark: SparkSession, batch: int) -> bool:
+        """Whether the checkpoint records a batch as done, so that it will never be replayed."""
+        return files.exists(spark, f"{self.checkpoint_path}/commits/{batch}")
+
 
 def parquet_stream(
     spark: SparkSession, folder: str, schema: StructType, max_files_per_batch: int | None = None

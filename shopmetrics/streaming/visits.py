@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopmetrics import schemas
-from shopmetrics.functions.times import event_date
+from shopmetrics.functions.times import date_literal, event_date
 from shopmetrics.operators.cleaning import silver_events
 from shopmetrics.operators.visits import IDLE_SECONDS, join_pieces, visit_pieces
 from shopmetrics.sources.parquet import DatedTable, distinct_dates
@@ -49,7 +49,7 @@ def _end_dates_in_reach(table: DatedTable, idle_seconds: int, pieces: DataFrame)
     later = [day for day in table.dates() if day not in near and bisect(near, day)]
     # Parquet statistics rule out nearly every file, as few visits begin before the day they end.
     spanning = [
-        table.read_dates(days).where(F.col("start_date") <= near[position - 1])
+        table.read_dates(days).where(F.col("start_date") <= date_literal(near[position - 1]))
         for position, days in groupby(later, partial(bisect, near))
     ]
     return near + (distinct_dates(reduce(DataFrame.union, spanning), "end_date") if spanning else [])

@@ -1,6 +1,9 @@
 """The streaming jobs end with the batch result, whatever the arrival order, restarts and crashes."""
 
 import os
+import threading
+import time
+from dataclasses import replace
 from datetime import date
 
 import pytest
@@ -27,7 +30,8 @@ from tests.support import (
     write_parquet,
 )
 
-EVENTS = odd_shop.events(seed=5, sessions=30)
+RESET_CLOCKS = [event("0001-01-01 12:00:00", "cart"), event("1582-10-10 12:00:00", "cart")]
+EVENTS = odd_shop.events(seed=5, sessions=30) + RESET_CLOCKS
 
 
 @pytest.fixture
@@ -59,6 +63,27 @@ def test_a_batch_replayed_after_its_write_counts_once(spark, deliver, monkeypatc
     assert_same_table(deliver(job, None), in_batch(silver_of(spark, EVENTS)).drop("event_date"))
 
 
+def test_a_running_stream_can_be_stopped_between_its_write_and_its_commit(spark, deliver, monkeypatch):
+    publish = DatedTable.replace_dates
+
+    def publish_and_be_stopped(*args):
+        publish(*args)
+        (query,) = spark.streams.active
+        threading.Thread(target=query.stop).start()
+        while query.isActive:
+            time.sleep(0.01)
+        # Stopping interrupts the stream's thread, which ends this wait at once.
+        spark._jvm.Thread.sleep(30_000)
+
+    def run_until_stopped(raw, path, run):
+        return visits.keep_user_visits(raw, path, replace(run, every="1 second"))
+
+    with monkeypatch.context() as patch:
+        patch.setattr(DatedTable, "replace_dates", publish_and_be_stopped)
+        deliver(run_until_stopped, [event()])
+    assert [visit.events for visit in deliver(visits.keep_user_visits, None).collect()] == [1]
+
+
 def test_gold_counts_a_returning_user_once_and_rewrites_only_touched_dates(deliver, tmp_path):
     unlabelled = {"product_id": None, "category_id": None, "brand": None}
     deliver(metrics.keep_gold, [event(**unlabelled), event("2020-04-20 12:00:00")])
@@ -125,8 +150,8 @@ def test_a_cart_is_open_then_abandoned_then_settled_by_a_late_purchase(deliver):
 
 
 def test_only_arrivals_after_midnight_ask_for_a_rerun(deliver):
-    def arrival(delivery, time):
-        return event() | {"delivery_id": delivery, "arrived_at": instant(time)}
+    def arrival(delivery, moment):
+        return event() | {"delivery_id": delivery, "arrived_at": instant(moment)}
 
     first = [arrival(1, "2020-04-01 23:59:59"), arrival(2, "2020-04-03 00:00:00.9"), arrival(3, "2020-03-01 00:00:00")]
     deliver(metrics.keep_late_dates, first, schemas.LATE_EVENTS)
