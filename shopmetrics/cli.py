@@ -12,12 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 import shopmetrics
 from shopmetrics import commands
 from shopmetrics.errors import brief
-from shopmetrics.plans.catalog import named_queries
+from shopmetrics.plans.catalog import ANALYSES, named_queries
 from shopmetrics.session import build_session
 
 log = logging.getLogger(__name__)
 
 _SHOWN_ROWS = 50
+_REPORTS = named_queries(ANALYSES)
 _OPTIONS = {
     "source": {"help": "CSV file, glob or landing folder"},
     "silver": {"help": "folder of the silver table"},
@@ -45,7 +46,7 @@ _OPTIONS = {
     "question": {"help": "a question in plain language"},
     "model": {"help": "a function from prompt to reply, as module:function"},
     "table": {"choices": list(commands.LIVE_TABLES), "help": "the table to keep current"},
-    "query": {"choices": list(named_queries()), "metavar": "NAME", "help": "one of the queries listed below"},
+    "query": {"choices": list(_REPORTS), "metavar": "NAME", "help": "one of the queries listed below"},
 }
 
 
@@ -97,7 +98,7 @@ def _add_options(parser: argparse.ArgumentParser, command: Callable) -> None:
 
 
 def _list_of_queries() -> str:
-    return "\n".join(f"{name:30}{inspect.getdoc(query)}" for name, query in sorted(named_queries().items()))
+    return "\n".join(f"{name:30}{inspect.getdoc(query)}" for name, query in sorted(_REPORTS.items()))
 
 
 def _dashed(name: str) -> str:

@@ -22,7 +22,7 @@ from shopmetrics.jobs.quarantine import quarantine_lines
 from shopmetrics.jobs.silver import bronze_to_silver
 from shopmetrics.operators.gold import DEFAULT_PROCESSING_DATE
 from shopmetrics.operators.landing import infer_column_types
-from shopmetrics.plans.catalog import run_query
+from shopmetrics.plans.catalog import run_analysis
 from shopmetrics.sources import files
 from shopmetrics.sources.csv import csv_lines, csv_scan, csv_scan_prefix
 from shopmetrics.sources.jdbc import Database, MissingDatabaseError, jdbc_tables
@@ -165,7 +165,7 @@ def convert(spark: SparkSession, source: str, tables: str, first: int | None = N
 
 def report(spark: SparkSession, query: str, tables: str, day: date | None = None) -> DataFrame:
     """Run a named analysis, such as funnel_rates or rfm_segments, on a folder of input tables."""
-    return run_query(spark, query, tables, day)
+    return run_analysis(spark, query, tables, day)
 
 
 def _read_silver(spark: SparkSession, path: str) -> DataFrame:

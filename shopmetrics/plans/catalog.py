@@ -1,24 +1,50 @@
 """Looking up the named queries of this package."""
 
-import importlib
 import inspect
-import pkgutil
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from datetime import date
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopmetrics import plans
+from shopmetrics.plans import (
+    activity,
+    anomalies,
+    baskets,
+    customers,
+    estimates,
+    funnel,
+    landing,
+    layers,
+    predictions,
+    prices,
+    products,
+    profiling,
+    questions,
+    sessions,
+    steps,
+    storage,
+)
 
-NamedQuery = Callable[..., DataFrame]
+# Analyses are safe for anyone to run. Some of the other queries replace tables in the serving database.
+ANALYSES = (
+    activity,
+    anomalies,
+    baskets,
+    customers,
+    estimates,
+    funnel,
+    predictions,
+    prices,
+    products,
+    profiling,
+    sessions,
+)
+ALL = (*ANALYSES, landing, layers, questions, steps, storage)
 
-_SUPPORT_MODULES = ("catalog", "inputs")
 
-
-def named_queries() -> dict[str, NamedQuery]:
-    """Every public function of ``(spark, data_dir)`` in the query modules, by name."""
-    names = [module.name for module in pkgutil.iter_modules(plans.__path__) if module.name not in _SUPPORT_MODULES]
-    modules = [importlib.import_module(f"{plans.__name__}.{name}") for name in names]
+def named_queries(modules: Iterable[ModuleType] = ALL) -> dict[str, Callable[..., DataFrame]]:
+    """Every public function of ``(spark, data_dir)`` in some query modules, by name."""
     return {
         name: function
         for module in modules
@@ -27,9 +53,9 @@ def named_queries() -> dict[str, NamedQuery]:
     }
 
 
-def run_query(spark: SparkSession, name: str, data_dir: str, day: date | None = None) -> DataFrame:
-    """Run a query by its name, with ``day`` in place of its default date if one is given."""
-    query = named_queries()[name]
+def run_analysis(spark: SparkSession, name: str, data_dir: str, day: date | None = None) -> DataFrame:
+    """Run an analysis by its name, with ``day`` in place of its default date if one is given."""
+    query = named_queries(ANALYSES)[name]
     if day is None:
         return query(spark, data_dir)
     if len(_parameters(query)) < 3:

@@ -94,6 +94,11 @@ def test_a_report_can_be_saved(spark, run, tmp_path):
     assert rows_of(spark.read.parquet(f"{tmp_path}/funnel")) == [(1, "view", 3), (2, "cart", 0), (3, "purchase", 1)]
 
 
+def test_a_report_cannot_replace_the_serving_table(run):
+    with pytest.raises(SystemExit):
+        run("report --query silver_to_gold --tables @")
+
+
 @pytest.mark.parametrize(
     ("line", "message"),
     [
