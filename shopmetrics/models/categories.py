@@ -18,9 +18,9 @@ def missing_category_prediction(cleaned: DataFrame) -> DataFrame:
     """Each product's commonest known category, if any, and the one that its company suggests.
 
     A product belongs to circles: each session in which it was seen, its brand, its price band and the
-    whole shop. Every circle votes with the mix of its other members' categories, so a crawler's session
-    counts no more than any other. A product's own label is taken out of every vote, which makes the
-    labelled products a fair test. Votes are tallied per circle, never per pair of products.
+    whole shop. Every circle has one vote, for the commonest category of its other members, so a crawler's
+    session counts no more than any other. A product's own label is taken out of every vote, which makes
+    the labelled products a fair test. Votes are tallied per circle, never per pair of products.
     """
     events = drop_missing_keys(cleaned, ["product_id"])
     products = checkpoint(_usual_attributes(events))
@@ -60,20 +60,31 @@ def _circle_members(events: DataFrame, products: DataFrame) -> DataFrame:
     return lookup(sessions, products.select(*_LABEL), ["product_id"]).unionByName(attributes)
 
 
+def _leaders(members: DataFrame) -> DataFrame:
+    """Per circle: the number of ``labelled`` members, and the ``first`` and ``second`` category with their counts."""
+    labelled = drop_missing_keys(members, ["known_category"])
+    counts = labelled.groupBy("circle", F.col("known_category").alias("category")).count()
+    # Small circles are full of ties, which a hash breaks without favouring any category.
+    standing = F.struct("count", F.xxhash64("circle", "category").alias("lot"), "category")
+    best_first = Window.partitionBy("circle").orderBy(F.desc("first"))
+    summary = {
+        "labelled": F.sum("count").over(Window.partitionBy("circle")),
+        "second": F.lead("first").over(best_first),
+        "place": F.row_number().over(best_first),
+    }
+    ranked = counts.withColumn("first", standing).withColumns(summary)
+    return ranked.where(F.col("place") == 1).select("circle", "labelled", "first", "second")
+
+
 def _votes(members: DataFrame) -> DataFrame:
-    """Per product and ``category``, the votes of its circles, in one column per kind of evidence."""
+    """Per product and ``category``, its circles' votes, each as strong as its majority; one column per kind."""
     label = F.col("known_category")
-    mixes = (
-        members.where(label.isNotNull())
-        .groupBy("circle", label.alias("category"))
-        .count()
-        .withColumn("labelled", F.sum("count").over(Window.partitionBy("circle")))
-    )
-    others_alike = F.col("count") - F.col("category").eqNullSafe(label).cast("int")
-    others = F.col("labelled") - label.isNotNull().cast("int")
-    vote = others_alike / (others + 1)
+    own = F.col("first.category").eqNullSafe(label).cast("int")
+    winner = F.greatest(F.col("first").withField("count", F.col("first.count") - own), "second")
+    vote = F.col("winner.count") / (F.col("labelled") + label.isNull().cast("int"))
     tallies = [F.sum(F.when(F.col("evidence") == kind, vote).otherwise(0.0)).alias(kind) for kind in _EVIDENCE_WEIGHTS]
-    return lookup(members, mixes, ["circle"]).groupBy("product_id", "category").agg(*tallies)
+    voted = lookup(members, _leaders(members), ["circle"]).withColumn("winner", winner)
+    return voted.groupBy("product_id", F.col("winner.category")).agg(*tallies)
 
 
 def _winners(votes: DataFrame) -> DataFrame:

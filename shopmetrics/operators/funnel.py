@@ -47,31 +47,23 @@ def funnel_by_category_brand(cleaned: DataFrame) -> DataFrame:
 def ordered_session_funnel(silver: DataFrame) -> DataFrame:
     """Journeys that were viewed, then carted, then bought, by the date of their first view.
 
-    A journey is one product in one session; events of the same second count as in order. Only each
-    journey's first view, last purchase and carts matter, so no session is ever sorted.
+    A journey is one product in one session; events of the same second count as in order. Only its first
+    view, the first cart after that and its last purchase matter, so no session is ever sorted.
     """
     journey = ["user_session", "product_id"]
     events = drop_missing_keys(silver, journey)
     time = F.col("event_time")
-    viewed = (
-        _of_types(events, (VIEW, PURCHASE))
-        .groupBy(*journey)
-        .agg(
-            F.min(F.when(is_type(VIEW), time)).alias("first_view"),
-            F.max(F.when(is_type(PURCHASE), time)).alias("last_purchase"),
-        )
-        .where(F.col("first_view").isNotNull())
-    )
-    carts = events.where(is_type(CART)).select(*journey, "event_time")
-    steps = (
-        viewed.join(carts.distinct(), journey, "left")
-        .groupBy(*journey, "first_view", "last_purchase")
-        .agg(F.min(F.when(time >= F.col("first_view"), time)).alias("first_cart"))
+    viewed = events.where(is_type(VIEW)).groupBy(*journey).agg(F.min(time).alias("first_view"))
+    first_cart, last_purchase = F.min(F.when(is_type(CART), time)), F.max(F.when(is_type(PURCHASE), time))
+    continued = (
+        lookup(_of_types(events, (CART, PURCHASE)), viewed, journey)
+        .where(time >= F.col("first_view"))
+        .groupBy(*journey, "first_view")
+        .agg(first_cart.isNotNull().alias("carted"), (last_purchase >= first_cart).alias("purchased"))
     )
+    steps = viewed.withColumn("viewed", F.lit(True)).unionByName(continued, allowMissingColumns=True)
     return steps.groupBy(event_date(F.col("first_view")).alias("event_date")).agg(
-        F.count("*").alias("viewed"),
-        F.count("first_cart").alias("carted"),
-        F.count_if(F.col("last_purchase") >= F.col("first_cart")).alias("purchased"),
+        *[F.count_if(step).alias(step) for step in ("viewed", "carted", "purchased")]
     )
 
 

@@ -1,4 +1,4 @@
-"""Ranks, row numbers and running totals that never sort a whole table in one task."""
+"""Ranks, row numbers, sequences and running totals that never sort a whole table in one task."""
 
 from collections.abc import Mapping, Sequence
 
@@ -10,6 +10,10 @@ from shopmetrics.workspace import checkpoint
 
 Order = Sequence[Column | str]
 
+# The groups that are ordered in pieces: the largest thousand, if they have more than this many rows.
+_SPLIT_GROUPS = 1_000
+_SPLIT_ABOVE_ROWS = 5_000
+
 
 def top_k(rows: DataFrame, k: int, order: Order, rank: str = "rank") -> DataFrame:
     """The first ``k`` rows, with their rank in front. Every task passes on only its own best ``k``."""
@@ -32,10 +36,9 @@ def running_totals(rows: DataFrame, order: Order, weights: Mapping[str, Column],
 
     The first sums the weight over all earlier rows, the second over the whole group. ``order`` must
     tell the rows of a group apart. The rows are cut into sorted ranges; each range adds up its own
-    rows and starts from the sum of the earlier ranges. The cuts are sampled, so they are fixed by a
-    checkpoint: a recomputed task must not see different ones.
+    rows and starts from the sum of the earlier ranges.
     """
-    ranged = checkpoint(rows.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id()))
+    ranged = _in_ranges(rows, [*by, *order])
     keys = [*by, "_range"]
     ranges = ranged.groupBy(*keys).agg(*[F.sum(weight).alias(name) for name, weight in weights.items()])
     starts = ranges.select(
@@ -50,6 +53,28 @@ def running_totals(rows: DataFrame, order: Order, weights: Mapping[str, Column],
     return lookup(ranged, starts, keys).withColumns(totals).drop("_range")
 
 
+def value_changes(rows: DataFrame, key: str, order: Sequence[str], column: str) -> DataFrame:
+    """Each key's first row and those where a column changes, with its ``previous`` value. None may be null.
+
+    Most groups are ordered whole. The largest are cut into sorted ranges, each of which starts from the
+    last value of the one before, so no task gets more than a thousandth of a large table from one group.
+    """
+
+    def previous(*within: str) -> Column:
+        return F.lag(column).over(Window.partitionBy(*within).orderBy(*order))
+
+    large = rows.groupBy(key).count().where(F.col("count") > _SPLIT_ABOVE_ROWS)
+    largest = [row[key] for row in large.orderBy(F.desc("count")).take(_SPLIT_GROUPS)]
+    steps = rows.where(~F.col(key).isin(largest)).withColumn("previous", previous(key))
+    if largest:
+        ranged = _in_ranges(rows.where(F.col(key).isin(largest)).distinct(), [key, *order])
+        ends = ranged.groupBy(key, "_range").agg(F.max_by(column, F.struct(*order)).alias("previous"))
+        starts = ends.withColumn("previous", F.lag("previous").over(Window.partitionBy(key).orderBy("_range")))
+        pieces = lookup(ranged, starts, [key, "_range"])
+        steps = steps.union(pieces.select(*rows.columns, F.coalesce(previous(key, "_range"), "previous")))
+    return steps.where(~F.col(column).eqNullSafe(F.col("previous")))
+
+
 def number_in_read_order(rows: DataFrame, block: Sequence[str], name: str, by: Sequence[str] = ()) -> DataFrame:
     """Number rows from 1 in the order in which they are read, without sorting them.
 
@@ -64,6 +89,14 @@ def number_in_read_order(rows: DataFrame, block: Sequence[str], name: str, by: S
     return lookup(marked, shifts, keys).select(*rows.columns, number.alias(name))
 
 
+def _in_ranges(rows: DataFrame, order: Order) -> DataFrame:
+    """Rows with the number of the sorted ``_range`` that holds them.
+
+    The cuts are sampled, so they are fixed by a checkpoint: a recomputed task must not see different ones.
+    """
+    return checkpoint(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+
+
 def _sum_before(weight: Column, by: Sequence[str], order: Order) -> Column:
     earlier = Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     return F.coalesce(F.sum(weight).over(earlier), F.lit(0))

@@ -1,16 +1,14 @@
 """What happens within a visitor's session."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopmetrics.functions.events import VIEW, finite_revenue, is_type, step_counts
-from shopmetrics.functions.times import seconds_between, time_slot
+from shopmetrics.functions.times import seconds_between
 from shopmetrics.operators.cleaning import drop_missing_keys, drop_missing_session
 from shopmetrics.operators.graphs import page_rank
 from shopmetrics.operators.joins import lookup
-from shopmetrics.operators.ordering import top_k_per_group
-
-_SLOT_SECONDS = 900
+from shopmetrics.operators.ordering import top_k_per_group, value_changes
 
 
 def session_summary(cleaned: DataFrame) -> DataFrame:
@@ -49,21 +47,23 @@ def session_summary(cleaned: DataFrame) -> DataFrame:
 
 
 def view_steps(silver: DataFrame) -> DataFrame:
-    """How often (``weight``) a view of ``target`` directly follows a view of ``source`` in a session.
+    """How often (``weight``) a view of ``target`` directly follows a view of another product, the ``source``.
 
-    The source is null for a session's first view, so every viewed product appears as a target.
+    The source is null for a session's first view, so every viewed product appears as a target. Views of
+    the same second are ordered by product.
     """
+    order = ["event_time", "product_id"]
     views = drop_missing_keys(silver.where(is_type(VIEW)), ["user_session", "product_id"])
     return (
-        _with_previous_product(views)
-        .groupBy(F.col("previous_product_id").alias("source"), F.col("product_id").alias("target"))
+        value_changes(views.select("user_session", *order), "user_session", order, "product_id")
+        .groupBy(F.col("previous").alias("source"), F.col("product_id").alias("target"))
         .agg(F.count("*").alias("weight"))
     )
 
 
 def viewed_next(silver: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` products most often viewed right after each product, with their share of its moves."""
-    moves = view_steps(silver).where(F.col("source") != F.col("target"))
+    moves = drop_missing_keys(view_steps(silver), ["source"])
     commonest = top_k_per_group(moves, k, ["source"], [F.desc("weight"), "target"])
     return lookup(commonest, moves.groupBy("source").agg(F.sum("weight").alias("total")), ["source"]).select(
         F.col("source").alias("product_id"),
@@ -76,8 +76,7 @@ def viewed_next(silver: DataFrame, k: int = 5) -> DataFrame:
 
 def product_navigation_rank(silver: DataFrame) -> DataFrame:
     """The PageRank of every viewed product in the graph of moves between different products."""
-    steps = view_steps(silver).withColumn("source", F.nullif("source", "target"))
-    return page_rank(steps).withColumnRenamed("node", "product_id")
+    return page_rank(view_steps(silver)).withColumnRenamed("node", "product_id")
 
 
 def session_sample(raw: DataFrame, fraction: float = 0.1, seed: int = 0) -> DataFrame:
@@ -90,27 +89,3 @@ def session_sample(raw: DataFrame, fraction: float = 0.1, seed: int = 0) -> Data
         raise ValueError(f"The fraction must lie between 0 and 1, got {fraction}.")
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed).cast("bigint"), "user_session"), 11) / 2.0**53
     return drop_missing_session(raw).where(draw < fraction)
-
-
-def _with_previous_product(events: DataFrame) -> DataFrame:
-    """Distinct sessions, times and products, each with the ``previous_product_id`` in its session.
-
-    Events are ordered by time, then product. Each quarter of an hour is ordered on its own; a second
-    pass over only the first and last event of each quarter links them up. So no task holds all
-    events of one session.
-    """
-    order = ("event_time", "product_id")
-    in_session = Window.partitionBy("user_session").orderBy(*order)
-    in_slot = Window.partitionBy("user_session", time_slot(F.col("event_time"), _SLOT_SECONDS)).orderBy(*order)
-    neighbours = {
-        "previous_product_id": F.lag("product_id").over(in_slot),
-        "ends_slot": F.lead("product_id").over(in_slot).isNull(),
-    }
-    steps = events.select("user_session", *order).distinct().withColumns(neighbours)
-    starts_slot = F.col("previous_product_id").isNull()
-    linked = (
-        steps.where(starts_slot | F.col("ends_slot"))
-        .withColumns({"is_start": starts_slot, "previous_product_id": F.lag("product_id").over(in_session)})
-        .where("is_start")
-    )
-    return steps.where(~starts_slot).unionByName(linked.drop("is_start")).drop("ends_slot")

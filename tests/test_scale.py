@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter
 from datetime import date
 from itertools import accumulate
 
@@ -13,7 +14,7 @@ from shopmetrics.jobs.silver import replace_silver
 from shopmetrics.operators.cleaning import cleaned_columns
 from shopmetrics.operators.gold import gold_for_day
 from shopmetrics.operators.joins import with_count
-from shopmetrics.operators.ordering import running_totals, top_k_per_group
+from shopmetrics.operators.ordering import running_totals, top_k_per_group, value_changes
 from shopmetrics.operators.quantiles import quantiles, sorted_counts, value_counts
 from shopmetrics.plans import customers, inputs, prices, products, sessions
 from tests.support import assert_matches_sql, event, final_plan, frame, rows_of, table
@@ -63,6 +64,15 @@ def test_running_totals_carry_over_from_range_to_range(spark, large_cluster):
     ]
 
 
+def test_changes_in_a_hot_group_are_found_across_its_pieces(skewed, large_cluster):
+    rows = skewed.withColumn("level", F.floor(F.col("id") / 6))
+    changes = value_changes(rows.union(rows), "key", ["id"], "level").withColumn("task", F.spark_partition_id())
+    found = rows_of(changes.select("id", "previous", "task"))
+    expected = [(n, n // 6 - 1 if n and n % 3 == 0 else None) for n in range(90_000) if n % 6 != 3]
+    assert [row[:2] for row in found] == expected
+    assert max(Counter(task for _, previous, task in found if previous is not None).values()) < 7_500
+
+
 def test_quantiles_over_many_ranges_are_exact(spark, large_cluster):
     draw = random.Random(2)
     values = [round(draw.lognormvariate(3, 1), 1) for _ in range(2_000)] + [20.0] * 1_000
