@@ -44,12 +44,14 @@ ALL = (*ANALYSES, landing, layers, questions, steps, storage)
 
 
 def named_queries(modules: Iterable[ModuleType] = ALL) -> dict[str, Callable[..., DataFrame]]:
-    """Every public function of ``(spark, data_dir)`` in some query modules, by name."""
+    """Every public function of ``(spark, data_dir)`` that some query modules define, by name."""
     return {
         name: function
         for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
-        if not name.startswith("_") and _parameters(function)[:2] == ["spark", "data_dir"]
+        if function.__module__ == module.__name__
+        and not name.startswith("_")
+        and _parameters(function)[:2] == ["spark", "data_dir"]
     }
 
 
