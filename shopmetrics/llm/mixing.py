@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopmetrics.llm.tables import broadcast_if_small, spread, store, text_or_empty, unwrap_row, wrapped_row
+from shopmetrics.llm.tables import broadcast_if_small, restored, set_aside, spread, store, text_or_empty
 from shopmetrics.operators.joins import attach, lookup
 
 _COPIES_PER_BLOCK = 256
@@ -55,10 +55,10 @@ def mix_sources(
     any other, and an empty table gives an empty one.
     """
     rates = store(_with_poisson_range(source_rates(documents, weights, temperature, epochs)))
-    draw = F.xxhash64(F.lit(seed), "doc_id", text_or_empty())
-    drawn = lookup(documents.select(wrapped_row(), "source", draw.alias("draw")), broadcast_if_small(rates), ["source"])
+    draw = F.xxhash64(F.lit(seed), "doc_id", text_or_empty()).alias("draw")
+    drawn = lookup(documents.select(*set_aside(documents), "source", draw), broadcast_if_small(rates), ["source"])
     uniform = F.shiftrightunsigned("draw", 11) / float(1 << 53)
-    counted = drawn.select("row", "draw", "target_share", "rate", _poisson_count(uniform).alias("copies"))
+    counted = drawn.withColumn("copies", _poisson_count(uniform))
 
     blocks = counted.withColumn("first_copy", F.explode(_steps(F.lit(0), F.col("copies"), _COPIES_PER_BLOCK)))
     if not rates.where(F.col("rate") > _COPIES_PER_BLOCK).isEmpty():
@@ -67,7 +67,8 @@ def mix_sources(
     block_end = F.least(F.col("first_copy") + _COPIES_PER_BLOCK, F.col("copies"))
     copies = blocks.withColumn("copy", F.explode(_steps(F.col("first_copy"), block_end, 1)))
     shuffled = copies.withColumn("shuffle_key", F.xxhash64("draw", "copy")).orderBy("shuffle_key", "draw", "copy")
-    return unwrap_row(shuffled, **{name: F.col(name) for name in ("target_share", "rate", "copy", "shuffle_key")})
+    added = {name: F.col(name) for name in ("target_share", "rate", "copy", "shuffle_key")}
+    return restored(shuffled, documents, **added)
 
 
 def _with_poisson_range(rates: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopmetrics.llm.bins import best_fit_decreasing, improve_by_swaps
-from shopmetrics.llm.tables import spread, store, unwrap_row, wrapped_row
+from shopmetrics.llm.tables import restored, set_aside, spread, store
 from shopmetrics.operators.joins import with_count
 
 _COPIES_PER_SALT = 256
@@ -24,8 +24,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, group_pieces: int = 20_
     packs about ``group_pieces`` rows at a time. Repeated rows are packed once each, ties are broken by id, and
     an empty table gives an empty one. A length that is null or outside 1 to ``capacity`` raises ``ValueError``.
     """
-    marked = store(pieces.select(wrapped_row(), F.monotonically_increasing_id().alias("mark")))
-    items = marked.select("mark", "row.doc_id", "row.piece", "row.length")
+    marked = store(pieces.select(*set_aside(pieces), F.monotonically_increasing_id().alias("mark")))
+    items = restored(marked, pieces, mark=F.col("mark")).select("mark", "doc_id", "piece", "length")
     total, fitting = items.agg(F.count("*"), F.count_if(F.col("length").between(1, capacity))).first()
     if fitting < total:
         raise ValueError(f"{total - fitting} pieces do not have a length between 1 and {capacity}.")
@@ -37,7 +37,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, group_pieces: int = 20_
     places = dealt.groupBy("group").applyInArrow(
         lambda members: _pack_group(members, capacity), "mark long, sequence_id long, offset long"
     )
-    return unwrap_row(marked.join(places, "mark"), sequence_id=F.col("sequence_id"), offset=F.col("offset"))
+    return restored(marked.join(places, "mark"), pieces, sequence_id=F.col("sequence_id"), offset=F.col("offset"))
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
@@ -48,9 +48,8 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, more: F.concat(so_far, more))
     sequences = packed.groupBy("sequence_id").agg(pieces)
-    return sequences.select(
-        "sequence_id", ids.alias("ids"), F.col("pieces.doc_id").alias("doc_ids"), F.col("pieces.offset").alias("offsets")
-    )
+    contents = F.col("pieces.doc_id").alias("doc_ids"), F.col("pieces.offset").alias("offsets")
+    return sequences.select("sequence_id", ids.alias("ids"), *contents)
 
 
 def _pack_group(members: pa.Table, capacity: int) -> pa.Table:

@@ -9,7 +9,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopmetrics.llm.tables import store, unwrap_row, wrapped_row
+from shopmetrics.llm.tables import restored, set_aside, store
 
 _FEISTEL_STEPS = 8
 # ``monotonically_increasing_id`` keeps a row's place within its partition in this many low bits.
@@ -27,9 +27,9 @@ def assign_shards(rows: DataFrame, shards: int, seed: int = 0, key: str = "doc_i
     if shards < 1:
         raise ValueError(f"There must be at least one shard, got {shards}.")
     numbered, total = _number_rows(rows, key)
-    placed = numbered.select("row", permuted(F.col("number"), total, seed).alias("position"))
+    placed = numbered.withColumn("position", permuted(F.col("number"), total, seed))
     position = F.col("position")
-    return unwrap_row(placed, shard=(position % shards).cast("int"), slot=_quotient(position, shards))
+    return restored(placed, rows, shard=(position % shards).cast("int"), slot=_quotient(position, shards))
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
@@ -60,23 +60,25 @@ def permuted(number: Column, total: int, seed: int) -> Column:
 
 
 def _number_rows(rows: DataFrame, key: str) -> tuple[DataFrame, int]:
-    """Each ``row`` with its ``number`` from 0, and the row count.
+    """Each row, set aside, with its ``number`` from 0, and the row count.
 
     Sorted ranges number their own rows. They are stored, because their cuts are sampled and a task that is
     run again must not see different ones. The last sort key lets a much-repeated row span several ranges.
     """
-    order = ["key", "content", "copy"]
-    keyed = rows.select(wrapped_row(), F.col(key).alias("key")).withColumns(
-        {"content": F.xxhash64(F.col("row").cast("string")), "copy": F.monotonically_increasing_id()}
-    )
+    order = {
+        "key": F.col(key),
+        "content": F.xxhash64(F.struct("*").cast("string")),
+        "copy": F.monotonically_increasing_id(),
+    }
+    keyed = rows.select(*set_aside(rows), *[column.alias(name) for name, column in order.items()])
     ranged = keyed.repartitionByRange(*order).sortWithinPartitions(*order)
-    marked = store(ranged.select("row", F.monotonically_increasing_id().alias("mark")))
+    marked = store(ranged.withColumn("mark", F.monotonically_increasing_id()).drop(*order))
     marked = marked.withColumn("range", F.shiftright("mark", _PLACE_BITS))
     # One row per shuffle partition, so both the window and the broadcast are bounded.
     sizes = marked.groupBy("range").count()
     starts = sizes.select("range", (F.sum("count").over(Window.orderBy("range")) - F.col("count")).alias("start"))
     number = F.col("start") + F.col("mark") % (1 << _PLACE_BITS)
-    return marked.join(F.broadcast(starts), "range").select("row", number.alias("number")), marked.count()
+    return marked.join(F.broadcast(starts), "range").withColumn("number", number), marked.count()
 
 
 def _quotient(value: Column, divisor: int) -> Column:

@@ -85,13 +85,14 @@ def identified_texts(documents: DataFrame) -> DataFrame:
     return texts.where(F.col("doc_id").isNotNull())
 
 
-def wrapped_row() -> Column:
-    """All of a caller's columns in the struct ``row``, where no working column can clash with them."""
-    return F.struct("*").alias("row")
+def set_aside(rows: DataFrame) -> list[Column]:
+    """A caller's columns under neutral names, so that no working column can clash with them."""
+    quoted = ("`" + name.replace("`", "``") + "`" for name in rows.columns)
+    return [F.col(name).alias(f"aside_{number}") for number, name in enumerate(quoted)]
 
 
-def unwrap_row(rows: DataFrame, **added: Column) -> DataFrame:
-    """The columns inside ``row`` followed by ``added``, which replace those of the same name."""
-    kept = [name for name in rows.schema["row"].dataType.names if name.lower() not in added]
-    own = [F.col("row")[name].alias(name) for name in kept]
-    return rows.select(*own, *[column.alias(name) for name, column in added.items()])
+def restored(working: DataFrame, original: DataFrame, /, **added: Column) -> DataFrame:
+    """The columns that were :func:`set_aside`, followed by ``added``, which replace those of the same name."""
+    kept = [(number, name) for number, name in enumerate(original.columns) if name.lower() not in added]
+    own = [F.col(f"aside_{number}").alias(name) for number, name in kept]
+    return working.select(*own, *[column.alias(name) for name, column in added.items()])
