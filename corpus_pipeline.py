@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shopmetrics.llm import exact_dedup, jaccard, mixing
 from shopmetrics.llm.queries import packing_layout, toxicity_verdicts
-from shopmetrics.llm.tables import read_corpus_table, store, without_documents, wrapped_row
+from shopmetrics.llm.tables import read_corpus_table, restored, set_aside, store, without_documents
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,7 +40,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw one shuffled epoch in which large sources are damped. A repeated document keeps its id."""
-    return mixing.mix_sources(docs.select(wrapped_row(), "doc_id", "text", "source")).select("row.*")
+    return restored(mixing.mix_sources(docs.select(*set_aside(docs), "doc_id", "text", "source")), docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
