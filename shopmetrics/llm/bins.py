@@ -2,10 +2,14 @@
 
 from bisect import bisect_left, insort
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Sequence
 from itertools import combinations, groupby, islice
 
 Bin = list[int]
+Bundle = tuple[int, ...]
+
+# Any bin that offers the wanted length fills the target equally well. The emptiest of this many is asked.
+_DONORS_COMPARED = 16
 
 
 def best_fit_decreasing(lengths: Sequence[int], capacity: int) -> list[Bin]:
@@ -26,84 +30,81 @@ def best_fit_decreasing(lengths: Sequence[int], capacity: int) -> list[Bin]:
 def improve_by_swaps(bins: Iterable[Bin], lengths: Sequence[int], capacity: int) -> list[Bin]:
     """Exchange items between underfull bins while that raises the sum of squared fills; drop emptied bins.
 
-    A sweep visits the bins from fullest to emptiest. Each takes an item from a bin not yet visited, in exchange
-    for none, one or two shorter ones of its own. Free room thus gathers in the last bins until they are empty.
-    Every exchange raises a bounded integer, so the search ends, with a sweep that finds none.
+    A sweep visits the underfull bins from fullest to emptiest. Each takes one or two items from another bin and
+    gives back none, one or two that are shorter in all. Free room thus gathers in a few bins until they are
+    empty. Every exchange raises a bounded integer, so the search ends, with a sweep that finds none.
     """
-    bins = [list(items) for items in bins]
-    while _Sweep(bins, lengths, capacity).run():
-        bins = [items for items in bins if items]
-    return bins
-
-
-class _Sweep:
-    """One pass over the underfull bins, with the items of those still to come indexed by length."""
-
-    def __init__(self, bins: list[Bin], lengths: Sequence[int], capacity: int):
-        self._bins, self._lengths, self._capacity = bins, lengths, capacity
-        self._fills = [sum(lengths[item] for item in items) for items in bins]
-        self._underfull = [number for number, fill in enumerate(self._fills) if fill < capacity]
-        # Per length, the items on offer with their bins; and the same lengths as the bits of one integer.
-        self._offers: dict[int, dict[int, int]] = defaultdict(dict)
+    search = _SwapSearch(bins, lengths, capacity)
+    while search.sweep():
+        pass
+    return [items for items in search.bins if items]
+
+
+class _SwapSearch:
+    """Bins, with what the underfull ones can part with indexed by its total length."""
+
+    def __init__(self, bins: Iterable[Bin], lengths: Sequence[int], capacity: int):
+        self._lengths, self._capacity = lengths, capacity
+        self.bins = sorted(map(list, bins), key=self._total, reverse=True)
+        self._fills = list(map(self._total, self.bins))
+        self._bundles = list(map(self._bundles_of, self.bins))
+        # Per total length, the bins that offer it, as an ordered set; and those lengths as the bits of an integer.
+        self._offers: dict[int, dict[int, None]] = defaultdict(dict)
         self._offered_lengths = 0
-        for number in self._underfull:
-            for item in bins[number]:
-                self._offer(item, number)
+        for number in range(len(self.bins)):
+            self._offer(number)
 
-    def run(self) -> bool:
-        """Make the pass, changing the bins in place; tell whether anything moved."""
+    def sweep(self) -> bool:
+        """Fill each underfull bin as far as exchanges can; tell whether anything moved."""
         moved = False
-        for target in sorted(self._underfull, key=lambda number: -self._fills[number]):
-            for item in self._bins[target]:
-                self._withdraw(item)
-            while self._bins[target] and (exchange := self._best_exchange(target)):
+        for target in sorted(range(len(self.bins)), key=self._fills.__getitem__, reverse=True):
+            self._withdraw(target)
+            while exchange := self._best_exchange(target):
                 self._apply(target, *exchange)
                 moved = True
+            self._offer(target)
         return moved
 
-    def _best_exchange(self, target: int) -> tuple[tuple[int, ...], int, int] | None:
-        """The items to give, the item to take and its bin, for the exchange that fills the target most."""
+    def _best_exchange(self, target: int) -> tuple[int, Bundle, Bundle] | None:
+        """The donor, what it gets and what it gives, for the exchange that fills the target most."""
         room, best, best_gain = self._capacity - self._fills[target], None, 0
-        for given in self._tradeable(target):
-            if best_gain == room:
-                break
-            given_length = sum(self._lengths[item] for item in given)
-            # Bit g - 1 is set if an item on offer is g longer than those given, and still fits.
-            gains = (self._offered_lengths >> (given_length + 1)) & ((1 << room) - 1)
+        for length, given in self._bundles[target].items():
+            # Bit g - 1 is set if something on offer is g longer than what is given, and still fits.
+            gains = (self._offered_lengths >> (length + 1)) & ((1 << room) - 1)
             while (gain := gains.bit_length()) > best_gain:
-                taken, donor = min(self._offers[given_length + gain].items(), key=lambda offer: self._fills[offer[1]])
+                donors = islice(reversed(self._offers[length + gain]), _DONORS_COMPARED)
+                donor = min(donors, key=self._fills.__getitem__)
                 # The squared fills grow by 2 * gain * (target's fill + gain - donor's fill).
                 if self._fills[target] + gain > self._fills[donor]:
-                    best, best_gain = (given, taken, donor), gain
+                    best, best_gain = (donor, given, self._bundles[donor][length + gain]), gain
                 gains ^= 1 << (gain - 1)
         return best
 
-    def _tradeable(self, number: int) -> Iterator[tuple[int, ...]]:
-        """The sets of at most two items of a bin. A third item of one length would add no new total."""
-        by_length = groupby(sorted(self._bins[number], key=self._lengths.__getitem__), self._lengths.__getitem__)
+    def _apply(self, target: int, donor: int, given: Bundle, taken: Bundle) -> None:
+        self._withdraw(donor)
+        for number, leaving, coming in ((target, given, taken), (donor, taken, given)):
+            items = self.bins[number] = [*(item for item in self.bins[number] if item not in leaving), *coming]
+            self._fills[number], self._bundles[number] = self._total(items), self._bundles_of(items)
+        self._offer(donor)
+
+    def _bundles_of(self, items: Bin) -> dict[int, Bundle]:
+        """A set of at most two items for every total length that there is; nothing for a full or empty bin."""
+        if not 0 < self._total(items) < self._capacity:
+            return {}
+        by_length = groupby(sorted(items, key=self._lengths.__getitem__), self._lengths.__getitem__)
         items = [item for _, alike in by_length for item in islice(alike, 2)]
-        for count in range(3):
-            yield from combinations(items, count)
-
-    def _apply(self, target: int, given: tuple[int, ...], taken: int, donor: int) -> None:
-        self._withdraw(taken)
-        self._move(taken, donor, target)
-        for item in given:
-            self._move(item, target, donor)
-            self._offer(item, donor)
-
-    def _move(self, item: int, source: int, target: int) -> None:
-        self._bins[source].remove(item)
-        self._bins[target].append(item)
-        self._fills[source] -= self._lengths[item]
-        self._fills[target] += self._lengths[item]
-
-    def _offer(self, item: int, number: int) -> None:
-        self._offers[self._lengths[item]][item] = number
-        self._offered_lengths |= 1 << self._lengths[item]
-
-    def _withdraw(self, item: int) -> None:
-        alike = self._offers[self._lengths[item]]
-        del alike[item]
-        if not alike:
-            self._offered_lengths ^= 1 << self._lengths[item]
+        return {self._total(bundle): bundle for count in (0, 2, 1) for bundle in combinations(items, count)}
+
+    def _total(self, items: Iterable[int]) -> int:
+        return sum(map(self._lengths.__getitem__, items))
+
+    def _offer(self, number: int) -> None:
+        for length in self._bundles[number]:
+            self._offers[length][number] = None
+            self._offered_lengths |= 1 << length
+
+    def _withdraw(self, number: int) -> None:
+        for length in self._bundles[number]:
+            del self._offers[length][number]
+            if not self._offers[length]:
+                self._offered_lengths ^= 1 << length
