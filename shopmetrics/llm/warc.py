@@ -15,7 +15,7 @@ import zlib
 from collections.abc import Iterator
 from itertools import groupby
 from typing import BinaryIO
-from urllib.parse import quote, unquote
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -80,12 +80,12 @@ def normalise_archives(spark: SparkSession, source: str, target: str, level: int
     """
     if files.entries(spark, target):
         raise FileExistsError(f"{target} is not empty.")
-    target_uri = _uri(spark, target)
+    target = files.qualified(spark, target)
 
     def normalise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path in batch["path"].to_pylist():
-                yield pa.RecordBatch.from_pylist([_normalise_archive(path, target_uri, level)])
+                yield pa.RecordBatch.from_pylist([_normalise_archive(path, target, level)])
 
     archives = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(source).select("path")
     return store(archives.mapInArrow(normalise, "archive string, records long, bytes long"))
@@ -104,11 +104,11 @@ def read_records(spark: SparkSession, folder: str, index: DataFrame | None = Non
     Returns ``record_id``, ``record_type``, ``url``, ``page_id``, the record id that a revisit ``refers_to``, and
     the ``payload``, which is the block without its HTTP headers. Tasks read slices of archives.
     """
-    folder_uri = _uri(spark, folder)
+    folder = files.qualified(spark, folder)
     entries = (read_index(spark, folder) if index is None else index).select("archive", "offset", "length")
     slices = spread(entries.withColumn("slice", F.floor(F.col("offset") / _SLICE_BYTES)), "archive", "slice")
     members = slices.sortWithinPartitions("archive", "offset").mapInArrow(
-        lambda batches: _in_batches(_fetch_records(folder_uri, batches)), from_arrow_schema(_RECORDS)
+        lambda batches: _in_batches(_fetch_records(folder, batches)), from_arrow_schema(_RECORDS)
     )
     return members.withColumn("page_id", F.col("page_id").try_cast("long"))
 
@@ -146,9 +146,9 @@ def _record(captured_at: str) -> Column:
     return F.concat(head("WARC/1.1", fields), http_head, body)
 
 
-def _normalise_archive(source_uri: str, target_uri: str, level: int) -> dict:
-    source_system, source = FileSystem.from_uri(source_uri)
-    system, folder = FileSystem.from_uri(target_uri)
+def _normalise_archive(path: str, target: str, level: int) -> dict:
+    source_system, source = _locate(path)
+    system, folder = _locate(target)
     name = posixpath.basename(source)
     name = name if name.endswith(".warc.gz") else f"{name}.warc.gz"
     attempt = f"{folder}/_attempt-{uuid.uuid4().hex}"
@@ -168,7 +168,7 @@ def _normalise_archive(source_uri: str, target_uri: str, level: int) -> dict:
                 index.write(json.dumps(entry).encode() + b"\n")
                 records, offset = records + 1, offset + length
         except (EOFError, KeyError, ValueError, gzip.BadGzipFile, zlib.error) as error:
-            raise ValueError(f"{unquote(source_uri)} is damaged at record {records + 1}: {error!r}") from error
+            raise ValueError(f"{path} is damaged at record {records + 1}: {error!r}") from error
     for suffix in ("", INDEX_SUFFIX):
         system.move(attempt + suffix, f"{folder}/{name}{suffix}")
     return {"archive": name, "records": records, "bytes": offset}
@@ -202,8 +202,8 @@ def _copy_record(head: bytes, block_bytes: int, stream: BinaryIO, archive: Binar
     return length + archive.write(member.compress(_BLANK_LINE) + member.flush())
 
 
-def _fetch_records(folder_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    system, folder = FileSystem.from_uri(folder_uri)
+def _fetch_records(path: str, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    system, folder = _locate(path)
     entries = (entry for batch in batches for entry in batch.to_pylist())
     for (name, _), wanted in groupby(entries, lambda entry: (entry["archive"], entry["slice"])):
         wanted = list(wanted)
@@ -249,5 +249,6 @@ def _identity(fields: dict[str, str]) -> dict[str, str | None]:
     }
 
 
-def _uri(spark: SparkSession, path: str) -> str:
-    return quote(files.qualified(spark, path), safe="/:@")
+def _locate(qualified_path: str) -> tuple[FileSystem, str]:
+    """The store and the place in it for a path as Spark writes it: not percent-encoded, and with ``s3a`` for S3."""
+    return FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", qualified_path), safe="/:@"))
