@@ -2,10 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _TILE_SIDE = 256
+# The most rows of keys or ids that are sent to every executor.
+MAX_BROADCAST_ROWS = 500_000
 
 
 def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -34,22 +36,42 @@ def with_count(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     return lookup(rows, rows.groupBy(*keys).agg(F.count("*").alias(name)), keys)
 
 
-def tiled_self_join(rows: DataFrame, keys: Sequence[str], member: str) -> DataFrame:
-    """Match rows that agree on ``keys``, as the structs ``one`` and ``other``.
+def broadcast_if_small(narrow: DataFrame) -> DataFrame:
+    """Mark a stored table of short rows for broadcast if counting shows it small; a larger one is shuffled.
+
+    Spark would measure such a side only after it had begun to shuffle the large one.
+    """
+    return F.broadcast(narrow) if narrow.count() <= MAX_BROADCAST_ROWS else narrow
+
+
+def spread(rows: DataFrame, *keys: str, groups: int | None = None) -> DataFrame:
+    """Shuffle by keys ahead of work that is heavy for its bytes, which adaptive execution would merge into few tasks.
+
+    ``groups`` is the number of different keys, if it is known; a few keys then get only a few tasks.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(min(partitions, 4 * groups) if groups else partitions, *keys)
+
+
+def tiled_join(ones: DataFrame, others: DataFrame, keys: Sequence[str], member: str) -> DataFrame:
+    """Match the rows of two tables that agree on ``keys``, as the structs ``one`` and ``other``.
 
     The matches of a large key are cut into tiles of about 256 by 256 members, which are spread over
     the cluster. Skew handling cannot do that, as it sees only a join's input. Callers first filter
-    ``rows`` down to those that can yield a result.
+    both sides down to the rows that can yield a result.
     """
-    bands = F.ceil(F.col("_members") / _TILE_SIDE)
-    accompanied = with_count(rows, keys, "_members").where(F.col("_members") > 1)
-    banded = accompanied.select(
-        *keys,
-        F.struct(*rows.columns).alias("row"),
-        F.pmod(F.xxhash64(member), bands).alias("own_band"),
-        F.explode(F.sequence(F.lit(0), bands - 1)).alias("any_band"),
-    )
-    ones = banded.toDF(*keys, "one", "tile_row", "tile_column")
-    others = banded.toDF(*keys, "other", "tile_column", "tile_row")
+    sides = ones.select(*keys, F.lit(0).alias("side")).union(others.select(*keys, F.lit(1)))
+    bands = [F.ceil(F.count_if(F.col("side") == side) / _TILE_SIDE) for side in (0, 1)]
+    tilings = sides.groupBy(*keys).agg(F.array(*bands).alias("_bands")).where(F.array_min("_bands") > 0)
+
+    def tiled(rows: DataFrame, side: int, name: str) -> DataFrame:
+        def band(axis: int) -> Column:
+            count = F.col("_bands")[axis]
+            return F.pmod(F.xxhash64(member), count) if axis == side else F.explode(F.sequence(F.lit(0), count - 1))
+
+        row = F.struct(*rows.columns).alias(name)
+        return lookup(rows, tilings, keys).select(*keys, row, band(0).alias("tile_row"), band(1).alias("tile_column"))
+
     # A broadcast would leave all tiles of a key in the task that made them.
-    return ones.join(others.hint("merge"), [*keys, "tile_row", "tile_column"]).select("one", "other")
+    matches = tiled(ones, 0, "one").join(tiled(others, 1, "other").hint("merge"), [*keys, "tile_row", "tile_column"])
+    return matches.select("one", "other")

@@ -9,16 +9,20 @@ large groups are consulted only for those candidates. Nothing is capped or sampl
 The memberships are read several times, so callers should checkpoint them.
 """
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopmetrics.operators.joins import lookup, tiled_self_join, with_count
-from shopmetrics.operators.ordering import top_k_per_group
+from shopmetrics.operators.joins import lookup, tiled_join, with_count
+from shopmetrics.operators.ordering import top_k, top_k_per_group
 from shopmetrics.workspace import checkpoint
 
 # An item's size is the number of groups that hold it.
 PAIR = ("item", "item_size", "other_item", "other_size")
 _MIRRORED = ("other_item", "other_size", "item", "item_size")
+# This many of the largest groups get a bit each in an item's mask.
+_MASK_BITS = 63
 
 
 def repeated_pairs(memberships: DataFrame) -> DataFrame:
@@ -35,7 +39,7 @@ def repeated_pairs(memberships: DataFrame) -> DataFrame:
     kept = lookup(memberships.select("item", "group"), items, ["item"])
     kept = checkpoint(kept.where(F.col("group") != F.col("largest.group")))
     met = (
-        tiled_self_join(kept, ["group"], "item")
+        tiled_join(kept, kept, ["group"], "item")
         .where(_ordered_by("largest", "item"))
         .groupBy(*_pair_columns(), F.col("one.largest.group").alias("group"))
         .count()
@@ -75,19 +79,42 @@ def both_directions(pairs: DataFrame) -> DataFrame:
 def nearest_by_cosine(memberships: DataFrame, k: int, decimals: int = 9) -> DataFrame:
     """For each item, the ``k`` others with the highest cosine ``similarity`` of their groups.
 
-    Similarities are compared to ``decimals`` places, and ties go to the smaller item. Pairs that
-    share several groups come from :func:`repeated_pairs`. Among the partners that an item has through
-    a single group, the smaller ones are the more similar, so only that group's smallest items can
-    reach anyone's top ``k``.
+    Similarities are compared to ``decimals`` places, and ties go to the smaller item. Among partners that
+    share equally many groups with an item, the smaller ones are the more similar. So wherever a whole set of
+    partners is known to share the same groups, only its smallest members can reach the top ``k``:
+
+    - the items of one of the largest groups;
+    - a class of items that are in exactly the same largest groups, which their ``mask`` lists;
+    - the items of one class in one of the remaining groups.
+
+    That leaves the pairs that share several of the remaining groups, which come from :func:`repeated_pairs`.
     """
-    sized = checkpoint(with_count(memberships, ["item"], "item_size"))
-    smallest = _smallest_items(sized, k + 1, 10.0**-decimals).toDF("group", "other_item", "other_size")
-    once = lookup(sized, smallest, ["group"]).where(F.col("item") != F.col("other_item"))
+    largest = top_k(memberships.groupBy("group").count(), _MASK_BITS, [F.desc("count"), "group"])
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("rank") - 1)
+    flagged = checkpoint(lookup(memberships, largest.select("group", bit.alias("bit")), ["group"], "left"))
+    items = checkpoint(
+        flagged.groupBy("item").agg(F.count("*").alias("item_size"), F.zeroifnull(F.bit_or("bit")).alias("mask"))
+    )
+    (most_groups,) = items.agg(F.max("item_size")).first()
+    sized, is_large = lookup(flagged, items, ["item"]), F.col("bit").isNotNull()
+    other_names = dict(zip(items.columns, ("other_item", "other_size", "other_mask"), strict=True))
+
+    def smallest(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+        return _smallest_items(rows, by, k + 1, 10.0**-decimals, most_groups or 1).withColumnsRenamed(other_names)
+
+    by_group = smallest(sized.withColumn("class", F.when(~is_large, F.col("mask"))), ["group", "class"])
+    via_group = lookup(sized, by_group.select("group", *other_names.values()), ["group"])
+    by_class = lookup(_related_masks(items), smallest(items, ["mask"]), ["other_mask"])
+    repeated = both_directions(repeated_pairs(flagged.where(~is_large))).select("item", "other_item", "shared")
+    candidates = (
+        lookup(lookup(repeated, items, ["item"]), items.withColumnsRenamed(other_names), ["other_item"])
+        .unionByName(via_group.withColumn("shared", (~is_large).cast("bigint")).drop("group", "bit"))
+        .unionByName(lookup(items, by_class, ["mask"]).withColumn("shared", F.lit(0)))
+    )
     pairs = (
-        both_directions(repeated_pairs(memberships))
-        .unionByName(once.select(*PAIR, F.lit(1).alias("shared")))
+        candidates.where(F.col("item") != F.col("other_item"))
         .groupBy(*PAIR)
-        .agg(F.max("shared").alias("shared"))
+        .agg(F.max(F.col("shared") + F.bit_count(F.col("mask").bitwiseAND(F.col("other_mask")))).alias("shared"))
         .withColumn("similarity", F.col("shared") / F.sqrt(F.col("item_size").cast("double") * F.col("other_size")))
     )
     return top_k_per_group(pairs, k, ["item"], [F.round("similarity", decimals).desc(), "other_item"])
@@ -96,32 +123,39 @@ def nearest_by_cosine(memberships: DataFrame, k: int, decimals: int = 9) -> Data
 def similar_by_jaccard(memberships: DataFrame, threshold: float) -> DataFrame:
     """Each unordered pair of items whose groups have a Jaccard ``similarity`` of ``threshold`` or more.
 
-    A similar partner shares at least that fraction of an item's groups, so the item can set aside
-    just under that fraction, the largest groups, and still meet it. A pair is verified only if the
-    groups set aside could make up for what it lacks.
+    A similar partner shares at least that fraction ``t`` of an item's groups, so the item can set aside just
+    under that fraction, the largest groups, and still meet it. Towards partners that are no smaller, it can
+    even set aside ``2t / (1 + t)`` (Xiao et al. 2008). So crawlers pair nothing up unless they are nearly all
+    that an item has. A pair is verified only if the groups set aside could make up for what it lacks.
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"The threshold must be above 0 and at most 1, got {threshold}.")
     sized = with_count(memberships, ["group"], "group_size")
-    cut = checkpoint(lookup(sized, _size_cuts(sized, threshold), ["item"]))
-    is_kept = F.col("group_size") <= F.col("cut")
+    # The margin keeps a pair that is exactly on the threshold, whatever the last bit of the fraction.
+    fractions = {"as_smaller": 2 * threshold / (1 + threshold) - 1e-12, "as_larger": threshold}
+    cut = checkpoint(lookup(sized, _size_cuts(sized, fractions), ["item"]).where(F.col("group_size") > 1))
+
+    def kept(role: str) -> DataFrame:
+        return cut.where(F.col("group_size") <= F.col(role)["cut"]).select("group", "item", "size", f"{role}.*")
 
     def similarity(shared: Column) -> Column:
         return F.try_divide(shared, F.col("item_size") + F.col("other_size") - shared)
 
-    # The item with the lower cut comes first: all that it shares up to its cut has been counted.
+    # The item with the lower cut is put first: all that it shares up to its cut has been counted.
+    in_order = F.when(_ordered_by("cut", "item"), F.array("one", "other")).otherwise(F.array("other", "one"))
     candidates = (
-        tiled_self_join(cut.where(is_kept).drop("group_size"), ["group"], "item")
-        .where(_ordered_by("cut", "item"))
-        .where(F.least("one.size", "other.size") / F.greatest("one.size", "other.size") >= threshold)
-        .groupBy(*_pair_columns(), F.col("one.set_aside"))
+        tiled_join(kept("as_smaller"), kept("as_larger"), ["group"], "item")
+        .where(_ordered_by("size", "item") & (F.col("one.size") / F.col("other.size") >= threshold))
+        .select(in_order[0].alias("one"), in_order[1].alias("other"))
+        .groupBy(*_pair_columns(), F.col("one.cut"), F.col("one.set_aside"))
         .count()
         .where(similarity(F.least(F.col("count") + F.col("set_aside"), "other_size")) >= threshold)
     )
-    to_verify = lookup(candidates, cut.where(~is_kept).select("item", "group"), ["item"], "left")
+    own = cut.select(F.col("item").alias("owner"), "group", "group_size")
+    is_set_aside = F.col("item").eqNullSafe(F.col("owner")) & (F.col("group_size") > F.col("cut"))
     others = cut.select("group", F.col("item").alias("other_item"), F.lit(1).alias("extra"))
     return (
-        lookup(to_verify, others, ["group", "other_item"], "left")
+        lookup(candidates.join(own, is_set_aside, "left"), others, ["group", "other_item"], "left")
         .groupBy(*PAIR)
         .agg((F.max("count") + F.count("extra")).alias("shared"))
         .withColumn("similarity", similarity(F.col("shared")))
@@ -129,6 +163,16 @@ def similar_by_jaccard(memberships: DataFrame, threshold: float) -> DataFrame:
     )
 
 
+def _related_masks(items: DataFrame) -> DataFrame:
+    """The ordered pairs of ``mask`` and ``other_mask``, equal ones included, that have two or more bits in common."""
+    masks = items.where(F.bit_count("mask") > 1).select("mask").distinct()
+    bits = F.filter(F.sequence(F.lit(0), F.lit(_MASK_BITS - 1)), lambda place: F.getbit("mask", place) == 1)
+    # Two common bits cannot both be a mask's first, which is its largest group.
+    entries = checkpoint(masks.select("mask", F.explode(F.slice(bits, 2, _MASK_BITS)).alias("place")))
+    pairs = tiled_join(entries, entries, ["place"], "mask").select("one.mask", F.col("other.mask").alias("other_mask"))
+    return pairs.where(F.bit_count(F.col("mask").bitwiseAND(F.col("other_mask"))) > 1).distinct()
+
+
 def _two_steps(first_steps: DataFrame, sized: DataFrame, end: str, middle: str) -> DataFrame:
     """The paths from an ``end`` by one of its first steps to a ``middle``, and on to a smaller ``other_<end>``."""
     other = f"other_{end}"
@@ -138,8 +182,8 @@ def _two_steps(first_steps: DataFrame, sized: DataFrame, end: str, middle: str)
     return lookup(second_steps, first_steps, [middle]).where(is_smaller).select(end, middle, other)
 
 
-def _size_cuts(sized: DataFrame, threshold: float) -> DataFrame:
-    """Per item: its ``size``, the group size ``cut`` up to which it keeps groups, and how many are ``set_aside``.
+def _size_cuts(sized: DataFrame, fractions: Mapping[str, float]) -> DataFrame:
+    """Per item: its ``size``, and per fraction the largest group size kept (``cut``) and the groups ``set_aside``.
 
     Cutting between sizes rather than between groups means ordering an item's few distinct sizes, not
     all the groups of a bestseller.
@@ -149,23 +193,25 @@ def _size_cuts(sized: DataFrame, threshold: float) -> DataFrame:
     levels = sized.groupBy("item", "group_size").count().withColumns(
         {"size": size, "larger": size - F.sum("count").over(item.orderBy("group_size"))}
     )
-    return (
-        levels.where(F.col("larger") / F.col("size") < threshold)
-        .groupBy("item", "size")
-        .agg(F.min("group_size").alias("cut"), F.max("larger").alias("set_aside"))
-    )
+
+    def cut(fraction: float) -> Column:
+        is_enough = F.col("larger") / F.col("size") < fraction
+        lowest, most = F.min(F.when(is_enough, F.col("group_size"))), F.max(F.when(is_enough, F.col("larger")))
+        return F.struct(lowest.alias("cut"), most.alias("set_aside"))
+
+    return levels.groupBy("item", "size").agg(*[cut(fraction).alias(name) for name, fraction in fractions.items()])
 
 
-def _smallest_items(sized: DataFrame, count: int, resolution: float) -> DataFrame:
-    """Each group's ``count`` smallest items, and any slightly larger one that may tie with them."""
+def _smallest_items(sized: DataFrame, by: Sequence[str], count: int, resolution: float, most_groups: int) -> DataFrame:
+    """The ``count`` smallest items of each set, and any slightly larger one that may tie with them."""
     size = F.col("item_size")
-    in_order = Window.partitionBy("group").orderBy(size, "item")
+    in_order = Window.partitionBy(*by).orderBy(size, "item")
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     last_size = F.nth_value(size, count).over(whole)
-    least_lead = (1 / F.sqrt(last_size) - 1 / F.sqrt(size)) / F.sqrt(F.max(size).over(whole))
+    least_lead = (1 / F.sqrt(last_size) - 1 / F.sqrt(size)) / most_groups**0.5
     is_needed = (F.row_number().over(in_order) <= count) | ((size > last_size) & (least_lead <= 2 * resolution))
-    few_per_size = top_k_per_group(sized, count, ["group", "item_size"], ["item"])
-    return few_per_size.withColumn("is_needed", is_needed).where("is_needed").select("group", "item", size)
+    few_per_size = top_k_per_group(sized, count, [*by, "item_size"], ["item"])
+    return few_per_size.withColumn("is_needed", is_needed).where("is_needed").select(*sized.columns)
 
 
 def _ordered_by(*fields: str) -> Column:

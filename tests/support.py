@@ -1,7 +1,8 @@
 """Building small input tables, and comparing results with DuckDB."""
 
 import os
-from collections.abc import Iterable, Mapping
+import re
+from collections.abc import Callable, Iterable, Mapping
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -17,6 +18,7 @@ from pyspark.sql.types import StructType
 from shopmetrics import schemas
 from shopmetrics.operators.cleaning import cleaned_events, silver_events
 from shopmetrics.sources.tables import INPUT_TABLES
+from shopmetrics.workspace import scratch_folder
 
 HEADER = ",".join(schemas.EVENT_COLUMNS)
 
@@ -166,3 +168,24 @@ def final_plan(result: DataFrame) -> str:
     """The physical plan as it was really run."""
     result.collect()
     return result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
+def shuffled_rows(spark: SparkSession, work: Callable[[], object]) -> int:
+    """How many rows tasks write to shuffles while some work is done, from an event log kept just that long."""
+    context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
+    folder = Path(scratch_folder(spark, "events"))
+    folder.mkdir(parents=True)
+    settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "work", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), settings
+    )
+    log.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(log)
+    try:
+        work()
+        context.listenerBus().waitUntilEmpty()
+    finally:
+        context.removeSparkListener(log)
+        log.stop()
+    return sum(map(int, re.findall(r'"Shuffle Records Written":(\d+)', (folder / "work").read_text())))

@@ -3,16 +3,18 @@
 import math
 import random
 from collections import defaultdict
+from functools import partial
 from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
 
+from shopmetrics.operators import overlaps
 from shopmetrics.operators.graphs import connected_components
-from shopmetrics.operators.joins import tiled_self_join
+from shopmetrics.operators.joins import tiled_join
 from shopmetrics.operators.overlaps import nearest_by_cosine, repeated_pairs, similar_by_jaccard, spanning_links
 from shopmetrics.workspace import checkpoint
-from tests.support import assert_same_table, table
+from tests.support import assert_same_table, shuffled_rows, table
 
 CATALOGUE = 100_000
 
@@ -65,8 +67,12 @@ def test_similar_pairs_are_exact(memberships, groups_of, threshold):
     assert by_pair(similar_by_jaccard(memberships, threshold), "similarity") == expected
 
 
-@pytest.mark.parametrize("decimals", [9, 1])
-def test_nearest_items_are_exact_even_where_rounding_makes_ties(memberships, groups_of, decimals):
+@pytest.mark.parametrize(("decimals", "mask_bits"), [(9, 63), (1, 63), (9, 3), (1, 2)])
+def test_nearest_items_are_exact_even_where_rounding_makes_ties(
+    memberships, groups_of, decimals, mask_bits, monkeypatch
+):
+    monkeypatch.setattr(overlaps, "_MASK_BITS", mask_bits)
+
     def distance(a, b):
         cosine = len(groups_of[a] & groups_of[b]) / math.sqrt(len(groups_of[a]) * len(groups_of[b]))
         return -math.floor(cosine * 10**decimals + 0.5), b
@@ -91,6 +97,29 @@ def test_two_groups_that_hold_the_whole_catalogue_are_linked_as_a_star(crawled):
     assert CATALOGUE - 1 <= spanning_links(crawled_twice).count() < 3 * CATALOGUE
 
 
+@pytest.mark.parametrize(
+    ("search", "everywhere", "rows_per_item"),
+    [(partial(similar_by_jaccard, threshold=0.5), 5, 0), (partial(nearest_by_cosine, k=10), 2, 10)],
+    ids=["five crawlers", "two resellers"],
+)
+def test_twice_the_catalogue_is_twice_the_work(spark, monkeypatch, search, everywhere, rows_per_item):
+    def work_for(items):
+        groups = [*map(F.lit, range(-everywhere, 0)), *(F.col("id") * 5 + own for own in range(5))]
+        rows = checkpoint(spark.range(items).select("id", F.explode(F.array(*groups))).toDF("item", "group"))
+        matches, found = [], []
+
+        def counted_join(*arguments):
+            matches.append(tiled_join(*arguments).count())
+            return tiled_join(*arguments)
+
+        monkeypatch.setattr(overlaps, "tiled_join", counted_join)
+        shuffled = shuffled_rows(spark, lambda: found.append(search(rows).count()))
+        assert found == [rows_per_item * items]
+        return shuffled + sum(matches)
+
+    assert work_for(2_000) < 2.3 * work_for(1_000) < 1_000_000
+
+
 def test_tiles_cover_every_match_once(spark):
-    matches = tiled_self_join(spark.range(600).withColumn("key", F.lit(0)), ["key"], "id")
-    assert matches.agg(F.count("*"), F.count_distinct("one.id", "other.id")).first() == (600**2, 600**2)
+    matches = tiled_join(*(spark.range(size).withColumn("key", F.lit(0)) for size in (600, 800)), ["key"], "id")
+    assert matches.agg(F.count("*"), F.count_distinct("one.id", "other.id")).first() == (600 * 800, 600 * 800)
