@@ -10,12 +10,12 @@ the same order, so the exact best products are found with work that grows only w
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopmetrics.functions.events import CART, PURCHASE, is_type, main_category, sums
 from shopmetrics.operators.cleaning import drop_missing_keys
-from shopmetrics.operators.joins import lookup
+from shopmetrics.operators.joins import lookup, spread
 from shopmetrics.operators.ordering import running_totals, top_k, top_k_per_group
 from shopmetrics.workspace import checkpoint
 
@@ -24,6 +24,7 @@ _PLACE = ["shelf", "place"]
 
 # Imagined users added to each shelf's audience, so that leading a rarely visited shelf counts for little.
 _PRIOR_USERS = 30
+_PLACES_PER_BLOCK = 256
 
 
 def product_recommendations(silver: DataFrame, cutoff: date, k: int = 10, bestsellers: int = 10) -> DataFrame:
@@ -37,6 +38,16 @@ def product_recommendations(silver: DataFrame, cutoff: date, k: int = 10, bestse
     return best.select("user_id", "rank", "product_id", "score")
 
 
+def first_places(tastes: DataFrame, depth: Column) -> DataFrame:
+    """Each row of a user and shelf once per ``place`` from 1 to ``depth``.
+
+    A crawler's depth is the whole catalogue. So rows are first cut into blocks of places, which are spread out.
+    """
+    blocks = tastes.withColumn("block", F.explode(F.sequence(F.lit(1), depth, F.lit(_PLACES_PER_BLOCK))))
+    places = F.sequence("block", F.least(F.col("block") + _PLACES_PER_BLOCK - 1, depth))
+    return spread(blocks, "user_id", "shelf", "block").withColumn("place", F.explode(places)).drop("block")
+
+
 def _interests(history: DataFrame) -> DataFrame:
     """Each user's ``interest`` in each product: three for a purchase, two for a cart, one for any other event."""
     strength = F.when(is_type(PURCHASE), 3).when(is_type(CART), 2).otherwise(1)
@@ -94,5 +105,5 @@ def _contenders(tastes: DataFrame, shelves: DataFrame, k: int) -> DataFrame:
     with_bar = lookup(tastes.withColumn("place", depth), shelves, _PLACE, "left").select(
         *tastes.columns, F.max(F.zeroifnull(score)).over(Window.partitionBy("user_id")).alias("bar")
     )
-    places = with_bar.withColumn("place", F.explode(F.sequence(F.lit(1), depth)))
+    places = first_places(with_bar, depth)
     return lookup(places, shelves, _PLACE).where(score >= F.col("bar")).select(*_PAIR, score.alias("score"))

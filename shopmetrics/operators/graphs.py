@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopmetrics.operators.joins import lookup
+from shopmetrics.operators.joins import lookup, spread
+from shopmetrics.session import temporary_settings
 from shopmetrics.workspace import checkpoint
 
 _STEPS_PER_CHECKPOINT = 6
+_EDGES_PER_SALT = 4_096
 
 
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
@@ -18,40 +20,55 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
     """
     if not 0 <= damping < 1:
         raise ValueError(f"The damping must be at least 0 and below 1, got {damping}.")
-    links = checkpoint(_links(checkpoint(edges)))
-    scores = links.where(F.col("chance").isNull()).select("source", "is_dead_end", F.lit(1.0).alias("score"))
+    links = placed_links(edges)
+    scores = links.where(F.col("chance").isNull()).select("source", "salts", F.lit(1.0).alias("score"))
     jump, score = 1 - damping, F.col("score")
     while True:
         # The fixed point only scales with the inflow from random jumps. So that inflow can stay
         # constant between checkpoints, and several steps run as one query.
         for _ in range(_STEPS_PER_CHECKPOINT):
-            scores = lookup(links, scores.select("source", "score"), ["source"])
-            scores = scores.groupBy(F.col("target").alias("source")).agg(
-                (jump + damping * F.coalesce(F.sum(F.col("chance") * score), F.lit(0.0))).alias("score"),
-                F.max(F.when(F.col("chance").isNull(), score)).alias("previous"),
-                F.bool_or("is_dead_end").alias("is_dead_end"),
-            )
+            scores = pass_on_scores(links, scores, jump, damping)
         scores = checkpoint(scores)
         total, jump, change = scores.agg(
             F.sum(score),
-            F.avg(F.when(F.col("is_dead_end"), score).otherwise((1 - damping) * score)),
+            F.avg(F.when(F.col("salts") == 0, score).otherwise((1 - damping) * score)),
             F.max(F.abs(score - F.col("previous")) / score),
         ).first()
         if total is None or change <= tolerance:
             return scores.select(F.col("source").alias("node"), (score / (total or 1.0)).alias("score"))
 
 
-def _links(edges: DataFrame) -> DataFrame:
-    """Every edge with the ``chance`` of following it, plus a loop without a chance for every node.
+def placed_links(edges: DataFrame) -> DataFrame:
+    """Every edge with the ``chance`` of following it, stored partitioned and sorted by ``source`` and ``salt``.
 
-    The loops keep nodes that nothing points at in the iteration, and carry the previous score along.
+    Spark remembers that layout, so no step moves an edge again. A source's edges are split over as many ``salts``
+    as it needs. Every node also gets a loop without a chance, which keeps it in the iteration if nothing points
+    at it, and carries its previous score and its number of salts along.
     """
+    edges = checkpoint(edges)
     real = edges.where(F.col("source").isNotNull())
     ends = edges.select(F.col("target").alias("source")).unionByName(real.select("source", "weight"), True)
-    nodes = ends.groupBy("source").agg(F.sum("weight").alias("total"))
-    loops = nodes.select("source", F.col("source").alias("target"), F.isnull("total").alias("is_dead_end"))
-    chances = lookup(real, nodes, ["source"]).withColumn("chance", F.col("weight") / F.col("total"))
-    return chances.select("source", "target", "chance").unionByName(loops, allowMissingColumns=True)
+    nodes = ends.groupBy("source").agg(
+        F.sum("weight").alias("total"), F.ceil(F.count("weight") / _EDGES_PER_SALT).alias("salts")
+    )
+    loops = nodes.select("source", F.lit(0).alias("salt"), F.col("source").alias("target"), "salts")
+    salt, chance = F.pmod(F.xxhash64("target"), "salts"), F.col("weight") / F.col("total")
+    chances = lookup(real, nodes, ["source"]).select("source", salt.alias("salt"), "target", chance.alias("chance"))
+    links = checkpoint(chances.unionByName(loops, allowMissingColumns=True))
+    # A checkpoint of an adaptive plan would forget how its rows are partitioned.
+    with temporary_settings(edges.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        return checkpoint(spread(links, "source", "salt").sortWithinPartitions("source", "salt"))
+
+
+def pass_on_scores(links: DataFrame, scores: DataFrame, jump: float, damping: float) -> DataFrame:
+    """One step of PageRank: send each score to its :func:`placed_links`, and add up what every node receives."""
+    salt, score = F.explode(F.sequence(F.lit(0), F.greatest(F.col("salts") - 1, F.lit(0)))), F.col("score")
+    sent = links.join(scores.select("source", salt.alias("salt"), score), ["source", "salt"])
+    return sent.groupBy(F.col("target").alias("source")).agg(
+        (jump + damping * F.coalesce(F.sum(F.col("chance") * score), F.lit(0.0))).alias("score"),
+        F.max(F.when(F.col("chance").isNull(), score)).alias("previous"),
+        F.max("salts").alias("salts"),
+    )
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -10,10 +10,6 @@ from shopmetrics.workspace import checkpoint
 
 Order = Sequence[Column | str]
 
-# The groups that are ordered in pieces: the largest thousand, if they have more than this many rows.
-_SPLIT_GROUPS = 1_000
-_SPLIT_ABOVE_ROWS = 5_000
-
 
 def top_k(rows: DataFrame, k: int, order: Order, rank: str = "rank") -> DataFrame:
     """The first ``k`` rows, with their rank in front. Every task passes on only its own best ``k``."""
@@ -53,26 +49,20 @@ def running_totals(rows: DataFrame, order: Order, weights: Mapping[str, Column],
     return lookup(ranged, starts, keys).withColumns(totals).drop("_range")
 
 
-def value_changes(rows: DataFrame, key: str, order: Sequence[str], column: str) -> DataFrame:
+def value_changes(rows: DataFrame, key: str, order: Sequence[str], column: str, slot: Column) -> DataFrame:
     """Each key's first row and those where a column changes, with its ``previous`` value. None may be null.
 
-    Most groups are ordered whole. The largest are cut into sorted ranges, each of which starts from the
-    last value of the one before, so no task gets more than a thousandth of a large table from one group.
+    ``slot`` cuts the order into stretches, such as minutes. Rows are ordered only within their key and slot, and
+    each slot then starts from the last value of the one before. So a hot key is spread over many tasks.
     """
-
-    def previous(*within: str) -> Column:
-        return F.lag(column).over(Window.partitionBy(*within).orderBy(*order))
-
-    large = rows.groupBy(key).count().where(F.col("count") > _SPLIT_ABOVE_ROWS)
-    largest = [row[key] for row in large.orderBy(F.desc("count")).take(_SPLIT_GROUPS)]
-    steps = rows.where(~F.col(key).isin(largest)).withColumn("previous", previous(key))
-    if largest:
-        ranged = _in_ranges(rows.where(F.col(key).isin(largest)).distinct(), [key, *order])
-        ends = ranged.groupBy(key, "_range").agg(F.max_by(column, F.struct(*order)).alias("previous"))
-        starts = ends.withColumn("previous", F.lag("previous").over(Window.partitionBy(key).orderBy("_range")))
-        pieces = lookup(ranged, starts, [key, "_range"])
-        steps = steps.union(pieces.select(*rows.columns, F.coalesce(previous(key, "_range"), "previous")))
-    return steps.where(~F.col(column).eqNullSafe(F.col("previous")))
+    in_slot = Window.partitionBy(key, "_slot").orderBy(*order)
+    whole_slot = in_slot.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    slotted = rows.distinct().withColumn("_slot", slot)
+    steps = slotted.withColumns({"previous": F.lag(column).over(in_slot), "_last": F.last(column).over(whole_slot)})
+    opens_slot = F.col("previous").isNull()
+    carried_over = F.lag("_last").over(Window.partitionBy(key).orderBy("_slot"))
+    linked = steps.where(~opens_slot).union(steps.where(opens_slot).withColumn("previous", carried_over))
+    return linked.where(~F.col(column).eqNullSafe(F.col("previous"))).drop("_slot", "_last")
 
 
 def number_in_read_order(rows: DataFrame, block: Sequence[str], name: str, by: Sequence[str] = ()) -> DataFrame:

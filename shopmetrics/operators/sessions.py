@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopmetrics.functions.events import VIEW, finite_revenue, is_type, step_counts
-from shopmetrics.functions.times import seconds_between
+from shopmetrics.functions.times import seconds_between, time_slot
 from shopmetrics.operators.cleaning import drop_missing_keys, drop_missing_session
 from shopmetrics.operators.graphs import page_rank
 from shopmetrics.operators.joins import lookup
@@ -54,8 +54,9 @@ def view_steps(silver: DataFrame) -> DataFrame:
     """
     order = ["event_time", "product_id"]
     views = drop_missing_keys(silver.where(is_type(VIEW)), ["user_session", "product_id"])
+    ten_minutes = time_slot(F.col("event_time"), 600)
     return (
-        value_changes(views.select("user_session", *order), "user_session", order, "product_id")
+        value_changes(views.select("user_session", *order), "user_session", order, "product_id", ten_minutes)
         .groupBy(F.col("previous").alias("source"), F.col("product_id").alias("target"))
         .agg(F.count("*").alias("weight"))
     )
