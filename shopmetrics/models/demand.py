@@ -1,35 +1,40 @@
 """A forecast of each top-level category's daily traffic.
 
-It is the shop's expected traffic times the category's usual share. Every part is a median over recent
-dates on which the shop logged anything, so that neither campaigns nor outages move it.
+It is the shop's expected traffic times the category's usual share. All dates on which the shop logged
+anything count, with weights that fall with age. Medians and a cap keep campaigns and outages from moving it.
 """
 
 import math
 from collections.abc import Mapping, Sequence
 from datetime import date, timedelta
-from statistics import median
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopmetrics.functions.events import sums
 from shopmetrics.functions.times import date_literal
 from shopmetrics.operators.activity import daily_category_traffic
+from shopmetrics.operators.joins import attach
 from shopmetrics.workspace import checkpoint
 
-# The shop's current level of traffic is taken from this many of its latest dates.
-_LEVEL_DAYS = 14
+# After this many days a date counts half: for the shop's current level, and for what changes more slowly.
+_LEVEL_HALF_LIFE, _HABIT_HALF_LIFE = 7, 28
+# Each date is compared with the same weekday of this many following weeks.
+_SLOPE_WEEKS = 8
+# A day on which a category has more than this many times its median share is a campaign, and counts as that much.
+_CAMPAIGN_FACTOR = 1.5
 
 
-def category_demand_forecast(
-    cleaned: DataFrame, cutoff: date, horizon_days: int = 7, history_days: int = 56
-) -> DataFrame:
+def category_demand_forecast(cleaned: DataFrame, cutoff: date, horizon_days: int = 7) -> DataFrame:
     """The expected and the real events on the days from ``cutoff``, for each category seen before it."""
     traffic = checkpoint(daily_category_traffic(cleaned))
     history = traffic.where(F.col("event_date") < cutoff)
-    totals = _recent_totals(history, history_days)
+    # The calendar bounds the number of dates.
+    totals = dict(history.groupBy("event_date").sum("events").collect())
     future = [cutoff + timedelta(days) for days in range(horizon_days)]
     return (
-        _usual_shares(history, totals)
+        _usual_shares(history, max(totals, default=cutoff))
         .select("*", _each_date(_expected_totals(totals, future)))
         .join(traffic, ["main_category", "event_date"], "left")
         .withColumns({"actual_events": F.zeroifnull("events"), "predicted_events": F.col("share") * F.col("total")})
@@ -37,12 +42,6 @@ def category_demand_forecast(
     )
 
 
-def _recent_totals(history: DataFrame, days: int) -> dict[date, int]:
-    """The shop's events per date, latest first, in the ``days`` that end with its latest date."""
-    latest = history.groupBy("event_date").sum("events").orderBy(F.desc("event_date")).take(days)
-    return {day: total for day, total in latest if (latest[0].event_date - day).days < days}
-
-
 def _expected_totals(totals: Mapping[date, int], future: Sequence[date]) -> dict[date, float]:
     """The shop's events on future dates, from its growth, its pattern over the week and its current level.
 
@@ -52,11 +51,13 @@ def _expected_totals(totals: Mapping[date, int], future: Sequence[date]) -> dict
         return {}
     latest = max(totals)
     logs = {(day - latest).days: math.log(total) for day, total in totals.items()}
-    slopes = [(logs[b] - logs[a]) / (b - a) for a in logs for b in range(a + 7, 1, 7) if b in logs]
-    growth = median(slopes or [0.0])
-    steady = {day: value - growth * day for day, value in logs.items()}
-    pattern = [median([steady[day] for day in steady if day % 7 == weekday] or steady.values()) for weekday in range(7)]
-    level = median([steady[day] - pattern[day % 7] for day in steady][:_LEVEL_DAYS])
+    later = range(7, 7 * _SLOPE_WEEKS + 1, 7)
+    slopes = [(day + gap, (logs[day + gap] - logs[day]) / gap) for day in logs for gap in later if day + gap in logs]
+    growth = _recent_median(slopes or [(0, 0.0)], _HABIT_HALF_LIFE)
+    steady = [(day, value - growth * day) for day, value in logs.items()]
+    weekdays = [[(day, value) for day, value in steady if day % 7 == weekday] for weekday in range(7)]
+    pattern = [_recent_median(values or steady, _HABIT_HALF_LIFE) for values in weekdays]
+    level = _recent_median([(day, value - pattern[day % 7]) for day, value in steady], _LEVEL_HALF_LIFE)
 
     def expected(ahead: int) -> float:
         # A history that ended long ago does not keep growing in the meantime.
@@ -65,16 +66,22 @@ def _expected_totals(totals: Mapping[date, int], future: Sequence[date]) -> dict
     return {day: expected((day - latest).days) for day in future}
 
 
-def _usual_shares(history: DataFrame, totals: Mapping[date, int]) -> DataFrame:
-    """Each category's median ``share`` of the shop's totals, counting the dates on which it had no events."""
-    return (
-        history.select("main_category")
-        .distinct()
-        .select("*", _each_date(totals))
-        .join(history, ["main_category", "event_date"], "left")
-        .groupBy("main_category")
-        .agg(F.median(F.zeroifnull("events") / F.col("total")).alias("share"))
-    )
+def _recent_median(dated_values: Sequence[tuple[int, float]], half_life: float) -> float:
+    """The median of values by day number, each weighted by how recent it is."""
+    days, values = np.array(dated_values).T
+    return float(np.quantile(values, 0.5, weights=2 ** ((days - days.max()) / half_life), method="inverted_cdf"))
+
+
+def _usual_shares(history: DataFrame, latest: date) -> DataFrame:
+    """Each category's ``share`` of all events so far, with campaigns capped and older dates counting less."""
+    total = F.sum("events").over(Window.partitionBy("event_date"))
+    usual = F.median(F.col("events") / F.col("total")).over(Window.partitionBy("main_category")) * F.col("total")
+    weight = F.pow(0.5, F.datediff(date_literal(latest), "event_date") / _HABIT_HALF_LIFE)
+    counted = weight * F.least("events", _CAMPAIGN_FACTOR * usual)
+    days = history.withColumn("total", total).withColumn("counted", counted)
+    categories = days.groupBy("main_category").agg(*sums("counted"))
+    shares = attach(categories, categories.agg(F.sum("counted").alias("all_counted")))
+    return shares.select("main_category", (F.col("counted") / F.col("all_counted")).alias("share"))
 
 
 def _each_date(totals: Mapping[date, float]) -> Column:

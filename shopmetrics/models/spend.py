@@ -1,5 +1,6 @@
 """A forecast of what each customer will spend."""
 
+import math
 from datetime import date, timedelta
 
 from pyspark.ml.regression import GeneralizedLinearRegression
@@ -11,45 +12,48 @@ from shopmetrics.models.linear import fit_linear_predictor
 from shopmetrics.operators.cleaning import drop_missing_keys
 from shopmetrics.workspace import checkpoint
 
+_MEASURES = ("events", "sales", "spend")
+
 
 def customer_value_forecast(
-    cleaned: DataFrame, cutoff: date, horizon_days: int = 14, lookback_days: int = 28
+    cleaned: DataFrame, cutoff: date, horizon_days: int = 14, half_life_days: float = 28
 ) -> DataFrame:
     """What each user seen before ``cutoff`` is expected to spend in the days from it, and did spend.
 
     The same question is first asked one horizon earlier, where the answer lies before the cutoff. A
-    Poisson regression learns it there from each user's recent events, sales and spend; its log link
-    keeps predictions positive and their total in line with the real one.
+    Poisson regression learns it there from each user's events, sales and spend over their whole history,
+    in which a day counts half after ``half_life_days``. Its log link keeps predictions positive and their
+    total in line with the real one. If no known user spent anything then, nobody is expected to now.
     """
+    days = checkpoint(
+        drop_missing_keys(cleaned, ["user_id", "date"])
+        .groupBy("user_id", "date")
+        .agg(F.count("*"), F.count_if(is_sale()), F.sum(F.when(is_sale(), F.col("price")).otherwise(0.0)))
+        .toDF("user_id", "date", *_MEASURES)
+    )
+    # The calendar bounds the number of dates.
+    open_dates = [row.date for row in days.select("date").distinct().collect()]
 
     def outlook(origin: date) -> Column:
         age = F.datediff(F.lit(origin), "date")
-        is_recent, is_ahead = age.between(1, lookback_days), age.between(1 - horizon_days, 0)
-        recent = [F.count_if(is_recent), F.count_if(is_recent & is_sale()), _spend(is_recent)]
+        # Amounts are per horizon of shop days, so that a longer history does not look like a busier one.
+        all_weight = math.fsum(0.5 ** ((origin - day).days / half_life_days) for day in open_dates if day < origin)
+        weight = F.when(age > 0, F.pow(0.5, age / half_life_days) * horizon_days / max(all_weight, 1)).otherwise(0.0)
         return F.struct(
             (F.max(age) > 0).alias("is_known"),
-            F.array(*map(F.log1p, recent)).alias("features"),
-            _spend(is_recent).alias("recent_spend"),
-            _spend(is_ahead).alias("label"),
+            F.array(*[F.log1p(F.sum(weight * F.col(name))) for name in _MEASURES]).alias("features"),
+            F.sum(F.when(age.between(1 - horizon_days, 0), F.col("spend")).otherwise(0.0)).alias("label"),
         )
 
-    users = checkpoint(
-        drop_missing_keys(cleaned, ["user_id", "date"])
-        .groupBy("user_id")
-        .agg(outlook(cutoff - timedelta(horizon_days)).alias("then"), outlook(cutoff).alias("now"))
-    )
+    earlier = cutoff - timedelta(horizon_days)
+    users = checkpoint(days.groupBy("user_id").agg(outlook(earlier).alias("then"), outlook(cutoff).alias("now")))
     training = users.select("then.*").where("is_known")
+    (mean_spend,) = training.agg(F.zeroifnull(F.avg("label"))).first()
+    # Spend is fitted in units of its mean, so the penalty does not depend on the currency.
+    relative = training.select("features", (F.col("label") / (mean_spend or 1.0)).alias("label"))
+    # Two imagined users, one idle and one active, keep the fit defined however few real ones there are.
+    imagined = cleaned.sparkSession.range(0, 2, 1, 1).select(F.array_repeat("id", len(_MEASURES)), F.col("id") + 0.5)
+    regression = GeneralizedLinearRegression(family="poisson", regParam=0.01, tol=1e-3)
+    predicted = mean_spend * F.exp(fit_linear_predictor(regression, relative.union(imagined)))
     current = users.select("user_id", "now.*").where("is_known")
-    spenders, mean_spend = training.agg(F.count_if(F.col("label") > 0), F.avg("label")).first()
-    if spenders > 1:
-        # Spend is fitted in units of its mean, so the penalty does not depend on the currency.
-        regression = GeneralizedLinearRegression(family="poisson", regParam=0.01, tol=1e-3)
-        relative = training.withColumn("label", F.col("label") / mean_spend)
-        predicted = mean_spend * F.exp(fit_linear_predictor(regression, relative))
-    else:
-        predicted = F.col("recent_spend") * horizon_days / lookback_days
     return current.select("user_id", F.col("label").alias("actual_spend"), predicted.alias("predicted_spend"))
-
-
-def _spend(in_period: Column) -> Column:
-    return F.sum(F.when(in_period & is_sale(), F.col("price")).otherwise(0.0))

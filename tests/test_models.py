@@ -190,6 +190,26 @@ def test_the_demand_forecast_follows_growth_and_weekends_but_not_campaigns(spark
     assert predicted == pytest.approx([traffic[day] for day in days[-7:]], rel=0.01)
 
 
+def test_a_category_last_seen_months_ago_is_still_expected_a_little(spark):
+    days = [LAST_WEEK - timedelta(age) for age in range(1, 120)]
+    events = [("toys", day) for day in days] + [("sledges", day) for day in days[90:]]
+    forecast = category_demand_forecast(table(spark, events, "main_category string, date date"), LAST_WEEK, 1)
+    sledges, toys = (row[-1] for row in rows_of(forecast))
+    assert 0 < sledges < toys / 10
+
+
+def test_a_purchase_of_months_ago_still_raises_the_value_forecast(spark):
+    def sale(user, age):
+        return user, LAST_TWO_WEEKS - timedelta(age), "purchase", 50.0
+
+    regulars = [sale(user, age) for user in range(10, 30) for age in (5, 20, 40)]
+    lookers = [(user, LAST_TWO_WEEKS - timedelta(20), "view", 50.0) for user in (1, 2, 3, *range(30, 90))]
+    columns = "user_id long, date date, event_type string, price double"
+    cleaned = table(spark, [*regulars, *lookers, sale(2, 120), sale(3, 45)], columns)
+    never, long_ago, lately = (row[-1] for row in rows_of(customer_value_forecast(cleaned, LAST_TWO_WEEKS))[:3])
+    assert 0 < never < long_ago < lately
+
+
 @pytest.mark.parametrize("forecast", [customer_value_forecast, category_demand_forecast])
 def test_forecasts_see_nothing_from_the_cutoff_on(spark, odd_dir, forecast):
     cleaned, outcomes = inputs.cleaned(spark, odd_dir), ("actual_spend", "actual_events")
