@@ -107,6 +107,28 @@ def test_a_failed_load_leaves_the_old_table_and_nothing_else(spark, monkeypatch)
     assert rows_of(jdbc_tables(spark, database)) == [("THINGS",)]
 
 
+@pytest.mark.parametrize(("failing", "after_effect"), [(1, False), (1, True), (2, False)])
+def test_a_failed_rename_leaves_the_old_table_and_nothing_else(spark, monkeypatch, failing, after_effect):
+    database, old = Database.in_process(), spark.range(3)
+    jdbc_overwrite(old, database, "things")
+    fail_on_call(monkeypatch, jdbc, "_rename", failing, after_effect=after_effect)
+    with pytest.raises(OSError):
+        jdbc_overwrite(spark.range(5), database, "things")
+    assert rows_of(jdbc_scan(spark, database, "things", old.schema, split_on="id")) == rows_of(old)
+    assert rows_of(jdbc_tables(spark, database)) == [("THINGS",)]
+
+
+def test_the_old_table_survives_even_if_it_cannot_be_put_back(spark, monkeypatch):
+    database = Database.in_process()
+    jdbc_overwrite(spark.range(3), database, "things")
+    fail_on_call(monkeypatch, jdbc, "_rename", 2, 3)
+    with pytest.raises(OSError):
+        jdbc_overwrite(spark.range(5), database, "things")
+    assert rows_of(jdbc_tables(spark, database)) == [("THINGS_PREVIOUS",)]
+    assert jdbc_overwrite(spark.range(5), database, "things") == 5
+    assert rows_of(jdbc_tables(spark, database)) == [("THINGS",)]
+
+
 def test_database_settings_come_from_the_environment():
     # The host, user and password are made up for the test.
     postgres = {"POSTGRES_HOST": "db.invalid", "POSTGRES_DB": "shop", "POSTGRES_USER": "etl", "POSTGRES_PASSWORD": "pw"}
