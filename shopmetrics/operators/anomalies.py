@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from shopmetrics.functions.events import CART, PURCHASE, sums
 from shopmetrics.functions.times import HOUR, seconds_between, time_slot
 from shopmetrics.operators.joins import attach
-from shopmetrics.workspace import checkpoint
 
 
 def feed_gaps(silver: DataFrame, min_seconds: int = 3 * HOUR) -> DataFrame:
@@ -25,23 +24,25 @@ def feed_gaps(silver: DataFrame, min_seconds: int = 3 * HOUR) -> DataFrame:
     )
 
 
-def suspected_crawlers(silver: DataFrame, false_alarms: float = 0.01) -> DataFrame:
-    """The users who browse too long without a cart or purchase to be shoppers, with their share of the traffic.
+def suspected_crawlers(silver: DataFrame, min_products: int = 25, min_pace: float = 3.0) -> DataFrame:
+    """The users who behave like machines, with their share of the traffic.
 
-    If every event were a cart or purchase at the shop's overall rate, fewer than ``false_alarms`` of all
-    users would be expected to go that long. So the bar rises with the number of users.
+    Such a user never carts or buys, and on some date goes through at least ``min_products`` different products at
+    ``min_pace`` or more for each minute with an event. People dwell and come back to what they have seen, so even
+    in their longest sittings they stay below one a minute. Session tokens are ignored, as a crawler can change
+    them at will. The verdict on a user does not depend on the other users.
     """
-    users = checkpoint(
-        silver.groupBy("user_id").agg(
-            F.count("*").alias("events"),
-            F.count_if(F.col("event_type").isin(CART, PURCHASE)).alias("shopping_events"),
-            F.count_distinct("event_date").alias("active_days"),
-        )
+    days = silver.groupBy("user_id", "event_date").agg(
+        F.count("*").alias("events"),
+        F.count_if(F.col("event_type").isin(CART, PURCHASE)).alias("shopping_events"),
+        F.count_distinct("product_id").alias("products"),
+        F.count_distinct(time_slot(F.col("event_time"), 60)).alias("minutes"),
     )
-    shop = users.agg(*sums("events", "shopping_events"), F.count("*")).toDF("all_events", "all_shopping", "all_users")
-    expected_users = F.col("all_users") * F.pow(1 - F.col("all_shopping") / F.col("all_events"), "events")
-    return (
-        attach(users.where(F.col("shopping_events") == 0), shop)
-        .where(expected_users < false_alarms)
-        .select("user_id", "events", "active_days", (F.col("events") / F.col("all_events")).alias("traffic_share"))
+    is_sweep = (F.col("products") >= min_products) & (F.col("products") >= min_pace * F.col("minutes"))
+    users = days.groupBy("user_id").agg(
+        *sums("events", "shopping_events"), F.count("*").alias("active_days"), F.bool_or(is_sweep).alias("sweeps")
+    )
+    crawlers = users.where(F.col("sweeps") & (F.col("shopping_events") == 0))
+    return attach(crawlers, silver.agg(F.count("*").alias("all_events"))).select(
+        "user_id", "events", "active_days", (F.col("events") / F.col("all_events")).alias("traffic_share")
     )

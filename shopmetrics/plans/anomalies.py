@@ -19,15 +19,15 @@ WHERE silent_s > 3 * 3600"""
 
 
 def suspected_crawlers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The users who browse far too much for someone who never carts or buys."""
+    """The users who sweep through products faster than people do, and never cart or buy."""
     return anomalies.suspected_crawlers(inputs.silver(spark, data_dir))
 
 
 SUSPECTED_CRAWLERS_SQL = f"""
-WITH silver AS (SELECT *, coalesce(event_type IN ('cart', 'purchase'), false) AS is_shopping FROM {SILVER_SQL})
+WITH silver AS {SILVER_SQL}, sweeps AS (
+    SELECT user_id FROM silver GROUP BY user_id, event_date
+    HAVING count(DISTINCT product_id) >= greatest(25, 3 * count(DISTINCT date_trunc('minute', event_time))))
 SELECT user_id, count(*) AS events, count(DISTINCT event_date) AS active_days,
     count(*) / (SELECT count(*) FROM silver) AS traffic_share
-FROM silver GROUP BY user_id
-HAVING NOT bool_or(is_shopping)
-    AND (SELECT count(DISTINCT user_id) FROM silver)
-        * pow((SELECT avg(CAST(NOT is_shopping AS INTEGER)) FROM silver), count(*)) < 0.01"""
+FROM silver WHERE user_id IN (FROM sweeps) GROUP BY user_id
+HAVING count(*) FILTER (event_type IN ('cart', 'purchase')) = 0"""

@@ -1,6 +1,6 @@
 """Edge cases of the analyses, worked out by hand."""
 
-from datetime import date
+from datetime import date, datetime, timedelta
 
 import pytest
 
@@ -10,7 +10,8 @@ from shopmetrics.operators.baskets import frequent_baskets
 from shopmetrics.operators.categories import revenue_bridge
 from shopmetrics.operators.customers import repeat_purchase_curve
 from shopmetrics.operators.products import product_price_history, revenue_concentration
-from tests.support import cleaned_of, event, instant, rows_of, silver_of
+from shopmetrics.plans import inputs
+from tests.support import cleaned_of, event, instant, rows_of, silver_of, supplied
 
 
 def sale(day="2020-04-01", **changes):
@@ -26,10 +27,22 @@ def test_a_gap_is_longer_than_the_limit_wherever_the_slots_fall(spark):
     ]
 
 
-def test_a_crawler_is_told_from_a_keen_buyer_and_a_window_shopper(spark):
-    crawler, window_shopper = [event(user_id=1)] * 100, [event(user_id=2)] * 10
-    keen_buyer = [event(user_id=3)] * 250 + [sale(user_id=3)] * 40
-    assert rows_of(suspected_crawlers(silver_of(spark, crawler + window_shopper + keen_buyer))) == [(1, 100, 1, 0.25)]
+def test_a_crawler_is_told_from_a_hasty_buyer_and_a_heavy_window_shopper(spark):
+    def browsing(user, views, products, seconds):
+        times = [datetime(2020, 4, 1) + timedelta(seconds=view * seconds) for view in range(views)]
+        return [event(str(time), user_id=user, product_id=n % products) for n, time in enumerate(times)]
+
+    crawler = [row | {"user_session": str(n)} for n, row in enumerate(browsing(1, 100, 100, seconds=10))]
+    window_shopper, quick_look = browsing(2, 790, 300, seconds=25), browsing(3, 10, 10, seconds=2)
+    hasty_buyer = [*browsing(4, 99, 99, seconds=10), sale(user_id=4)]
+    silver = silver_of(spark, crawler + window_shopper + quick_look + hasty_buyer)
+    assert rows_of(suspected_crawlers(silver)) == [(1, 100, 1, 0.1)]
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1"])
+def test_the_one_crawler_of_the_sample_shop_is_found_at_every_scale(spark, scale):
+    (crawler,) = suspected_crawlers(inputs.silver(spark, supplied(scale))).collect()
+    assert crawler.traffic_share == pytest.approx(0.01, rel=0.1)
 
 
 def test_a_recent_buyer_waits_only_for_the_days_that_can_be_seen(spark):
