@@ -2,10 +2,13 @@
 
 import json
 import logging
+import re
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 from typing import TypeVar
 
+from pyspark.errors import ParseException
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType
@@ -34,7 +37,9 @@ _SETTINGS = {
 # The parts of a query plan that run arbitrary code: reflect() with its aliases, and TRANSFORM.
 _RUNS_CODE = {"CallMethodViaReflection", "TryReflect", "ScriptTransformation"}
 _CELLS = "array<struct<text_value: string, number_value: double>>"
-_STORED_ROWS = f"statement_id bigint, position bigint, cells {_CELLS}"
+_TEXT_OR_COMMENT = re.compile(r"""('(?:[^'\\]|\\.)*'|"[^"]*"|`[^`]*`)|--[^\n]*|/\*.*?\*/""", re.DOTALL)
+# These words only choose the message for a statement that has already been refused.
+_CHANGE = re.compile(r"\b(?:ALTER|CREATE|DELETE|DROP|INSERT|MERGE|TRUNCATE|UPDATE)\b", re.IGNORECASE)
 
 
 class RefusedStatementError(ValueError):
@@ -57,10 +62,15 @@ class GoldConsole:
         Anything else raises one of ``STATEMENT_ERRORS`` before it can take effect. This guards the
         data, not the cluster's time: a query may still be expensive.
         """
-        if not sql or "".join(sql.split()).endswith(";;"):
+        if not sql or "".join(_TEXT_OR_COMMENT.sub(lambda found: found[1] or "", sql).split()).endswith(";;"):
             raise RefusedStatementError("The statement is empty, or is followed by an empty one.")
-        # Spark runs a write as soon as it is submitted. Its grammar for describing admits one query only.
-        self._session.sql(f"DESCRIBE QUERY {sql}", args)
+        try:
+            # Spark runs a write as soon as it is submitted. Its grammar for describing admits one query only.
+            self._session.sql(f"DESCRIBE QUERY {sql}", args)
+        except ParseException as error:
+            if _CHANGE.search(_TEXT_OR_COMMENT.sub(" ", sql)):
+                raise RefusedStatementError("Changes are not allowed: the metrics can only be read.") from error
+            raise
         result = self._session.sql(sql, args)
         for node in _plan_nodes(result):
             kind = node["class"].rpartition(".")[2]
@@ -71,43 +81,69 @@ class GoldConsole:
         return result
 
 
-def answer_statements(console: GoldConsole, statements: DataFrame) -> DataFrame:
-    """Run every ``sql_text`` and return one row per result cell, with the statement's ``status``.
+@dataclass(frozen=True)
+class Outcomes:
+    """The ``rows`` of all results, with ``statement_id``, ``row_no`` and ``row_count``; and the errors by id."""
 
-    An empty result gives one ``ok`` row without a cell. A statement that is refused or fails gives one
-    ``error`` row, and its message goes to the log. Results are written to shared storage as they are
-    computed, so they may have any size.
+    rows: DataFrame
+    errors: dict[int, Exception]
+
+
+def run_statements(
+    console: GoldConsole, statements: DataFrame, content: Callable[[DataFrame], DataFrame], content_type: str
+) -> Outcomes:
+    """Run every ``sql_text`` and keep each result row as one ``content`` value, which that function selects.
+
+    Results are written to shared storage as they are computed, so they may have any size. The statements themselves
+    are typed by people, and each has to be submitted from this process anyway.
     """
     spark = statements.sparkSession
     folder = scratch_folder(spark, "answers")
 
-    def store_result(statement: Row) -> str | None:
-        path = f"{folder}/{statement.statement_id}"
+    def store_result(statement: Row) -> Exception | None:
         try:
-            _as_cells(console.query(statement.sql_text), statement.statement_id).write.parquet(path)
+            result = content(console.query(statement.sql_text))
+            marked = result.select(F.lit(statement.statement_id).cast("bigint"), F.monotonically_increasing_id(), "*")
+            marked.toDF("statement_id", "position", "content").write.parquet(f"{folder}/{statement.statement_id}")
         except STATEMENT_ERRORS as error:
             log.warning("Statement %d failed: %s", statement.statement_id, brief(error))
-            return None
-        return path
+            return error
+        return None
 
     asked = statements.select("statement_id", "sql_text").collect()
-    paths = run_concurrently(spark, store_result, asked)
-    answered = {statement.statement_id: path for statement, path in zip(asked, paths, strict=True) if path}
-    rows = spark.read.schema(_STORED_ROWS).parquet(*answered.values())
-    cells = (
-        running_totals(rows, ["position"], {"rows": F.lit(1)}, by=["statement_id"])
-        .withColumn("row_no", F.col("rows_before") + 1)
-        .select("statement_id", "row_no", F.posexplode("cells").alias("index", "cell"))
-        .select("statement_id", "row_no", (F.col("index") + 1).alias("column_no"), "cell.*")
+    errors = _run_concurrently(spark, store_result, asked)
+    outcomes = {statement.statement_id: error for statement, error in zip(asked, errors, strict=True)}
+    paths = [f"{folder}/{statement_id}" for statement_id, error in outcomes.items() if error is None]
+    stored = spark.read.schema(f"statement_id bigint, position bigint, content {content_type}").parquet(*paths)
+    rows = running_totals(stored, ["position"], {"rows": F.lit(1)}, by=["statement_id"]).select(
+        "statement_id", (F.col("rows_before") + 1).alias("row_no"), F.col("rows_total").alias("row_count"), "content"
+    )
+    return Outcomes(rows, {statement_id: error for statement_id, error in outcomes.items() if error is not None})
+
+
+def answer_statements(console: GoldConsole, statements: DataFrame) -> DataFrame:
+    """Run every ``sql_text`` and return one row per result cell, with the statement's ``status``.
+
+    An empty result gives one ``ok`` row without a cell. A statement that is refused or fails gives one
+    ``error`` row, and its message goes to the log.
+    """
+    outcomes = run_statements(console, statements, _as_cells, _CELLS)
+    cells = outcomes.rows.select("statement_id", "row_no", F.posexplode("content").alias("index", "cell")).select(
+        "statement_id", "row_no", (F.col("index") + 1).alias("column_no"), "cell.*"
     )
-    without_cells = statements.select("statement_id").subtract(rows.select("statement_id").distinct())
-    status = F.when(F.col("statement_id").isin(list(answered)), "ok").otherwise("error")
+    without_cells = statements.select("statement_id").subtract(outcomes.rows.select("statement_id").distinct())
+    status = F.when(F.col("statement_id").isin(list(outcomes.errors)), "error").otherwise("ok")
     return cells.unionByName(without_cells, allowMissingColumns=True).select(
         "statement_id", status.alias("status"), "row_no", "column_no", "text_value", "number_value"
     )
 
 
-def run_concurrently(spark: SparkSession, run: Callable[[Row], Outcome], statements: Iterable[Row]) -> list[Outcome]:
+def with_plain_names(result: DataFrame) -> DataFrame:
+    """A result with its columns named by position, as a statement's own names may repeat or hold any character."""
+    return result.toDF(*[f"column_{index}" for index in range(len(result.columns))])
+
+
+def _run_concurrently(spark: SparkSession, run: Callable[[Row], Outcome], statements: Iterable[Row]) -> list[Outcome]:
     """The outcome for each statement, in order. Several run at once, as one rarely fills a cluster."""
     with ThreadPoolExecutor(_CONCURRENT_STATEMENTS) as pool:
         started = [pool.submit(inheritable_thread_target(spark)(run), statement) for statement in statements]
@@ -126,17 +162,13 @@ def _plan_nodes(result: DataFrame) -> list[dict]:
     return [node for node in objects if "class" in node]
 
 
-def _as_cells(result: DataFrame, statement_id: int) -> DataFrame:
-    """Each row as an array of cells, with a ``position`` that rises in the result's order."""
-    columns = result.toDF(*[f"column_{index}" for index in range(len(result.columns))])
+def _as_cells(result: DataFrame) -> DataFrame:
+    """Each row as an array of cells."""
 
     def cell(name: str, is_number: bool) -> Column:
         text, number = (F.lit(None), F.col(name)) if is_number else (F.col(name), F.lit(None))
         return F.struct(text.cast("string").alias("text_value"), number.cast("double").alias("number_value"))
 
+    columns = with_plain_names(result)
     cells = [cell(field.name, isinstance(field.dataType, FractionalType)) for field in columns.schema]
-    return columns.select(
-        F.lit(statement_id).cast("bigint").alias("statement_id"),
-        F.monotonically_increasing_id().alias("position"),
-        F.array(*cells).cast(_CELLS).alias("cells"),
-    )
+    return columns.select(F.array(*cells).cast(_CELLS))

@@ -1,26 +1,35 @@
 """Answers in prose to analysts' questions, through SQL that a language model writes over gold.
 
 The library ships no model and calls no service. A model is any function from a prompt to its reply.
+Spark words every row of a result as one sentence, so an answer is as long as its result.
 """
 
-from collections.abc import Callable
-from dataclasses import dataclass, replace
+import re
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from itertools import islice
 
-from pyspark.sql import DataFrame, Row
+from pyspark.errors import AnalysisException, ParseException
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import FractionalType
+from pyspark.sql.types import FractionalType, NumericType, StructField
 
 from shopmetrics import schemas
 from shopmetrics.errors import brief
-from shopmetrics.jobs.adhoc_sql import STATEMENT_ERRORS, GoldConsole, run_concurrently
+from shopmetrics.jobs.adhoc_sql import (
+    STATEMENT_ERRORS,
+    GoldConsole,
+    RefusedStatementError,
+    run_statements,
+    with_plain_names,
+)
 from shopmetrics.jobs.gold import SERVING_TABLE
 from shopmetrics.literals import literal_table
+from shopmetrics.workspace import checkpoint
 
 LanguageModel = Callable[[str], str]
 
-# An answer quotes this many rows of a result, and says how many there are in all.
-QUOTED_ROWS = 10
-
+_NOTHING_FOUND = "Nothing in the metrics matches that."
 _SQL_PROMPT = """Write one read-only Spark SQL query that answers the question. Reply with the SQL alone.
 The only table is {table} ({columns}).
 It has one row per date, product, category and brand; unique_users cannot be added up across rows.
@@ -40,61 +49,93 @@ class Answer:
     text: str
 
 
-def answer_with_sql(console: GoldConsole, sql: str | None) -> Answer:
-    """Run a statement and put its result, or the reason why there is none, into a sentence."""
-    try:
-        return Answer(sql, True, _describe(console.query(sql)))
-    except STATEMENT_ERRORS as error:
-        return Answer(sql, False, f"I could not answer that with a read-only query on the metrics. {brief(error)}")
-
+def ask(console: GoldConsole, question: str, model: LanguageModel, repairs: int = 2, page_rows: int = 200) -> Answer:
+    """Have the model write SQL for a question, repair it if it fails, and word the findings.
 
-def ask(console: GoldConsole, question: str, model: LanguageModel, repairs: int = 2) -> Answer:
-    """Have the model write SQL for a question, repair it if it fails, and word the findings."""
+    The model gets all rows of the result, ``page_rows`` in each prompt, and its replies are joined.
+    """
     columns = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in schemas.GOLD)
     prompt = _SQL_PROMPT.format(table=SERVING_TABLE, columns=columns, question=question)
     for _ in range(1 + repairs):
-        answer = answer_with_sql(console, _without_code_fence(model(prompt)))
-        if answer.ok:
-            return replace(answer, text=model(_WORDING_PROMPT.format(question=question, findings=answer.text)))
-        prompt = _REPAIR_PROMPT.format(prompt=prompt, sql=answer.sql, problem=answer.text)
-    return answer
+        sql = _without_code_fence(model(prompt))
+        try:
+            sentences = (row[0] for row in checkpoint(_as_sentences(console.query(sql))).toLocalIterator())
+        except STATEMENT_ERRORS as error:
+            refusal = Answer(sql, False, _explain(error))
+            prompt = _REPAIR_PROMPT.format(prompt=prompt, sql=sql, problem=brief(error))
+            continue
+        pages = iter(lambda: "\n".join(islice(sentences, page_rows)), "")
+        replies = [model(_WORDING_PROMPT.format(question=question, findings=page)) for page in pages]
+        return Answer(sql, True, "\n".join(replies) or _NOTHING_FOUND)
+    return refusal
 
 
 def answer_recorded(console: GoldConsole, statements: DataFrame) -> DataFrame:
-    """Answer each logged ``question`` from the ``sql_text`` that a model has already written for it."""
-
-    def answer_row(statement: Row) -> tuple:
-        answer = answer_with_sql(console, statement.sql_text)
-        return statement.statement_id, statement.question, "ok" if answer.ok else "error", answer.text
-
-    spark = statements.sparkSession
-    rows = run_concurrently(spark, answer_row, statements.select("statement_id", "question", "sql_text").collect())
-    return literal_table(spark, rows, "statement_id bigint, question string, status string, answer string")
+    """Answer each logged ``question`` from the ``sql_text`` that a model has already written for it.
+
+    There is one ``answer`` line per result row, with its ``line_no`` of so many ``lines``. An empty result, a
+    refusal and a failure each get a single line.
+    """
+    outcomes = run_statements(console, statements, _as_sentences, "string")
+    worded = outcomes.rows.toDF("statement_id", "line_no", "lines", "answer")
+    excuses = [(statement_id, _explain(error)) for statement_id, error in outcomes.errors.items()]
+    excuses = literal_table(statements.sparkSession, excuses, "statement_id bigint, excuse string")
+    asked = statements.select("statement_id", "question").join(excuses, "statement_id", "left")
+    without_rows = asked.join(worded.select("statement_id").distinct(), "statement_id", "anti").select(
+        "statement_id", F.lit(1), F.lit(1), F.coalesce("excuse", F.lit(_NOTHING_FOUND))
+    )
+    status = F.when(F.col("excuse").isNull(), "ok").otherwise("error")
+    lines = worded.union(without_rows).join(asked, "statement_id")
+    return lines.select("statement_id", "question", status.alias("status"), "line_no", "lines", "answer")
 
 
 def _without_code_fence(reply: str) -> str:
     return reply.strip().removeprefix("```sql").removeprefix("```").removesuffix("```").strip()
 
 
-def _describe(result: DataFrame) -> str:
-    labels = [name.replace("_", " ") for name in result.columns]
-    columns = result.toDF(*[f"column_{index}" for index in range(len(labels))])
-    texts = [
-        F.format_string("%,.2f", field.name) if isinstance(field.dataType, FractionalType) else F.col(field.name)
-        for field in columns.schema
-    ]
-    readable = [
-        F.when(F.isnull(name), "missing").otherwise(text.cast("string"))
-        for name, text in zip(columns.columns, texts, strict=True)
-    ]
-    rows = columns.select(*readable).take(QUOTED_ROWS + 1)
-    quoted = "; ".join(
-        ", ".join(f"{label} {value}" for label, value in zip(labels, row, strict=True)) for row in rows[:QUOTED_ROWS]
-    )
-    if not rows:
-        return "Nothing in the metrics matches that."
-    if len(rows) == 1:
-        return f"The answer is {rows[0][0] if len(labels) == 1 else quoted}."
-    if len(rows) <= QUOTED_ROWS:
-        return f"There are {len(rows)} results: {quoted}."
-    return f"There are {result.count():,} results. The first {QUOTED_ROWS} are: {quoted}."
+def _explain(error: Exception) -> str:
+    if isinstance(error, RefusedStatementError):
+        return str(error)
+    if isinstance(error, ParseException):
+        return "I could not turn that into a single query on the metrics."
+    if isinstance(error, AnalysisException):
+        return "The metrics do not hold what that question needs."
+    return "The figures for that question could not be worked out."
+
+
+def _as_sentences(result: DataFrame) -> DataFrame:
+    """Each row as a sentence such as "For brand acme, the revenue is 12.50."
+
+    Numbers other than ids are what a row says, and the other columns are what it says it of.
+    """
+    columns, subjects, findings = with_plain_names(result), [], []
+    for name, field in zip(result.columns, columns.schema, strict=True):
+        label = name.lower().replace("_", " ") if re.fullmatch(r"\w{3,}", name) else "result"
+        if isinstance(field.dataType, NumericType) and not re.search(r"(\b|_)id$", name, re.IGNORECASE):
+            findings.append(F.concat(F.lit(f"the {label} {'are' if label.endswith('s') else 'is'} "), _amount(field)))
+        else:
+            label = label.removesuffix(" id").removeprefix("processing ")
+            named = F.concat(F.lit(f"{label} "), F.col(field.name).cast("string"))
+            subjects.append(F.coalesce(named, F.lit(f"an unknown {label}")))
+    if subjects and findings:
+        words = F.concat(F.lit("For "), _listed(subjects), F.lit(", "), _listed(findings))
+    elif findings:
+        words = F.overlay(_listed(findings), F.lit("T"), 1)
+    else:
+        words = F.concat(F.lit("That holds for "), _listed(subjects))
+    return columns.select(F.concat(words, F.lit(".")))
+
+
+def _amount(field: StructField) -> Column:
+    """A number with thousands separators; a fraction to two decimals, or to four digits if it is below 1."""
+    number = F.col(field.name)
+    if isinstance(field.dataType, FractionalType):
+        number = number.cast("double")
+        layout = F.when((F.abs(number) < 1) & (number != 0), "%.4g").otherwise("%,.2f")
+    else:
+        layout = F.lit("%,d")
+    return F.when(number.isNull(), "unknown").otherwise(F.printf(layout, number))
+
+
+def _listed(phrases: Sequence[Column]) -> Column:
+    return F.concat_ws(" and ", *([F.concat_ws(", ", *phrases[:-1])] if phrases[:-1] else []), *phrases[-1:])

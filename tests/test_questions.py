@@ -38,6 +38,7 @@ def console(spark, gold_path):
     "sql",
     [
         f"{COUNT};",
+        f"{COUNT} -- done;;",
         f"-- rows\n{COUNT} /* ; DROP TABLE daily_product_metrics */ ; -- done",
         f"WITH counted AS ({COUNT}) SELECT n FROM counted",
         f"{COUNT} WHERE brand IS DISTINCT FROM 'update; insert'",
@@ -56,6 +57,7 @@ def test_one_query_is_answered(console, sql):
         "I cannot tell.",
         f"{COUNT}; {COUNT}",
         f"{COUNT};;",
+        f"{COUNT}; /* and */ ; -- again",
         "DROP VIEW daily_product_metrics",
         "CREATE OR REPLACE TEMP VIEW daily_product_metrics AS SELECT 1",
         "INSERT OVERWRITE daily_product_metrics SELECT * FROM daily_product_metrics LIMIT 0",
@@ -126,21 +128,32 @@ def test_no_statements_give_no_rows(spark, empty_dir, query):
     assert query(spark, empty_dir).isEmpty()
 
 
-def test_logged_questions_are_answered_in_prose(spark, tmp_path):
+def test_logged_questions_are_answered_in_prose_with_every_row(spark, tmp_path):
     statements = logged(
-        "SELECT sum(total_revenue) FROM daily_product_metrics",
-        "SELECT product_id, brand FROM daily_product_metrics WHERE total_purchases > 0 ORDER BY 1",
+        "SELECT sum(total_revenue) AS revenue, count(*) AS entries, 1 / 3 FROM daily_product_metrics",
+        "SELECT product_id, brand, total_revenue FROM daily_product_metrics WHERE total_purchases > 0 ORDER BY 1",
         "SELECT brand FROM daily_product_metrics WHERE false",
-        "SELECT id FROM range(2000)",
         "DELETE FROM daily_product_metrics",
+        "SELECT margin FROM daily_product_metrics",
+        "SELECT id AS shelf_id FROM range(2000) ORDER BY id",
     )
     data_dir = write_tables(tmp_path, shop_events=EVENTS, chat_statements=statements)
-    *_, statuses, answers = zip(*rows_of(questions.chat_answer(spark, data_dir)), strict=True)
-    assert statuses == ("ok", "ok", "ok", "ok", "error")
-    assert answers[0] == "The answer is 1,234.50."
-    assert answers[1] == "There are 2 results: product id 1, brand acme; product id 3, brand missing."
-    assert answers[2] == "Nothing in the metrics matches that."
-    assert answers[3].startswith("There are 2,000 results. The first 10 are: id 0;")
+    assert rows_of(questions.chat_answer(spark, data_dir).drop("question")) == [
+        (1, "ok", 1, 1, "The revenue is 1,234.50, the entries are 3 and the result is 0.3333."),
+        (2, "ok", 1, 2, "For product 1 and brand acme, the total revenue is 1,234.50."),
+        (2, "ok", 2, 2, "For product 3 and an unknown brand, the total revenue is unknown."),
+        (3, "ok", 1, 1, "Nothing in the metrics matches that."),
+        (4, "error", 1, 1, "Changes are not allowed: the metrics can only be read."),
+        (5, "error", 1, 1, "The metrics do not hold what that question needs."),
+        *[(6, "ok", shelf + 1, 2_000, f"That holds for shelf {shelf}.") for shelf in range(2_000)],
+    ]
+
+
+def test_the_model_gets_every_row_page_by_page(console):
+    def model(prompt):
+        return str(prompt.count("That holds")) if "Findings" in prompt else "SELECT id FROM range(25)"
+
+    assert chat.ask(console, "Which ones?", model, page_rows=10).text == "10\n10\n5"
 
 
 def test_the_model_sees_its_error_and_words_the_findings(console):
