@@ -64,6 +64,11 @@ def date_literal(day: date) -> Column:
     return F.lit(day.isoformat()).cast("date")
 
 
+def midnight(day: date, days_later: int = 0) -> Column:
+    """The instant at which a UTC date, or one so many days later, begins."""
+    return F.timestamp_seconds(F.lit(((day - date(1970, 1, 1)).days + days_later) * DAY))
+
+
 def is_any_date(column: str, dates: Iterable[date]) -> Column:
     """Whether a column holds one of some dates."""
     return F.col(column).isin([date_literal(day) for day in dates])

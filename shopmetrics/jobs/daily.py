@@ -48,7 +48,7 @@ def run_daily(
     silver_path, gold_path = f"{data_dir}/silver", f"{data_dir}/gold"
     wait_for_input(spark, input_path, patience)
     stages = {
-        "silver": partial(bronze_to_silver, spark, input_path, silver_path, allow_non_finite=False),
+        "silver": partial(bronze_to_silver, spark, input_path, silver_path, landed=True),
         "gold": partial(silver_to_gold, spark, silver_path, gold_path, day, database),
     }
     for name, stage in stages.items():

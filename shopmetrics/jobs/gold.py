@@ -1,6 +1,7 @@
 """Silver to gold: publish daily product metrics to Parquet and to the serving database."""
 
 import logging
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -12,7 +13,7 @@ from shopmetrics.functions.times import is_any_date
 from shopmetrics.operators.gold import daily_product_metrics, gold_for_day, serving_projection, with_requested_date
 from shopmetrics.sources import files
 from shopmetrics.sources.jdbc import Database, jdbc_overwrite, jdbc_scan
-from shopmetrics.sources.parquet import DatedTable, distinct_dates, gold_table, silver_table
+from shopmetrics.sources.parquet import DatedTable, distinct_dates, gold_table, read_silver
 from shopmetrics.workspace import checkpoint
 
 log = logging.getLogger(__name__)
@@ -20,6 +21,9 @@ log = logging.getLogger(__name__)
 # The name under which gold is offered to SQL.
 SERVING_TABLE = "daily_product_metrics"
 
+# Gives the silver events of some dates, so that a job which finds its own dates reads no others.
+SilverReader = Callable[[Sequence[date]], DataFrame]
+
 
 @dataclass(frozen=True)
 class BackfillReport:
@@ -40,10 +44,10 @@ def silver_to_gold(
     """Publish one date's metrics to gold and to the serving table; return the date's event count.
 
     The metrics are computed once for both. Parquet is written first and is the record: the two writes
-    are not atomic, and running the date again repairs the serving table.
+    are not atomic, and running the date again repairs the serving table. Silver need not have date folders.
     """
     files.refuse_to_replace_input(spark, input_path, output_path)
-    events = silver_table(spark, input_path).require().read_dates([day])
+    events = read_silver(spark, input_path, [day])
     event_count = events.count()
     metrics = checkpoint(gold_for_day(events, day))
     log.info("%s has %d events; gold is %s", day, event_count, metrics.schema.simpleString())
@@ -67,7 +71,7 @@ def rebuild_gold(silver: DataFrame, path: str) -> DatedTable:
 
 
 def backfill_gold(
-    silver: DataFrame, requests: DataFrame, gold_path: str, progress_path: str, dates_per_step: int = 31
+    read_dates: SilverReader, requests: DataFrame, gold_path: str, progress_path: str, dates_per_step: int = 31
 ) -> BackfillReport:
     """Replace the requested dates in gold and keep all others.
 
@@ -75,7 +79,7 @@ def backfill_gold(
     ``progress_path``, so a stopped backfill resumes where it left off, while a new request for a date
     computes it again. Requests are typed by hand, so there are few.
     """
-    spark = silver.sparkSession
+    spark = requests.sparkSession
     pending = with_requested_date(requests)
     rejected = sorted(row.run_id for row in pending.where(F.col("day").isNull()).select("run_id").collect())
     if rejected:
@@ -88,7 +92,7 @@ def backfill_gold(
     gold = gold_table(spark, gold_path)
     for start in range(0, len(dates), dates_per_step):
         step = dates[start : start + dates_per_step]
-        gold.replace_dates(daily_product_metrics(silver.where(is_any_date("event_date", step))), step)
+        gold.replace_dates(daily_product_metrics(read_dates(step)), step)
         pending.where(is_any_date("day", step)).select("run_id").write.mode("append").parquet(progress_path)
         log.info("Replaced %d dates from %s to %s in %s", len(step), step[0], step[-1], gold_path)
     return BackfillReport(dates, rejected)
@@ -110,10 +114,10 @@ def serve_day(silver: DataFrame, day: date, database: Database) -> None:
     replace_serving_table(checkpoint(gold_for_day(silver, day)), database)
 
 
-def refresh_serving_table(silver: DataFrame, requests: DataFrame, database: Database) -> date | None:
+def refresh_serving_table(read_dates: SilverReader, requests: DataFrame, database: Database) -> date | None:
     """Serve the date of the latest valid request and return it. Without one, nothing changes."""
     valid = with_requested_date(requests).where(F.col("day").isNotNull())
     (day,) = valid.agg(F.max_by("day", F.struct("requested_at", "run_id"))).first()
     if day:
-        serve_day(silver, day, database)
+        serve_day(read_dates([day]), day, database)
     return day

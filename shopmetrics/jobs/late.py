@@ -1,6 +1,7 @@
 """Late deliveries: merge them into stored silver, and restate the gold dates that they touch."""
 
 import logging
+import uuid
 from dataclasses import dataclass
 from datetime import date
 
@@ -8,14 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopmetrics.operators.cleaning import new_events, silver_events
-from shopmetrics.operators.gold import GOLD_KEYS, daily_product_metrics, reconcile
+from shopmetrics.operators.gold import GOLD_KEYS, daily_product_metrics, events_per_gold_key, reconcile
 from shopmetrics.operators.joins import lookup
 from shopmetrics.schemas import EVENT_COLUMNS, SILVER
-from shopmetrics.sources.parquet import distinct_dates, gold_table, silver_table
+from shopmetrics.sources import files
+from shopmetrics.sources.parquet import distinct_dates, gold_table, read_silver, silver_table
 from shopmetrics.workspace import checkpoint
 
 log = logging.getLogger(__name__)
 
+# The folder inside silver, hidden from its readers, in which merges note the events that gold still lacks.
+_TO_RESTATE = "_to_restate"
+
 
 @dataclass(frozen=True)
 class MergeReport:
@@ -39,44 +44,52 @@ def merge_late_events(late: DataFrame, silver_path: str) -> MergeReport:
     """Append each delivered event that silver lacks, once, with its earliest ``arrived_at``.
 
     Only the deliveries' dates are read and no stored file is rewritten. Whatever a stopped merge has
-    appended counts as present the next time, so repeating it adds nothing twice.
+    appended counts as present the next time, so repeating it adds nothing twice. The new events are
+    first noted beside silver, as work for :func:`restate_gold`.
     """
-    silver = silver_table(late.sparkSession, silver_path).require()
+    spark = late.sparkSession
+    silver = silver_table(spark, silver_path).require()
     usable = checkpoint(silver_events(late).select(*SILVER.names))
     dates = distinct_dates(usable, "event_date")
     first_arrivals = usable.groupBy(*EVENT_COLUMNS, "event_date").agg(F.min("arrived_at").alias("arrived_at"))
-    new = checkpoint(new_events(first_arrivals, silver.read_dates(dates)))
-    silver.append(new)
+    new = checkpoint(new_events(checkpoint(first_arrivals), silver.read_dates(dates)))
     inserted, kept = new.count(), usable.count()
+    if inserted:
+        new.write.parquet(f"{silver_path}/{_TO_RESTATE}/{uuid.uuid4().hex}")
+        silver.append(new)
     report = MergeReport(inserted, kept - inserted, late.count() - kept, dates)
     log.info("Inserted %d rows, %d already present, %d dropped", inserted, report.already_present, report.dropped)
     return report
 
 
 def restate_gold(late: DataFrame, silver_path: str, gold_path: str) -> Restatement:
-    """Merge late deliveries into silver, then recompute the gold dates that gained events.
+    """Merge late deliveries into silver, then recompute the gold dates that have gained events.
 
-    What was gained is read from stored silver: the events that arrived with or after the first of
-    these deliveries. So the update gives the same result when it is repeated, when it stopped between
-    its two writes, or when the merge has already run as a job of its own.
+    The merges' notes say what was gained, and are filed away only once gold is written. So an update that stopped
+    between its two writes, or a merge that ran as a job of its own, is caught up with, while a delivery that gold
+    already reflects restates nothing.
     """
     spark = late.sparkSession
     silver, gold = silver_table(spark, silver_path), gold_table(spark, gold_path).require()
-    delivered = merge_late_events(late, silver_path).dates
-    (since,) = late.agg(F.unix_micros(F.min("arrived_at"))).first()
-    is_gained = (F.col("arrived_at") >= F.timestamp_micros(F.lit(since).cast("bigint"))).eqNullSafe(True)
+    merge_late_events(late, silver_path)
+    notes = [f"{silver_path}/{_TO_RESTATE}/{name}" for name in files.entries(spark, f"{silver_path}/{_TO_RESTATE}")]
+    # A merge that stopped before appending has noted its events a second time.
+    gained = checkpoint(spark.read.schema(SILVER).parquet(*notes).drop("arrived_at").distinct())
 
-    dates = distinct_dates(silver.read_dates(delivered).where(is_gained), "event_date")
+    dates = distinct_dates(gained, "event_date")
     log.info("Restating the dates that gained events: %s", ", ".join(map(str, dates)) or "none")
     events = silver.read_dates(dates)
     gold.replace_dates(daily_product_metrics(events), dates)
+    for note in notes:
+        folder, _, name = note.rpartition("/")
+        files.rename(spark, note, f"{folder}/_done-{name}")
 
-    change = F.when(F.bool_and(is_gained), "inserted").when(F.bool_or(is_gained), "updated")
-    changes = events.withColumnRenamed("event_date", "processing_date").groupBy(*GOLD_KEYS).agg(change.alias("change"))
-    marked = lookup(gold.read(), changes.where(F.col("change").isNotNull()), GOLD_KEYS, "left")
+    counts = lookup(events_per_gold_key(events, "held"), events_per_gold_key(gained, "gained"), GOLD_KEYS)
+    change = F.when(F.col("held") == F.col("gained"), "inserted").otherwise("updated")
+    marked = lookup(gold.read(), counts.select(*GOLD_KEYS, change.alias("change")), GOLD_KEYS, "left")
     return Restatement(dates, marked.fillna("kept", ["change"]))
 
 
 def reconcile_layers(spark: SparkSession, silver_path: str, gold_path: str) -> DataFrame:
     """Compare the stored layers date by date, to find the dates whose gold is missing or stale."""
-    return reconcile(silver_table(spark, silver_path).require().read(), gold_table(spark, gold_path).require().read())
+    return reconcile(read_silver(spark, silver_path), gold_table(spark, gold_path).require().read())

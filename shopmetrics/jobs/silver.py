@@ -1,7 +1,9 @@
 """Bronze to silver: load the raw CSV export into the typed event table."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +13,7 @@ from shopmetrics.operators.profiling import malformed_times
 from shopmetrics.schemas import EVENT_COLUMNS
 from shopmetrics.session import isolated_session
 from shopmetrics.sources import files
-from shopmetrics.sources.csv import csv_scan
+from shopmetrics.sources.csv import csv_scan, csv_scan_by_header
 from shopmetrics.sources.parquet import DatedTable, silver_table
 from shopmetrics.workspace import checkpoint
 
@@ -42,33 +44,41 @@ def replace_silver(raw: DataFrame, path: str, strict: bool = False) -> DatedTabl
     """Replace the silver table at ``path`` with the raw events that have a user and a valid time.
 
     A ``strict`` load raises :class:`MalformedTimesError` if any time is malformed, before the stored
-    table is touched. Missing times are dropped either way.
+    table is touched. Missing times are dropped either way. A ``file_name`` column is stored along.
     """
     if strict:
         findings = checkpoint(malformed_times(raw))
         if example := findings.first():
             raise MalformedTimesError(findings, example.event_time)
     silver = silver_table(raw.sparkSession, path)
-    events = silver_events(raw.select(*EVENT_COLUMNS))
+    events = silver_events(raw.select(*EVENT_COLUMNS, *{"file_name"}.intersection(raw.columns)))
     silver.overwrite(events.withColumn("arrived_at", F.lit(None).cast("timestamp")))
     return silver
 
 
 def bronze_to_silver(
     spark: SparkSession,
-    input_path: str,
+    input_path: str | Sequence[str],
     output_path: str,
     strict: bool = False,
-    allow_non_finite: bool = True,
     multiline: bool = False,
+    landed: bool = False,
 ) -> LoadReport:
-    """Replace the silver table with the contents of a CSV export, which a lenient load reads just once.
+    """Replace the silver table with the contents of one or more CSV exports, which a lenient load reads just once.
 
-    ``allow_non_finite`` and ``multiline`` describe the export, as in :func:`csv_scan`.
+    Each file's columns are matched by its header, and one without a time or user column is refused before silver is
+    touched. Files that have ``landed`` from the feed are read by position instead, as its headers are unreliable.
+    ``multiline`` allows line breaks inside quoted fields.
     """
-    files.refuse_to_replace_input(spark, input_path, output_path)
+    paths = [input_path] if isinstance(input_path, str) else input_path
+    for path in paths:
+        files.refuse_to_replace_input(spark, path, output_path)
     # An observation leaves its session unserialisable, which would break MLlib models in the caller's.
-    raw = csv_scan(isolated_session(spark), input_path, allow_non_finite, multiline).select(*EVENT_COLUMNS)
+    session = isolated_session(spark)
+    if landed:
+        raw = reduce(DataFrame.union, [csv_scan(session, path, multiline=multiline) for path in paths])
+    else:
+        raw = csv_scan_by_header(session, paths, allow_infinite=True, multiline=multiline)
     log.info("Read %s as %s", input_path, raw.schema.simpleString())
     tally = Observation()
     silver = replace_silver(raw if strict else raw.observe(tally, F.count("*").alias("rows")), output_path, strict)

@@ -10,9 +10,13 @@ from shopmetrics.operators.joins import attach
 
 
 def unbought_carts(silver: DataFrame) -> DataFrame:
+    """The :func:`carts_without_purchase`, each open or abandoned."""
+    return with_status(carts_without_purchase(silver), silver)
+
+
+def carts_without_purchase(silver: DataFrame) -> DataFrame:
     """Each cart without a purchase of its product by its user in the 24 hours from ``carted_at``.
 
-    Its ``status`` is ``abandoned`` once the latest of all events is past those hours, else ``open``.
     Those hours lie within two dates, so only two purchases can decide: the last one on the cart's
     date and the first one on the next. That replaces a range join by one row per user, product and date.
     """
@@ -32,8 +36,12 @@ def unbought_carts(silver: DataFrame) -> DataFrame:
         )
     )
     is_bought = (F.col("last_that_day") >= carted_at) | (seconds_between(carted_at, F.col("first_next_day")) <= DAY)
-    unbought = carts.join(purchases, keys, "left").where(~is_bought.eqNullSafe(True))
-    status = F.when(seconds_between(carted_at, F.col("now")) > DAY, "abandoned").otherwise("open")
-    return attach(unbought, silver.agg(F.max(time).alias("now"))).select(
+    return carts.join(purchases, keys, "left").where(~is_bought.eqNullSafe(True))
+
+
+def with_status(carts: DataFrame, events: DataFrame) -> DataFrame:
+    """Carts with the ``status`` ``abandoned`` once the latest of the events is past their 24 hours, else ``open``."""
+    status = F.when(seconds_between(F.col("carted_at"), F.col("now")) > DAY, "abandoned").otherwise("open")
+    return attach(carts, events.agg(F.max("event_time").alias("now"))).select(
         "user_id", "product_id", "carted_at", "price", status.alias("status"), "event_date"
     )

@@ -5,8 +5,12 @@
 and repeats are removed.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterable, Sequence
 from datetime import date
+from functools import reduce
+from itertools import groupby
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +18,7 @@ from pyspark.sql import functions as F
 from shopmetrics.functions import times
 from shopmetrics.functions.events import UNKNOWN, id_to_string, main_category
 from shopmetrics.functions.fields import parse_decimal, parse_integer
+from shopmetrics.operators.joins import broadcast_if_small, lookup
 from shopmetrics.schemas import EVENT_COLUMNS, ID_COLUMNS, LABEL_COLUMNS
 
 _FINGERPRINT = ["fingerprint_0", "fingerprint_1"]
@@ -41,10 +46,14 @@ def exclude_unknown(events: DataFrame, column: str) -> DataFrame:
     return events.where(F.col(column) != UNKNOWN)
 
 
-def with_parsed_numbers(fields: DataFrame, allow_non_finite: bool = False) -> DataFrame:
-    """Convert the numeric event columns from text. A bad field becomes null and harms no other."""
+def with_parsed_numbers(fields: DataFrame, allow_infinite: bool = False) -> DataFrame:
+    """Convert the numeric event columns from text. A bad field becomes null and harms no other.
+
+    A price of exactly ``NaN`` is kept; infinite ones only with ``allow_infinite``.
+    """
     ids = {name: parse_integer(F.col(name)) for name in ID_COLUMNS}
-    return fields.withColumns({**ids, "price": parse_decimal(F.col("price"), allow_non_finite)})
+    price = F.when(F.col("price") == "NaN", math.nan).otherwise(parse_decimal(F.col("price"), allow_infinite))
+    return fields.withColumns({**ids, "price": price})
 
 
 def with_parsed_time(raw: DataFrame, strict: bool = False) -> DataFrame:
@@ -63,6 +72,19 @@ def silver_events(raw: DataFrame) -> DataFrame:
     return kept.withColumns({"event_time": times.valid_time_to_instant(text), "event_date": times.leading_date(text)})
 
 
+def silver_events_on(raw: DataFrame, dates: Iterable[date]) -> DataFrame:
+    """The :func:`silver_events` of some dates.
+
+    Valid times sort as text. So each run of dates is a range of the raw column, which the scan can use to skip
+    files and row groups; a filter on the parsed date could not be pushed down.
+    """
+    text, ranges = F.col("event_time"), []
+    for _, run in groupby(enumerate(sorted(set(dates))), lambda entry: entry[1].toordinal() - entry[0]):
+        days = [day for _, day in run]
+        ranges.append((text >= f"{days[0]} 00") & (text < f"{days[-1]} 24"))
+    return silver_events(raw.where(reduce(or_, ranges, F.lit(False))))
+
+
 def filter_day(silver: DataFrame, day: date) -> DataFrame:
     """The events of one UTC date. On stored silver this reads a single partition."""
     return silver.where(F.col("event_date") == times.date_literal(day))
@@ -112,10 +134,15 @@ def cleaned_columns(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def new_events(events: DataFrame, stored: DataFrame) -> DataFrame:
-    """One copy of each event that ``stored`` lacks. Of the stored events, only fingerprints are shuffled."""
-    marks = fingerprint(EVENT_COLUMNS)
-    distinct = events.select("*", *marks).dropDuplicates(_FINGERPRINT)
-    return distinct.join(stored.select(*marks).distinct(), _FINGERPRINT, "anti").select(*events.columns)
+    """One copy of each event that ``stored`` lacks. ``events`` is read several times, so it should be kept.
+
+    A hash picks out the few stored events that may be equal, and those are compared in all nine columns. Unless
+    the events are very many, their hashes are broadcast, and the other stored events are never shuffled.
+    """
+    mark = fingerprint(EVENT_COLUMNS)[0]
+    wanted = broadcast_if_small(events.select(mark))
+    alike = lookup(stored.select(*EVENT_COLUMNS, mark), wanted, _FINGERPRINT[:1], "semi").select(*EVENT_COLUMNS)
+    return lookup(events.distinct(), alike.distinct(), EVENT_COLUMNS, "anti")
 
 
 def fingerprint(columns: Sequence[str]) -> list[Column]:

@@ -76,10 +76,15 @@ def metrics_per_user(silver: DataFrame) -> DataFrame:
     return dated.groupBy(*GOLD_KEYS, "user_id").agg(*_additive_metrics())
 
 
-def add_up_users(per_user: DataFrame) -> DataFrame:
-    """Gold from any number of results of :func:`metrics_per_user`."""
-    totals = per_user.drop(*GOLD_KEYS, "user_id").columns
-    return per_user.groupBy(*GOLD_KEYS).agg(*sums(*totals), _unique_users())
+def add_up_gold(parts: DataFrame) -> DataFrame:
+    """Gold from partial gold rows, among which no user is counted twice for a key."""
+    return parts.groupBy(*GOLD_KEYS).agg(*sums(*parts.drop(*GOLD_KEYS).columns))
+
+
+def events_per_gold_key(silver: DataFrame, name: str) -> DataFrame:
+    """The number of events of any type behind each gold row, in a column of the given name."""
+    dated = silver.withColumnRenamed("event_date", "processing_date")
+    return dated.groupBy(*GOLD_KEYS).agg(F.count("*").alias(name))
 
 
 def serving_projection(gold: DataFrame) -> DataFrame:

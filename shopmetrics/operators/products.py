@@ -131,14 +131,19 @@ def monthly_product_metrics(silver: DataFrame) -> DataFrame:
     )
 
 
+def trend_dates(month: date, span: int = 7) -> list[date]:
+    """The dates that :func:`product_revenue_trend` reads: the month, and the days that lead into its first span."""
+    length = calendar.monthrange(month.year, month.month)[1]
+    return [month.replace(day=1) + timedelta(days) for days in range(1 - span, length)]
+
+
 def product_revenue_trend(silver: DataFrame, month: date, span: int = 7) -> DataFrame:
     """Revenue on every day of a month for each product that sold in it, with trailing totals.
 
     The ``span``-day total reaches back into the month before; the month-to-date total does not.
     """
     first = month.replace(day=1)
-    last = month.replace(day=calendar.monthrange(month.year, month.month)[1])
-    lead_in = first - timedelta(days=span - 1)
+    lead_in, *_, last = trend_dates(month, span)
     day = F.col("event_date")
     daily = (
         _with_product(silver)

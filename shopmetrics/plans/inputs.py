@@ -1,14 +1,15 @@
 """The forms of the event log from which the named queries start, and their default dates."""
 
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shopmetrics.jobs.gold import rebuild_gold
 from shopmetrics.jobs.silver import replace_silver
-from shopmetrics.operators.cleaning import cleaned_columns, cleaned_events, silver_events
-from shopmetrics.schemas import EVENT_COLUMNS
-from shopmetrics.sources.parquet import DatedTable
+from shopmetrics.operators.cleaning import cleaned_columns, cleaned_events, silver_events, silver_events_on
+from shopmetrics.schemas import EVENT_COLUMNS, SNAPSHOT
+from shopmetrics.sources.parquet import DatedTable, is_snapshot, parquet_scan
 from shopmetrics.sources.tables import read_table
 from shopmetrics.workspace import scratch_folder
 
@@ -19,6 +20,8 @@ END_OF_EXPORT = date(2020, 5, 1)
 
 def raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """The export as it is."""
+    if is_snapshot(data_dir):
+        raise ValueError("This query counts repeats or events without a session, so a snapshot cannot answer it.")
     return read_table(spark, data_dir, "shop_events")
 
 
@@ -27,8 +30,18 @@ def silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver_events(raw(spark, data_dir))
 
 
+def silver_on(spark: SparkSession, data_dir: str, dates: Iterable[date]) -> DataFrame:
+    """The :func:`silver` events of some dates, without reading the rest of the export."""
+    return silver_events_on(raw(spark, data_dir), dates)
+
+
 def cleaned(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """The export's distinct events that have a session. Naming the columns wanted makes this cheaper."""
+    """The export's distinct events that have a session. Naming the columns wanted makes this cheaper.
+
+    ``data_dir`` may also be a saved snapshot, which is read as it is.
+    """
+    if is_snapshot(data_dir):
+        return parquet_scan(spark, data_dir, SNAPSHOT).select(*columns or SNAPSHOT.names)
     events = raw(spark, data_dir)
     return cleaned_columns(events, columns) if columns else cleaned_events(events)
 

@@ -43,7 +43,7 @@ WHERE price IS DISTINCT FROM previous"""
 
 def top_products_by_revenue(spark: SparkSession, data_dir: str, day: date = REPORT_DATE) -> DataFrame:
     """The five products with the most revenue on a date."""
-    return products.top_products_by_revenue(gold_for_day(inputs.silver(spark, data_dir), day), day)
+    return products.top_products_by_revenue(gold_for_day(inputs.silver_on(spark, data_dir, [day]), day), day)
 
 
 TOP_PRODUCTS_BY_REVENUE_SQL = f"""
@@ -91,7 +91,7 @@ GROUP BY month, product_id"""
 
 def product_revenue_trend(spark: SparkSession, data_dir: str, month: date = REPORT_DATE) -> DataFrame:
     """A gapless daily revenue series per selling product for a month, with trailing totals."""
-    return products.product_revenue_trend(inputs.silver(spark, data_dir), month)
+    return products.product_revenue_trend(inputs.silver_on(spark, data_dir, products.trend_dates(month)), month)
 
 
 PRODUCT_REVENUE_TREND_SQL = f"""

@@ -108,7 +108,7 @@ HOUR_OF_DAY_SQL = f"SELECT event_time, CAST(hour(event_time) AS INTEGER) AS hour
 
 def filter_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver events of the report date."""
-    return cleaning.filter_day(inputs.silver(spark, data_dir), REPORT_DATE)
+    return cleaning.filter_day(inputs.silver_on(spark, data_dir, [REPORT_DATE]), REPORT_DATE)
 
 
 FILTER_DAY_SQL = f"SELECT * FROM {SILVER_SQL} WHERE event_date = DATE '{REPORT_DATE}'"

@@ -41,13 +41,15 @@ LABEL_COLUMNS = ("category_code", "brand")
 
 # arrived_at is null for exported events and set for those merged in from a late delivery.
 SILVER = _table(RAW_EVENTS, event_time=TimestampType(), arrived_at=TimestampType(), event_date=DateType())
+# Silver that was loaded from CSV also holds the file of each event, which jobs have no need to read.
+TRACED_SILVER = _table(SILVER, file_name=StringType())
 
 CLEANED = _table(RAW_EVENTS, event_time=TimestampType(), category_id=StringType())
 SNAPSHOT = _table(
     CLEANED, main_category=StringType(), day_of_week=StringType(), hour_of_day=IntegerType(), date=DateType()
 )
 
-_PRODUCT_TOTALS = _table(
+SERVING = _table(
     product_id=LongType(),
     category_id=LongType(),
     brand=StringType(),
@@ -55,10 +57,9 @@ _PRODUCT_TOTALS = _table(
     total_carts=LongType(),
     total_purchases=LongType(),
     total_revenue=DoubleType(),
+    unique_users=LongType(),
 )
-SERVING = _table(_PRODUCT_TOTALS, unique_users=LongType())
 GOLD = _table(SERVING, processing_date=DateType())
-GOLD_PER_USER = _table(_PRODUCT_TOTALS, user_id=LongType(), processing_date=DateType())
 
 USER_SKETCHES = _table(brand=StringType(), events=LongType(), users=BinaryType(), event_date=DateType())
 
@@ -70,6 +71,14 @@ CHAT_STATEMENTS = _table(
 )
 
 # The tables that streams keep current.
+GOLD_USERS = _table(
+    product_id=LongType(),
+    category_id=LongType(),
+    brand=StringType(),
+    user_id=LongType(),
+    batch=LongType(),
+    processing_date=DateType(),
+)
 LIVE_CLEANED = _table(CLEANED, filed_under=DateType())
 HOURLY_FUNNEL = _table(
     hour_start=TimestampType(),
@@ -81,8 +90,16 @@ HOURLY_FUNNEL = _table(
     view_to_purchase_pct=DoubleType(),
     month=DateType(),
 )
+WINDOW_VIEWS = _table(window_start=TimestampType(), product_id=LongType(), views=LongType(), window_date=DateType())
 TRENDING_PRODUCTS = _table(
-    window_start=TimestampType(), rank=IntegerType(), product_id=LongType(), views=LongType(), month=DateType()
+    window_start=TimestampType(), rank=IntegerType(), product_id=LongType(), views=LongType(), window_date=DateType()
+)
+LATE_DELIVERIES = _table(
+    event_date=DateType(),
+    delivery_id=LongType(),
+    late_rows=LongType(),
+    last_arrived_at=TimestampType(),
+    max_delay_s=LongType(),
 )
 LATE_DATES = _table(
     event_date=DateType(),

@@ -1,13 +1,21 @@
-"""The bronze layer: CSV files with a header and the nine event columns by position.
+"""The bronze layer: CSV files with a header, whose fields are matched by position or by name.
 
 A path may be a file, a glob or a landing folder. An entry of a landing folder is either a file or,
 as Spark writes large exports, a folder of parts; both go by the entry's name.
 """
 
+import csv
+from collections import defaultdict
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial, reduce
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from shopmetrics.literals import literal_table
 from shopmetrics.operators.cleaning import with_parsed_numbers
 from shopmetrics.operators.ordering import number_in_read_order
 from shopmetrics.schemas import EVENT_COLUMNS
@@ -28,18 +36,40 @@ _READ_OPTIONS = {**_DIALECT, "mode": "PERMISSIVE", "recursiveFileLookup": "true"
 _TEXT_FIELDS = StructType([StructField(name, StringType()) for name in EVENT_COLUMNS])
 _SPLIT = ("file_name", "part", "split_start")
 _FIRST_FILES_TO_COUNT = 16
+_REQUIRED_COLUMNS = ("event_time", "user_id")
+_CONCURRENT_HEADER_READS = 16
 
 
-def csv_scan(spark: SparkSession, path: str, allow_non_finite: bool = False, multiline: bool = False) -> DataFrame:
-    """Raw events with the ``file_name`` of each. Empty, missing and mistyped fields are null.
+def csv_scan(spark: SparkSession, path: str, allow_infinite: bool = False, multiline: bool = False) -> DataFrame:
+    """Raw events by column position, with the ``file_name`` of each. Empty, missing and mistyped fields are null.
 
-    ``allow_non_finite`` accepts NaN and infinite prices. ``multiline`` accepts line breaks inside
-    quoted fields, at the price of reading each file in one task.
+    ``allow_infinite`` accepts infinite prices. ``multiline`` accepts line breaks inside quoted fields,
+    at the price of reading each file in one task.
     """
     _require_input(spark, path)
-    options = {**_READ_OPTIONS, **({"multiLine": "true", "lineSep": "\n"} if multiline else {})}
-    fields = spark.read.schema(_TEXT_FIELDS).options(**options).csv(path)
-    return with_parsed_numbers(fields.select(_file_name(spark, path), *EVENT_COLUMNS), allow_non_finite)
+    # Only a multiline read has to be told how a file's lines end.
+    layouts = _files_by_header(spark, path) if multiline else {"": [path]}
+    readings = [_read_fields(spark, path, own, EVENT_COLUMNS, header, multiline) for header, own in layouts.items()]
+    return _typed(spark, readings, allow_infinite)
+
+
+def csv_scan_by_header(
+    spark: SparkSession, paths: Sequence[str], allow_infinite: bool = False, multiline: bool = False
+) -> DataFrame:
+    """As :func:`csv_scan`, but each file's fields go by the names in its own header, whatever their order and case.
+
+    Unknown columns are ignored and absent ones are null. A header without ``event_time`` or ``user_id`` raises
+    ``ValueError`` before any record is read. Files with the same header are read together.
+    """
+    readings = []
+    for path in paths:
+        _require_input(spark, path)
+        for header, own in _files_by_header(spark, path).items():
+            names = [name.strip().lower() for name in next(csv.reader([header.lstrip("\ufeff")]))]
+            if missing := [name for name in _REQUIRED_COLUMNS if name not in names]:
+                raise ValueError(f"The header of {own[0]} lacks {' and '.join(missing)}.")
+            readings.append(_read_fields(spark, path, own, names, header, multiline))
+    return _typed(spark, readings, allow_infinite)
 
 
 def csv_scan_inferred(spark: SparkSession, path: str) -> DataFrame:
@@ -49,10 +79,10 @@ def csv_scan_inferred(spark: SparkSession, path: str) -> DataFrame:
 
 
 def csv_scan_prefix(
-    spark: SparkSession, path: str, n: int = PREFIX_RECORDS, allow_non_finite: bool = False
+    spark: SparkSession, path: str, n: int = PREFIX_RECORDS, allow_infinite: bool = False
 ) -> DataFrame:
     """The first ``n`` raw events by file name and line, with their ``row_no`` from 1."""
-    records = _with_split(csv_scan(spark, path, allow_non_finite))
+    records = _with_split(csv_scan(spark, path, allow_infinite))
     needed = records.where(_covers_first(records, files.entries(spark, path), n))
     numbered = number_in_read_order(needed, _SPLIT, "row_no")
     return numbered.where(F.col("row_no") <= n).select("row_no", *EVENT_COLUMNS)
@@ -76,9 +106,39 @@ def csv_stream(spark: SparkSession, folder: str, max_files_per_batch: int | None
     return with_parsed_numbers(reader.csv(folder))
 
 
-def csv_export(events: DataFrame, path: str) -> None:
-    """Write raw events as a new folder of CSV parts that :func:`csv_scan` reads back."""
-    events.select(*EVENT_COLUMNS).write.options(**_DIALECT).csv(path)
+def csv_export(events: DataFrame, path: str, records_per_part: int = 1_000_000) -> None:
+    """Write events as a new folder of CSV parts, each small enough for one task of a multiline read."""
+    events.write.options(**_DIALECT, maxRecordsPerFile=records_per_part).csv(path)
+
+
+def _files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    """The files under a path, as globs, by their header line with its line end. Only that line of each is read."""
+    listed = spark.read.option("recursiveFileLookup", "true").text(path).inputFiles()
+    found, layouts = sorted(map(unquote, listed)), defaultdict(list)
+    with ThreadPoolExecutor(_CONCURRENT_HEADER_READS) as pool:
+        for file, header in zip(found, pool.map(partial(files.first_line, spark), found), strict=True):
+            if header:
+                layouts[header].append(files.literal_glob(file))
+    return layouts
+
+
+def _read_fields(
+    spark: SparkSession, path: str, own_files: list[str], names: Sequence[str], header: str, multiline: bool
+) -> DataFrame:
+    """The event columns as text, from some files under a path whose fields have these names."""
+    line_end = "\r\n" if header.endswith("\r\n") else "\n"
+    options = {**_READ_OPTIONS, **({"multiLine": "true", "lineSep": line_end} if multiline else {})}
+    schema = StructType([StructField(f"field_{number}", StringType()) for number in range(len(names))])
+    fields = [
+        (F.col(f"field_{names.index(name)}") if name in names else F.lit(None).cast("string")).alias(name)
+        for name in EVENT_COLUMNS
+    ]
+    return spark.read.schema(schema).options(**options).csv(own_files).select(_file_name(spark, path), *fields)
+
+
+def _typed(spark: SparkSession, readings: list[DataFrame], allow_infinite: bool) -> DataFrame:
+    no_rows = [literal_table(spark, [], StructType([StructField("file_name", StringType()), *_TEXT_FIELDS]))]
+    return with_parsed_numbers(reduce(DataFrame.union, readings or no_rows), allow_infinite)
 
 
 def _require_input(spark: SparkSession, path: str) -> None:

@@ -1,7 +1,11 @@
 """Folder listings and small marker files, on any file system that Spark can reach."""
 
+import re
+
 from pyspark.sql import SparkSession
 
+_FIRST_LINE_BYTES = 1 << 16
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -49,6 +53,25 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString().rstrip("/")
 
 
+def literal_glob(path: str) -> str:
+    """A path with its special characters escaped, for Spark's readers, which take every path as a glob."""
+    return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path)
+
+
+def first_line(spark: SparkSession, path: str) -> str:
+    """The first line of a text file, which may be compressed, that is not blank; with its line end, if it has one."""
+    file_system, location = _locate(spark, path)
+    codec = spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(file_system.getConf()).getCodec(location)
+    stream = codec.createInputStream(file_system.open(location)) if codec else file_system.open(location)
+    try:
+        start = b""
+        while not re.search(b"\n|\r.", start) and (more := bytes(stream.readNBytes(_FIRST_LINE_BYTES))):
+            start = (start + more).lstrip()
+    finally:
+        stream.close()
+    return b"".join(start.splitlines(keepends=True)[:1]).decode(errors="replace")
+
+
 def refuse_to_replace_input(spark: SparkSession, input_path: str, output_path: str) -> None:
     """Raise ``ValueError`` if a job's input is, or lies inside, the folder that the job would replace."""
     if f"{qualified(spark, input_path)}/".startswith(f"{qualified(spark, output_path)}/"):

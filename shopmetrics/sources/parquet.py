@@ -1,7 +1,8 @@
 """Parquet storage for the silver and gold layers and for snapshots."""
 
+import re
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shopmetrics import schemas
+from shopmetrics.functions.times import event_date, is_any_date, midnight
 from shopmetrics.literals import literal_table
 from shopmetrics.sources import files
 
@@ -55,6 +57,11 @@ def parquet_snapshot(rows: DataFrame, prefix: str) -> tuple[str, int]:
     return path, row_count
 
 
+def is_snapshot(path: str) -> bool:
+    """Whether a path has the name that :func:`parquet_snapshot` gives."""
+    return bool(re.search(r"-cleaned-[0-9]+\.parquet/?$", path))
+
+
 def distinct_dates(rows: DataFrame, column: str) -> list[date]:
     """The dates that occur in a column, ascending. The calendar bounds their number."""
     return sorted(day for (day,) in rows.select(column).dropna().distinct().collect())
@@ -108,28 +115,26 @@ class DatedTable:
         self._refuse_if_fed_by_stream()
         self._writer(rows).mode("append").parquet(self.path)
 
-    def append_once(self, rows: DataFrame, batch: int) -> None:
-        """Add a numbered batch of rows. It has its own folder in each date, so adding it again changes nothing."""
-        writer = self._writer(rows.withColumn("batch", F.lit(batch))).partitionBy(self.date_column, "batch")
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
-
-    def replace_dates(self, rows: DataFrame, dates: Iterable[date]) -> None:
+    def replace_dates(self, rows: DataFrame, dates: Iterable[date], rebalance: bool = True) -> None:
         """Make ``rows`` the whole content of ``dates`` and keep all other dates.
 
         A dynamic overwrite skips dates that have no new rows. They are recognised by an old file that is
-        still there, and overwritten as empty.
+        still there, and overwritten as empty. Rows that already lie by date need no ``rebalance``, which is a shuffle.
         """
         self._refuse_if_fed_by_stream()
         folders = [self._folder(day) for day in set(dates).intersection(self.dates())]
         old_files = {folder: files.any_file(self.spark, folder) for folder in folders}
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        self._writer(rows, rebalance).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
         for folder, old_file in old_files.items():
             if old_file and files.exists(self.spark, old_file):
                 parquet_overwrite(self._no_rows().drop(self.date_column), folder)
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        # Rebalancing splits a busy date over many tasks and gives a quiet one a single file.
-        return rows.hint("rebalance", self.date_column).write.partitionBy(self.date_column)
+    def by_date(self, rows: DataFrame) -> DataFrame:
+        """Rows laid out for writing: a busy date is split over many tasks, and a quiet one gets a single file."""
+        return rows.hint("rebalance", self.date_column)
+
+    def _writer(self, rows: DataFrame, rebalance: bool = True) -> DataFrameWriter:
+        return (self.by_date(rows) if rebalance else rows).write.partitionBy(self.date_column)
 
     def _folder(self, day: date) -> str:
         return f"{self.path}/{self.date_column}={day.isoformat()}"
@@ -151,6 +156,22 @@ def silver_table(spark: SparkSession, path: str) -> DatedTable:
     return DatedTable(spark, path, schemas.SILVER, "event_date")
 
 
+def read_silver(spark: SparkSession, path: str, dates: Sequence[date] | None = None) -> DataFrame:
+    """Stored silver, or some dates of it, whether it has date folders or is one flat table of the nine columns."""
+    table = silver_table(spark, path)
+    if table.dates() or not files.entries(spark, path):
+        return table.require().read() if dates is None else table.require().read_dates(dates)
+    if dict(spark.read.parquet(path).dtypes).get("event_time") != "timestamp":
+        raise ValueError(f"The table at {path} is not silver: its event_time is not an instant.")
+    time = F.col("event_time")
+    events = table.read().withColumn(table.date_column, event_date(time))
+    if dates is None:
+        return events
+    # The bounds on the stored column let the scan skip row groups.
+    first, last = min(dates, default=date.max), max(dates, default=date.min)
+    return events.where((time >= midnight(first)) & (time < midnight(last, 1)) & is_any_date(table.date_column, dates))
+
+
 def gold_table(spark: SparkSession, path: str) -> DatedTable:
     """The gold layer stored at a path, by processing date."""
     return DatedTable(spark, path, schemas.GOLD, "processing_date")

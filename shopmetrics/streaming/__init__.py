@@ -1,6 +1,7 @@
 """Structured Streaming jobs that keep stored tables current. Each can be stopped and started again.
 
 Events may come days late and none may be lost, so no job sets a watermark. Spark's state store then
-never forgets, and is used only for totals that the calendar and the catalogue bound. Whatever grows
-with the events is kept in Parquet by date, and a batch reads only the dates that it touches.
+never forgets, and is used only for totals that the calendar bounds. Whatever grows with the
+events is kept in Parquet by date. A batch reads only the dates that it touches, and shuffles only
+the stored rows that share a key with it.
 """

@@ -2,7 +2,7 @@
 
 A stream-stream join needs a watermark, past which a late purchase could no longer settle its cart.
 So carts and purchases, a tenth of the traffic, are logged by date beside the checkpoint, and each
-batch works out the dates that it affects from that log.
+batch works out its own users' carts on the dates that it affects from that log.
 """
 
 from datetime import date, timedelta
@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from shopmetrics import schemas
 from shopmetrics.functions.events import CART, PURCHASE, finite_price
 from shopmetrics.functions.times import is_any_date
-from shopmetrics.operators.carts import unbought_carts
+from shopmetrics.operators.carts import carts_without_purchase, with_status
 from shopmetrics.operators.cleaning import silver_events
 from shopmetrics.sources.parquet import DatedTable, distinct_dates
-from shopmetrics.streaming.runner import StreamRun, run_stream
+from shopmetrics.streaming.merging import Batch, merge_stream
+from shopmetrics.streaming.runner import StreamRun
 
 
 def keep_unbought_carts(raw: DataFrame, path: str, run: StreamRun) -> DataFrame:
@@ -28,21 +29,22 @@ def keep_unbought_carts(raw: DataFrame, path: str, run: StreamRun) -> DataFrame:
     log = DatedTable(spark, f"{run.checkpoint_path}/carts_and_purchases", schemas.CART_LOG, "event_date")
     carts = DatedTable(spark, path, schemas.UNBOUGHT_CARTS, "event_date")
 
-    def settle_batch(batch: DataFrame, _number: int) -> None:
-        entries = _log_entries(batch).persist()
-        try:
-            changed = set(distinct_dates(entries, "event_date"))
-            log.append(entries)
-        finally:
-            entries.unpersist()
+    def affected_dates(entries: DataFrame) -> list[date]:
+        changed = set(distinct_dates(entries, "event_date"))
         # Time has moved on from the date that used to be the latest, which can abandon its carts.
         changed.update(sorted(set(log.dates()) - changed)[-1:])
-        affected = changed | _shifted(changed, -1)
-        unbought = unbought_carts(log.read_dates(affected | _shifted(affected, 1)))
-        carts.replace_dates(unbought.where(is_any_date("event_date", affected)), affected)
+        return sorted(changed | _shifted(changed, -1))
+
+    def settle(stored: DataFrame, batch: Batch) -> tuple[DataFrame, DataFrame]:
+        log.append(batch.rows)
+        own_entries, _ = batch.split(log.read_dates({*batch.dates, *_shifted(set(batch.dates), 1)}), ["user_id"])
+        own = carts_without_purchase(own_entries).where(is_any_date("event_date", batch.dates))
+        _, untouched = batch.split(stored, ["user_id"])
+        latest_events = log.read_dates(log.dates()[-1:])
+        return with_status(own, latest_events), with_status(untouched, latest_events)
 
     events = silver_events(raw).select(*log.schema.names)
-    run_stream(spark, events.writeStream.foreachBatch(settle_batch), run)
+    merge_stream(events, carts, settle, run, reduce_batch=_log_entries, touched_dates=affected_dates)
     return carts.read().drop("event_date")
 
 

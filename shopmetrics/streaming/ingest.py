@@ -7,13 +7,19 @@ from pyspark.sql import functions as F
 
 from shopmetrics import schemas
 from shopmetrics.functions.times import event_date
-from shopmetrics.operators.cleaning import new_events, silver_events, standardised_events, with_text_category_id
+from shopmetrics.operators.cleaning import (
+    fingerprint,
+    new_events,
+    silver_events,
+    standardised_events,
+    with_text_category_id,
+)
 from shopmetrics.sources.csv import csv_stream
 from shopmetrics.sources.parquet import DatedTable, distinct_dates, silver_table
 from shopmetrics.streaming.runner import StreamRun, run_stream
 
-# The date under which cleaned events without a time are filed.
-_UNDATED = date(1970, 1, 1)
+# Cleaned events without a time are filed by their hash under so many dates from this one on.
+_UNDATED, _UNDATED_BUCKETS = date(1970, 1, 1), 32
 
 
 def ingest_on_arrival(
@@ -38,11 +44,16 @@ def keep_cleaned_events(raw: DataFrame, path: str, run: StreamRun) -> DataFrame:
     makes a batch that is replayed after a crash harmless.
     """
     table = DatedTable(raw.sparkSession, path, schemas.LIVE_CLEANED, "filed_under")
-    filed_under = F.coalesce(event_date(F.col("event_time")), F.lit(_UNDATED))
+    bucket = F.pmod(fingerprint(schemas.EVENT_COLUMNS)[0], F.lit(_UNDATED_BUCKETS)).cast("int")
+    filed_under = F.coalesce(event_date(F.col("event_time")), F.date_add(F.lit(_UNDATED), bucket))
     events = with_text_category_id(standardised_events(raw)).withColumn(table.date_column, filed_under)
 
     def append_new(batch: DataFrame, _number: int) -> None:
-        table.append(new_events(batch, table.read_dates(distinct_dates(batch, table.date_column))))
+        batch.persist()
+        try:
+            table.append(new_events(batch, table.read_dates(distinct_dates(batch, table.date_column))))
+        finally:
+            batch.unpersist()
 
     run_stream(raw.sparkSession, events.writeStream.foreachBatch(append_new), run)
     return table.read().drop(table.date_column)

@@ -7,7 +7,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from shopmetrics.operators.joins import lookup
+from shopmetrics.operators.joins import broadcast_if_small, lookup
 from shopmetrics.sources import files
 from shopmetrics.sources.parquet import DatedTable, distinct_dates, parquet_overwrite, parquet_scan
 from shopmetrics.streaming.runner import StreamRun, run_stream
@@ -21,19 +21,29 @@ class Batch:
     rows: DataFrame
     dates: list[date]
 
+    def split(self, stored: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+        """The stored rows that share their keys, null ones included, with a row of the batch; and the others.
+
+        Unless the batch is very large its keys are broadcast, so that the stored rows are never shuffled.
+        """
+        own_keys = broadcast_if_small(self.rows.select(*keys))
+        return lookup(stored, own_keys, keys, "semi"), lookup(stored, own_keys, keys, "anti")
+
 
 def merge_stream(
     updates: DataFrame,
     table: DatedTable,
-    merge: Callable[[DataFrame, Batch], DataFrame],
+    merge: Callable[[DataFrame, Batch], tuple[DataFrame, DataFrame]],
     run: StreamRun,
     reduce_batch: Callable[[DataFrame], DataFrame] | None = None,
     touched_dates: Callable[[DataFrame], list[date]] | None = None,
+    after_publishing: Callable[[list[date]], None] | None = None,
 ) -> None:
     """Run a stream in update mode, rewriting for each batch only the dates that it touches.
 
-    ``merge`` gets those dates' stored rows and the batch, after ``reduce_batch``, and returns their new
-    content. ``touched_dates`` is needed if a row can affect other dates than its own.
+    ``merge`` gets those dates' stored rows and the batch, after ``reduce_batch``, and returns the
+    rows that it made and those that it left alone; only the first are shuffled. ``touched_dates`` is needed
+    if a row can affect other dates than its own. ``after_publishing`` may update what derives from the table.
 
     Replacing Parquet partitions is not atomic, and a merge must not see its own output. So the merged
     dates are first staged beside the checkpoint, and a batch that is replayed after a crash publishes
@@ -54,18 +64,15 @@ def merge_stream(
         if not files.exists(spark, marker):
             changes = parquet_scan(spark, changes_path, changes.schema)
             dates = touched_dates(changes) if touched_dates else distinct_dates(changes, table.date_column)
-            merged = merge(table.read_dates(dates), Batch(number, changes, dates))
-            parquet_overwrite(merged.select(*table.schema.names), merged_path)
+            made, untouched = merge(table.read_dates(dates), Batch(number, changes, dates))
+            parquet_overwrite(untouched.unionByName(table.by_date(made)), merged_path)
             files.write_marker(spark, marker, json.dumps(dates, default=str))
-        staged_dates = map(date.fromisoformat, json.loads(files.read_marker(spark, marker)))
-        table.replace_dates(parquet_scan(spark, merged_path, table.schema), staged_dates)
+        staged_dates = [date.fromisoformat(text) for text in json.loads(files.read_marker(spark, marker))]
+        table.replace_dates(parquet_scan(spark, merged_path, table.schema), staged_dates, rebalance=False)
+        if after_publishing:
+            after_publishing(staged_dates)
 
     run_stream(spark, updates.writeStream.outputMode("update").foreachBatch(merge_batch), run)
     # A stream that was stopped in the middle of a batch will replay it, and needs the copy then.
     if latest is not None and run.has_committed(spark, latest):
         staging.discard()
-
-
-def upsert(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The stored rows with each changed row added, or in place of the one with its keys, null keys included."""
-    return lookup(stored, changes.select(*keys), keys, "anti").unionByName(changes)

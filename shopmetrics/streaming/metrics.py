@@ -1,5 +1,7 @@
 """Live metrics. Each job takes a stream of raw events, keeps a stored table current and returns it."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -8,30 +10,37 @@ from shopmetrics import schemas
 from shopmetrics.functions.events import VIEW, finite_revenue, is_type, main_category, percent, step_counts, sums
 from shopmetrics.functions.times import event_date, month_start, seconds_between
 from shopmetrics.operators.cleaning import drop_missing_keys, silver_events
-from shopmetrics.operators.gold import GOLD_KEYS, add_up_users, metrics_per_user
+from shopmetrics.operators.gold import GOLD_KEYS, add_up_gold, metrics_per_user
 from shopmetrics.operators.joins import lookup
 from shopmetrics.operators.ordering import top_k_per_group
-from shopmetrics.sources.parquet import DatedTable, gold_table, parquet_overwrite, parquet_scan_or_empty
-from shopmetrics.streaming.merging import Batch, merge_stream, upsert
-from shopmetrics.streaming.runner import StreamRun, run_stream
+from shopmetrics.sources.parquet import DatedTable, gold_table
+from shopmetrics.streaming.merging import Batch, merge_stream
+from shopmetrics.streaming.runner import StreamRun
+from shopmetrics.workspace import checkpoint
 
 
 def keep_gold(raw: DataFrame, path: str, run: StreamRun) -> DataFrame:
     """Gold for all dates, equal to the batch result whatever the order in which events arrive.
 
-    Distinct users cannot be added up. So each batch's metrics are logged per user beside the checkpoint,
-    and the gold rows that it changes are added up again from that log.
+    A batch's totals are added to the stored ones. Distinct users cannot simply be added, so each pair of
+    a gold key and a user is logged beside the checkpoint when it first occurs, and counts only then.
     """
     gold = gold_table(raw.sparkSession, path)
-    log = DatedTable(raw.sparkSession, f"{run.checkpoint_path}/users", schemas.GOLD_PER_USER, gold.date_column)
-
-    def recount(stored: DataFrame, batch: Batch) -> DataFrame:
-        log.append_once(batch.rows, batch.number)
-        changed = lookup(log.read_dates(batch.dates), batch.rows.select(*GOLD_KEYS).distinct(), GOLD_KEYS, "semi")
-        return upsert(stored, add_up_users(changed), GOLD_KEYS)
+    log = DatedTable(raw.sparkSession, f"{run.checkpoint_path}/users", schemas.GOLD_USERS, gold.date_column)
+    pair = [*GOLD_KEYS, "user_id"]
+
+    def add_batch(stored: DataFrame, batch: Batch) -> tuple[DataFrame, DataFrame]:
+        # An attempt that crashed may have logged this very batch.
+        known, _ = batch.split(log.read_dates(batch.dates).where(F.col("batch") < batch.number), pair)
+        matched = checkpoint(lookup(batch.rows, known.distinct(), pair, "left"))
+        is_new = F.col("batch").isNull()
+        log.append(matched.where(is_new).select(*pair, F.lit(batch.number).cast("bigint").alias("batch")))
+        gains = matched.withColumn("unique_users", is_new.cast("bigint")).select(*stored.columns)
+        changed, untouched = batch.split(stored, GOLD_KEYS)
+        return add_up_gold(changed.unionByName(gains)), untouched
 
     events = silver_events(raw).drop("event_time", "category_code", "user_session")
-    merge_stream(events, gold, recount, run, reduce_batch=metrics_per_user)
+    merge_stream(events, gold, add_batch, run, reduce_batch=metrics_per_user)
     return gold.read()
 
 
@@ -51,7 +60,11 @@ def keep_hourly_funnel(raw: DataFrame, path: str, run: StreamRun) -> DataFrame:
         )
         .drop("window")
     )
-    merge_stream(hours, table, lambda stored, batch: upsert(stored, batch.rows, ["hour_start", "main_category"]), run)
+
+    def upsert(stored: DataFrame, batch: Batch) -> tuple[DataFrame, DataFrame]:
+        return batch.rows, batch.split(stored, ["hour_start", "main_category"])[1]
+
+    merge_stream(hours, table, upsert, run)
     return table.read().drop("month")
 
 
@@ -60,55 +73,59 @@ def keep_trending_products(
 ) -> DataFrame:
     """The ``k`` most viewed products of every sliding window.
 
-    Counts only grow, so a window's new leaders are among its stored leaders and the products whose
-    count changed. The other products' counts stay in the stream's state and are not read.
+    Every product's count is kept beside the checkpoint, by the date on which its window starts, so a view counts
+    however late it comes. A batch adds to those counts, and the dates that it touched are ranked again.
     """
-    table = _monthly_table(raw.sparkSession, path, schemas.TRENDING_PRODUCTS)
-    window = ["month", "window_start"]
-    counts = (
-        drop_missing_keys(silver_events(raw).where(is_type(VIEW)), ["product_id"])
-        .groupBy(F.window("event_time", length, slide), "product_id")
-        .agg(F.count("*").alias("views"))
-        .withColumns({"window_start": F.col("window.start"), "month": _month_of(F.col("window.start"))})
-        .drop("window")
-    )
+    ranking = DatedTable(raw.sparkSession, path, schemas.TRENDING_PRODUCTS, "window_date")
+    counts = DatedTable(raw.sparkSession, f"{run.checkpoint_path}/views", schemas.WINDOW_VIEWS, "window_date")
+    keys = ["window_date", "window_start", "product_id"]
 
-    def rerank(stored: DataFrame, batch: Batch) -> DataFrame:
-        contenders = stored.drop("rank").unionByName(batch.rows)
-        latest = contenders.groupBy(*window, "product_id").agg(F.max("views").alias("views"))
-        return top_k_per_group(latest, k, window, [F.desc("views"), "product_id"])
+    def count_batch(views: DataFrame) -> DataFrame:
+        windows = views.groupBy(F.window("event_time", length, slide), "product_id").count()
+        start = F.col("window.start")
+        return windows.select(event_date(start), start, "product_id", "count").toDF(*keys, "views")
 
-    merge_stream(counts, table, rerank, run)
-    return table.read().drop("month")
+    def add_batch(stored: DataFrame, batch: Batch) -> tuple[DataFrame, DataFrame]:
+        changed, untouched = batch.split(stored, keys)
+        return changed.unionByName(batch.rows).groupBy(*keys).agg(*sums("views")), untouched
+
+    def rerank(dates: list[date]) -> None:
+        leaders = top_k_per_group(counts.read_dates(dates), k, keys[:2], [F.desc("views"), "product_id"])
+        ranking.replace_dates(leaders, dates)
+
+    product_views = drop_missing_keys(raw, ["product_id"]).where(is_type(VIEW))
+    views = silver_events(product_views).select("event_time", "product_id")
+    merge_stream(views, counts, add_batch, run, reduce_batch=count_batch, after_publishing=rerank)
+    return ranking.read().drop("window_date")
 
 
 def keep_late_dates(deliveries: DataFrame, path: str, run: StreamRun) -> DataFrame:
     """The dates to run again: those with events that were delivered after the date had ended.
 
-    The state has one row per date and delivery, so the whole list is written anew after each batch.
+    Totals per date and delivery are kept beside the checkpoint, and a batch sums up only its own dates again.
     """
-    per_delivery = (
-        silver_events(deliveries)
-        .where(event_date(F.col("arrived_at")) > F.col("event_date"))
-        .groupBy("event_date", "delivery_id")
-        .agg(
-            F.count("*").alias("late_rows"),
-            F.max("arrived_at").alias("arrived_at"),
-            F.max(seconds_between(F.col("event_time"), F.col("arrived_at"))).alias("delay_s"),
-        )
-    )
-
-    def publish(totals: DataFrame, _number: int) -> None:
-        dates = totals.groupBy("event_date").agg(
-            *sums("late_rows"),
-            F.count("delivery_id").alias("deliveries"),
-            F.max("arrived_at").alias("last_arrived_at"),
-            F.max("delay_s").alias("max_delay_s"),
-        )
-        parquet_overwrite(dates, path)
-
-    run_stream(deliveries.sparkSession, per_delivery.writeStream.outputMode("complete").foreachBatch(publish), run)
-    return parquet_scan_or_empty(deliveries.sparkSession, path, schemas.LATE_DATES)
+    spark, keys = deliveries.sparkSession, ["event_date", "delivery_id"]
+    listing = DatedTable(spark, path, schemas.LATE_DATES, "event_date")
+    totals = DatedTable(spark, f"{run.checkpoint_path}/deliveries", schemas.LATE_DELIVERIES, "event_date")
+    latest = [F.max(name).alias(name) for name in ("last_arrived_at", "max_delay_s")]
+
+    def per_delivery(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*keys).agg(*sums("late_rows"), *latest)
+
+    def add_batch(stored: DataFrame, batch: Batch) -> tuple[DataFrame, DataFrame]:
+        changed, untouched = batch.split(stored, keys)
+        return per_delivery(changed.unionByName(batch.rows)), untouched
+
+    def relist(dates: list[date]) -> None:
+        measures = *sums("late_rows"), F.count("delivery_id").alias("deliveries"), *latest
+        listing.replace_dates(totals.read_dates(dates).groupBy("event_date").agg(*measures), dates)
+
+    arrival = F.col("arrived_at")
+    late_events = silver_events(deliveries).where(event_date(arrival) > F.col("event_date"))
+    late_rows = late_events.select(*keys, F.lit(1), arrival, seconds_between(F.col("event_time"), arrival))
+    late_rows = late_rows.toDF(*totals.schema.names)
+    merge_stream(late_rows, totals, add_batch, run, reduce_batch=per_delivery, after_publishing=relist)
+    return listing.read()
 
 
 def _monthly_table(spark: SparkSession, path: str, schema: StructType) -> DatedTable:

@@ -1,7 +1,7 @@
 """A live table of user visits.
 
 Spark's session windows need a watermark, which drops late events, or else emit every visit ever seen
-in each batch. Here the stored visits are the state: a batch is joined with the visits that it can
+in each batch. Here the stored visits are the state: a batch is joined with its own users' visits in
 reach, so an open visit carries on after a restart and a late event can bridge two closed ones.
 """
 
@@ -27,8 +27,9 @@ def keep_user_visits(raw: DataFrame, path: str, run: StreamRun, idle_seconds: in
     table = DatedTable(raw.sparkSession, path, schemas.VISITS, "end_date")
     dates = {"start_date": event_date(F.col("started_at")), "end_date": event_date(F.col("ended_at"))}
 
-    def merge(stored: DataFrame, batch: Batch) -> DataFrame:
-        return join_pieces(stored.drop(*dates).unionByName(batch.rows), idle_seconds).withColumns(dates)
+    def merge(stored: DataFrame, batch: Batch) -> tuple[DataFrame, DataFrame]:
+        own, untouched = batch.split(stored, ["user_id"])
+        return join_pieces(own.drop(*dates).unionByName(batch.rows), idle_seconds).withColumns(dates), untouched
 
     merge_stream(
         silver_events(raw).select("user_id", "event_time", "event_type", "price"),

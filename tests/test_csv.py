@@ -1,12 +1,13 @@
 """Reading CSV exports and landing folders. The damaged lines are made up for the tests."""
 
+import gzip
 import math
 
 import pytest
 
 from shopmetrics.session import temporary_settings
 from shopmetrics.sources import csv
-from tests.support import HEADER, assert_same_table, event, frame, rows_of, write_csv
+from tests.support import HEADER, assert_same_table, csv_line, event, frame, rows_of, write_csv
 
 
 @pytest.fixture
@@ -21,7 +22,7 @@ def test_an_export_reads_back_unchanged(spark, tmp_path):
     prices = [math.nan, math.inf, -1.0, 0.0, 1e-7, 12_345_678.91, None]
     raw = frame(spark, [event(brand=brand, price=price) for brand in brands for price in prices])
     csv.csv_export(raw, f"{tmp_path}/export.csv")
-    assert_same_table(csv.csv_scan(spark, f"{tmp_path}/export.csv", allow_non_finite=True).drop("file_name"), raw)
+    assert_same_table(csv.csv_scan(spark, f"{tmp_path}/export.csv", allow_infinite=True).drop("file_name"), raw)
 
 
 def test_line_breaks_survive_a_multiline_read(spark, tmp_path):
@@ -30,6 +31,30 @@ def test_line_breaks_survive_a_multiline_read(spark, tmp_path):
     assert_same_table(csv.csv_scan(spark, f"{tmp_path}/export.csv", multiline=True).drop("file_name"), raw)
 
 
+def test_a_multiline_read_takes_either_line_end(spark, tmp_path):
+    rows = [event(), event(user_session=None), event(user_session="a,b")]
+    (tmp_path / "unix.csv").write_bytes("\n".join([HEADER, *map(csv_line, rows), ""]).encode())
+    (tmp_path / "windows.csv").write_bytes("\r\n".join([HEADER, *map(csv_line, rows), ""]).encode())
+    assert_same_table(csv.csv_scan(spark, str(tmp_path), multiline=True).drop("file_name"), frame(spark, rows * 2))
+
+
+@pytest.mark.parametrize("multiline", [False, True])
+def test_each_file_is_read_by_its_own_header(spark, tmp_path, multiline):
+    (tmp_path / "a [1].csv").write_text('\ufeffUser_ID,channel,"EVENT_TIME",product_id\n1,web,noon,2\n')
+    (tmp_path / "b.csv.gz").write_bytes(gzip.compress(b"\nproduct_id,brand,event_time,user_id\r\n3,acme,night,4\r\n"))
+    (tmp_path / "empty.csv").touch()
+    events = csv.csv_scan_by_header(spark, [str(tmp_path)], multiline=multiline)
+    assert rows_of(events.select("file_name", "event_time", "product_id", "user_id", "brand")) == [
+        ("a [1].csv", "noon", 2, 1, None),
+        ("b.csv.gz", "night", 3, 4, "acme"),
+    ]
+
+
+def test_only_a_price_of_exactly_nan_is_kept(spark, tmp_path):
+    path = write_csv(tmp_path / "f.csv", [event(price=price) for price in ("NaN", "nan", "Infinity")])
+    assert [repr(row.price) for row in csv.csv_scan(spark, path).collect()] == ["nan", "None", "None"]
+
+
 def test_a_bad_field_harms_no_other(spark, tmp_path):
     lines = ["a,view,2.4E+18,8,,NA,$6.14,9,s,extra", "", "  ", "b,view,7", HEADER]
     assert rows_of(csv.csv_scan(spark, write_csv(tmp_path / "f.csv", lines)).drop("file_name")) == [

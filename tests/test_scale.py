@@ -11,12 +11,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopmetrics.jobs.silver import replace_silver
+from shopmetrics.models.recommendations import first_places
 from shopmetrics.operators.cleaning import cleaned_columns
 from shopmetrics.operators.gold import gold_for_day
+from shopmetrics.operators.graphs import pass_on_scores, placed_links
 from shopmetrics.operators.joins import with_count
 from shopmetrics.operators.ordering import running_totals, top_k_per_group, value_changes
 from shopmetrics.operators.quantiles import quantiles, sorted_counts, value_counts
-from shopmetrics.plans import customers, inputs, prices, products, sessions
+from shopmetrics.plans import customers, inputs, prices, products, sessions, steps
+from shopmetrics.workspace import checkpoint
 from tests.support import assert_matches_sql, event, final_plan, frame, rows_of, table
 
 
@@ -33,6 +36,36 @@ def test_a_day_of_gold_reads_one_partition_and_six_columns(spark, tmp_path):
     assert not [name for name in ("event_time", "category_code", "user_session", "arrived_at") if name in plan]
 
 
+@pytest.mark.parametrize(
+    ("query", "first", "last"),
+    [
+        (steps.filter_day, "2020-04-01", "2020-04-01"),
+        (steps.serving_projection, "2020-04-01", "2020-04-01"),
+        (products.top_products_by_revenue, "2020-04-01", "2020-04-01"),
+        (products.product_revenue_trend, "2020-03-26", "2020-04-30"),
+    ],
+)
+def test_both_date_bounds_reach_the_scan_of_the_raw_export(spark, odd_dir, query, first, last):
+    (pushed,) = re.findall(r"PushedFilters: \[[^\]]*", final_plan(query(spark, odd_dir)))
+    assert f"GreaterThanOrEqual(event_time,{first}" in pushed and f"LessThan(event_time,{last}" in pushed
+
+
+def test_a_step_of_page_rank_moves_no_edge_and_splits_a_hub(spark, large_cluster):
+    source = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 100)
+    links = placed_links(spark.range(90_000).select(source, "id", F.lit(1)).toDF("source", "target", "weight"))
+    assert links.where("source = 0").select(F.spark_partition_id()).distinct().count() > 3
+    scores = checkpoint(links.where("chance IS NULL").select("source", "salts", F.lit(1.0).alias("score")))
+    join, edge_side = final_plan(pass_on_scores(links, scores, 0.15, 0.85)).partition("SortMergeJoin")[1:]
+    assert join and not re.search("Exchange|Sort", edge_side.partition("Scan ExistingRDD")[0])
+
+
+def test_the_places_of_a_crawler_are_listed_by_many_tasks(spark, large_cluster):
+    places = first_places(table(spark, [(1, 1, 50_000)], "user_id long, shelf long, own long"), F.col("own"))
+    found = rows_of(places.select("place", F.spark_partition_id().alias("task")))
+    assert [place for place, _ in found] == list(range(1, 50_001))
+    assert max(Counter(task for _, task in found).values()) < 12_500
+
+
 def test_sales_are_filtered_in_the_scan_before_repeats_are_removed(spark, odd_dir):
     assert "EqualTo(event_type,purchase)" in final_plan(products.top_products_per_category(spark, odd_dir))
 
@@ -66,8 +99,8 @@ def test_running_totals_carry_over_from_range_to_range(spark, large_cluster):
 
 def test_changes_in_a_hot_group_are_found_across_its_pieces(skewed, large_cluster):
     rows = skewed.withColumn("level", F.floor(F.col("id") / 6))
-    changes = value_changes(rows.union(rows), "key", ["id"], "level").withColumn("task", F.spark_partition_id())
-    found = rows_of(changes.select("id", "previous", "task"))
+    changes = value_changes(rows.union(rows), "key", ["id"], "level", slot=F.floor(F.col("id") / 1_001))
+    found = rows_of(changes.select("id", "previous", F.spark_partition_id().alias("task")))
     expected = [(n, n // 6 - 1 if n and n % 3 == 0 else None) for n in range(90_000) if n % 6 != 3]
     assert [row[:2] for row in found] == expected
     assert max(Counter(task for _, previous, task in found if previous is not None).values()) < 7_500

@@ -5,6 +5,7 @@ import threading
 import time
 from dataclasses import replace
 from datetime import date
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -13,6 +14,7 @@ from shopmetrics import schemas
 from shopmetrics.operators.carts import unbought_carts
 from shopmetrics.operators.gold import daily_product_metrics
 from shopmetrics.operators.visits import user_visits
+from shopmetrics.session import temporary_settings
 from shopmetrics.sources.parquet import DatedTable
 from shopmetrics.streaming import carts, ingest, metrics, visits
 from shopmetrics.streaming.runner import StreamRun, parquet_stream
@@ -24,6 +26,7 @@ from tests.support import (
     fail_on_call,
     instant,
     rows_of,
+    shuffled_rows,
     silver_of,
     stored_files,
     write_csv,
@@ -63,11 +66,20 @@ def test_a_batch_replayed_after_its_write_counts_once(spark, deliver, monkeypatc
     assert_same_table(deliver(job, None), in_batch(silver_of(spark, EVENTS)).drop("event_date"))
 
 
+def test_users_logged_by_a_crashed_attempt_still_count_as_new(spark, deliver, monkeypatch):
+    fail_on_call(monkeypatch, DatedTable, "append", 1, after_effect=True)
+    with pytest.raises(StreamingQueryException, match="Simulated outage"):
+        deliver(metrics.keep_gold, [event()])
+    deliver(metrics.keep_gold, None)
+    gold = deliver(metrics.keep_gold, [event(), event(user_id=7)])
+    assert rows_of(gold.select("total_views", "unique_users")) == [(3, 2)]
+
+
 def test_a_running_stream_can_be_stopped_between_its_write_and_its_commit(spark, deliver, monkeypatch):
     publish = DatedTable.replace_dates
 
-    def publish_and_be_stopped(*args):
-        publish(*args)
+    def publish_and_be_stopped(*args, **options):
+        publish(*args, **options)
         (query,) = spark.streams.active
         threading.Thread(target=query.stop).start()
         while query.isActive:
@@ -84,6 +96,28 @@ def test_a_running_stream_can_be_stopped_between_its_write_and_its_commit(spark,
     assert [visit.events for visit in deliver(visits.keep_user_visits, None).collect()] == [1]
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        metrics.keep_gold,
+        metrics.keep_trending_products,
+        visits.keep_user_visits,
+        carts.keep_unbought_carts,
+        ingest.keep_cleaned_events,
+    ],
+)
+def test_a_batch_shuffles_no_more_rows_as_its_date_fills_up(spark, deliver, job):
+    def shoppers(first, count):
+        steps = [("view", 1), ("view", None), ("cart", None)]
+        users = range(first, first + count)
+        return [event(event_type=kind, user_id=user, product_id=item or user) for user in users for kind, item in steps]
+
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        batches = [shoppers(10, 10), shoppers(1_000, 3_000), shoppers(20, 10)]
+        at_first, _, once_full = (shuffled_rows(spark, partial(deliver, job, rows)) for rows in batches)
+    assert 0 < once_full <= 2 * at_first < 1_000
+
+
 def test_gold_counts_a_returning_user_once_and_rewrites_only_touched_dates(deliver, tmp_path):
     unlabelled = {"product_id": None, "category_id": None, "brand": None}
     deliver(metrics.keep_gold, [event(**unlabelled), event("2020-04-20 12:00:00")])
