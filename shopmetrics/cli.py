@@ -29,7 +29,12 @@ _OPTIONS = {
     "late": {"help": "Parquet table of late deliveries"},
     "requests": {"help": "Parquet table of run requests"},
     "sketches": {"help": "folder of the daily user sketches"},
-    "tables": {"help": "folder of the input tables, such as shop_events.parquet"},
+    "tables": {"help": "folder of the input tables, such as shop_events.parquet; or a saved snapshot"},
+    "snapshot": {"help": "a saved snapshot of cleaned events"},
+    "flat": {"help": "folder of a silver table without date folders"},
+    "quarantine": {"help": "folder of the table of removed events"},
+    "files_per_batch": {"type": int, "metavar": "N", "help": "the most files that one batch takes"},
+    "no_database": {"action": "store_true", "help": "write Parquet alone, and leave the serving table as it is"},
     "inbox": {"nargs": "+", "help": "folders in which Parquet files of events appear"},
     "progress": {"help": "folder in which the job records what it has done, to resume from there"},
     "day": {"type": date.fromisoformat, "help": "the date to process or report on, as YYYY-MM-DD in UTC"},

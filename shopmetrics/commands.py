@@ -6,32 +6,37 @@ The serving database is the one that the environment names; see :meth:`Database.
 import pkgutil
 from collections.abc import Sequence
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shopmetrics import schemas
-from shopmetrics.jobs import audience, chat
+from shopmetrics.jobs import audience, chat, migration, purge
 from shopmetrics.jobs.adhoc_sql import GoldConsole
 from shopmetrics.jobs.daily import Patience, run_daily
-from shopmetrics.jobs.exploration import exploratory_report
+from shopmetrics.jobs.exploration import analyse_snapshot, exploratory_report
 from shopmetrics.jobs.gold import backfill_gold, refresh_serving_table, silver_to_gold
 from shopmetrics.jobs.inspection import layer_report
 from shopmetrics.jobs.late import merge_late_events, reconcile_layers, restate_gold
+from shopmetrics.jobs.profiles import replace_customer_profiles
 from shopmetrics.jobs.quarantine import quarantine_lines
 from shopmetrics.jobs.silver import bronze_to_silver
 from shopmetrics.operators.gold import DEFAULT_PROCESSING_DATE
 from shopmetrics.operators.landing import infer_column_types
+from shopmetrics.plans import inputs
 from shopmetrics.plans.catalog import run_analysis
 from shopmetrics.sources import files
-from shopmetrics.sources.csv import csv_lines, csv_scan, csv_scan_prefix
+from shopmetrics.sources.csv import csv_lines, csv_scan_by_header, csv_scan_prefix
 from shopmetrics.sources.jdbc import Database, MissingDatabaseError, jdbc_tables
-from shopmetrics.sources.parquet import parquet_overwrite, parquet_scan, silver_table
+from shopmetrics.sources.parquet import parquet_overwrite, parquet_scan, read_silver
 from shopmetrics.sources.tables import table_path
 from shopmetrics.streaming import carts, metrics, visits
 from shopmetrics.streaming.ingest import ingest_on_arrival, keep_cleaned_events
 from shopmetrics.streaming.runner import StreamRun, parquet_stream
 
+# A stream works off a backlog in batches of this many files.
+FILES_PER_BATCH = 1_000
+
 # Each table that a stream can keep current, with the schema of the files that feed it.
 LIVE_TABLES = {
     "gold": (metrics.keep_gold, schemas.RAW_EVENTS),
@@ -52,31 +57,36 @@ def daily_run(
     run_id: str | None = None,
     input_timeout: float = Patience.input_timeout,
     retry_delay: float = Patience.retry_delay,
+    no_database: bool = False,
 ) -> None:
     """Wait for the CSV files, load silver, and publish one date to gold and the serving table."""
     patience = Patience(input_timeout=input_timeout, retry_delay=retry_delay)
-    run_daily(spark, source, data_dir, day, Database.from_environment(), patience, run_id)
+    run_daily(spark, source, data_dir, day, None if no_database else _require_database(), patience, run_id)
 
 
 def load_silver(spark: SparkSession, source: str, silver: str, strict: bool = False, multiline: bool = False) -> None:
-    """Replace silver with the events of a CSV export that have a user and a valid time."""
+    """Replace silver with the events of CSV exports that have a user and a valid time; columns go by header."""
     bronze_to_silver(spark, source, silver, strict=strict, multiline=multiline)
 
 
-def publish_gold(spark: SparkSession, silver: str, gold: str, day: date, drop_other_dates: bool = False) -> None:
+def publish_gold(
+    spark: SparkSession, silver: str, gold: str, day: date, drop_other_dates: bool = False, no_database: bool = False
+) -> None:
     """Publish one date's product metrics to gold and the serving table."""
-    silver_to_gold(spark, silver, gold, day, Database.from_environment(), keep_other_dates=not drop_other_dates)
+    database = None if no_database else _require_database()
+    silver_to_gold(spark, silver, gold, day, database, keep_other_dates=not drop_other_dates)
 
 
 def backfill(spark: SparkSession, silver: str, gold: str, requests: str, progress: str) -> None:
     """Replace the gold dates that run requests ask for, and keep all others."""
-    backfill_gold(_read_silver(spark, silver), parquet_scan(spark, requests, schemas.RUN_REQUESTS), gold, progress)
+    asked = parquet_scan(spark, requests, schemas.RUN_REQUESTS)
+    backfill_gold(partial(read_silver, spark, silver), asked, gold, progress)
 
 
 def refresh_serving(spark: SparkSession, silver: str, requests: str) -> None:
     """Replace the serving table with the date of the latest valid run request."""
-    database = _require_database()
-    refresh_serving_table(_read_silver(spark, silver), parquet_scan(spark, requests, schemas.RUN_REQUESTS), database)
+    database, asked = _require_database(), parquet_scan(spark, requests, schemas.RUN_REQUESTS)
+    refresh_serving_table(partial(read_silver, spark, silver), asked, database)
 
 
 def merge_late(spark: SparkSession, late: str, silver: str, gold: str | None = None) -> None:
@@ -88,6 +98,16 @@ def merge_late(spark: SparkSession, late: str, silver: str, gold: str | None = N
         merge_late_events(deliveries, silver)
 
 
+def migrate_silver(spark: SparkSession, flat: str, silver: str, gold: str) -> DataFrame:
+    """Take over a silver table without date folders: build gold from it and store it anew by date."""
+    return migration.migrate_silver(spark, flat, silver, gold).orderBy("event_date")
+
+
+def purge_crawlers(spark: SparkSession, silver: str, gold: str, quarantine: str) -> None:
+    """Move crawlers' events from silver to a quarantine, and restate the gold dates that they inflated."""
+    purge.purge_crawlers(spark, silver, gold, quarantine)
+
+
 def check_layers(spark: SparkSession, silver: str, gold: str) -> DataFrame:
     """Report each layer's row count, schema and first rows, or why it cannot be read."""
     return layer_report(spark, {"silver": silver, "gold": gold})
@@ -118,9 +138,20 @@ def explore(spark: SparkSession, source: str, prefix: str, multiline: bool = Fal
     return exploratory_report(spark, source, prefix, multiline)
 
 
+def analyse(spark: SparkSession, snapshot: str) -> DataFrame:
+    """Report activity, audience and prices by type, brand, category and time from a saved snapshot."""
+    return analyse_snapshot(spark, snapshot).orderBy("dimension", "label")
+
+
+def profile_customers(spark: SparkSession, tables: str, output: str) -> None:
+    """Replace the customer table: each user's activity, spend, and favourite category and brand."""
+    files.refuse_to_replace_input(spark, table_path(tables, "shop_events"), output)
+    replace_customer_profiles(inputs.cleaned(spark, tables), output)
+
+
 def sketch_users(spark: SparkSession, silver: str, sketches: str, days: Sequence[date] = ()) -> None:
     """Store a small summary of each brand's users per date."""
-    audience.store_user_sketches(_read_silver(spark, silver), sketches, days)
+    audience.store_user_sketches(read_silver(spark, silver), sketches, days)
 
 
 def estimate_users(spark: SparkSession, sketches: str) -> DataFrame:
@@ -138,17 +169,30 @@ def ask(spark: SparkSession, gold: str, question: str, model: str) -> None:
     print(chat.ask(GoldConsole(spark, gold), question, pkgutil.resolve_name(model)).text)
 
 
-def ingest(spark: SparkSession, source: str, silver: str, progress: str, every: str | None = None) -> None:
+def ingest(
+    spark: SparkSession,
+    source: str,
+    silver: str,
+    progress: str,
+    every: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+) -> None:
     """Append the CSV files of a landing folder to silver as they arrive, each exactly once."""
-    ingest_on_arrival(spark, source, silver, StreamRun(progress, every))
+    ingest_on_arrival(spark, source, silver, StreamRun(progress, every), files_per_batch)
 
 
 def stream(
-    spark: SparkSession, table: str, inbox: Sequence[str], output: str, progress: str, every: str | None = None
+    spark: SparkSession,
+    table: str,
+    inbox: Sequence[str],
+    output: str,
+    progress: str,
+    every: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> None:
     """Keep a stored table current with the Parquet files that appear in one or more inboxes."""
     keep_current, schema = LIVE_TABLES[table]
-    events = reduce(DataFrame.union, [parquet_stream(spark, folder, schema) for folder in inbox])
+    events = reduce(DataFrame.union, [parquet_stream(spark, folder, schema, files_per_batch) for folder in inbox])
     keep_current(events, output, StreamRun(progress, every))
 
 
@@ -157,21 +201,17 @@ def convert(spark: SparkSession, source: str, tables: str, first: int | None = N
     path = table_path(tables, "shop_events")
     files.refuse_to_replace_input(spark, source, path)
     if first is None:
-        records = csv_scan(spark, source, allow_non_finite=True)
+        records = csv_scan_by_header(spark, [source], allow_infinite=True)
     else:
-        records = csv_scan_prefix(spark, source, first, allow_non_finite=True)
+        records = csv_scan_prefix(spark, source, first, allow_infinite=True)
     parquet_overwrite(records.select(*schemas.EVENT_COLUMNS), path)
 
 
 def report(spark: SparkSession, query: str, tables: str, day: date | None = None) -> DataFrame:
-    """Run a named analysis, such as funnel_rates or rfm_segments, on a folder of input tables."""
+    """Run a named analysis, such as funnel_rates or rfm_segments, on the input tables or a snapshot."""
     return run_analysis(spark, query, tables, day)
 
 
-def _read_silver(spark: SparkSession, path: str) -> DataFrame:
-    return silver_table(spark, path).require().read()
-
-
 def _require_database() -> Database:
     database = Database.from_environment()
     if database is None:
@@ -186,12 +226,16 @@ ALL = (
     backfill,
     refresh_serving,
     merge_late,
+    migrate_silver,
+    purge_crawlers,
     check_layers,
     check_database,
     reconcile,
     validate,
     infer_types,
     explore,
+    analyse,
+    profile_customers,
     sketch_users,
     estimate_users,
     sql,

@@ -11,10 +11,11 @@ from shopmetrics import schemas
 from shopmetrics.literals import literal_table
 from shopmetrics.operators import activity
 from shopmetrics.operators.cleaning import cleaned_events
+from shopmetrics.operators.dimensions import dimension_summary
 from shopmetrics.operators.funnel import funnel_rates
 from shopmetrics.operators.profiling import null_counts
 from shopmetrics.operators.quantiles import quantiles, sorted_counts, value_counts
-from shopmetrics.sources.csv import csv_scan
+from shopmetrics.sources.csv import csv_scan_by_header
 from shopmetrics.sources.parquet import parquet_scan, parquet_snapshot
 
 log = logging.getLogger(__name__)
@@ -59,7 +60,7 @@ def exploratory_report(spark: SparkSession, input_path: str, prefix: str, multil
 
     The analyses read the snapshot, one column each, so the export is de-duplicated only once.
     """
-    raw = csv_scan(spark, input_path, allow_non_finite=True, multiline=multiline).select(*schemas.EVENT_COLUMNS)
+    raw = csv_scan_by_header(spark, [input_path], allow_infinite=True, multiline=multiline).drop("file_name")
     snapshot = save_cleaned_snapshot(raw, prefix)
     cleaned = snapshot.events
     prices = quantiles(sorted_counts(value_counts(cleaned, "price")), _PRICE_LEVELS)
@@ -78,6 +79,11 @@ def exploratory_report(spark: SparkSession, input_path: str, prefix: str, multil
     return reduce(DataFrame.unionByName, [_section(name, figures) for name, figures in sections.items()])
 
 
+def analyse_snapshot(spark: SparkSession, path: str) -> DataFrame:
+    """Activity, audience and prices by each dimension of a saved snapshot, which is all that is read."""
+    return dimension_summary(parquet_scan(spark, path, schemas.SNAPSHOT))
+
+
 def _as_rows(one_row: DataFrame) -> DataFrame:
     return one_row.unpivot([], one_row.columns, "label", "value")
 

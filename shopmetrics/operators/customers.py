@@ -5,7 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopmetrics.functions.events import is_sale, sums, to_cents
+from shopmetrics.functions.events import UNKNOWN, is_sale, step_counts, sums, to_cents
 from shopmetrics.functions.times import week_start, weeks_between
 from shopmetrics.operators.cleaning import drop_missing_keys
 from shopmetrics.operators.joins import attach, lookup
@@ -114,6 +114,62 @@ def rfm_segments(cleaned: DataFrame, as_of: date, levels: int = 5) -> DataFrame:
     )
 
 
+def daily_order_summary(cleaned: DataFrame) -> DataFrame:
+    """Per date: orders, their items, buyers and revenue, and how much of that came from first-time buyers.
+
+    An order is one user's sales in one session, dated by its first sale. The calendar bounds the dates per user.
+    """
+    orders = (
+        _sales(cleaned)
+        .groupBy("user_id", "user_session")
+        .agg(F.min("date").alias("order_date"), F.count("*").alias("items"), F.sum("price").alias("revenue"))
+    )
+    buyer_days = orders.groupBy("user_id", "order_date").agg(F.count("*").alias("orders"), *sums("items", "revenue"))
+    is_first = F.col("order_date") == F.min("order_date").over(Window.partitionBy("user_id"))
+    return (
+        buyer_days.withColumn("is_first", is_first)
+        .groupBy("order_date")
+        .agg(
+            *sums("orders", "items"),
+            F.count("*").alias("buyers"),
+            *sums("revenue"),
+            (F.sum("revenue") / F.sum("orders")).alias("average_order_value"),
+            F.count_if("is_first").alias("new_buyers"),
+            F.sum(F.when(F.col("is_first"), F.col("revenue")).otherwise(0.0)).alias("new_buyer_revenue"),
+        )
+    )
+
+
+def customer_profiles(cleaned: DataFrame) -> DataFrame:
+    """Each user's span of activity, events, spend, and favourite category and brand.
+
+    A favourite is the known value with most purchases, then most events, then the smaller text.
+    """
+    parts = checkpoint(
+        drop_missing_keys(cleaned)
+        .groupBy("user_id", "user_session", "date", "main_category", "brand")
+        .agg(
+            F.min("event_time").alias("first_seen"),
+            F.max("event_time").alias("last_seen"),
+            F.count("*").alias("events"),
+            *step_counts(),
+            F.sum(F.when(is_sale(), F.col("price")).otherwise(0.0)).alias("spend"),
+        )
+    )
+    profiles = parts.groupBy("user_id").agg(
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+        F.count_distinct("date").cast("int").alias("active_days"),
+        F.count_distinct("user_session").alias("sessions"),
+        *sums("views", "carts", "purchases", "spend"),
+    )
+    for column, name in (("main_category", "favourite_category"), ("brand", "favourite_brand")):
+        values = parts.where(F.col(column) != UNKNOWN).groupBy("user_id", column).agg(*sums("purchases", "events"))
+        favourite = F.min_by(column, F.struct(-F.col("purchases"), -F.col("events"), column))
+        profiles = profiles.join(values.groupBy("user_id").agg(favourite.alias(name)), "user_id", "left")
+    return profiles
+
+
 def _sales(cleaned: DataFrame) -> DataFrame:
     return drop_missing_keys(cleaned.where(is_sale()))
 

@@ -4,9 +4,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shopmetrics.jobs.profiles import replace_customer_profiles
 from shopmetrics.operators import customers
 from shopmetrics.plans import inputs
-from shopmetrics.plans.inputs import CLEANED_SQL, END_OF_EXPORT, IS_SALE_SQL, SILVER_SQL
+from shopmetrics.plans.inputs import CLEANED_SQL, END_OF_EXPORT, IS_SALE_SQL, SILVER_SQL, STEP_COUNTS_SQL
+from shopmetrics.workspace import scratch_folder
 
 _COHORT_SQL = """CAST(date_trunc('week', event_time) AS DATE) AS week,
     min(week) OVER (PARTITION BY user_id) AS cohort_week"""
@@ -77,3 +79,41 @@ FROM (
         CAST(1 + 5 * (rank() OVER (ORDER BY frequency) - 1) // count(*) OVER () AS INTEGER) AS f_score,
         CAST(1 + 5 * (rank() OVER (ORDER BY monetary) - 1) // count(*) OVER () AS INTEGER) AS m_score
     FROM buyers)"""
+
+
+def daily_order_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's orders, average order value and revenue from first-time buyers."""
+    return customers.daily_order_summary(inputs.cleaned(spark, data_dir))
+
+
+DAILY_ORDER_SUMMARY_SQL = f"""
+WITH sales AS (
+    SELECT *, min(date) OVER (PARTITION BY user_id, user_session) AS order_date,
+        order_date = min(date) OVER (PARTITION BY user_id) AS is_first
+    FROM {CLEANED_SQL} WHERE {IS_SALE_SQL} AND date IS NOT NULL AND user_id IS NOT NULL)
+SELECT order_date, count(DISTINCT (user_id, user_session)) AS orders, count(*) AS items,
+    count(DISTINCT user_id) AS buyers, sum(price) AS revenue, revenue / orders AS average_order_value,
+    count(DISTINCT user_id) FILTER (is_first) AS new_buyers,
+    coalesce(sum(price) FILTER (is_first), 0) AS new_buyer_revenue
+FROM sales GROUP BY order_date"""
+
+
+def customer_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored customer table: each user's activity, spend, and favourite category and brand."""
+    return replace_customer_profiles(inputs.cleaned(spark, data_dir), scratch_folder(spark, "customers"))
+
+
+def _favourite_sql(column: str) -> str:
+    return f"""(
+        SELECT {column} FROM events WHERE events.user_id = users.user_id AND {column} <> 'unknown'
+        GROUP BY 1 ORDER BY count(*) FILTER (event_type = 'purchase') DESC, count(*) DESC, 1 LIMIT 1)"""
+
+
+CUSTOMER_PROFILES_SQL = f"""
+WITH events AS (FROM {CLEANED_SQL} WHERE date IS NOT NULL AND user_id IS NOT NULL), users AS (
+    SELECT user_id, min(event_time) AS first_seen, max(event_time) AS last_seen,
+        CAST(count(DISTINCT date) AS INTEGER) AS active_days, count(DISTINCT user_session) AS sessions,
+        {STEP_COUNTS_SQL}, coalesce(sum(price) FILTER ({IS_SALE_SQL}), 0) AS spend
+    FROM events GROUP BY user_id)
+SELECT *, {_favourite_sql("main_category")} AS favourite_category, {_favourite_sql("brand")} AS favourite_brand
+FROM users"""

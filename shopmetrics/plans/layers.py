@@ -1,27 +1,31 @@
 """Building and updating the silver and gold layers and the serving table."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopmetrics.jobs import exploration, late
+from shopmetrics.jobs import exploration, late, purge
 from shopmetrics.jobs import gold as gold_jobs
 from shopmetrics.jobs.silver import MalformedTimesError, replace_silver
 from shopmetrics.literals import literal_table
+from shopmetrics.operators.dimensions import DIMENSIONS
 from shopmetrics.plans import inputs
+from shopmetrics.plans.anomalies import SUSPECTED_CRAWLERS_SQL
 from shopmetrics.plans.inputs import (
     CLEANED_SQL,
     EVENT_COLUMNS_SQL,
     GOLD_SQL,
     REPORT_DATE,
     SILVER_SQL,
+    STEP_COUNTS_SQL,
     gold_sql,
     parsed_time_sql,
     silver_sql,
 )
 from shopmetrics.schemas import EVENT_COLUMNS
 from shopmetrics.sources.jdbc import serving_database
-from shopmetrics.sources.parquet import gold_table
+from shopmetrics.sources.parquet import gold_table, parquet_snapshot
 from shopmetrics.sources.tables import read_table
 from shopmetrics.workspace import scratch_folder
 
@@ -67,7 +71,7 @@ def gold_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold for exactly the dates that valid run requests ask for."""
     folder = scratch_folder(spark, "backfill")
     requests = read_table(spark, data_dir, "run_requests")
-    gold_jobs.backfill_gold(inputs.silver(spark, data_dir), requests, f"{folder}/gold", f"{folder}/served")
+    gold_jobs.backfill_gold(partial(inputs.silver_on, spark, data_dir), requests, f"{folder}/gold", f"{folder}/served")
     return gold_table(spark, f"{folder}/gold").read()
 
 
@@ -128,3 +132,36 @@ def clean_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CLEAN_EVENTS_SQL = f"SELECT * FROM {CLEANED_SQL}"
+
+
+def snapshot_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Activity, audience and prices by type, brand, category and time, from the saved snapshot alone."""
+    path, _ = parquet_snapshot(inputs.cleaned(spark, data_dir), f"{scratch_folder(spark, 'snapshot')}/events")
+    return exploration.analyse_snapshot(spark, path)
+
+
+_FIGURES_SQL = f"""count(*) AS events, {STEP_COUNTS_SQL}, count(DISTINCT user_id) AS users,
+    quantile_cont(price, 0.5) FILTER (isfinite(price)) AS median_price,
+    quantile_cont(price, 0.99) FILTER (isfinite(price)) AS p99_price"""
+SNAPSHOT_ANALYSIS_SQL = f"""
+WITH cleaned AS {CLEANED_SQL}
+SELECT 'all' AS dimension, 'all' AS label, {_FIGURES_SQL} FROM cleaned""" + "".join(
+    f" UNION ALL SELECT '{name}', {name}::VARCHAR, {_FIGURES_SQL} FROM cleaned WHERE {name} IS NOT NULL GROUP BY {name}"
+    for name in DIMENSIONS
+)
+
+
+def crawler_purge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored gold after the crawlers' events have moved from silver to a quarantine, with the events removed."""
+    silver = inputs.stored_silver(spark, data_dir)
+    gold = gold_jobs.rebuild_gold(silver.read(), scratch_folder(spark, "gold"))
+    return purge.purge_crawlers(spark, silver.path, gold.path, scratch_folder(spark, "quarantine"))
+
+
+CRAWLER_PURGE_SQL = f"""
+WITH events AS (SELECT *, user_id IN (SELECT user_id FROM ({SUSPECTED_CRAWLERS_SQL})) AS is_removed FROM {SILVER_SQL}),
+removed AS (
+    SELECT (event_date, product_id, category_id, brand) AS key, count(*) FILTER (is_removed) AS removed_events
+    FROM events GROUP BY ALL)
+SELECT gold.*, removed_events FROM {gold_sql("(FROM events WHERE NOT is_removed)")} AS gold
+JOIN removed ON key IS NOT DISTINCT FROM (processing_date, product_id, category_id, brand)"""

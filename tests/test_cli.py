@@ -73,14 +73,19 @@ def test_a_first_look_at_an_export(run, tmp_path):
     assert "|april.csv|3|1|" in run("validate --source @/landing --output @/checked")
     assert "|april.csv|4|category_id|bigint|4|" in run("infer-types --source @/landing")
     assert "|rows|cleaned|4.0|" in run("explore --source @/landing/april.csv --prefix @/april")
-    assert (tmp_path / "april-cleaned-4.parquet").is_dir()
+    assert "|1|view|3|" in run("report --query funnel_counts --tables @/april-cleaned-4.parquet")
+    assert "|all|all|4|3|0|1|1|10.0|10.0|" in run("analyse --snapshot @/april-cleaned-4.parquet")
+    run("profile-customers --tables @/april-cleaned-4.parquet --output @/customers")
+    assert (tmp_path / "customers" / "_SUCCESS").exists()
 
 
 def test_a_stream_over_two_inboxes(spark, run, tmp_path):
     write_parquet(tmp_path / "web" / "1.parquet", EVENTS[:2])
     write_parquet(tmp_path / "app" / "1.parquet", EVENTS[1:])
-    run("stream --table cleaned-events --inbox @/web @/app --output @/cleaned --progress @/progress")
+    write_parquet(tmp_path / "app" / "2.parquet", EVENTS[:1])
+    run("stream --table cleaned-events --inbox @/web @/app --output @/cleaned --progress @/state --files-per-batch 1")
     assert spark.read.parquet(f"{tmp_path}/cleaned").count() == len(EVENTS)
+    assert (tmp_path / "state" / "commits" / "1").exists()
 
 
 def test_a_report_on_the_first_records_for_another_date(run):
@@ -104,10 +109,13 @@ def test_a_report_cannot_replace_the_serving_table(run):
     [
         ("load-silver --source @/absent.csv --silver @/silver", "does not exist"),
         ("load-silver --source @/landing --silver @/silver --strict", "malformed event times"),
-        ("publish-gold --silver @/absent --gold @/gold --day 2020-04-01", "no table"),
+        ("publish-gold --silver @/absent --gold @/gold --day 2020-04-01 --no-database", "no table"),
+        ("publish-gold --silver @/silver --gold @/gold --day 2020-04-01", "SERVING_JDBC_URL"),
+        ("daily-run --source @/landing --data-dir @", "SERVING_JDBC_URL"),
+        ("report --query row_audit --tables @/april-cleaned-4.parquet", "snapshot cannot"),
         ("report --query funnel_counts --tables @/absent", "PATH_NOT_FOUND"),
         ("report --query funnel_counts --tables @ --day 2020-04-01", "takes no date"),
-        ("daily-run --source @/absent --data-dir @ --input-timeout 0", "No input came"),
+        ("daily-run --source @/absent --data-dir @ --input-timeout 0 --no-database", "No input came"),
         ("check-database", "SERVING_JDBC_URL"),
     ],
 )

@@ -12,6 +12,8 @@ from shopmetrics.jobs import daily, late
 from shopmetrics.jobs import gold as gold_jobs
 from shopmetrics.jobs.exploration import exploratory_report, save_cleaned_snapshot
 from shopmetrics.jobs.inspection import layer_report
+from shopmetrics.jobs.migration import migrate_silver
+from shopmetrics.jobs.purge import purge_crawlers
 from shopmetrics.jobs.quarantine import quarantine_lines
 from shopmetrics.jobs.silver import LoadReport, MalformedTimesError, bronze_to_silver, replace_silver
 from shopmetrics.operators.gold import daily_product_metrics
@@ -25,6 +27,7 @@ from tests.support import (
     frame,
     instant,
     rows_of,
+    silver_of,
     stored_files,
     table,
     write_csv,
@@ -159,7 +162,7 @@ def test_a_backfill_rejects_non_dates_and_touches_only_the_requested_ones(spark,
     untouched = stored_files(f"{gold.path}/processing_date={APRIL_3}")
     corrected = replace_silver(frame(spark, [event(product_id=8)]), f"{tmp_path}/corrected")
     asked = requests(spark, None, "2020-04-31", "2020-04-02", "", "2020-04-01")
-    report = gold_jobs.backfill_gold(corrected.read(), asked, gold.path, f"{tmp_path}/progress")
+    report = gold_jobs.backfill_gold(corrected.read_dates, asked, gold.path, f"{tmp_path}/progress")
     assert report == gold_jobs.BackfillReport([APRIL_1, APRIL_2], rejected_run_ids=[2, 4])
     assert rows_of(gold.read().select("processing_date", "product_id")) == [(APRIL_1, 8), (APRIL_3, 3)]
     assert stored_files(f"{gold.path}/processing_date={APRIL_3}") == untouched
@@ -167,7 +170,7 @@ def test_a_backfill_rejects_non_dates_and_touches_only_the_requested_ones(spark,
 
 def test_a_stopped_backfill_resumes_after_its_finished_dates(spark, silver, tmp_path, monkeypatch):
     def backfill(asked):
-        return gold_jobs.backfill_gold(silver.read(), asked, f"{tmp_path}/gold", f"{tmp_path}/progress", 1).dates
+        return gold_jobs.backfill_gold(silver.read_dates, asked, f"{tmp_path}/gold", f"{tmp_path}/progress", 1).dates
 
     asked = requests(spark, "2020-04-03", "2020-04-02", "2020-04-01")
     fail_on_call(monkeypatch, DatedTable, "replace_dates", 2)
@@ -188,7 +191,7 @@ def test_a_stopped_backfill_resumes_after_its_finished_dates(spark, silver, tmp_
 )
 def test_the_serving_table_follows_the_latest_valid_request(spark, silver, database, typed, day, products):
     gold_jobs.serve_day(silver.read(), APRIL_1, database)
-    assert gold_jobs.refresh_serving_table(silver.read(), requests(spark, *typed), database) == day
+    assert gold_jobs.refresh_serving_table(silver.read_dates, requests(spark, *typed), database) == day
     assert served_products(spark, database) == products
 
 
@@ -203,16 +206,16 @@ def test_a_merge_inserts_each_new_event_once_and_rewrites_nothing(spark, silver)
     assert before.items() <= stored_files(silver.path).items()
 
 
-def test_restating_touches_only_dates_that_gained_events_even_after_a_stop(spark, silver, gold, monkeypatch):
+@pytest.mark.parametrize("write", ["append", "replace_dates"])
+def test_restating_touches_only_dates_that_gained_events_even_after_a_stop(spark, silver, gold, monkeypatch, write):
     untouched = stored_files(f"{gold.path}/processing_date={APRIL_2}")
     rows = [EVENTS[3], event(event_type="cart"), event(product_id=None), event("2020-04-09 08:00:00")]
-    fail_on_call(monkeypatch, DatedTable, "replace_dates", 1)
+    fail_on_call(monkeypatch, DatedTable, write, 1)
     with pytest.raises(OSError, match="Simulated"):
         late.restate_gold(delivery(spark, rows), silver.path, gold.path)
-    for _ in range(2):
-        restated = late.restate_gold(delivery(spark, rows), silver.path, gold.path)
-        assert restated.dates == [APRIL_1, QUIET_DAY]
-        assert_same_table(gold.read(), daily_product_metrics(silver.read()))
+    restated = late.restate_gold(delivery(spark, rows), silver.path, gold.path)
+    assert restated.dates == [APRIL_1, QUIET_DAY]
+    assert_same_table(gold.read(), daily_product_metrics(silver.read()))
     assert rows_of(restated.gold.select("processing_date", "product_id", "change")) == [
         (APRIL_1, 1, "updated"),
         (APRIL_1, None, "inserted"),
@@ -223,6 +226,65 @@ def test_restating_touches_only_dates_that_gained_events_even_after_a_stop(spark
     assert stored_files(f"{gold.path}/processing_date={APRIL_2}") == untouched
 
 
+def test_a_standing_folder_of_deliveries_restates_each_date_once(spark, silver, gold):
+    first = delivery(spark, [event(product_id=8)])
+    late.merge_late_events(first, silver.path)
+    assert late.restate_gold(first, silver.path, gold.path).dates == [APRIL_1]
+    untouched = stored_files(f"{gold.path}/processing_date={APRIL_1}")
+    both = first.union(delivery(spark, [event("2020-04-02 09:00:00")], arrived="2020-04-06 00:00:00"))
+    restated = late.restate_gold(both, silver.path, gold.path)
+    assert restated.dates == [APRIL_2]
+    assert rows_of(restated.gold.where("change <> 'kept'").select("processing_date", "product_id")) == [(APRIL_2, 1)]
+    assert stored_files(f"{gold.path}/processing_date={APRIL_1}") == untouched
+
+    everything = stored_files(gold.path)
+    assert late.restate_gold(both, silver.path, gold.path).dates == []
+    assert stored_files(gold.path) == everything
+    assert_same_table(gold.read(), daily_product_metrics(silver.read()))
+
+
+def test_a_header_without_a_user_column_leaves_silver_untouched(spark, silver, export, tmp_path):
+    before = stored_files(silver.path)
+    (tmp_path / "may.csv").write_text("event_time,customer\n2020-05-01 00:00:00 UTC,1\n")
+    with pytest.raises(ValueError, match="may.csv lacks user_id"):
+        bronze_to_silver(spark, [export, f"{tmp_path}/may.csv"], silver.path)
+    assert stored_files(silver.path) == before
+
+
+def test_silver_without_date_folders_can_be_published_and_migrated(spark, silver, gold, tmp_path, monkeypatch):
+    flat, new_silver, new_gold = (f"{tmp_path}/{name}" for name in ("flat", "new-silver", "new-gold"))
+    silver.read().select(*schemas.EVENT_COLUMNS).write.parquet(flat)
+    before = stored_files(flat)
+    assert gold_jobs.silver_to_gold(spark, flat, new_gold, APRIL_1, None) == 3
+    assert rows_of(migrate_silver(spark, flat, new_silver, new_gold))[0] == (APRIL_1, 3, 3, 1, 1, 0, 2, 20.0)
+    assert_same_table(silver_table(spark, new_silver).read(), silver.read())
+    assert_same_table(gold_table(spark, new_gold).read(), gold.read())
+    assert stored_files(flat) == before
+
+    overwrite = DatedTable.overwrite
+    monkeypatch.setattr(DatedTable, "overwrite", lambda stored, rows: overwrite(stored, rows.distinct()))
+    with pytest.raises(RuntimeError, match="had 3 rows, but 2"):
+        migrate_silver(spark, flat, new_silver, new_gold)
+
+
+def test_a_purge_that_was_stopped_moves_each_crawler_event_once(spark, tmp_path, monkeypatch):
+    crawl = [event(user_id=9, product_id=product) for product in [1, *range(1, 31)]]
+    crawl.append(event("2020-04-09 08:00:00", "other", user_id=9, user_session=None))
+    silver = replace_silver(frame(spark, EVENTS + crawl), f"{tmp_path}/silver")
+    gold = gold_jobs.rebuild_gold(silver.read(), f"{tmp_path}/gold")
+    untouched = stored_files(f"{silver.path}/event_date={APRIL_2}")
+    arguments = (spark, silver.path, gold.path, f"{tmp_path}/quarantine")
+    fail_on_call(monkeypatch, DatedTable, "replace_dates", 2, after_effect=True)
+    with pytest.raises(OSError, match="Simulated"):
+        purge_crawlers(*arguments)
+    for _ in range(2):
+        purged = purge_crawlers(*arguments).select("processing_date", "unique_users", "removed_events")
+        assert rows_of(purged) == [(APRIL_1, 1, 2), (APRIL_2, 1, 0), (APRIL_3, 1, 0)]
+    assert_same_table(silver.read().drop("arrived_at"), silver_of(spark, EVENTS))
+    assert_same_table(silver_table(spark, arguments[-1]).read().drop("arrived_at"), silver_of(spark, crawl))
+    assert stored_files(f"{silver.path}/event_date={APRIL_2}") == untouched
+
+
 def test_reconciliation_finds_stale_and_missing_dates(spark, silver, gold):
     late.merge_late_events(delivery(spark, [event(user_id=5), event("2020-04-09 08:00:00")]), silver.path)
     statuses = late.reconcile_layers(spark, silver.path, gold.path).select("event_date", "status")
