@@ -3,9 +3,10 @@
 Over all words, a text's neighbours share its topic, not its tone. So, as is usual for nearest-neighbour text
 classifiers (Yang and Pedersen, 1997), the vocabulary is first reduced to the terms that depend on the label.
 Their document frequencies are counted over the whole corpus. Neighbours come from a block-max inverted index and
-vote with their squared cosine, and a logistic curve fitted to cross-validated votes turns the vote into a chance.
+vote with their cosine as weight, and a logistic curve fitted to cross-validated votes turns the margin into a chance.
 """
 
+import math
 import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
@@ -15,23 +16,25 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
 from shopmetrics.llm.block_max import BlockMaxIndex, SparseVector
 from shopmetrics.llm.logistic import fit_logistic, sigmoid
-from shopmetrics.llm.tables import identified_texts, spread, store, temporary_store
+from shopmetrics.llm.tables import identified_texts, store, temporary_store
+from shopmetrics.operators.joins import spread
 from shopmetrics.operators.ordering import top_k_per_group
 
 _WORD = re.compile(r"\w+")
-_STEM_LETTERS = 4
 # Texts whose terms agree in this many smallest hashes count as one family.
 _FAMILY_HASHES = 4
 _FOLDS = 5
 # The vocabulary that leaves out this fold, which no example is in, is the one chosen from all examples.
 _NO_FOLD = _FOLDS
-# Every vote includes a clean one of this weight, so that a few distant neighbours cannot carry it.
-_BENEFIT_OF_DOUBT = 0.25
+# A text's ordinary words form one more term, with this IDF, that matches no other text. Without it, a long text
+# with one stray insult would have the same unit vector as a text made of nothing else.
+ORDINARY_IDF = 2.0
 
+_COUNTS = pa.struct({"terms": pa.list_(pa.int32()), "counts": pa.list_(pa.int32()), "others": pa.int64()})
 _NEIGHBOUR = pa.struct({"example_id": pa.int64(), "toxic": pa.int32(), "cosine": pa.float64()})
 _SCORES = pa.schema(
     {"doc_id": pa.int64(), "score": pa.float64(), "neighbours": pa.list_(_NEIGHBOUR), "terms": pa.list_(pa.string())}
@@ -76,22 +79,21 @@ def score_toxicity(
         def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 vectors = voter.vectors(batch)
-                shares, neighbours = zip(*map(voter.vote, vectors), strict=True)
+                margins, neighbours = zip(*map(voter.vote, vectors), strict=True)
                 terms = [[vocabulary[term] for term in terms[np.lexsort((terms, -own))]] for terms, own in vectors]
-                scores = sigmoid(curve[0] + curve[1] * np.array(shares))
+                scores = sigmoid(curve[0] + curve[1] * np.array(margins))
                 yield pa.record_batch([batch["doc_id"], scores, list(neighbours), terms], _SCORES)
 
         return store(spread(counted, "doc_id").mapInArrow(score, from_arrow_schema(_SCORES)))
 
 
 def terms_of(text: str) -> list[str]:
-    """A text's lower-case words, and their stems such as ``idio*``, which also cover unseen inflections."""
-    words = _WORD.findall(text.lower())
-    return words + [f"{word[:_STEM_LETTERS]}*" for word in words if len(word) > _STEM_LETTERS]
+    """A text's words in lower case."""
+    return _WORD.findall(text.lower())
 
 
 class Voter:
-    """Labelled examples (``doc_id``, ``toxic``, ``terms``, ``counts``) under one weighting of the terms."""
+    """Labelled examples (``doc_id``, ``toxic`` and their counted terms) under one weighting of the terms."""
 
     def __init__(self, examples: pa.Table, term_weights: np.ndarray, k: int):
         self._term_weights, self._k = term_weights, k
@@ -99,22 +101,23 @@ class Voter:
         self._index = BlockMaxIndex(self.vectors(examples), len(term_weights))
 
     def vectors(self, rows: pa.Table | pa.RecordBatch) -> list[SparseVector]:
-        """The unit TF-IDF vectors of rows with ``terms`` and ``counts``, with logarithmic term frequency."""
+        """The unit TF-IDF vectors, with logarithmic frequencies, of rows with ``terms``, ``counts`` and ``others``."""
         vectors = []
-        for terms, counts in zip(*(rows[name].to_numpy(False) for name in ("terms", "counts")), strict=True):
+        columns = (rows[name].to_numpy(False) for name in _COUNTS.names)
+        for terms, counts, others in zip(*columns, strict=True):
             weights = (1 + np.log(counts)) * self._term_weights[terms]
+            ordinary = ORDINARY_IDF * (1 + math.log1p(others))
             used = weights > 0
-            vectors.append((terms[used], weights[used] / np.sqrt(weights @ weights)))
+            vectors.append((terms[used], weights[used] / math.sqrt(weights @ weights + ordinary**2)))
         return vectors
 
     def vote(self, vector: SparseVector) -> tuple[float, list[tuple]]:
-        """The toxic share of the distance-weighted vote, and each voter's id, label and cosine."""
+        """The toxic neighbours' cosines less the clean ones', and each neighbour's id, label and cosine."""
         if not len(vector[0]):
             return 0.0, []
         voters, cosines = self._index.nearest(vector, self._k)
-        labels, weights = self._labels[voters], cosines**2
-        share = weights @ labels / (weights.sum() + _BENEFIT_OF_DOUBT)
-        return share, list(zip(self._ids[voters].tolist(), labels.tolist(), cosines.tolist(), strict=True))
+        ids, labels = self._ids[voters], self._labels[voters]
+        return cosines @ (2 * labels - 1), list(zip(ids.tolist(), labels.tolist(), cosines.tolist(), strict=True))
 
 
 def _examples(texts: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
@@ -171,17 +174,19 @@ def _likelihood_ratio(toxic: Column, clean: Column, all_toxic: int, all_clean: i
 
 
 def _count_terms(texts: DataFrame, vocabulary: Sequence[str]) -> DataFrame:
-    """Rows with their ``text`` replaced by the numbers of its vocabulary ``terms`` and their ``counts``."""
+    """Rows with their ``text`` replaced by its vocabulary ``terms``, their ``counts`` and that of all ``others``."""
     numbers = {term: number for number, term in enumerate(vocabulary)}
 
-    @F.arrow_udf("map<int, int>")
+    def count_one(text: str) -> tuple[list[int], list[int], int]:
+        words = terms_of(text)
+        found = Counter(sorted(filter(numbers.__contains__, words)))
+        return [numbers[term] for term in found], list(found.values()), len(words) - found.total()
+
+    @F.arrow_udf(from_arrow_type(_COUNTS))
     def count(column: pa.Array) -> pa.Array:
-        found = (Counter(filter(numbers.__contains__, terms_of(text))) for text in column.to_pylist())
-        pairs = [sorted((numbers[term], times) for term, times in counts.items()) for counts in found]
-        return pa.array(pairs, pa.map_(pa.int32(), pa.int32()))
+        return pa.array(map(count_one, column.to_pylist()), _COUNTS)
 
-    found = texts.withColumn("text", count("text"))
-    return found.withColumns({"terms": F.map_keys("text"), "counts": F.map_values("text")}).drop("text")
+    return texts.withColumn("text", count("text")).select("*", "text.*").drop("text")
 
 
 def _inverse_frequencies(counted: DataFrame, term_count: int) -> np.ndarray:
@@ -198,10 +203,10 @@ def _calibration(examples: pa.Table, weights: np.ndarray, k: int) -> np.ndarray:
     toxic, clean = is_toxic.sum(), (~is_toxic).sum()
     if not toxic:
         return np.array([-np.inf, 0.0])
-    shares = np.zeros(len(examples))
+    margins = np.zeros(len(examples))
     for fold in range(_FOLDS):
         voter = Voter(examples.filter(folds != fold), weights[fold], k)
-        shares[folds == fold] = [voter.vote(vector)[0] for vector in voter.vectors(examples.filter(folds == fold))]
+        margins[folds == fold] = [voter.vote(vector)[0] for vector in voter.vectors(examples.filter(folds == fold))]
     targets = np.where(is_toxic, (toxic + 1) / (toxic + 2), 1 / (clean + 2))
     ones = np.ones(len(examples))
-    return fit_logistic(np.column_stack([ones, shares]), targets, ones, ridge=0.01)
+    return fit_logistic(np.column_stack([ones, margins]), targets, ones, ridge=0.01)
