@@ -8,7 +8,6 @@ A stream's folder holds its ``sightings``, its ``state`` and its ``ledger`` of d
 up only new files. Files that it has read must stay in place, since the locators point into them.
 """
 
-import re
 import string
 import uuid
 from collections.abc import Callable
@@ -19,15 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from shopmetrics.literals import literal_table
-from shopmetrics.llm.tables import (
-    SMALL_BATCHES,
-    broadcast_if_small,
-    identified_texts,
-    store,
-    temporary_folder,
-    text_or_empty,
-)
-from shopmetrics.operators.joins import lookup
+from shopmetrics.llm.tables import SMALL_BATCHES, identified_texts, store, temporary_folder, text_or_empty
+from shopmetrics.operators.joins import broadcast_if_small, lookup
 from shopmetrics.session import isolated_session
 from shopmetrics.sources import files
 
@@ -144,7 +136,7 @@ class DedupStream:
 
     def _fetch(self, locators: DataFrame) -> DataFrame:
         """The normalised ``text`` at each locator. Only files that hold one are opened."""
-        paths = [_glob_of(unquote(row.file)) for row in locators.select("file").distinct().collect()]
+        paths = [files.literal_glob(unquote(row.file)) for row in locators.select("file").distinct().collect()]
         if not paths:
             return locators.withColumn("text", F.lit(""))
         stored = self._spark.read.schema(_TEXTS).parquet(*paths).select(*_locator(), "text")
@@ -153,10 +145,10 @@ class DedupStream:
     def _as_stream_source(self, path: str) -> str:
         """A file stream wants a folder or a glob, so a lone file becomes a glob that matches just that file."""
         if files.is_folder(self._spark, path):
-            return _glob_of(path)
+            return files.literal_glob(path)
         if not files.exists(self._spark, path):
             raise FileNotFoundError(f"There are no documents at {path}.")
-        folder, _, name = _glob_of(files.qualified(self._spark, path)).rpartition("/")
+        folder, _, name = files.literal_glob(files.qualified(self._spark, path)).rpartition("/")
         return f"{folder}/{{{name}}}"
 
 
@@ -183,7 +175,3 @@ def duplicate_groups(documents: DataFrame) -> DataFrame:
 
 def _locator() -> list[Column]:
     return [F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row")]
-
-
-def _glob_of(path: str) -> str:
-    return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path)

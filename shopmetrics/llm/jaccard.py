@@ -21,14 +21,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopmetrics.llm import shingles
-from shopmetrics.llm.tables import broadcast_if_small, identified_texts, store, temporary_store
+from shopmetrics.llm.tables import identified_texts, store, temporary_store
 from shopmetrics.operators.graphs import connected_components
-from shopmetrics.operators.joins import lookup, with_count
+from shopmetrics.operators.joins import broadcast_if_small, lookup, tiled_join, with_count
 
 # The suffix filter cuts the shingle universe into 64 cells per word of the signature.
 _SIGNATURE = [f"suffix_{word}" for word in range(4)]
 _POSTING = ["doc_id", "size", "position", *_SIGNATURE]
-_TILE_SIDE = 512
 # Hub steps stop once the pairs left to look at are at most this many times the postings.
 _PAIRS_PER_POSTING = 8
 
@@ -120,20 +119,9 @@ class _PrefixJoin:
 
     def _remaining_pairs(self, postings: DataFrame, lists: DataFrame) -> DataFrame:
         """The postings outside their list's largest component against the whole list, long lists in tiles."""
-        listed = lookup(postings, lists, ["shingle"])
-        rows, columns = (F.ceil(F.col(count) / _TILE_SIDE) for count in ("outsiders", "members"))
-        posting, tile = F.struct(*_POSTING, "component"), ["shingle", "tile_row", "tile_column"]
-
-        def own(bands: Column) -> Column:
-            return F.pmod(F.xxhash64("doc_id"), bands)
-
-        def every(bands: Column) -> Column:
-            return F.explode(F.sequence(F.lit(0), bands - 1))
-
-        ones = _outsiders(listed).select("shingle", own(rows), every(columns), posting).toDF(*tile, "one")
-        others = listed.select("shingle", every(rows), own(columns), posting).toDF(*tile, "other")
-        # A broadcast would leave all tiles of a list in the task that made them.
-        return _distinct_pairs(ones.join(others.hint("merge"), tile).where(self._passes_filters()))
+        listed = self._keep(lookup(postings, lists, ["shingle"]))
+        matches = tiled_join(_outsiders(listed), listed, ["shingle"], "doc_id")
+        return _distinct_pairs(matches.where(self._passes_filters()))
 
     def _passes_filters(self) -> Column:
         """Whether postings ``one`` and ``other`` allow a link, supposing theirs is the first shingle they share.

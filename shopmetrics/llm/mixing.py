@@ -5,8 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopmetrics.llm.tables import broadcast_if_small, restored, set_aside, spread, store, text_or_empty
-from shopmetrics.operators.joins import attach, lookup
+from shopmetrics.llm.tables import restored, set_aside, store, text_or_empty
+from shopmetrics.operators.joins import attach, broadcast_if_small, lookup, spread
 
 _COPIES_PER_BLOCK = 256
 # Counts further than this many standard deviations from the mean are rarer than a 53-bit draw can tell.

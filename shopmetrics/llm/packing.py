@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopmetrics.llm.bins import best_fit_decreasing, improve_by_swaps
-from shopmetrics.llm.tables import restored, set_aside, spread, store
-from shopmetrics.operators.joins import with_count
+from shopmetrics.llm.tables import restored, set_aside, store
+from shopmetrics.operators.joins import spread, with_count
 
 _COPIES_PER_SALT = 256
 

@@ -101,8 +101,10 @@ def classify_spans(candidates: DataFrame, model: SpanModel, threshold: float = 0
     def rated(span: Column) -> Column:
         return span.withField("probability", model.probability(span["features"])).dropFields("votes", "features")
 
-    spans = F.filter(F.transform("candidates", rated), lambda span: span["is_base"] | (span["probability"] >= threshold))
-    return candidates.select("doc_id", spans.alias("spans"))
+    def stays(span: Column) -> Column:
+        return span["is_base"] | (span["probability"] >= threshold)
+
+    return candidates.select("doc_id", F.filter(F.transform("candidates", rated), stays).alias("spans"))
 
 
 def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -115,8 +117,8 @@ def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     for _ in range(_MAX_EM_STEPS):
         chances = _posterior(votes, reliabilities)
         right = (counts * chances) @ (votes == YES) + (counts * (1 - chances)) @ (votes == NO)
-        previous = reliabilities
-        reliabilities = np.clip((right + _PRIOR_RELIABILITY * _PRIOR_VOTES) / (cast + _PRIOR_VOTES), *_RELIABILITY_RANGE)
+        updated = (right + _PRIOR_RELIABILITY * _PRIOR_VOTES) / (cast + _PRIOR_VOTES)
+        previous, reliabilities = reliabilities, np.clip(updated, *_RELIABILITY_RANGE)
         if np.abs(reliabilities - previous).max() < 1e-9:
             break
     return reliabilities

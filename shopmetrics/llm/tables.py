@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopmetrics.operators.joins import broadcast_if_small
 from shopmetrics.session import temporary_settings
 from shopmetrics.sources.files import OwnedFolders
 from shopmetrics.sources.tables import table_path
@@ -17,7 +18,6 @@ SMALL_BATCHES = {
     "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
     "spark.sql.parquet.columnarReaderBatchSize": "512",
 }
-MAX_BROADCAST_ROWS = 500_000
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -51,23 +51,6 @@ def temporary_store(spark: SparkSession, label: str) -> Iterator[Callable[[DataF
         yield lambda rows: store(rows, f"{folder}/{uuid.uuid4().hex}")
 
 
-def broadcast_if_small(narrow: DataFrame) -> DataFrame:
-    """Mark a stored table of short rows for broadcast if counting shows it small; a larger one is shuffled.
-
-    Spark would measure such a side only after it had begun to shuffle the texts on the other side.
-    """
-    return F.broadcast(narrow) if narrow.count() <= MAX_BROADCAST_ROWS else narrow
-
-
-def spread(rows: DataFrame, *keys: str, groups: int | None = None) -> DataFrame:
-    """Shuffle by keys ahead of work that is heavy for its bytes, which adaptive execution would merge into few tasks.
-
-    ``groups`` is the number of different keys, if it is known; a few keys then get only a few tasks.
-    """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(min(partitions, 4 * groups) if groups else partitions, *keys)
-
-
 def without_documents(documents: DataFrame, rejected: DataFrame) -> DataFrame:
     """The documents whose ``doc_id`` is not among those of ``rejected``."""
     ids = broadcast_if_small(store(rejected.select("doc_id")))

@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from shopmetrics.literals import literal_table
-from shopmetrics.llm.tables import SMALL_BATCHES, broadcast_if_small, spread, store, temporary_store, text_or_empty
-from shopmetrics.operators.joins import lookup
+from shopmetrics.llm.tables import SMALL_BATCHES, store, temporary_store, text_or_empty
+from shopmetrics.operators.joins import broadcast_if_small, lookup, spread
 from shopmetrics.session import temporary_settings
 from shopmetrics.sources import files
 
