@@ -78,7 +78,7 @@ class DedupStream:
             writer.trigger(availableNow=True).start().awaitTermination()
 
         # Hashing is a stream of its own, so that the stateful one reads narrow rows and no text twice.
-        documents = read(self._as_stream_source(source), _TEXTS).where(F.col("doc_id").isNotNull())
+        documents = read(self._as_stream_source(source), _TEXTS)
         hashed = documents.select(self._digest(self._text).alias("digest"), "doc_id", *_locator())
         drain(hashed.writeStream.format("parquet").option("path", f"{self._folder}/sightings"), "hashing")
 
@@ -103,7 +103,7 @@ class DedupStream:
         """Per document so far: ``keep_id`` (the largest id of its text), ``group_size``, ``kept`` and ``digest``."""
         ledger, same_text = self.ledger(), ["first_id", "digest", "colliding_text"]
         groups = ledger.groupBy(*same_text).agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-        kept = F.col("doc_id") == F.col("keep_id")
+        kept = F.col("doc_id").eqNullSafe(F.col("keep_id"))
         return lookup(ledger, groups, same_text).select("doc_id", "keep_id", "group_size", kept.alias("kept"), "digest")
 
     def _record(self, batch: DataFrame, batch_id: int) -> None:
@@ -155,8 +155,8 @@ class DedupStream:
 def duplicate_groups_of_files(spark: SparkSession, source: str) -> DataFrame:
     """:meth:`DedupStream.groups` of a Parquet table, from a stream that is run once and then discarded.
 
-    Texts are equal if they are identical once A to Z are in lower case; a null text is empty. Rows without an
-    id are left out. Repeated rows count in ``group_size`` and share one verdict. Other columns are ignored,
+    Texts are equal if they are identical once A to Z are in lower case; a null text is empty. A null id counts
+    as the smallest. Repeated rows count in ``group_size`` and share one verdict. Other columns are ignored,
     and an empty table gives an empty one.
     """
     with temporary_folder(spark, "dedup") as folder:

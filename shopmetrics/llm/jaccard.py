@@ -38,8 +38,9 @@ def jaccard_components(documents: DataFrame, n: int = 5, threshold: float = 0.8)
     Documents are linked if the Jaccard similarity of their sets of ``n``-word shingles is at least
     ``threshold``, compared in integers. Words lie between ASCII white space and have A to Z lower-cased; fewer
     than ``n`` words are one shingle. A null or blank text has none and is linked to nothing, not even another
-    blank one. Rows without an id are left out, repeated rows are repeated in the result, other columns are
-    ignored, and an empty table gives an empty one. Rows that share an id must share their text.
+    blank one. A row without an id links nothing: it gets the component of a text with the same words, or null.
+    Repeated rows are repeated in the result, other columns are ignored, and an empty table gives an empty one.
+    Rows that share an id must share their text.
     """
     with temporary_store(documents.sparkSession, "jaccard") as keep:
         join = _PrefixJoin(documents, n, threshold, keep)
@@ -71,7 +72,8 @@ class _PrefixJoin:
         self._n, self._threshold, self._keep = n, Fraction(threshold).limit_denominator(1_000_000), keep
         texts = identified_texts(documents)
         self.members = keep(_classes(keep(shingles.set_profiles(texts, n))))
-        private = shingles.private_counts(texts, n, self.members.agg(F.sum("size")).first()[0] or 0)
+        (total_shingles,) = self.members.agg(F.zeroifnull(F.sum("size"))).first()
+        private = shingles.private_counts(texts.where(F.col("doc_id").isNotNull()), n, total_shingles)
         representatives = self.members.where((F.col("doc_id") == F.col("class_id")) & (F.col("size") > 0))
         # Private shingles are the rarest. If they alone fill the prefix, too few others are left for any link.
         shareable = F.col("size") - F.coalesce("private", F.lit(0))

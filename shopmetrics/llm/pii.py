@@ -53,7 +53,7 @@ def find_personal_data(documents: DataFrame, threshold: float = 0.6, max_pattern
     Base spans (see :mod:`shopmetrics.llm.pii_patterns`) always stay. The classifier adds the candidates to which
     it gives at least ``threshold``; the default leaves out those on which the evidence is evenly split. Spans
     are in code points, end exclusive, ordered by kind and then start; those of different kinds may overlap. A
-    null or empty text has none. Rows without an id are left out, repeated rows are repeated in the result,
+    null or empty text has none. Repeated rows and those without an id are searched like any others,
     other columns are ignored, and an empty table gives an empty one.
     """
     candidates = store(label_candidates(documents))

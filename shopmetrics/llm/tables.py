@@ -52,9 +52,9 @@ def temporary_store(spark: SparkSession, label: str) -> Iterator[Callable[[DataF
 
 
 def without_documents(documents: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The documents whose ``doc_id`` is not among those of ``rejected``."""
+    """The documents whose ``doc_id`` is known not to be among those of ``rejected``; a null one is not."""
     ids = broadcast_if_small(store(rejected.select("doc_id")))
-    return documents.join(ids, documents["doc_id"] == ids["doc_id"], "left_anti")
+    return documents.join(ids, documents["doc_id"] == ids["doc_id"], "left_anti").where(F.col("doc_id").isNotNull())
 
 
 def text_or_empty(name: str = "text") -> Column:
@@ -63,9 +63,8 @@ def text_or_empty(name: str = "text") -> Column:
 
 
 def identified_texts(documents: DataFrame) -> DataFrame:
-    """Just ``doc_id`` and ``text``, null texts made empty, of the rows that have an id to report them by."""
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().alias("text"))
-    return texts.where(F.col("doc_id").isNotNull())
+    """Just ``doc_id`` and ``text``, with null texts made empty."""
+    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().alias("text"))
 
 
 def set_aside(rows: DataFrame) -> list[Column]:

@@ -39,8 +39,8 @@ def token_pieces(
 
     A document is its token ids followed by the separator. Only one longer than ``capacity`` is cut, so that all
     pieces but the first are full. The tokenizer is a ``tokenizers`` JSON file; it is read once, where the job is
-    submitted. A null or empty text gives just the separator, rows without an id are left out, repeated rows give
-    repeated pieces, other columns are ignored, and an empty table gives an empty one.
+    submitted. A null or empty text gives just the separator, repeated rows and those without an id are cut like any
+    others, other columns are ignored, and an empty table gives an empty one.
     """
     definition = Path(tokenizer_path or default_tokenizer_path()).read_text(encoding="utf-8")
     separator = np.array(separator_id, ID_TYPE).tobytes()

@@ -62,7 +62,7 @@ def score_toxicity(
     The evidence is the voting ``neighbours`` (``example_id``, ``toxic``, ``cosine``), ties to the smaller id, and
     the text's own vocabulary ``terms``, heaviest first. Given the model, a score depends on the whole text alone.
     A null or empty text scores like any without a vocabulary term, and without a toxic example all scores are 0.
-    Rows without an id are left out, repeated rows are scored each, other columns are ignored, and an empty table
+    Repeated rows and those without an id are scored like any others, other columns are ignored, and an empty table
     gives an empty one.
     """
     texts = identified_texts(documents)

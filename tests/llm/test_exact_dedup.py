@@ -34,8 +34,8 @@ def test_only_the_case_of_ascii_letters_is_ignored(spark):
     texts = ["Café", "CAFé", "CAFÉ", "café ", None, "", long + "a", long + "b", long.upper() + "B"]
     groups = rows_of(duplicate_groups(documents_with_ids(spark, [*enumerate(texts), (2, "CAFÉ"), (None, "Café")])))
     assert [row[:4] for row in groups] == [
-        (0, 1, 2, False),
-        (1, 1, 2, True),
+        (0, 1, 3, False),
+        (1, 1, 3, True),
         *[(2, 2, 2, True)] * 2,
         (3, 3, 1, True),
         (4, 5, 2, False),
@@ -43,6 +43,7 @@ def test_only_the_case_of_ascii_letters_is_ignored(spark):
         (6, 6, 1, True),
         (7, 8, 2, False),
         (8, 8, 2, True),
+        (None, 1, 3, False),
     ]
     assert groups[0][4] == hashlib.sha256("café".encode()).hexdigest()
 

@@ -104,7 +104,7 @@ def test_odd_texts(spark):
     texts = [None, "", " \t\n", "One two", "one\x0bTWO ", "one\xa0two", "É", "é", ten, ten[:-2], long, f"{long} end"]
     found = jaccard_components(documents_with_ids(spark, [*enumerate(texts), (3, texts[3]), (None, ten)]), 3, 0.9)
     expected = all_components(dict(enumerate(texts)), 3, 0.9)
-    assert rows_of(found) == sorted([*expected, expected[3]])
+    assert rows_of(found) == [*sorted([*expected, expected[3]]), (None, 10, 8)]
     assert [component for *_, component in expected] == [0, 1, 2, 3, 3, 5, 6, 7, 8, 8, 10, 10]
 
 

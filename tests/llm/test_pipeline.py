@@ -23,7 +23,8 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark, tmp_path):
     texts = {doc_id: " ".join(random_words(draw, 100) + ["oaf"] * (doc_id >= 100)) for doc_id in range(130)}
     texts |= {200: texts[1].upper(), 201: f"{texts[2]} and more", 202: "you oaf", 203: None, 204: "long " * 50_000}
     rows = [(doc_id, text, draw.choice(["web", "web", None])) for doc_id, text in texts.items()]
-    data_dir = write_corpus(spark, tmp_path, [*rows, rows[3]], [(doc_id, int(doc_id >= 100)) for doc_id in range(130)])
+    labels = [(doc_id, int(doc_id >= 100)) for doc_id in range(130)]
+    data_dir = write_corpus(spark, tmp_path, [*rows, rows[3], (None, "no id", "web")], labels)
 
     docs, kept = read_corpus_table(spark, data_dir, "documents"), {}
     columns = docs.dtypes

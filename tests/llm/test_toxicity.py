@@ -84,7 +84,7 @@ def test_odd_rows_and_labels(spark):
     labels = labels_of(spark, [*enumerate(toxic), (0, 1), (-1, 0), (-2, None), (-3, 7), (None, 1), (9_999, 1)])
     scores = score_toxicity(documents_with_ids(spark, [*odd, *enumerate(texts)]), labels, ToxicitySettings(5, 250))
     found = rows_of(scores.where("doc_id < 0 OR doc_id IS NULL").select("doc_id", F.round("score").alias("verdict")))
-    assert found == [(-4, 1), (-4, 1), (-3, 1), (-2, 0), (-1, 0)]
+    assert found == [(-4, 1), (-4, 1), (-3, 1), (-2, 0), (-1, 0), (None, 1)]
 
 
 @pytest.mark.parametrize(("texts", "labels"), [([], []), (["some text"], []), (["some text"], [(0, 0)])])
