@@ -2,8 +2,8 @@
 
 Toxic documents go first, then exact copies, then near copies; the rest is mixed by source and packed. Every stage
 takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input tables, and all but the last return
-the columns of the documents. Each filter removes only what its operator rejects by id, so null texts and extra
-columns pass through as they are, and an empty table stays empty.
+the columns of the documents. Each filter removes what its operator rejects, and rows without an id, for which it
+cannot vouch. Null texts count as empty, extra columns pass through as they are, and an empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
