@@ -1,12 +1,13 @@
 """Tokenising documents and cutting them into pieces that fit a training sequence."""
 
 import os
-import re
+import string
 from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -18,13 +19,15 @@ ID_TYPE = np.dtype("<u4")
 _PIECES = pa.schema(
     {"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids": pa.binary()}
 )
-# The published split pattern of byte-level BPE, and the bytes that its vocabularies write as themselves.
-_SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The published split pattern of byte-level BPE, less its rule for runs of white space, and the bytes that its
+# vocabularies write as themselves.
+_SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s"""
 _PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 
-_WORD_BREAK = re.compile(r" (?=\w)")
-_SHORT_LATIN = re.compile(r"[\n -ɏ]{1,64}")
-_MAX_CACHED_WORDS = 400_000
+# ASCII letters, and the first UTF-8 bytes of U+00C0 to U+0FFF: none of them can begin white space.
+_STARTS_WORD = np.isin(np.arange(256), [*string.ascii_letters.encode(), *range(0xC3, 0xE1)])
+_LATIN_WORD = r"^ [!-~¡-ɏ]+(\n[!-~¡-ɏ]+)*$"
+_LONGEST_WORD = 64
 
 
 def default_tokenizer_path() -> str:
@@ -49,8 +52,8 @@ def token_pieces(
         encoder = Encoder(definition)
         for batch in batches:
             pieces = []
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True):
-                ids = encoder.encode(text) + separator
+            for doc_id, text_ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"]), strict=True):
+                ids = text_ids.tobytes() + separator
                 for piece, end in enumerate(reversed(range(len(ids) // ID_TYPE.itemsize, 0, -capacity))):
                     start = max(end - capacity, 0)
                     own_ids = ids[start * ID_TYPE.itemsize : end * ID_TYPE.itemsize]
@@ -60,11 +63,11 @@ def token_pieces(
     return identified_texts(documents).mapInArrow(cut, from_arrow_schema(_PIECES))
 
 
-class Encoder(dict):
-    """A tokenizer that gives packed ids and, for plain byte-level BPE, remembers the words it has seen.
+class Encoder:
+    """A tokenizer for batches of texts that, with plain byte-level BPE, encodes each distinct word only once.
 
-    There no token spans the start of a blank-led word, so a text's ids are those of its words in a row. Short
-    Latin words that are new go through ``tiktoken``, which applies the same vocabulary about four times faster.
+    There no token spans the start of a blank-led word, so a text's ids are those of its words in a row. Ordinary
+    Latin words go through ``tiktoken`` in a single call, which applies the same vocabulary several times faster.
     """
 
     def __init__(self, definition: str):
@@ -73,27 +76,31 @@ class Encoder(dict):
         self._tokenizer.no_padding()
         self._special = {token.content: id_ for id_, token in self._tokenizer.get_added_tokens_decoder().items()}
         self._fast = self._as_tiktoken() if self._is_plain_byte_level() else None
+        if self._fast:
+            tokens = self._fast.decode_tokens_bytes(range(self._fast.n_vocab))
+            self._opens_word = np.array([token.startswith(b" ") for token in tokens])
 
-    def encode(self, text: str) -> bytes:
-        """The ids of a text, without any special tokens added."""
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        """The ids of each text, without any special tokens added."""
         if self._fast is None:
-            return self._encode_whole(text)
-        first, *words = _WORD_BREAK.split(text)
-        return self._encode_whole(first) + b"".join(map(self.__getitem__, words))
-
-    def __missing__(self, word: str) -> bytes:
-        if _SHORT_LATIN.fullmatch(word):
-            ids = np.array(self._fast.encode(f" {word}", allowed_special="all"), ID_TYPE).tobytes()
-        else:
-            ids = self._encode_whole(f" {word}")
-        if len(self) >= _MAX_CACHED_WORDS:
-            self.clear()
-        if len(word) <= 32:
-            self[word] = ids
-        return ids
-
-    def _encode_whole(self, text: str) -> bytes:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE).tobytes()
+            return list(map(self._encode_whole, texts.to_pylist()))
+        words, first_words = _split_words(texts)
+        distinct = words.dictionary_encode()
+        encoded = self._encode_words(distinct.dictionary).take(distinct.indices)
+        return np.split(encoded.values.to_numpy(), encoded.offsets.to_numpy()[first_words[1:]])
+
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        is_ordinary = pc.match_substring_regex(words, _LATIN_WORD).to_numpy(False)
+        is_ordinary &= pc.binary_length(words).to_numpy() <= _LONGEST_WORD
+        joined, _ = _end_to_end(words.filter(is_ordinary))
+        ids = self._fast.encode_to_numpy(joined.tobytes().decode(), allowed_special="all")
+        fast = pa.ListArray.from_arrays(np.append(np.flatnonzero(self._opens_word[ids]), len(ids)), ids)
+        others = pa.array(list(map(self._encode_whole, words.filter(~is_ordinary).to_pylist())), fast.type)
+        places = np.where(is_ordinary, np.cumsum(is_ordinary), len(fast) + np.cumsum(~is_ordinary)) - 1
+        return pa.concat_arrays([fast, others]).take(places)
+
+    def _encode_whole(self, text: str) -> np.ndarray:
+        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE)
 
     def _is_plain_byte_level(self) -> bool:
         splitter = self._tokenizer.pre_tokenizer
@@ -108,6 +115,25 @@ class Encoder(dict):
     def _as_tiktoken(self) -> tiktoken.Encoding:
         unprintable = sorted(set(range(256)).difference(_PRINTABLE_BYTES))
         stand_ins = dict(enumerate(unprintable, 256))
-        vocabulary = self._tokenizer.get_vocab().items()
-        ranks = {text.translate(stand_ins).encode("latin-1"): id_ for text, id_ in vocabulary if text not in self._special}
+        ordinary = self._tokenizer.get_vocab().items() - self._special.items()
+        ranks = {text.translate(stand_ins).encode("latin-1"): id_ for text, id_ in ordinary}
         return tiktoken.Encoding("words", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=self._special)
+
+
+def _split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """All texts cut in front of every blank that leads a word, and the number of each text's first part."""
+    utf8, starts = _end_to_end(texts)
+    is_cut = np.zeros(len(utf8) + 1, bool)
+    is_cut[:-2] = (utf8[:-1] == ord(" ")) & _STARTS_WORD[utf8[1:]]
+    is_cut[starts] = True
+    cuts = np.flatnonzero(is_cut)
+    words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(utf8))
+    return words, np.searchsorted(cuts, starts[:-1])
+
+
+def _end_to_end(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The UTF-8 of all texts in a row, without copying, and where each starts and the last one ends."""
+    texts = texts.cast(pa.large_string())
+    _, offsets, data = texts.buffers()
+    bounds = np.frombuffer(offsets, np.int64)[texts.offset :][: len(texts) + 1]
+    return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
