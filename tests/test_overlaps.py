@@ -102,7 +102,7 @@ def test_two_groups_that_hold_the_whole_catalogue_are_linked_as_a_star(crawled):
     [(partial(similar_by_jaccard, threshold=0.5), 5, 0), (partial(nearest_by_cosine, k=10), 2, 10)],
     ids=["five crawlers", "two resellers"],
 )
-def test_twice_the_catalogue_is_twice_the_work(spark, monkeypatch, search, everywhere, rows_per_item):
+def test_twice_the_catalogue_is_twice_the_work(spark, large_cluster, monkeypatch, search, everywhere, rows_per_item):
     def work_for(items):
         groups = [*map(F.lit, range(-everywhere, 0)), *(F.col("id") * 5 + own for own in range(5))]
         rows = checkpoint(spark.range(items).select("id", F.explode(F.array(*groups))).toDF("item", "group"))
