@@ -80,7 +80,8 @@ class _PrefixJoin:
         contenders = representatives.join(private, "doc_id", "left").where(self._reaches(shareable, F.col("size")))
         wanted = texts.join(broadcast_if_small(keep(contenders.select("doc_id"))), "doc_id", "left_semi")
         self._texts = keep(wanted.dropDuplicates())
-        self._postings = keep(_prefix_postings(self._texts, n, self._threshold))
+        postings = keep(_prefix_postings(self._texts, n, self._threshold))
+        self._postings = keep(_with_enough_slack(postings, self._threshold))
 
     def links(self) -> DataFrame:
         """All links between representatives."""
@@ -103,7 +104,7 @@ class _PrefixJoin:
             components = connected_components(found)
             postings = self._keep(_labelled(self._postings, components))
             lists = self._keep(_open_lists(postings))
-            open_pairs = lists.agg(F.sum(F.col("outsiders").cast("double") * F.col("members"))).first()[0] or 0
+            (open_pairs,) = lists.agg(F.zeroifnull(F.sum("pairs"))).first()
             if open_pairs <= affordable or open_pairs > 0.75 * previous_pairs:
                 break
             hubs_from, previous_pairs = _outsiders(lookup(postings, lists, ["shingle"])), open_pairs
@@ -120,9 +121,14 @@ class _PrefixJoin:
         return _distinct_pairs(lookup(others, hubs, ["shingle"]).where(self._passes_filters()))
 
     def _remaining_pairs(self, postings: DataFrame, lists: DataFrame) -> DataFrame:
-        """The postings outside their list's largest component against the whole list, long lists in tiles."""
+        """The postings outside their list's largest component against that list, long lists in tiles.
+
+        A posting that is short of slack meets only those that have some to spare.
+        """
         listed = self._keep(lookup(postings, lists, ["shingle"]))
-        matches = tiled_join(_outsiders(listed), listed, ["shingle"], "doc_id")
+        ones = _outsiders(listed).withColumn("is_short", F.col("slack") < 0)
+        others = listed.withColumn("is_short", F.explode(F.lit([False, True]))).where("slack >= 0 OR NOT is_short")
+        matches = tiled_join(ones, others, ["shingle", "is_short"], "doc_id")
         return _distinct_pairs(matches.where(self._passes_filters()))
 
     def _passes_filters(self) -> Column:
@@ -204,20 +210,40 @@ def _prefix(doc_id: int, size: int, shared: np.ndarray, threshold: Fraction) ->
     return np.vstack([shared[:count], np.full(count, doc_id), np.full(count, size), positions, suffixes])
 
 
+def _with_enough_slack(postings: DataFrame, threshold: Fraction) -> DataFrame:
+    """Postings with their ``slack``, without those that even the best partner on their list could not make up for.
+
+    Linked sets may differ only in a share of their summed sizes, and all that comes before their first common
+    shingle is such a difference. Slack is what a set has left of its own allowance there, and two postings need a
+    sum of at least zero. So texts that share a long passage, but too little else, never meet.
+    """
+    allowance, cost = threshold.denominator - threshold.numerator, threshold.denominator + threshold.numerator
+    postings = postings.withColumn("slack", allowance * F.col("size") - cost * F.col("position"))
+    best = postings.groupBy("shingle").agg(F.max("slack").alias("best"))
+    return lookup(postings, best, ["shingle"]).where(F.col("slack") + F.col("best") >= 0).drop("best")
+
+
 def _labelled(postings: DataFrame, components: DataFrame) -> DataFrame:
     labelled = postings.join(components.toDF("doc_id", "component"), "doc_id", "left")
     return labelled.withColumn("component", F.coalesce("component", "doc_id"))
 
 
 def _open_lists(postings: DataFrame) -> DataFrame:
-    """The shingles whose ``members`` lie in several components, with the ``largest`` one and its ``outsiders``."""
-    parts = postings.groupBy("shingle", "component").count()
-    lists = parts.groupBy("shingle").agg(
-        F.max_by("component", F.struct("count", "component")).alias("largest"),
-        F.sum("count").alias("members"),
-        (F.sum("count") - F.max("count")).alias("outsiders"),
+    """The shingles that may still link components, with the ``largest`` of those and the ``pairs`` left to look at."""
+    members, spare = F.col("members").cast("double"), F.col("spare")
+    parts = postings.groupBy("shingle", "component").agg(
+        F.count("*").alias("members"), F.count_if(F.col("slack") >= 0).alias("spare")
     )
-    return lists.where(F.col("outsiders") > 0)
+
+    def of_largest(column: Column) -> Column:
+        return F.max_by(column, F.struct("members", "component"))
+
+    def outside(count: Column) -> Column:
+        return F.sum(count) - of_largest(count)
+
+    pairs = outside(spare) * F.sum(members) + outside(members - spare) * F.sum(spare)
+    lists = parts.groupBy("shingle").agg(of_largest(F.col("component")).alias("largest"), pairs.alias("pairs"))
+    return lists.where(F.col("pairs") > 0)
 
 
 def _outsiders(listed: DataFrame) -> DataFrame:

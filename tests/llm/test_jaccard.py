@@ -11,7 +11,7 @@ from shopmetrics.llm import jaccard, queries, shingles
 from shopmetrics.llm.jaccard import jaccard_components, jaccard_links
 from shopmetrics.llm.tables import identified_texts
 from tests.llm.corpus import documents, documents_with_ids, random_words, run_corpus_sql
-from tests.support import rows_of
+from tests.support import fail_on_call, rows_of
 
 
 def shingle_set(text, n):
@@ -98,6 +98,16 @@ def test_large_groups_of_copies_and_near_copies_are_not_paired_up(spark, verifie
     assert len(verified_pairs) < 10 * len(near)
 
 
+def test_texts_that_fall_just_short_of_each_other_are_never_matched(spark, monkeypatch, verified_pairs):
+    draw = random.Random(0)
+    template = random_words(draw, 186)
+    texts = [" ".join(template + random_words(draw, own)) for own in [9] * 300 + [16] * 700]
+    joins = fail_on_call(monkeypatch, jaccard, "tiled_join")
+    found = jaccard_components(documents(spark, texts), n=3, threshold=0.9)
+    assert [component for *_, component in rows_of(found)] == [0] * 300 + list(range(300, 1_000))
+    assert not joins and len(verified_pairs) < 600
+
+
 def test_odd_texts(spark):
     long = " ".join(f"w{number}" for number in range(60_000))
     ten = "a b c d e f g h i j k l"
