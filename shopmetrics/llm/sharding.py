@@ -63,12 +63,13 @@ def _number_rows(rows: DataFrame, key: str) -> tuple[DataFrame, int]:
     """Each row, set aside, with its ``number`` from 0, and the row count.
 
     Sorted ranges number their own rows. They are stored, because their cuts are sampled and a task that is
-    run again must not see different ones. The last sort key lets a much-repeated row span several ranges.
+    run again must not see different ones. The last sort key lets a much-repeated row span several ranges, and
+    unlike a running number it is the same when a task meets its rows in another order.
     """
     order = {
         "key": F.col(key),
         "content": F.xxhash64(F.struct("*").cast("string")),
-        "copy": F.monotonically_increasing_id(),
+        "origin": F.spark_partition_id(),
     }
     keyed = rows.select(*set_aside(rows), *[column.alias(name) for name, column in order.items()])
     ranged = keyed.repartitionByRange(*order).sortWithinPartitions(*order)
