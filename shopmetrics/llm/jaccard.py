@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopmetrics.llm import shingles
+from shopmetrics.llm.shingles import private_counts, set_profiles, shingle_hashes, shingle_set, utf8_of, words_of
 from shopmetrics.llm.tables import identified_texts, store, temporary_store
 from shopmetrics.operators.graphs import connected_components
 from shopmetrics.operators.joins import broadcast_if_small, lookup, tiled_join, with_count
@@ -71,9 +71,9 @@ class _PrefixJoin:
             raise ValueError(f"Need n >= 1 and a threshold above 0 and at most 1, got {n} and {threshold}.")
         self._n, self._threshold, self._keep = n, Fraction(threshold).limit_denominator(1_000_000), keep
         texts = identified_texts(documents)
-        self.members = keep(_classes(keep(shingles.set_profiles(texts, n))))
+        self.members = keep(_classes(keep(set_profiles(texts, n))))
         (total_shingles,) = self.members.agg(F.zeroifnull(F.sum("size"))).first()
-        private = shingles.private_counts(texts.where(F.col("doc_id").isNotNull()), n, total_shingles)
+        private = private_counts(texts.where(F.col("doc_id").isNotNull()), n, total_shingles)
         representatives = self.members.where((F.col("doc_id") == F.col("class_id")) & (F.col("size") > 0))
         # Private shingles are the rarest. If they alone fill the prefix, too few others are left for any link.
         shareable = F.col("size") - F.coalesce("private", F.lit(0))
@@ -154,8 +154,8 @@ class _PrefixJoin:
         def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 intersections, unions = [], []
-                for texts in zip(shingles.utf8_of(batch["text"]), shingles.utf8_of(batch["other_text"]), strict=True):
-                    one, other = (shingles.shingle_set(shingles.words_of(text), n) for text in texts)
+                for texts in zip(utf8_of(batch["text"]), utf8_of(batch["other_text"]), strict=True):
+                    one, other = (shingle_set(words_of(text), n) for text in texts)
                     intersections.append(len(one & other))
                     unions.append(len(one) + len(other) - intersections[-1])
                 ids = {name: batch[name] for name in ("doc_id", "other_id")}
@@ -181,7 +181,7 @@ def _prefix_postings(texts: DataFrame, n: int, threshold: Fraction) -> DataFrame
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hashes = [shingles.shingle_hashes(text, n) for text in shingles.utf8_of(batch["text"])]
+            hashes = [shingle_hashes(text, n) for text in utf8_of(batch["text"])]
             yield pa.record_batch({"doc_id": batch["doc_id"], "hashes": hashes})
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
