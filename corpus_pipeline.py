@@ -6,12 +6,16 @@ the columns of the documents. Each filter removes what its operator rejects, and
 cannot vouch. Null texts count as empty, extra columns pass through as they are, and an empty table stays empty.
 """
 
+import argparse
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopmetrics.llm import exact_dedup, jaccard, mixing
+from shopmetrics.llm import exact_dedup, jaccard, mixing, packing, tokens
 from shopmetrics.llm.queries import packing_layout, toxicity_verdicts
 from shopmetrics.llm.tables import read_corpus_table, restored, set_aside, store, without_documents
+from shopmetrics.session import build_session
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,8 +62,27 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table. Each result is written as Parquet and read by the next stage."""
+    """Apply all stages to the ``documents`` table, and return where each piece lies in the sequences."""
+    return _apply(STAGES, spark, sf_dir)
+
+
+def training_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """As :func:`run`, but with the token ids carried through the packing and joined into their sequences."""
+    mixture = _apply(STAGES[:-1], spark, sf_dir)
+    return packing.assemble_sequences(packing.pack_pieces(tokens.token_pieces(mixture)))
+
+
+def _apply(stages: Sequence[tuple[str, Callable[..., DataFrame]]], spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each stage's result is written as Parquet and read by the next."""
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
+    for _, stage in stages:
         docs = store(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("tables", help="folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the sequences")
+    options = parser.parse_args()
+    training_sequences(build_session("corpus pipeline"), options.tables).write.parquet(options.output)
