@@ -2,6 +2,7 @@
 
 import json
 import logging
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shopmetrics.operators.anomalies import suspected_crawlers
 from shopmetrics.operators.gold import GOLD_KEYS, daily_product_metrics, events_per_gold_key
 from shopmetrics.operators.joins import broadcast_if_small, lookup
-from shopmetrics.schemas import SILVER
+from shopmetrics.schemas import TRACED_SILVER
 from shopmetrics.sources import files
 from shopmetrics.sources.parquet import DatedTable, distinct_dates, gold_table, parquet_scan, silver_table
 from shopmetrics.workspace import checkpoint, scratch_folder
@@ -24,9 +25,10 @@ def purge_crawlers(spark: SparkSession, silver_path: str, gold_path: str, quaran
     content is staged first, and a plan that points to it is recorded in the quarantine's folder. A run that finds an
     unfinished plan carries it out before looking again; nothing else may write those dates until then.
     """
-    silver, gold = silver_table(spark, silver_path).require(), gold_table(spark, gold_path).require()
     files.refuse_to_replace_input(spark, silver_path, quarantine_path)
-    quarantine, plan = silver_table(spark, quarantine_path), f"{quarantine_path}/_plans/unfinished.json"
+    silver = replace(silver_table(spark, silver_path).require(), schema=TRACED_SILVER)
+    gold, quarantine = gold_table(spark, gold_path).require(), replace(silver, path=quarantine_path)
+    plan = f"{quarantine_path}/_plans/unfinished.json"
     if files.exists(spark, plan):
         _carry_out(plan, silver, gold, quarantine)
 
@@ -47,8 +49,8 @@ def _carry_out(plan_path: str, silver: DatedTable, gold: DatedTable, quarantine:
     spark = silver.spark
     plan = json.loads(files.read_marker(spark, plan_path))
     staged, dates = plan["staged"], [date.fromisoformat(text) for text in plan["dates"]]
-    remaining = parquet_scan(spark, f"{staged}/silver", SILVER)
-    quarantine.replace_dates(parquet_scan(spark, f"{staged}/quarantine", SILVER), dates)
+    remaining = parquet_scan(spark, f"{staged}/silver", TRACED_SILVER)
+    quarantine.replace_dates(parquet_scan(spark, f"{staged}/quarantine", TRACED_SILVER), dates)
     silver.replace_dates(remaining, dates)
     gold.replace_dates(daily_product_metrics(remaining), dates)
     files.rename(spark, plan_path, f"{quarantine.path}/_plans/{staged.rpartition('/')[2]}.json")

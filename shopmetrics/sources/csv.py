@@ -151,7 +151,8 @@ def _file_name(spark: SparkSession, path: str) -> Column:
     depth = len(files.qualified(spark, path).split("/"))
     position = depth + 1 if files.is_folder(spark, path) else depth
     encoded = F.substring_index(F.substring_index("_metadata.file_path", "/", position), "/", -1)
-    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B"))).alias("file_name")
+    decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+    return F.when(encoded.contains("%"), decoded).otherwise(encoded).alias("file_name")
 
 
 def _with_split(rows: DataFrame) -> DataFrame:
