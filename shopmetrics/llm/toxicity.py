@@ -51,6 +51,9 @@ class ToxicitySettings:
     max_terms: int = 2_000
     #: The least likelihood-ratio statistic of a term against the label; this one is p = 0.0001.
     min_evidence: float = 15.14
+    #: How many times commoner a term must be under one label than under the other. With many examples, a common
+    #: word that says next to nothing can pass the test above, and would put every example on every search's path.
+    min_ratio: float = 3.0
 
 
 def score_toxicity(
@@ -135,7 +138,7 @@ def _examples(texts: DataFrame, labels: DataFrame, max_examples: int) -> DataFra
 
     family = F.xxhash64(F.slice(F.sort_array(F.transform("words", lambda word: F.xxhash64(word))), 1, _FAMILY_HASHES))
     labelled = texts.join(F.broadcast(sample), "doc_id").withColumn("words", distinct_terms("text"))
-    firsts = top_k_per_group(labelled.withColumn("family", family), 1, ["family", "toxic"], ["doc_id", "text"])
+    firsts = top_k_per_group(labelled.withColumn("family", family), 1, ["family"], ["doc_id", "text"])
     return firsts.select("doc_id", "toxic", F.pmod("family", F.lit(_FOLDS)).alias("fold"), "text", "words")
 
 
@@ -148,11 +151,14 @@ def _vocabularies(examples: DataFrame, settings: ToxicitySettings) -> tuple[list
     ]
     totals = examples.agg(*counts).first()
     terms = examples.select("fold", "toxic", F.explode("words").alias("term")).groupBy("term").agg(*counts)
-    evidence = [
-        _likelihood_ratio(F.col("toxic")[fold], F.col("clean")[fold], totals.toxic[fold], totals.clean[fold])
-        for fold in folds
-    ]
-    rated = terms.select("term", F.posexplode(F.array(*evidence)).alias("fold", "evidence"))
+
+    def evidence(fold: int) -> Column:
+        toxic, clean = F.col("toxic")[fold], F.col("clean")[fold]
+        rates = toxic * totals.clean[fold], clean * totals.toxic[fold]
+        is_lopsided = F.greatest(*rates) >= settings.min_ratio * F.least(*rates)
+        return F.when(is_lopsided, _likelihood_ratio(toxic, clean, totals.toxic[fold], totals.clean[fold]))
+
+    rated = terms.select("term", F.posexplode(F.array(*map(evidence, folds))).alias("fold", "evidence"))
     telling = rated.where(F.col("evidence") >= settings.min_evidence)
     best = top_k_per_group(telling, settings.max_terms, ["fold"], [F.desc("evidence"), "term"])
     selected = {(row.fold, row.term) for row in best.collect()}
