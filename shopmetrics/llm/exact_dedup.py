@@ -140,7 +140,10 @@ class DedupStream:
         if not paths:
             return locators.withColumn("text", F.lit(""))
         stored = self._spark.read.schema(_TEXTS).parquet(*paths).select(*_locator(), "text")
-        return stored.join(broadcast_if_small(locators), ["file", "row"], "left_semi").withColumn("text", self._text)
+        # A hash is far shorter than a path. A row that it lets through by chance is never asked for.
+        marks = broadcast_if_small(locators.select(F.xxhash64("file", "row").alias("mark")))
+        fetched = stored.join(marks, F.xxhash64("file", "row") == F.col("mark"), "left_semi")
+        return fetched.withColumn("text", self._text)
 
     def _as_stream_source(self, path: str) -> str:
         """A file stream wants a folder or a glob, so a lone file becomes a glob that matches just that file."""
