@@ -30,6 +30,8 @@ from shopmetrics.workspace import checkpoint
 LanguageModel = Callable[[str], str]
 
 _NOTHING_FOUND = "Nothing in the metrics matches that."
+# Nouns in which the name of a figure commonly ends.
+_MEASURES = ("average", "count", "gain", "price", "rank", "rate", "result", "revenue", "share", "total")
 _SQL_PROMPT = """Write one read-only Spark SQL query that answers the question. Reply with the SQL alone.
 The only table is {table} ({columns}).
 It has one row per date, product, category and brand; unique_users cannot be added up across rows.
@@ -112,7 +114,7 @@ def _as_sentences(result: DataFrame) -> DataFrame:
     for name, field in zip(result.columns, columns.schema, strict=True):
         label = name.lower().replace("_", " ") if re.fullmatch(r"\w{3,}", name) else "result"
         if isinstance(field.dataType, NumericType) and not re.search(r"(\b|_)id$", name, re.IGNORECASE):
-            findings.append(F.concat(F.lit(f"the {label} {'are' if label.endswith('s') else 'is'} "), _amount(field)))
+            findings.append(F.concat(F.lit(_lead_in(label)), _amount(field)))
         else:
             label = label.removesuffix(" id").removeprefix("processing ")
             named = F.concat(F.lit(f"{label} "), F.col(field.name).cast("string"))
@@ -126,6 +128,13 @@ def _as_sentences(result: DataFrame) -> DataFrame:
     return columns.select(F.concat(words, F.lit(".")))
 
 
+def _lead_in(label: str) -> str:
+    """The words before a number. A label that may not be a noun, such as "so far", only qualifies it."""
+    if label.endswith("s"):
+        return f"the {label} are "
+    return f"the {label} is " if label.endswith(_MEASURES) else f"the result ({label}) is "
+
+
 def _amount(field: StructField) -> Column:
     """A number with thousands separators; a fraction to two decimals, or to four digits if it is below 1."""
     number = F.col(field.name)

@@ -130,7 +130,7 @@ def test_no_statements_give_no_rows(spark, empty_dir, query):
 
 def test_logged_questions_are_answered_in_prose_with_every_row(spark, tmp_path):
     statements = logged(
-        "SELECT sum(total_revenue) AS revenue, count(*) AS entries, 1 / 3 FROM daily_product_metrics",
+        "SELECT sum(total_revenue) AS revenue, count(*) AS entries, 1 / 3 AS so_far FROM daily_product_metrics",
         "SELECT product_id, brand, total_revenue FROM daily_product_metrics WHERE total_purchases > 0 ORDER BY 1",
         "SELECT brand FROM daily_product_metrics WHERE false",
         "DELETE FROM daily_product_metrics",
@@ -139,7 +139,7 @@ def test_logged_questions_are_answered_in_prose_with_every_row(spark, tmp_path):
     )
     data_dir = write_tables(tmp_path, shop_events=EVENTS, chat_statements=statements)
     assert rows_of(questions.chat_answer(spark, data_dir).drop("question")) == [
-        (1, "ok", 1, 1, "The revenue is 1,234.50, the entries are 3 and the result is 0.3333."),
+        (1, "ok", 1, 1, "The revenue is 1,234.50, the entries are 3 and the result (so far) is 0.3333."),
         (2, "ok", 1, 2, "For product 1 and brand acme, the total revenue is 1,234.50."),
         (2, "ok", 2, 2, "For product 3 and an unknown brand, the total revenue is unknown."),
         (3, "ok", 1, 1, "Nothing in the metrics matches that."),
