@@ -32,7 +32,7 @@ _STREAM_SETTINGS = {
     f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     # All of an executor's stores share one memory budget, and none reserves disk ahead of need.
     f"{_STATE_STORE}.rocksdb.boundedMemoryUsage": "true",
-    f"{_STATE_STORE}.rocksdb.maxMemoryUsageMB": "128",
+    f"{_STATE_STORE}.rocksdb.maxMemoryUsageMB": "64",
     f"{_STATE_STORE}.rocksdb.allowFAllocate": "false",
     f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
     f"{_STATE_STORE}.unloadOnCommit": "true",

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from shopmetrics.operators.joins import spread
 
 # A census task holds one bucket: about this many shingles, at 13 bytes each.
-_BUCKET_SHINGLES = 2_000_000
+_BUCKET_SHINGLES = 1_000_000
 _CLAIMS = "bucket int, keys array<int>, owners array<long>, shared array<boolean>"
 _TALLIES = "bucket int, owners array<long>, counts array<int>"
 

@@ -15,8 +15,8 @@ from shopmetrics.workspace import scratch_folder
 
 # Spark's default batches are sized for short rows; with whole documents they take hundreds of megabytes.
 SMALL_BATCHES = {
-    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
-    "spark.sql.parquet.columnarReaderBatchSize": "512",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
 }
 
 
@@ -30,7 +30,7 @@ def store(rows: DataFrame, path: str | None = None) -> DataFrame:
     spark = rows.sparkSession
     path = path or scratch_folder(spark, "corpus")
     with temporary_settings(spark, SMALL_BATCHES):
-        rows.write.option("parquet.block.size", 32 << 20).parquet(path)
+        rows.write.option("parquet.block.size", 16 << 20).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -59,6 +59,10 @@ def token_pieces(
                     own_ids = ids[start * ID_TYPE.itemsize : end * ID_TYPE.itemsize]
                     pieces.append(dict(zip(_PIECES.names, (doc_id, piece, start, end - start, own_ids), strict=True)))
             yield pa.RecordBatch.from_pylist(pieces, _PIECES)
+        # The Python worker lives on for other jobs, and would keep the memory of both vocabularies.
+        del encoder
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
 
     return identified_texts(documents).mapInArrow(cut, from_arrow_schema(_PIECES))
 

@@ -9,11 +9,12 @@ vote with their cosine as weight, and a logistic curve fitted to cross-validated
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
@@ -71,10 +72,10 @@ def score_toxicity(
     texts = identified_texts(documents)
     with temporary_store(documents.sparkSession, "toxicity") as keep:
         examples = keep(_examples(texts, labels, settings.max_examples))
-        vocabulary, chosen = _vocabularies(examples, settings)
+        vocabulary, chosen = _vocabularies(examples, settings, keep)
         counted = keep(_count_terms(texts, vocabulary))
         weights = chosen * _inverse_frequencies(counted, len(vocabulary))
-        training = _count_terms(examples.select("doc_id", "toxic", "fold", "text"), vocabulary).toArrow()
+        training = keep(_count_terms(examples, vocabulary)).toArrow()
         training = training.sort_by([("doc_id", "ascending"), ("fold", "ascending")])
         curve = _calibration(training, weights, settings.neighbours)
         voter = Voter(training, weights[_NO_FOLD], settings.neighbours)
@@ -124,7 +125,7 @@ class Voter:
 
 
 def _examples(texts: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
-    """The sampled labelled texts with their ``fold`` and distinct ``words``, one for each family of near copies.
+    """The sampled labelled texts with their ``fold``, one for each family of near copies.
 
     Copies of a toxic text would otherwise make all of its words look toxic, and vouch for each other across folds.
     """
@@ -132,17 +133,19 @@ def _examples(texts: DataFrame, labels: DataFrame, max_examples: int) -> DataFra
     known = known.groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic")).join(texts, "doc_id", "left_semi")
     sample = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
 
-    @F.arrow_udf("array<string>")
-    def distinct_terms(column: pa.Array) -> pa.Array:
-        return pa.array([list(set(terms_of(text))) for text in column.to_pylist()], pa.list_(pa.string()))
+    @F.arrow_udf("long")
+    def family(column: pa.Array) -> pa.Array:
+        hashes = (map(xxhash.xxh32_intdigest, map(str.encode, set(terms_of(text)))) for text in column.to_pylist())
+        return pa.array([hash(tuple(sorted(own)[:_FAMILY_HASHES])) for own in hashes], pa.int64())
 
-    family = F.xxhash64(F.slice(F.sort_array(F.transform("words", lambda word: F.xxhash64(word))), 1, _FAMILY_HASHES))
-    labelled = texts.join(F.broadcast(sample), "doc_id").withColumn("words", distinct_terms("text"))
-    firsts = top_k_per_group(labelled.withColumn("family", family), 1, ["family"], ["doc_id", "text"])
-    return firsts.select("doc_id", "toxic", F.pmod("family", F.lit(_FOLDS)).alias("fold"), "text", "words")
+    labelled = texts.join(F.broadcast(sample), "doc_id").withColumn("family", family("text"))
+    firsts = top_k_per_group(labelled, 1, ["family"], ["doc_id", "text"])
+    return firsts.select("doc_id", "toxic", F.pmod("family", F.lit(_FOLDS)).alias("fold"), "text")
 
 
-def _vocabularies(examples: DataFrame, settings: ToxicitySettings) -> tuple[list[str], np.ndarray]:
+def _vocabularies(
+    examples: DataFrame, settings: ToxicitySettings, keep: Callable[[DataFrame], DataFrame]
+) -> tuple[list[str], np.ndarray]:
     """All selected terms, and a row per left-out fold that marks the terms selected without it."""
     folds = range(_FOLDS + 1)
     counts = [
@@ -150,7 +153,13 @@ def _vocabularies(examples: DataFrame, settings: ToxicitySettings) -> tuple[list
         for name, label in (("toxic", 1), ("clean", 0))
     ]
     totals = examples.agg(*counts).first()
-    terms = examples.select("fold", "toxic", F.explode("words").alias("term")).groupBy("term").agg(*counts)
+
+    @F.arrow_udf("array<string>")
+    def distinct_terms(column: pa.Array) -> pa.Array:
+        return pa.array([list(set(terms_of(text))) for text in column.to_pylist()], pa.list_(pa.string()))
+
+    occurrences = examples.select("fold", "toxic", F.explode(distinct_terms("text")).alias("term"))
+    terms = keep(occurrences.groupBy("term").agg(*counts))
 
     def evidence(fold: int) -> Column:
         toxic, clean = F.col("toxic")[fold], F.col("clean")[fold]
