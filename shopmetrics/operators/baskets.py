@@ -1,13 +1,12 @@
 """Products that go together: in one session's basket, or with the same people."""
 
 import math
+from functools import reduce
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopmetrics.functions.events import PURCHASE, is_type
-from shopmetrics.literals import literal_table
 from shopmetrics.operators.cleaning import drop_missing_keys
 from shopmetrics.operators.graphs import connected_components
 from shopmetrics.operators.joins import lookup, with_count
@@ -39,10 +38,9 @@ def basket_pair_rules(silver: DataFrame) -> DataFrame:
 def frequent_baskets(silver: DataFrame, min_baskets: int = 3, one_in: int = 10_000) -> DataFrame:
     """All sets of two or more products found in ``min_baskets`` baskets and in one of ``one_in``.
 
-    FP-growth is not given whole baskets, which can be as long as the catalogue. A frequent set is its
-    rarest product plus products that form a frequent pair with that one. So a transaction here is one
-    product's frequent pairs with commoner products in one basket, and each set of pairs that
-    FP-growth finds stands for exactly one set of products.
+    Sets grow by one product per pass, from their rarest product to their commonest, so each is reached in one way.
+    Only a frequent set grows, only in the baskets that hold it, and only by a product that forms a frequent pair
+    with its last one. So a basket as long as the catalogue is never expanded, and nothing is collected.
     """
     if min_baskets < 2:
         raise ValueError(f"A frequent set needs at least two baskets, got {min_baskets}.")
@@ -54,21 +52,22 @@ def frequent_baskets(silver: DataFrame, min_baskets: int = 3, one_in: int = 10_0
     pairs = both_directions(repeated_pairs(common).where(F.col("shared") >= needed)).where(is_rarer)
     possible = lookup(common, pairs.select("item", "other_item"), ["item"])
     present = lookup(possible, common.withColumnRenamed("item", "other_item"), ["group", "other_item"])
-    transactions = checkpoint(
-        present.groupBy("group", "item").agg(F.collect_list(F.concat_ws(",", "item", "other_item")).alias("items"))
-    )
-    count = transactions.count()
-    if not count:
-        return literal_table(silver.sparkSession, [], "products string, n_products int, baskets bigint, support double")
+    steps = checkpoint(present)
+
+    def frequent_with_next(occurrences: DataFrame) -> DataFrame:
+        item = F.col("other_item")
+        grown = occurrences.select("group", item.alias("item"), F.array_append("products", item).alias("products"))
+        return checkpoint(with_count(grown, ["products"], "baskets").where(F.col("baskets") >= needed))
 
-    miners = int(silver.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    found = FPGrowth(minSupport=(needed - 0.5) / count, numPartitions=miners).fit(transactions).freqItemsets
-    products = F.array_sort(F.array_distinct(F.split(F.array_join("items", ","), ",").cast("array<bigint>")))
+    levels = [frequent_with_next(steps.withColumn("products", F.array("item")))]
+    while not levels[-1].isEmpty():
+        levels.append(frequent_with_next(lookup(levels[-1], steps, ["group", "item"])))
+    found = reduce(DataFrame.union, levels).select("products", "baskets").distinct()
     return found.select(
-        F.array_join(products.cast("array<string>"), ",").alias("products"),
-        (F.size("items") + 1).alias("n_products"),
-        F.col("freq").alias("baskets"),
-        (F.col("freq") / total).alias("support"),
+        F.array_join(F.array_sort("products").cast("array<string>"), ",").alias("products"),
+        F.size("products").alias("n_products"),
+        "baskets",
+        (F.col("baskets") / total).alias("support"),
     )
 
 

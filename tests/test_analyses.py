@@ -1,6 +1,9 @@
 """Edge cases of the analyses, worked out by hand."""
 
+import random
+from collections import Counter
 from datetime import date, datetime, timedelta
+from itertools import combinations
 
 import pytest
 
@@ -87,3 +90,12 @@ def test_every_subset_of_a_frequent_basket_is_frequent(spark):
     found = rows_of(frequent_baskets(silver_of(spark, sales)))
     assert [row[:3] for row in found] == [("10,30", 2, 3), ("2,10", 2, 4), ("2,10,30", 3, 3), ("2,30", 2, 3)]
     assert found[1][3] == pytest.approx(4 / 7)
+
+
+def test_frequent_sets_are_those_of_counting_every_subset(spark, large_cluster):
+    draw = random.Random(0)
+    baskets = [sorted({1, *draw.sample(range(-2, 10), draw.randrange(8))}) for _ in range(60)]
+    sales = [sale(product_id=product, user_session=f"s{n}") for n, basket in enumerate(baskets) for product in basket]
+    counts = Counter(subset for basket in baskets for size in range(2, 9) for subset in combinations(basket, size))
+    expected = [(",".join(map(str, subset)), len(subset), count) for subset, count in counts.items() if count >= 3]
+    assert rows_of(frequent_baskets(silver_of(spark, sales)).drop("support")) == sorted(expected)
