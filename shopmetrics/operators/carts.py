@@ -1,6 +1,6 @@
 """Carts that no purchase follows within a day."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopmetrics.functions.events import CART, PURCHASE, finite_price, is_type
@@ -18,25 +18,28 @@ def carts_without_purchase(silver: DataFrame) -> DataFrame:
     """Each cart without a purchase of its product by its user in the 24 hours from ``carted_at``.
 
     Those hours lie within two dates, so only two purchases can decide: the last one on the cart's
-    date and the first one on the next. That replaces a range join by one row per user, product and date.
+    date and the first one on the next. That replaces a range join by one more row per user, product and date.
+    Carts are first reduced to one row per second, which bounds the rows of any such key.
     """
     keys = ["user_id", "product_id", "event_date"]
-    events = drop_missing_keys(silver, ["product_id"])
-    time, carted_at = F.col("event_time"), F.col("carted_at")
-    cart_events = events.where(is_type(CART))
-    carts = cart_events.groupBy(*keys, time.alias("carted_at")).agg(F.max(finite_price()).alias("price"))
-    purchases = (
-        events.where(is_type(PURCHASE))
-        .withColumn("days_later", F.explode(F.lit([0, 1])))
-        .withColumn("event_date", F.date_sub("event_date", "days_later"))
-        .groupBy(*keys)
+    time, carted_at, days_later = F.col("event_time"), F.col("carted_at"), F.col("days_later")
+    moments = (
+        drop_missing_keys(silver, ["product_id"])
+        .where(is_type(CART) | is_type(PURCHASE))
+        .withColumn("days_later", F.explode_outer(F.when(is_type(PURCHASE), F.lit([0, 1]))))
+        .withColumn("event_date", F.date_sub("event_date", F.zeroifnull(days_later)))
+        .groupBy(*keys, F.when(is_type(CART), time).alias("carted_at"))
         .agg(
-            F.max(F.when(F.col("days_later") == 0, time)).alias("last_that_day"),
-            F.min(F.when(F.col("days_later") == 1, time)).alias("first_next_day"),
+            F.max(finite_price()).alias("price"),
+            F.max(F.when(days_later == 0, time)).alias("last_that_day"),
+            F.min(F.when(days_later == 1, time)).alias("first_next_day"),
         )
     )
-    is_bought = (F.col("last_that_day") >= carted_at) | (seconds_between(carted_at, F.col("first_next_day")) <= DAY)
-    return carts.join(purchases, keys, "left").where(~is_bought.eqNullSafe(True))
+    same_key = Window.partitionBy(*keys)
+    last_that_day, first_next_day = F.max("last_that_day").over(same_key), F.min("first_next_day").over(same_key)
+    is_bought = (last_that_day >= carted_at) | (seconds_between(carted_at, first_next_day) <= DAY)
+    decided = moments.withColumn("is_bought", is_bought.eqNullSafe(True))
+    return decided.where(carted_at.isNotNull() & ~F.col("is_bought")).select(*keys, "carted_at", "price")
 
 
 def with_status(carts: DataFrame, events: DataFrame) -> DataFrame:

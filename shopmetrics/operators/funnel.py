@@ -47,23 +47,22 @@ def funnel_by_category_brand(cleaned: DataFrame) -> DataFrame:
 def ordered_session_funnel(silver: DataFrame) -> DataFrame:
     """Journeys that were viewed, then carted, then bought, by the date of their first view.
 
-    A journey is one product in one session; events of the same second count as in order. Only its first
-    view, the first cart after that and its last purchase matter, so no session is ever sorted.
+    A journey is one product in one session; events of the same second count as in order. Only its first view,
+    its last purchase and the seconds in which it was carted matter. So one scan and one aggregate do, and however
+    many events a journey has, tasks reduce it to at most one value per second that it lasts.
     """
     journey = ["user_session", "product_id"]
-    events = drop_missing_keys(silver, journey)
-    time = F.col("event_time")
-    viewed = events.where(is_type(VIEW)).groupBy(*journey).agg(F.min(time).alias("first_view"))
-    first_cart, last_purchase = F.min(F.when(is_type(CART), time)), F.max(F.when(is_type(PURCHASE), time))
-    continued = (
-        lookup(_of_types(events, (CART, PURCHASE)), viewed, journey)
-        .where(time >= F.col("first_view"))
-        .groupBy(*journey, "first_view")
-        .agg(first_cart.isNotNull().alias("carted"), (last_purchase >= first_cart).alias("purchased"))
+    view, cart, purchase = (F.when(is_type(step), F.col("event_time")) for step in (VIEW, CART, PURCHASE))
+    first_view = F.col("first_view")
+    journeys = _of_types(drop_missing_keys(silver, journey)).groupBy(*journey).agg(
+        F.min(view).alias("first_view"), F.collect_set(cart).alias("carts"), F.max(purchase).alias("last_purchase")
     )
-    steps = viewed.withColumn("viewed", F.lit(True)).unionByName(continued, allowMissingColumns=True)
-    return steps.groupBy(event_date(F.col("first_view")).alias("event_date")).agg(
-        *[F.count_if(step).alias(step) for step in ("viewed", "carted", "purchased")]
+    later_carts = F.filter("carts", lambda carted_at: carted_at >= first_view)
+    viewed = journeys.where(first_view.isNotNull()).withColumn("first_cart", F.array_min(later_carts))
+    return viewed.groupBy(event_date(first_view).alias("event_date")).agg(
+        F.count("*").alias("viewed"),
+        F.count("first_cart").alias("carted"),
+        F.count_if(F.col("last_purchase") >= F.col("first_cart")).alias("purchased"),
     )
 
 

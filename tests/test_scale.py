@@ -18,7 +18,7 @@ from shopmetrics.operators.graphs import pass_on_scores, placed_links
 from shopmetrics.operators.joins import with_count
 from shopmetrics.operators.ordering import running_totals, top_k_per_group, value_changes
 from shopmetrics.operators.quantiles import quantiles, sorted_counts, value_counts
-from shopmetrics.plans import customers, inputs, prices, products, sessions, steps
+from shopmetrics.plans import customers, funnel, inputs, prices, products, sessions, steps
 from shopmetrics.workspace import checkpoint
 from tests.support import assert_matches_sql, event, final_plan, frame, rows_of, table
 
@@ -70,6 +70,12 @@ def test_sales_are_filtered_in_the_scan_before_repeats_are_removed(spark, odd_di
     assert "EqualTo(event_type,purchase)" in final_plan(products.top_products_per_category(spark, odd_dir))
 
 
+@pytest.mark.parametrize("query", [funnel.ordered_session_funnel, sessions.abandoned_carts])
+def test_all_steps_of_a_journey_come_from_one_scan(spark, odd_dir, capsys, query):
+    query(spark, odd_dir).explain()
+    assert len(re.findall(r"FileScan parquet \[[^\]]*product_id", capsys.readouterr().out)) == 1
+
+
 def test_removing_repeats_shuffles_only_the_columns_asked_for(spark, odd_dir):
     (shuffle,) = re.findall("Exchange .*", final_plan(cleaned_columns(inputs.raw(spark, odd_dir), ["brand"])))
     assert re.findall(r"(\w+)#", shuffle) == ["fingerprint_0", "fingerprint_1", "brand"]
