@@ -23,8 +23,9 @@ class Validation:
 
 def quarantine_lines(lines: DataFrame, output_dir: str) -> Validation:
     """Check every line once and replace the three tables of :class:`Validation` under ``output_dir``."""
-    checked = checkpoint(check_lines(lines))
     passed = F.col("reason").isNull()
+    # A good line is kept only as its fields, so the feed is not stored twice.
+    checked = checkpoint(check_lines(lines).withColumn("raw_line", F.when(~passed, F.col("raw_line"))))
     records = checked.where(passed).select("file_name", "line_no", *EVENT_COLUMNS)
     counts = checked.groupBy("file_name").agg(
         F.count_if(passed).alias("accepted"), F.count("reason").alias("quarantined")
