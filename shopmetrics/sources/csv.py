@@ -35,7 +35,7 @@ _DIALECT = {
 _READ_OPTIONS = {**_DIALECT, "mode": "PERMISSIVE", "recursiveFileLookup": "true"}
 _TEXT_FIELDS = StructType([StructField(name, StringType()) for name in EVENT_COLUMNS])
 _SPLIT = ("file_name", "part", "split_start")
-_FIRST_FILES_TO_COUNT = 16
+_COUNTING_GROWTH = 4
 _REQUIRED_COLUMNS = ("event_time", "user_id")
 _CONCURRENT_HEADER_READS = 16
 
@@ -167,12 +167,12 @@ def _with_split(rows: DataFrame) -> DataFrame:
 def _covers_first(records: DataFrame, names: list[str], n: int) -> Column:
     """A filter for the byte ranges that hold the first ``n`` records.
 
-    Files are counted in batches of doubling size, one number per byte range, so the files far
-    beyond the prefix are never opened.
+    The first file is counted alone and the others in growing batches, one number per byte range. So fewer than
+    four times as many files are opened as the prefix spans.
     """
     counted = found = 0
     while counted < len(names):
-        batch = names[counted : max(2 * counted, _FIRST_FILES_TO_COUNT)]
+        batch = names[counted : max(_COUNTING_GROWTH * counted, 1)]
         in_batch = records.where(F.col("file_name").between(batch[0], batch[-1]))
         for name, part, end, size in sorted(in_batch.groupBy(*_SPLIT[:2], "split_end").count().collect()):
             found += size

@@ -88,6 +88,12 @@ def test_a_prefix_follows_file_names_and_lines(spark, tmp_path, tiny_splits, n):
     assert rows_of(prefix) == [(number, number) for number in range(1, min(n, 60) + 1)]
 
 
+def test_a_prefix_within_the_first_file_opens_no_other(spark, tmp_path):
+    write_csv(tmp_path / "a.csv", [event(user_id=user) for user in range(1, 6)])
+    (tmp_path / "b.csv.gz").write_bytes(b"not gzip, so reading it would fail")
+    assert rows_of(csv.csv_scan_prefix(spark, str(tmp_path), 3).select("user_id")) == [(1,), (2,), (3,)]
+
+
 def test_lines_keep_their_numbers_across_byte_ranges(spark, tmp_path, tiny_splits):
     files = {"a.csv": [f"line {number}" * (number % 4) for number in range(300)], "b.csv": ["x"]}
     for name, lines in files.items():
