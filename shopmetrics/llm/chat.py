@@ -5,13 +5,14 @@ Each turn is rendered, parsed again and compared with its source; one that comes
 more strongly until it comes back identical. Rendering, parsing and escaping are all Spark expressions.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopmetrics.llm.tables import text_or_empty
+from shopmetrics.operators.ordering import running_totals
 
 # Escapes are numeric character references such as ``&#91;``, so these characters cannot be part of a marker.
 _ESCAPE_ALPHABET = "&#0123456789;"
@@ -101,13 +102,51 @@ def format_conversations(
     A null role or text is empty. Turns without a number come last, ties are ordered by role and text, and
     repeated rows are repeated turns. Rows without a ``conv_id`` form one conversation. Other columns are
     ignored, and an empty table gives an empty one. Turns are escaped where they are read; as a conversation
-    becomes one value, it must fit in one task.
+    becomes one value, it must fit in one task. :func:`format_segments` has no such limit.
     """
+    return _joined(format_turns(turns, template), ["conv_id"], template, trained_role)
+
+
+def format_segments(
+    turns: DataFrame, segment_chars: int, template: ChatTemplate = ChatTemplate(), trained_role: str = "assistant"
+) -> DataFrame:
+    """As :func:`format_conversations`, with each text cut between turns into rows of about ``segment_chars``.
+
+    A turn belongs to the ``segment`` in which it starts, so a row is at most one turn longer than that, and a very
+    long turn leaves a gap in the numbers. Masks count from the start of their own row. In order, a conversation's
+    segments make up its whole text. No task sees more than a range of its turns, so it may be of any size.
+    """
+    if segment_chars < 1:
+        raise ValueError(f"A segment must hold at least one character, got {segment_chars}.")
+    # The origin lets a much-repeated turn span several ranges.
+    escaped = format_turns(turns, template).withColumn("origin", F.spark_partition_id())
+    chars = F.length(template.render(F.col("safe_role"), F.col("safe_text")))
+    placed = running_totals(escaped, [*_turn_order(), "origin"], {"chars": chars}, by=["conv_id"])
+    cut = placed.withColumn("segment", F.floor(F.col("chars_before") / segment_chars))
+    return _joined(cut, ["conv_id", "segment"], template, trained_role)
+
+
+def masked_text(formatted: Column, loss_mask: Column, template: ChatTemplate = ChatTemplate()) -> Column:
+    """All that lies under a loss mask, unescaped, with nothing in between."""
+
+    def cut(utf8: Column) -> Column:
+        def piece(span: Column) -> Column:
+            raw = utf8.substr((span["byte_start"] + 1).cast("int"), (span["byte_end"] - span["byte_start"]).cast("int"))
+            return template.unescape(raw.cast("string"))
+
+        return F.array_join(F.transform(loss_mask, piece), "")
+
+    # Bytes can be cut without counting from the start. The one-element array has them encoded only once.
+    return F.transform(F.array(formatted.cast("binary")), cut)[0]
+
+
+def _joined(escaped: DataFrame, keys: Sequence[str], template: ChatTemplate, trained_role: str) -> DataFrame:
+    """The escaped turns of each group as one reparsed text with its loss mask."""
     role, text = F.col("safe_role"), F.col("safe_text")
     rendered = template.render(role, text)
-    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
+    in_order = Window.partitionBy(*keys).orderBy(*_turn_order())
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    placed = format_turns(turns, template).withColumns(
+    placed = escaped.withColumns(
         {
             "place": F.row_number().over(in_order),
             "end": F.sum(F.length(rendered)).over(so_far) - len(template.turn_end),
@@ -121,28 +160,18 @@ def format_conversations(
         "byte_end",
     )
     piece = F.struct("place", rendered.alias("rendered"), F.struct("role", "text").alias("source"))
-    gathered = placed.groupBy("conv_id").agg(
+    gathered = placed.groupBy(*keys).agg(
         F.sort_array(F.collect_list(piece)).alias("pieces"),
         F.sort_array(F.collect_list(F.when(F.col("role") == trained_role, span))).alias("loss_mask"),
         F.count_if(F.col("level") != VERBATIM).alias("escaped_turns"),
     )
     formatted = F.array_join("pieces.rendered", "")
     checked = F.when(template.parse(formatted) == F.col("pieces.source"), formatted).otherwise(_ambiguous_template())
-    return gathered.select("conv_id", checked.alias("formatted"), "loss_mask", "escaped_turns")
-
-
-def masked_text(formatted: Column, loss_mask: Column, template: ChatTemplate = ChatTemplate()) -> Column:
-    """All that lies under a loss mask, unescaped, with nothing in between."""
+    return gathered.select(*keys, checked.alias("formatted"), "loss_mask", "escaped_turns")
 
-    def cut(utf8: Column) -> Column:
-        def piece(span: Column) -> Column:
-            raw = utf8.substr((span["byte_start"] + 1).cast("int"), (span["byte_end"] - span["byte_start"]).cast("int"))
-            return template.unescape(raw.cast("string"))
 
-        return F.array_join(F.transform(loss_mask, piece), "")
-
-    # Bytes can be cut without counting from the start. The one-element array has them encoded only once.
-    return F.transform(F.array(formatted.cast("binary")), cut)[0]
+def _turn_order() -> list[Column]:
+    return [F.asc_nulls_last("turn"), F.asc("role"), F.asc("text")]
 
 
 def _ambiguous_template() -> Column:

@@ -2,11 +2,12 @@
 
 import hashlib
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from shopmetrics.llm.chat import ChatTemplate, format_conversations, format_turns, masked_text
+from shopmetrics.llm.chat import ChatTemplate, format_conversations, format_segments, format_turns, masked_text
 from shopmetrics.llm.queries import chat_digests
 from tests.llm.corpus import runs_python, with_clashes
 from tests.support import rows_of, table
@@ -72,8 +73,28 @@ def test_odd_rows_have_a_fixed_order(spark):
     assert not runs_python(digests)
 
 
+def test_segments_spread_a_huge_conversation_and_add_up_to_its_whole_text(spark, large_cluster):
+    numbered = [(1, turn, ("user", "assistant")[turn % 2], f"é {turn} </s>") for turn in range(2_000)]
+    odd = [*[(1, 7, "assistant", "again")] * 1_000, (1, None, None, None), (None, 0, "assistant", "x" * 5_000)]
+    source = turns(spark, numbered + odd)
+    cut = format_segments(source, 1_000)
+    segments = sorted(cut.withColumn("task", F.spark_partition_id()).collect(), key=lambda row: row.segment)
+
+    def under_mask(rows):
+        return [row.formatted[span.start : span.end] for row in rows for span in row.loss_mask]
+
+    for whole in format_conversations(source).collect():
+        own = [row for row in segments if row.conv_id == whole.conv_id]
+        assert "".join(row.formatted for row in own) == whole.formatted
+        assert under_mask(own) == under_mask([whole])
+    assert max(len(row.formatted) for row in segments if row.conv_id) < 1_050
+    assert max(Counter(row.task for row in segments).values()) < len(segments) / 4
+    assert not runs_python(cut)
+
+
 def test_no_turns_give_no_conversations(spark):
     assert chat_digests(turns(spark, [])).isEmpty()
+    assert format_segments(turns(spark, []), 100).isEmpty()
 
 
 def test_a_marker_may_not_look_like_an_escape():
