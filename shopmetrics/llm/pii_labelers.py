@@ -4,7 +4,7 @@ import re
 from collections.abc import Callable
 from typing import NamedTuple
 
-from shopmetrics.llm.pii_patterns import KINDS, Span, digits_of, passes_luhn
+from shopmetrics.llm.pii_patterns import ACCESS_KEY_PREFIXES, KINDS, Span, digits_of, passes_luhn
 
 YES, ABSTAIN, NO = 1, 0, -1
 _CONTEXT_CHARS = 40
@@ -41,7 +41,7 @@ _STREET_TYPES = _words("avenida avenue boulevard calle court drive lane place ro
 _TOP_LEVEL_DOMAINS = _words("ca ch com de edu es eu fr gov io it net nl org uk us")
 _KNOWN_PREFIXES = {
     "card": ("34", "36", "37", "4", "51", "52", "53", "54", "55", "6011", "65"),
-    "secret": ("AKIA", "ghp_", "glpat-", "sk-", "sk_live_", "xoxb-"),
+    "secret": ACCESS_KEY_PREFIXES,
 }
 # Words that mark a placeholder, or a capitalised phrase that is not a person.
 _HARMLESS_WORDS = _words(
@@ -82,6 +82,10 @@ class Mention(NamedTuple):
         words = re.findall(r"\w+", value.lower()) or [""]
         return cls(span.kind, value, words, words_before, before, text[span.end : span.end + _CONTEXT_CHARS])
 
+    @property
+    def is_assigned(self) -> bool:
+        return self.before.rstrip(" \"'").endswith((":", "="))
+
 
 def written_form(mention: Mention) -> int:
     """Regex: the value has the strict form of its kind, or the form of a date, time or amount."""
@@ -133,7 +137,7 @@ def preceding_cue(mention: Mention) -> int:
     for word in reversed(mention.words_before):
         if word in _CUES[mention.kind] or word in _OTHER_CUES:
             return NO if word in _OTHER_CUES else YES
-    return NO if mention.kind == "secret" else ABSTAIN
+    return NO if mention.kind == "secret" and mention.is_assigned else ABSTAIN
 
 
 def surroundings(mention: Mention) -> int:
@@ -159,7 +163,7 @@ _TRAITS: dict[str, Callable[[Mention], bool]] = {
     "has_capital": lambda mention: mention.value != mention.value.lower(),
     "many_parts": lambda mention: len(mention.words) > 2,
     "repetitive": lambda mention: len(set(mention.value)) < 5,
-    "after_colon": lambda mention: mention.before.rstrip(" \"'").endswith((":", "=")),
+    "after_colon": lambda mention: mention.is_assigned,
     "starts_sentence": lambda mention: mention.before.rstrip(" ")[-1:] in ".!?\n",
 }
 

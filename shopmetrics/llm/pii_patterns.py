@@ -11,6 +11,9 @@ from typing import NamedTuple
 BASE_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*BASE_KINDS, "iban", "national_id", "secret", "address", "name")
 
+# How the access keys of some widely used services begin.
+ACCESS_KEY_PREFIXES = ("AKIA", "ghp_", "glpat-", "sk-", "sk_live_", "xoxb-")
+
 _LOCAL_PART = string.ascii_letters + string.digits + "._%+-"
 _AT_DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 # The look-behind keeps a failed attempt from being repeated at every later digit of a run.
@@ -19,6 +22,9 @@ _DIGIT_RUN = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _INTERNATIONAL_PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
 _CAPITALISED = "[A-ZÀ-Þ][a-zß-ÿ]{1,24}"
+# A secret follows an assignment, or stands alone as a long word with a digit that begins like an access key.
+_ASSIGNMENT = r"""[=:] ?["']?"""
+_BARE_KEY = rf"\b(?=(?:{'|'.join(ACCESS_KEY_PREFIXES)})[\w-]{{16}})(?=[\w-]{{0,64}}[0-9])"
 # Loose shapes by kind. Where a pattern has a group, that is the span.
 _CANDIDATE_PATTERNS = {
     "email": r"\b[\w.+-]{1,64}+ ?[\[(]at[\])] ?[\w-]{1,63}+(?:(?:\.| ?[\[(]dot[\])] ?)[\w-]{1,63}+)+",
@@ -26,7 +32,7 @@ _CANDIDATE_PATTERNS = {
     "phone": r"(?<![\w+.-])(?:\([0-9]{2,5}\) ?|[0-9]{2,5}[ ./-])[0-9]{2,8}(?:[ .-][0-9]{2,4}){0,3}\b",
     "iban": r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b",
     "national_id": r"\b[0-9]{3}-?[0-9]{2}-?[0-9]{4}\b",
-    "secret": r"""[=:] ?["']?([\w!@#$%^&*+][\w!@#$%^&*+/-]{5,}+)""",
+    "secret": rf"(?:{_ASSIGNMENT}|{_BARE_KEY})([\w!@#$%^&*+][\w!@#$%^&*+/-]{{5,}}+)",
     "address": rf"\b[0-9]{{1,5}}(?: {_CAPITALISED}){{2,4}}\b",
     "name": rf"\b(?=({_CAPITALISED} {_CAPITALISED})\b)",
 }
@@ -37,7 +43,7 @@ _HINTS = {
     "phone": r"[0-9][0-9]",
     "iban": r"[0-9][0-9]",
     "national_id": r"[0-9][0-9]",
-    "secret": r"[=:]",
+    "secret": "|".join(("=", ":", *ACCESS_KEY_PREFIXES)),
     "address": r"[0-9] [A-ZÀ-Þ]",
     "name": rf"{_CAPITALISED} [A-ZÀ-Þ]",
 }
