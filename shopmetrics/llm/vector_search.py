@@ -16,9 +16,12 @@ from pyspark.sql import functions as F
 from shopmetrics.operators.joins import spread
 from shopmetrics.operators.ordering import top_k_per_group
 
-_BAND_DIMENSIONS = 16
+# A look at the bounds costs as much as many dimensions do, so long vectors get wider bands rather than more.
+_MIN_BAND_DIMENSIONS, _MAX_BANDS = 16, 8
 # Bounds are doubles. This share of the largest possible score is added so that their error never prunes a winner.
 _BOUND_SLACK = 1e-9
+# Doubles hold every integer below this exactly, with room to spare, and are multiplied far faster than integers.
+_EXACT_IN_DOUBLES = 2.0**52
 _LONG = np.iinfo(np.int64)
 
 
@@ -70,8 +73,9 @@ class VerticalBlock:
         # The heaviest dimensions go first, so that the bounds tighten early.
         self._order = np.argsort(-np.square(vectors, dtype=float).sum(axis=0), kind="stable")
         self._columns = np.ascontiguousarray(vectors.T[self._order])
-        self._starts = range(0, len(self._order), _BAND_DIMENSIONS)
-        self._norms = self._remaining_norms(self._columns)
+        self._doubles = self._columns.astype(float)
+        self._band = max(_MIN_BAND_DIMENSIONS, math.ceil(len(self._order) / _MAX_BANDS))
+        self._norms = self._remaining_norms(self._doubles)
         self._largest_norm = self._norms[0].max()
         self.components_read = 0
 
@@ -80,29 +84,32 @@ class VerticalBlock:
         query = query[self._order]
         query_norms = self._remaining_norms(query)
         largest_score = query_norms[0] * self._largest_norm
-        if largest_score >= 2.0**62:
-            query = query.astype(object)
-        alive = np.flatnonzero(self._ids != query_id)
-        scores, to_beat = np.zeros(len(alive), query.dtype), -np.inf
-        for band, start in enumerate(self._starts, 1):
-            end = start + _BAND_DIMENSIONS
-            components = self._columns[start:end].take(alive, axis=1)
-            scores += np.einsum("d,dn->n", query[start:end], components)
-            self.components_read += components.size
-            if len(alive) > k and band < len(self._starts):
+        number, columns = (float, self._doubles) if largest_score < _EXACT_IN_DOUBLES else (object, self._columns)
+        query, ids, norms = query.astype(number), self._ids, self._norms
+        scores, to_beat = np.zeros(len(ids), number), -np.inf
+        scores[ids == query_id] = -np.inf
+        for query_norm in query_norms[1:]:
+            scores += query[: self._band] @ columns[: self._band]
+            self.components_read += columns[: self._band].size
+            query, columns, norms = query[self._band :], columns[self._band :], norms[1:]
+            if len(ids) > k:
                 # Finishing the k leaders gives a score that the final top k are sure to reach.
                 leaders = np.argpartition(scores, -k)[-k:]
-                finished = scores[leaders] + query[end:] @ self._columns[end:, alive[leaders]]
+                finished = scores[leaders] + query @ columns[:, leaders]
                 to_beat = max(to_beat, float(finished.min()) - _BOUND_SLACK * largest_score)
-                survives = scores.astype(float) + query_norms[band] * self._norms[band, alive] >= to_beat
-                alive, scores = alive[survives], scores[survives]
-        scores = np.clip(scores, _LONG.min, _LONG.max).astype(np.int64)
-        best = np.lexsort((self._ids[alive], ~scores))[:k]
-        return self._ids[alive[best]], scores[best]
+                survivors = np.flatnonzero(scores + query_norm * norms[0] >= to_beat)
+                # Copying a candidate costs several times as much as scoring it.
+                if 4 * len(survivors) <= len(ids) or not len(query):
+                    ids, scores, columns, norms = (part.take(survivors, -1) for part in (ids, scores, columns, norms))
+        others = ids != query_id
+        ids, scores = ids[others], np.clip(scores[others], _LONG.min, _LONG.max).astype(np.int64)
+        best = np.lexsort((ids, ~scores))[:k]
+        return ids[best], scores[best]
 
     def _remaining_norms(self, columns: np.ndarray) -> np.ndarray:
-        """The Euclidean norm from the start of each band on. By Cauchy-Schwarz, two of them bound a score's rest."""
-        masses = np.add.reduceat(np.square(columns, dtype=float), self._starts, axis=0)
+        """The Euclidean norm left after 0, 1, ... all bands. By Cauchy-Schwarz, two of them bound a score's rest."""
+        masses = np.add.reduceat(np.square(columns, dtype=float), range(0, len(columns), self._band), axis=0)
+        masses = np.concatenate([masses, np.zeros_like(masses[:1])])
         return np.sqrt(np.cumsum(masses[::-1], axis=0)[::-1])
 
 

@@ -37,7 +37,7 @@ def test_many_blocks_with_ties_and_a_hot_vector_give_the_exact_result(spark):
     assert rows_of(found) == brute_force(vectors.collect(), range(-50, 70), 7)
 
 
-@pytest.mark.parametrize("scale", [1, 2**21])
+@pytest.mark.parametrize("scale", [1, 2**15, 2**18, 2**21])
 def test_bounds_skip_work_but_no_winner(scale):
     draw = np.random.default_rng(1)
     points = (draw.normal(size=(4_000, 96)) * 300 * 0.95 ** np.arange(96)).astype(np.int64) * scale
@@ -50,6 +50,13 @@ def test_bounds_skip_work_but_no_winner(scale):
     assert block.components_read < 0.3 * 20 * points.size
 
 
+@pytest.mark.parametrize("large", [2**25, 2**26, 2**30])
+def test_large_scores_that_differ_by_one_are_told_apart(large):
+    points = np.array([[large, small] for small in range(1, 7)])
+    ids, scores = VerticalBlock(np.arange(6), points).search(0, points[0], 3)
+    assert (ids.tolist(), scores.tolist()) == ([5, 4, 3], [large**2 + 6, large**2 + 5, large**2 + 4])
+
+
 def test_odd_vectors(spark):
     unusable = [(10, None), (11, [1.0, None]), (12, [math.nan]), (13, [-math.inf]), (None, [1.0])]
     usable = [(0, [1.0, -0.0001]), (1, []), (2, [0.5]), (2, [0.5]), (3, [0.0, 2.0] + [1.0] * 5_000), (4, [3e38])]
