@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shopmetrics.functions.events import CART, PURCHASE, is_type, main_category, sums
 from shopmetrics.operators.cleaning import drop_missing_keys
-from shopmetrics.operators.joins import lookup, spread
+from shopmetrics.operators.joins import broadcast_if_small, lookup, spread
 from shopmetrics.operators.ordering import running_totals, top_k, top_k_per_group
 from shopmetrics.workspace import checkpoint
 
@@ -25,6 +25,7 @@ _PLACE = ["shelf", "place"]
 # Imagined users added to each shelf's audience, so that leading a rarely visited shelf counts for little.
 _PRIOR_USERS = 30
 _PLACES_PER_BLOCK = 256
+_FRONT_PLACES = 64
 
 
 def product_recommendations(silver: DataFrame, cutoff: date, k: int = 10, bestsellers: int = 10) -> DataFrame:
@@ -105,5 +106,16 @@ def _contenders(tastes: DataFrame, shelves: DataFrame, k: int) -> DataFrame:
     with_bar = lookup(tastes.withColumn("place", depth), shelves, _PLACE, "left").select(
         *tastes.columns, F.max(F.zeroifnull(score)).over(Window.partitionBy("user_id")).alias("bar")
     )
-    places = first_places(with_bar, depth)
-    return lookup(places, shelves, _PLACE).where(score >= F.col("bar")).select(*_PAIR, score.alias("score"))
+    offers = _products_at(first_places(with_bar, depth), shelves)
+    return offers.where(score >= F.col("bar")).select(*_PAIR, score.alias("score"))
+
+
+def _products_at(places: DataFrame, shelves: DataFrame) -> DataFrame:
+    """Add the product that stands at each place.
+
+    Most users reach only the front of a shelf, which does not grow with the catalogue. The fronts are broadcast
+    unless there are very many shelves, so only the places behind them are shuffled.
+    """
+    in_front = F.col("place") <= _FRONT_PLACES
+    fronts = lookup(places.where(in_front), broadcast_if_small(shelves.where(in_front)), _PLACE)
+    return fronts.union(lookup(places.where(~in_front), shelves.where(~in_front), _PLACE))

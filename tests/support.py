@@ -171,7 +171,12 @@ def final_plan(result: DataFrame) -> str:
 
 
 def shuffled_rows(spark: SparkSession, work: Callable[[], object]) -> int:
-    """How many rows tasks write to shuffles while some work is done, from an event log kept just that long."""
+    """How many rows tasks write to shuffles while some work is done."""
+    return sum(task_figures(spark, work, "Shuffle Records Written"))
+
+
+def task_figures(spark: SparkSession, work: Callable[[], object], metric: str) -> list[int]:
+    """One metric of every task that runs while some work is done, from an event log kept just that long."""
     context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
     folder = Path(scratch_folder(spark, "events"))
     folder.mkdir(parents=True)
@@ -188,4 +193,4 @@ def shuffled_rows(spark: SparkSession, work: Callable[[], object]) -> int:
     finally:
         context.removeSparkListener(log)
         log.stop()
-    return sum(map(int, re.findall(r'"Shuffle Records Written":(\d+)', (folder / "work").read_text())))
+    return list(map(int, re.findall(rf'"{metric}":(\d+)', (folder / "work").read_text())))
