@@ -12,7 +12,14 @@ from shopmetrics.operators.gold import GOLD_KEYS, daily_product_metrics, events_
 from shopmetrics.operators.joins import broadcast_if_small, lookup
 from shopmetrics.schemas import TRACED_SILVER
 from shopmetrics.sources import files
-from shopmetrics.sources.parquet import DatedTable, distinct_dates, gold_table, parquet_scan, silver_table
+from shopmetrics.sources.parquet import (
+    DatedTable,
+    compact_writer,
+    distinct_dates,
+    gold_table,
+    parquet_scan,
+    silver_table,
+)
 from shopmetrics.workspace import checkpoint, scratch_folder
 
 log = logging.getLogger(__name__)
@@ -35,7 +42,7 @@ def purge_crawlers(spark: SparkSession, silver_path: str, gold_path: str, quaran
     crawlers = broadcast_if_small(checkpoint(suspected_crawlers(silver.read()).select("user_id")))
     if dates := distinct_dates(lookup(silver.read(), crawlers, ["user_id"], "semi"), "event_date"):
         events, staged = silver.read_dates(dates), scratch_folder(spark, "purge")
-        lookup(events, crawlers, ["user_id"], "anti").write.parquet(f"{staged}/silver")
+        compact_writer(lookup(events, crawlers, ["user_id"], "anti")).parquet(f"{staged}/silver")
         set_aside = lookup(events, crawlers, ["user_id"], "semi").union(quarantine.read_dates(dates))
         set_aside.write.parquet(f"{staged}/quarantine")
         files.write_marker(spark, plan, json.dumps({"staged": staged, "dates": dates}, default=str))
@@ -51,7 +58,7 @@ def _carry_out(plan_path: str, silver: DatedTable, gold: DatedTable, quarantine:
     staged, dates = plan["staged"], [date.fromisoformat(text) for text in plan["dates"]]
     remaining = parquet_scan(spark, f"{staged}/silver", TRACED_SILVER)
     quarantine.replace_dates(parquet_scan(spark, f"{staged}/quarantine", TRACED_SILVER), dates)
-    silver.replace_dates(remaining, dates)
+    silver.replace_dates(remaining, dates, rebalance=False)
     gold.replace_dates(daily_product_metrics(remaining), dates)
     files.rename(spark, plan_path, f"{quarantine.path}/_plans/{staged.rpartition('/')[2]}.json")
     log.info("Removed crawlers from %s", ", ".join(plan["dates"]))

@@ -13,8 +13,12 @@ from pyspark.sql.types import StructType
 from shopmetrics import schemas
 from shopmetrics.functions.times import event_date, is_any_date, midnight
 from shopmetrics.literals import literal_table
+from shopmetrics.session import is_set, temporary_settings
 from shopmetrics.sources import files
 
+# A task keeps a file open for each of its dates, and sorts its rows only if it meets more dates than this.
+_UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "64"}
+
 
 def parquet_scan(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read a Parquet table; partition columns are recovered from its folder names."""
@@ -28,6 +32,13 @@ def parquet_scan_or_empty(spark: SparkSession, path: str, schema: StructType) ->
     return parquet_scan(spark, path, schema).select(*schema.names)
 
 
+def compact_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer for large Parquet tables. It compresses with Zstandard unless the session names a codec."""
+    if is_set(rows.sparkSession, "spark.sql.parquet.compression.codec"):
+        return rows.write
+    return rows.write.option("compression", "zstd")
+
+
 def parquet_overwrite(rows: DataFrame, path: str) -> None:
     """Replace an unpartitioned Parquet table."""
     _refuse_to_replace_other_files(rows.sparkSession, path)
@@ -119,12 +130,15 @@ class DatedTable:
         """Make ``rows`` the whole content of ``dates`` and keep all other dates.
 
         A dynamic overwrite skips dates that have no new rows. They are recognised by an old file that is
-        still there, and overwritten as empty. Rows that already lie by date need no ``rebalance``, which is a shuffle.
+        still there, and overwritten as empty. Rows that already lie by date need no ``rebalance``, and are then
+        neither shuffled nor sorted.
         """
         self._refuse_if_fed_by_stream()
         folders = [self._folder(day) for day in set(dates).intersection(self.dates())]
         old_files = {folder: files.any_file(self.spark, folder) for folder in folders}
-        self._writer(rows, rebalance).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        writer = self._writer(rows, rebalance).mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        with temporary_settings(rows.sparkSession, {} if rebalance else _UNSORTED_WRITES):
+            writer.parquet(self.path)
         for folder, old_file in old_files.items():
             if old_file and files.exists(self.spark, old_file):
                 parquet_overwrite(self._no_rows().drop(self.date_column), folder)
@@ -134,7 +148,7 @@ class DatedTable:
         return rows.hint("rebalance", self.date_column)
 
     def _writer(self, rows: DataFrame, rebalance: bool = True) -> DataFrameWriter:
-        return (self.by_date(rows) if rebalance else rows).write.partitionBy(self.date_column)
+        return compact_writer(self.by_date(rows) if rebalance else rows).partitionBy(self.date_column)
 
     def _folder(self, day: date) -> str:
         return f"{self.path}/{self.date_column}={day.isoformat()}"

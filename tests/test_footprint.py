@@ -2,10 +2,14 @@
 
 from datetime import date
 
+from shopmetrics.jobs.gold import rebuild_gold
+from shopmetrics.jobs.purge import purge_crawlers
+from shopmetrics.jobs.silver import replace_silver
 from shopmetrics.models.recommendations import product_recommendations
 from shopmetrics.session import temporary_settings
 from tests.support import (
     event,
+    frame,
     rows_of,
     shuffled_rows,
     silver_of,
@@ -26,3 +30,11 @@ def test_a_user_who_knows_the_front_of_a_shelf_gets_the_products_behind_it(spark
     events = [event(user_id=user, product_id=product) for user, count in known.items() for product in range(count)]
     best = product_recommendations(silver_of(spark, events), date(2020, 5, 1), bestsellers=0).drop("score")
     assert rows_of(best) == [(user, rank + 1, known[user] + rank) for user in (1, 2) for rank in range(10)]
+
+
+def test_a_purge_does_not_shuffle_the_events_that_stay(spark, tmp_path):
+    crawl = [event(user_id=9, product_id=product) for product in range(30)]
+    silver = replace_silver(frame(spark, [event()] * 5_000 + crawl), f"{tmp_path}/silver")
+    paths = silver.path, rebuild_gold(silver.read(), f"{tmp_path}/gold").path, f"{tmp_path}/quarantine"
+    assert shuffled_rows(spark, lambda: purge_crawlers(spark, *paths)) < 1_000
+    assert silver.read().count() == 5_000
