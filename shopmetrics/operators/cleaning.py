@@ -97,8 +97,12 @@ def standardised_events(raw: DataFrame) -> DataFrame:
 
 
 def drop_duplicates(events: DataFrame) -> DataFrame:
-    """Keep one of each set of equal rows. Copies collapse within each task before the shuffle."""
-    return events.distinct()
+    """Keep one of each set of equal rows.
+
+    Rows are shuffled before they are compared, so a task holds the distinct rows of one shuffle partition.
+    On its own, ``distinct`` would first hold each input split in memory, at many times its stored size.
+    """
+    return events.repartition(*[events[position] for position in range(len(events.columns))]).distinct()
 
 
 def with_text_category_id(events: DataFrame) -> DataFrame:

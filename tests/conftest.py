@@ -4,7 +4,7 @@ import pytest
 
 from shopmetrics.session import build_session, temporary_settings
 from tests import odd_shop
-from tests.support import supplied, write_tables
+from tests.support import event, supplied, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -51,6 +51,18 @@ def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="session")
+def one_split_dir(tmp_path_factory):
+    """100,000 different events in sessions of ten, which one task reads and which take about 20 MB in memory."""
+    events = [
+        event(f"2020-04-01 12:00:0{step}", product_id=step % 2, user_id=session, user_session=f"{session:036}")
+        | {"price": float(step)}
+        for session in range(10_000)
+        for step in range(10)
+    ]
+    return write_tables(tmp_path_factory.mktemp("one_split"), shop_events=events)
+
+
 @pytest.fixture(scope="session")
 def supplied_dir():
     return supplied("sf0.01")

@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from shopmetrics import schemas
 from shopmetrics.operators.cleaning import cleaned_events, silver_events
+from shopmetrics.session import temporary_settings
 from shopmetrics.sources.tables import INPUT_TABLES
 from shopmetrics.workspace import scratch_folder
 
@@ -175,6 +176,16 @@ def shuffled_rows(spark: SparkSession, work: Callable[[], object]) -> int:
     return sum(task_figures(spark, work, "Shuffle Records Written"))
 
 
+def task_megabytes(spark: SparkSession, query: Callable[[SparkSession, str], DataFrame], data_dir: str) -> float:
+    """The most memory that one task of a query takes, if shuffle partitions are too large to be merged."""
+
+    def run() -> None:
+        query(spark, data_dir).write.format("noop").mode("overwrite").save()
+
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        return max(task_figures(spark, run, "Peak Execution Memory")) / 1e6
+
+
 def task_figures(spark: SparkSession, work: Callable[[], object], metric: str) -> list[int]:
     """One metric of every task that runs while some work is done, from an event log kept just that long."""
     context, jvm = spark.sparkContext._jsc.sc(), spark._jvm

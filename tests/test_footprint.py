@@ -6,6 +6,7 @@ from shopmetrics.jobs.gold import rebuild_gold
 from shopmetrics.jobs.purge import purge_crawlers
 from shopmetrics.jobs.silver import replace_silver
 from shopmetrics.models.recommendations import product_recommendations
+from shopmetrics.plans import steps
 from shopmetrics.session import temporary_settings
 from tests.support import (
     event,
@@ -13,6 +14,7 @@ from tests.support import (
     rows_of,
     shuffled_rows,
     silver_of,
+    task_megabytes,
 )
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -38,3 +40,7 @@ def test_a_purge_does_not_shuffle_the_events_that_stay(spark, tmp_path):
     paths = silver.path, rebuild_gold(silver.read(), f"{tmp_path}/gold").path, f"{tmp_path}/quarantine"
     assert shuffled_rows(spark, lambda: purge_crawlers(spark, *paths)) < 1_000
     assert silver.read().count() == 5_000
+
+
+def test_removing_repeats_does_not_hold_an_input_split(spark, one_split_dir):
+    assert task_megabytes(spark, steps.drop_duplicates, one_split_dir) < 14
