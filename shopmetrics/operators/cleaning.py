@@ -22,6 +22,7 @@ from shopmetrics.operators.joins import broadcast_if_small, lookup
 from shopmetrics.schemas import EVENT_COLUMNS, ID_COLUMNS, LABEL_COLUMNS
 
 _FINGERPRINT = ["fingerprint_0", "fingerprint_1"]
+_GROUP = "_group"
 
 
 def drop_missing_keys(events: DataFrame, keys: Sequence[str] = ("event_time", "user_id")) -> DataFrame:
@@ -142,11 +143,16 @@ def new_events(events: DataFrame, stored: DataFrame) -> DataFrame:
 
     A hash picks out the few stored events that may be equal, and those are compared in all nine columns. Unless
     the events are very many, their hashes are broadcast, and the other stored events are never shuffled.
+    One shuffle brings an event together with both its copies and its stored original. Of any further column,
+    the smallest value among the copies is kept.
     """
     mark = fingerprint(EVENT_COLUMNS)[0]
     wanted = broadcast_if_small(events.select(mark))
     alike = lookup(stored.select(*EVENT_COLUMNS, mark), wanted, _FINGERPRINT[:1], "semi").select(*EVENT_COLUMNS)
-    return lookup(events.distinct(), alike.distinct(), EVENT_COLUMNS, "anti")
+    both = events.unionByName(alike.withColumn("_stored", F.lit(True)), allowMissingColumns=True)
+    smallest = [F.min(name).alias(name) for name in both.drop(*EVENT_COLUMNS).columns]
+    merged = _shuffled_by(both, _sitting()).groupBy(_GROUP, *EVENT_COLUMNS).agg(*smallest)
+    return merged.where(F.col("_stored").isNull()).select(*events.columns)
 
 
 def fingerprint(columns: Sequence[str]) -> list[Column]:
@@ -157,3 +163,18 @@ def fingerprint(columns: Sequence[str]) -> list[Column]:
     # Spark's hashes skip nulls, so without the flags (null, 7) would hash like (7, null).
     parts = [part for name in columns for part in (F.isnull(name), F.col(name))]
     return [F.xxhash64(F.lit(half), *parts).alias(name) for half, name in enumerate(_FINGERPRINT)]
+
+
+def _sitting() -> Column:
+    """A key that one hour of a session shares. An event without a session or a time shares it only with its copies.
+
+    Such events have most of their text in common, so shuffles and files compress far better if they stay together.
+    The hour keeps an endless session from filling one task.
+    """
+    session, hour = F.col("user_session"), times.time_slot(F.col("event_time"), times.HOUR)
+    return F.when(session.isNotNull() & hour.isNotNull(), F.hash(session, hour)).otherwise(F.hash(*EVENT_COLUMNS))
+
+
+def _shuffled_by(rows: DataFrame, key: Column) -> DataFrame:
+    """Rows partitioned by a key in a column of its own. A grouping that includes that column needs no shuffle."""
+    return rows.withColumn(_GROUP, key).repartition(_GROUP)

@@ -6,6 +6,7 @@ from shopmetrics.jobs.gold import rebuild_gold
 from shopmetrics.jobs.purge import purge_crawlers
 from shopmetrics.jobs.silver import replace_silver
 from shopmetrics.models.recommendations import product_recommendations
+from shopmetrics.operators.cleaning import new_events
 from shopmetrics.plans import steps
 from shopmetrics.session import temporary_settings
 from tests.support import (
@@ -44,3 +45,12 @@ def test_a_purge_does_not_shuffle_the_events_that_stay(spark, tmp_path):
 
 def test_removing_repeats_does_not_hold_an_input_split(spark, one_split_dir):
     assert task_megabytes(spark, steps.drop_duplicates, one_split_dir) < 14
+
+
+def test_new_events_are_told_from_copies_and_stored_ones_in_one_shuffle(spark):
+    events = [event(product_id=product, user_session=None if product % 2 else "s1") for product in range(3_000)]
+    found = []
+    with temporary_settings(spark, NO_BROADCASTS):
+        new = new_events(silver_of(spark, events + events[:20]), silver_of(spark, events[:10]))
+        assert shuffled_rows(spark, lambda: found.extend(new.collect())) < 1.1 * len(events)
+    assert sorted(row.product_id for row in found) == list(range(10, 3_000))
