@@ -97,12 +97,15 @@ def standardised_events(raw: DataFrame) -> DataFrame:
     return with_parsed_time(filled)
 
 
-def drop_duplicates(events: DataFrame) -> DataFrame:
+def drop_duplicates(events: DataFrame, together: Column | None = None) -> DataFrame:
     """Keep one of each set of equal rows.
 
     Rows are shuffled before they are compared, so a task holds the distinct rows of one shuffle partition.
     On its own, ``distinct`` would first hold each input split in memory, at many times its stored size.
+    Rows that agree on ``together``, as equal rows must, go to the same partition.
     """
+    if together is not None:
+        return _shuffled_by(events, together).distinct().drop(_GROUP)
     return events.repartition(*[events[position] for position in range(len(events.columns))]).distinct()
 
 
@@ -126,7 +129,7 @@ def with_analysis_columns(events: DataFrame) -> DataFrame:
 
 def cleaned_events(raw: DataFrame) -> DataFrame:
     """Distinct events with a session. The columns that widen a row are added after the one shuffle."""
-    return with_analysis_columns(drop_duplicates(standardised_events(raw)))
+    return with_analysis_columns(drop_duplicates(standardised_events(raw), together=_sitting()))
 
 
 def cleaned_columns(raw: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -7,7 +7,7 @@ from shopmetrics.jobs.purge import purge_crawlers
 from shopmetrics.jobs.silver import replace_silver
 from shopmetrics.models.recommendations import product_recommendations
 from shopmetrics.operators.cleaning import new_events
-from shopmetrics.plans import steps
+from shopmetrics.plans import layers, steps
 from shopmetrics.session import temporary_settings
 from tests.support import (
     event,
@@ -54,3 +54,7 @@ def test_new_events_are_told_from_copies_and_stored_ones_in_one_shuffle(spark):
         new = new_events(silver_of(spark, events + events[:20]), silver_of(spark, events[:10]))
         assert shuffled_rows(spark, lambda: found.extend(new.collect())) < 1.1 * len(events)
     assert sorted(row.product_id for row in found) == list(range(10, 3_000))
+
+
+def test_cleaning_does_not_hold_an_input_split(spark, one_split_dir):
+    assert task_megabytes(spark, layers.clean_events, one_split_dir) < 14
