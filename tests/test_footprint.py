@@ -7,7 +7,7 @@ from shopmetrics.jobs.purge import purge_crawlers
 from shopmetrics.jobs.silver import replace_silver
 from shopmetrics.models.recommendations import product_recommendations
 from shopmetrics.operators.cleaning import new_events
-from shopmetrics.plans import layers, steps
+from shopmetrics.plans import layers, steps, storage
 from shopmetrics.session import temporary_settings
 from tests.support import (
     event,
@@ -58,3 +58,7 @@ def test_new_events_are_told_from_copies_and_stored_ones_in_one_shuffle(spark):
 
 def test_cleaning_does_not_hold_an_input_split(spark, one_split_dir):
     assert task_megabytes(spark, layers.clean_events, one_split_dir) < 14
+
+
+def test_saving_a_snapshot_does_not_hold_an_input_split(spark, one_split_dir):
+    assert task_megabytes(spark, storage.parquet_snapshot, one_split_dir) < 14
