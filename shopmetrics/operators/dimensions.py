@@ -1,6 +1,7 @@
 """The same few figures for every value of several columns."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,15 +18,22 @@ _WHOLE = "all"
 def dimension_summary(cleaned: DataFrame, dimensions: Sequence[str] = DIMENSIONS) -> DataFrame:
     """Events by type, distinct users and exact price quantiles per ``dimension`` and non-null ``label``.
 
-    One more row, called ``all``, covers every event, even if there is none.
+    One more row, called ``all``, covers every event, even if there is none. Each dimension reads its own few
+    columns, so ``cleaned`` should be stored. Labels become text only after the events have been counted.
     """
-    labels = {_WHOLE: F.lit(_WHOLE)} | {name: F.col(name).cast("string") for name in dimensions}
-    groups = [F.struct(F.lit(name).alias("dimension"), label.alias("label")) for name, label in labels.items()]
-    labelled = cleaned.select(F.inline(F.array(*groups)), "event_type", "user_id", "price").dropna(subset="label")
-    counts = labelled.groupBy(*_GROUP).agg(
-        F.count("*").alias("events"), *step_counts(), F.count_distinct("user_id").alias("users")
-    )
-    positioned = sorted_counts(value_counts(labelled, "price", _GROUP), _GROUP)
+    labels = {_WHOLE: F.lit(_WHOLE)} | {name: F.col(name) for name in dimensions}
+
+    def per_dimension(summarise: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        parts = []
+        for name, label in labels.items():
+            events = cleaned.where(label.isNotNull()).select(label.alias("label"), "event_type", "user_id", "price")
+            group = {"dimension": F.lit(name), "label": F.col("label").cast("string")}
+            parts.append(summarise(events).withColumns(group))
+        return reduce(DataFrame.union, parts)
+
+    figures = F.count("*").alias("events"), *step_counts(), F.count_distinct("user_id").alias("users")
+    counts = per_dimension(lambda events: events.groupBy("label").agg(*figures))
+    positioned = sorted_counts(per_dimension(lambda events: value_counts(events, "price", ["label"])), _GROUP)
     prices = quantiles(positioned, {"median_price": 0.5, "p99_price": 0.99}, _GROUP)
     whole = literal_table(cleaned.sparkSession, [(_WHOLE, _WHOLE)], "dimension string, label string")
     return counts.join(whole, _GROUP, "full").fillna(0).join(prices, _GROUP, "left")

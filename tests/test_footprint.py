@@ -7,10 +7,13 @@ from shopmetrics.jobs.purge import purge_crawlers
 from shopmetrics.jobs.silver import replace_silver
 from shopmetrics.models.recommendations import product_recommendations
 from shopmetrics.operators.cleaning import new_events
+from shopmetrics.operators.dimensions import dimension_summary
 from shopmetrics.plans import layers, steps, storage
 from shopmetrics.session import temporary_settings
 from tests.support import (
+    cleaned_of,
     event,
+    final_plan,
     frame,
     rows_of,
     shuffled_rows,
@@ -62,3 +65,10 @@ def test_cleaning_does_not_hold_an_input_split(spark, one_split_dir):
 
 def test_saving_a_snapshot_does_not_hold_an_input_split(spark, one_split_dir):
     assert task_megabytes(spark, storage.parquet_snapshot, one_split_dir) < 14
+
+
+def test_events_are_not_copied_for_every_dimension(spark):
+    summary = dimension_summary(cleaned_of(spark, [event(), event(None, user_id=7)]), ["brand", "hour_of_day"])
+    assert not [step for step in final_plan(summary).splitlines() if "Generate" in step and "user_id" in step]
+    users = rows_of(summary.select("dimension", "label", "users"))
+    assert users == [("all", "all", 2), ("brand", "acme", 2), ("hour_of_day", "12", 1)]
