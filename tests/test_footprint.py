@@ -8,7 +8,7 @@ from shopmetrics.jobs.silver import replace_silver
 from shopmetrics.models.recommendations import product_recommendations
 from shopmetrics.operators.cleaning import new_events
 from shopmetrics.operators.dimensions import dimension_summary
-from shopmetrics.plans import layers, steps, storage
+from shopmetrics.plans import layers, prices, steps, storage
 from shopmetrics.session import temporary_settings
 from tests.support import (
     cleaned_of,
@@ -72,3 +72,7 @@ def test_events_are_not_copied_for_every_dimension(spark):
     assert not [step for step in final_plan(summary).splitlines() if "Generate" in step and "user_id" in step]
     users = rows_of(summary.select("dimension", "label", "users"))
     assert users == [("all", "all", 2), ("brand", "acme", 2), ("hour_of_day", "12", 1)]
+
+
+def test_trimming_prices_does_not_hold_an_input_split(spark, one_split_dir):
+    assert task_megabytes(spark, prices.trim_above_quantile, one_split_dir) < 14
