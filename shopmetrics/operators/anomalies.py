@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from shopmetrics.functions.events import CART, PURCHASE, sums
 from shopmetrics.functions.times import HOUR, seconds_between, time_slot
-from shopmetrics.operators.joins import attach
+from shopmetrics.operators.joins import attach, broadcast_if_small, lookup
+from shopmetrics.workspace import checkpoint
 
 
 def feed_gaps(silver: DataFrame, min_seconds: int = 3 * HOUR) -> DataFrame:
@@ -31,18 +32,25 @@ def suspected_crawlers(silver: DataFrame, min_products: int = 25, min_pace: floa
     ``min_pace`` or more for each minute with an event. People dwell and come back to what they have seen, so even
     in their longest sittings they stay below one a minute. Session tokens are ignored, as a crawler can change
     them at will. The verdict on a user does not depend on the other users.
+
+    Plain counts first clear everyone who shops or has too few events on every date. Different products and
+    minutes, which take memory for each one, are counted only for the rest.
     """
     days = silver.groupBy("user_id", "event_date").agg(
         F.count("*").alias("events"),
         F.count_if(F.col("event_type").isin(CART, PURCHASE)).alias("shopping_events"),
+    )
+    users = days.groupBy("user_id").agg(
+        *sums("events", "shopping_events"), F.count("*").alias("active_days"), F.max("events").alias("busiest_day")
+    )
+    suspects = checkpoint(users.where((F.col("shopping_events") == 0) & (F.col("busiest_day") >= min_products)))
+    their_events = lookup(silver, broadcast_if_small(suspects.select("user_id")), ["user_id"], "semi")
+    their_days = their_events.groupBy("user_id", "event_date").agg(
         F.count_distinct("product_id").alias("products"),
         F.count_distinct(time_slot(F.col("event_time"), 60)).alias("minutes"),
     )
     is_sweep = (F.col("products") >= min_products) & (F.col("products") >= min_pace * F.col("minutes"))
-    users = days.groupBy("user_id").agg(
-        *sums("events", "shopping_events"), F.count("*").alias("active_days"), F.bool_or(is_sweep).alias("sweeps")
-    )
-    crawlers = users.where(F.col("sweeps") & (F.col("shopping_events") == 0))
+    crawlers = lookup(suspects, their_days.where(is_sweep), ["user_id"], "semi")
     return attach(crawlers, silver.agg(F.count("*").alias("all_events"))).select(
         "user_id", "events", "active_days", (F.col("events") / F.col("all_events")).alias("traffic_share")
     )

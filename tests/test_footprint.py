@@ -6,6 +6,7 @@ from shopmetrics.jobs.gold import rebuild_gold
 from shopmetrics.jobs.purge import purge_crawlers
 from shopmetrics.jobs.silver import replace_silver
 from shopmetrics.models.recommendations import product_recommendations
+from shopmetrics.operators.anomalies import suspected_crawlers
 from shopmetrics.operators.cleaning import new_events
 from shopmetrics.operators.dimensions import dimension_summary
 from shopmetrics.plans import layers, prices, steps, storage
@@ -76,3 +77,11 @@ def test_events_are_not_copied_for_every_dimension(spark):
 
 def test_trimming_prices_does_not_hold_an_input_split(spark, one_split_dir):
     assert task_megabytes(spark, prices.trim_above_quantile, one_split_dir) < 14
+
+
+def test_the_products_of_a_shopper_are_not_listed_in_the_search_for_crawlers(spark):
+    shopper = [event(product_id=product) for product in range(3_000)] + [event(event_type="cart")]
+    silver = silver_of(spark, shopper + [event(user_id=9, product_id=product) for product in range(25)])
+    found = []
+    assert shuffled_rows(spark, lambda: found.extend(rows_of(suspected_crawlers(silver)))) < 200
+    assert found == [(9, 25, 1, 25 / 3_026)]
