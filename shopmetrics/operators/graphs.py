@@ -1,5 +1,7 @@
 """Iterative graph algorithms as joins and aggregations, with checkpoints on shared storage."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,8 @@ from shopmetrics.workspace import checkpoint
 
 _STEPS_PER_CHECKPOINT = 6
 _EDGES_PER_SALT = 4_096
+# Weighted steps do most against errors that a plain step shrinks to this share of the damping, or less.
+_WEIGHTED_RANGE = 0.75
 
 
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
@@ -17,33 +21,47 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
     ``edges`` has ``source``, ``target`` and a positive ``weight``; a row with a null source only
     declares its target. A node without edges out passes its score to all nodes alike. Iteration
     stops once a step changes no score by more than ``tolerance`` of itself.
+
+    Steps are lengthened or shortened by Chebyshev weights, which leads to the same limit sooner. One-way
+    circuits can defeat that, so the weights are given up once they do worse than the damping alone would.
     """
     if not 0 <= damping < 1:
         raise ValueError(f"The damping must be at least 0 and below 1, got {damping}.")
     links = placed_links(edges)
     scores = links.where(F.col("chance").isNull()).select("source", "salts", F.lit(1.0).alias("score"))
     jump, score = 1 - damping, F.col("score")
+    weights, last_change = _chebyshev_weights(_WEIGHTED_RANGE * damping, _STEPS_PER_CHECKPOINT - 1), math.inf
     while True:
         # The fixed point only scales with the inflow from random jumps. So that inflow can stay
         # constant between checkpoints, and several steps run as one query.
-        for _ in range(_STEPS_PER_CHECKPOINT):
-            scores = pass_on_scores(links, scores, jump, damping)
-        scores = checkpoint(scores)
+        for weight in weights:
+            weighted = weight * score + (1 - weight) * F.col("previous")
+            scores = pass_on_scores(links, scores, jump, damping).withColumn("score", weighted)
+        scores = checkpoint(pass_on_scores(links, scores, jump, damping))
         total, jump, change = scores.agg(
             F.sum(score),
             F.avg(F.when(F.col("salts") == 0, score).otherwise((1 - damping) * score)),
-            F.max(F.abs(score - F.col("previous")) / score),
+            F.max(F.when(score != 0, F.abs((score - F.col("previous")) / score)).otherwise(math.inf)),
         ).first()
         if total is None or change <= tolerance:
             return scores.select(F.col("source").alias("node"), (score / (total or 1.0)).alias("score"))
+        if change > last_change * damping**_STEPS_PER_CHECKPOINT:
+            weights = [1.0] * len(weights)
+        last_change = change
+
+
+def _chebyshev_weights(reach: float, steps: int) -> list[float]:
+    """The step lengths that best shrink the error along all eigenvalues from ``-reach`` to ``reach``."""
+    return [1 / (1 - reach * math.cos(math.pi * (step + 0.5) / steps)) for step in range(steps)]
 
 
 def placed_links(edges: DataFrame) -> DataFrame:
-    """Every edge with the ``chance`` of following it, stored partitioned and sorted by ``source`` and ``salt``.
+    """Lists of each edge's ``target`` and ``chance``, stored partitioned and sorted by ``source`` and ``salt``.
 
-    Spark remembers that layout, so no step moves an edge again. A source's edges are split over as many ``salts``
-    as it needs. Every node also gets a loop without a chance, which keeps it in the iteration if nothing points
-    at it, and carries its previous score and its number of salts along.
+    Spark remembers that layout, so no step moves an edge again, and a step reads and joins a row per list instead
+    of one per edge. A source's edges are split over as many ``salts`` as keep its lists short. Every node also
+    gets a loop without a chance, which keeps it in the iteration if nothing points at it, and carries its
+    previous score and its number of salts along.
     """
     edges = checkpoint(edges)
     real = edges.where(F.col("source").isNotNull())
@@ -51,10 +69,16 @@ def placed_links(edges: DataFrame) -> DataFrame:
     nodes = ends.groupBy("source").agg(
         F.sum("weight").alias("total"), F.ceil(F.count("weight") / _EDGES_PER_SALT).alias("salts")
     )
-    loops = nodes.select("source", F.lit(0).alias("salt"), F.col("source").alias("target"), "salts")
+    loops = nodes.select("source", F.lit(0).alias("salt"), F.array("source").alias("target"), "salts")
     salt, chance = F.pmod(F.xxhash64("target"), "salts"), F.col("weight") / F.col("total")
     chances = lookup(real, nodes, ["source"]).select("source", salt.alias("salt"), "target", chance.alias("chance"))
-    links = checkpoint(chances.unionByName(loops, allowMissingColumns=True))
+    lists = (
+        chances.repartition("source", "salt")
+        .groupBy("source", "salt")
+        .agg(F.collect_list(F.struct("target", "chance")).alias("edges"))
+        .select("source", "salt", "edges.target", "edges.chance")
+    )
+    links = checkpoint(lists.unionByName(loops, allowMissingColumns=True))
     # A checkpoint of an adaptive plan would forget how its rows are partitioned.
     with temporary_settings(edges.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
         return checkpoint(spread(links, "source", "salt").sortWithinPartitions("source", "salt"))
@@ -63,7 +87,11 @@ def placed_links(edges: DataFrame) -> DataFrame:
 def pass_on_scores(links: DataFrame, scores: DataFrame, jump: float, damping: float) -> DataFrame:
     """One step of PageRank: send each score to its :func:`placed_links`, and add up what every node receives."""
     salt, score = F.explode(F.sequence(F.lit(0), F.greatest(F.col("salts") - 1, F.lit(0)))), F.col("score")
-    sent = links.join(scores.select("source", salt.alias("salt"), score), ["source", "salt"])
+    sent = (
+        links.join(scores.select("source", salt.alias("salt"), score), ["source", "salt"])
+        .select("salts", "chance", score, F.posexplode_outer("target").alias("position", "target"))
+        .withColumn("chance", F.get("chance", "position"))
+    )
     return sent.groupBy(F.col("target").alias("source")).agg(
         (jump + damping * F.coalesce(F.sum(F.col("chance") * score), F.lit(0.0))).alias("score"),
         F.max(F.when(F.col("chance").isNull(), score)).alias("previous"),

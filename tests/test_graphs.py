@@ -7,10 +7,11 @@ from itertools import pairwise
 import numpy as np
 import pytest
 
+from shopmetrics.operators import graphs
 from shopmetrics.operators.graphs import connected_components, page_rank
 from shopmetrics.plans.inputs import SILVER_SQL
 from shopmetrics.plans.sessions import product_navigation_rank
-from tests.support import rows_of, run_sql, table
+from tests.support import fail_on_call, rows_of, run_sql, table
 
 
 def solved_page_rank(nodes, moves, damping=0.85):
@@ -42,6 +43,26 @@ def test_dead_ends_and_lone_nodes_pass_their_score_to_all(spark):
     assert dict(rows_of(page_rank(edges))) == pytest.approx(expected, rel=1e-7)
 
 
+def test_a_step_reads_one_row_for_all_edges_of_a_small_source(spark):
+    edges = spark.range(1_000).selectExpr("id % 10 AS source", "id AS target", "1 AS weight")
+    assert graphs.placed_links(edges).where("chance IS NOT NULL").count() == 10
+
+
+def test_weighted_steps_reach_the_limit_sooner(spark, monkeypatch):
+    weighted = [(1, 1, 9), (1, 2, 1), (2, 1, 2), (2, 2, 8)]
+    steps = fail_on_call(monkeypatch, graphs, "pass_on_scores")
+    scores = page_rank(table(spark, weighted, "source long, target long, weight long"))
+    expected = solved_page_rank([1, 2], [edge[:2] for edge in weighted for _ in range(edge[2])])
+    assert dict(rows_of(scores)) == pytest.approx(expected, rel=1e-7)
+    assert len(steps) <= 30
+
+
+def test_a_one_way_circuit_that_defeats_weighted_steps_still_converges(spark):
+    moves = list(pairwise([0, 1, 2, 3, 4, 1]))
+    edges = table(spark, [(*move, 1) for move in moves], "source long, target long, weight long")
+    assert dict(rows_of(page_rank(edges))) == pytest.approx(solved_page_rank(range(5), moves), rel=1e-7)
+
+
 def test_components_of_a_long_chain_a_star_and_a_pair(spark):
     chain = random.Random(0).sample(range(200), 200)
     star = [(1_999, leaf) for leaf in range(1_000, 1_500)]
