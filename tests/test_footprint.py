@@ -9,7 +9,7 @@ from shopmetrics.models.recommendations import product_recommendations
 from shopmetrics.operators.anomalies import suspected_crawlers
 from shopmetrics.operators.cleaning import new_events
 from shopmetrics.operators.dimensions import dimension_summary
-from shopmetrics.plans import layers, prices, steps, storage
+from shopmetrics.plans import layers, prices, sessions, steps, storage
 from shopmetrics.session import temporary_settings
 from tests.support import (
     cleaned_of,
@@ -85,3 +85,8 @@ def test_the_products_of_a_shopper_are_not_listed_in_the_search_for_crawlers(spa
     found = []
     assert shuffled_rows(spark, lambda: found.extend(rows_of(suspected_crawlers(silver)))) < 200
     assert found == [(9, 25, 1, 25 / 3_026)]
+
+
+def test_a_session_is_summed_up_in_the_task_that_cleaned_it(spark, one_split_dir):
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert shuffled_rows(spark, sessions.session_summary(spark, one_split_dir).collect) < 200_000
