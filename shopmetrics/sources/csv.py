@@ -106,9 +106,9 @@ def csv_stream(spark: SparkSession, folder: str, max_files_per_batch: int | None
     return with_parsed_numbers(reader.csv(folder))
 
 
-def csv_export(events: DataFrame, path: str, records_per_part: int = 1_000_000) -> None:
+def csv_export(events: DataFrame, path: str, records_per_part: int = 1_000_000, compression: str = "none") -> None:
     """Write events as a new folder of CSV parts, each small enough for one task of a multiline read."""
-    events.write.options(**_DIALECT, maxRecordsPerFile=records_per_part).csv(path)
+    events.write.options(**_DIALECT, maxRecordsPerFile=records_per_part, compression=compression).csv(path)
 
 
 def _files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
