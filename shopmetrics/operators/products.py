@@ -19,6 +19,7 @@ from shopmetrics.functions.events import (
 )
 from shopmetrics.functions.times import month_start
 from shopmetrics.operators.cleaning import drop_missing_keys
+from shopmetrics.operators.joins import spread
 from shopmetrics.operators.ordering import running_totals, top_k, top_k_per_group
 
 # A product gets the first class whose percentage of revenue the better products have not reached.
@@ -70,13 +71,14 @@ def product_price_history(silver: DataFrame) -> DataFrame:
     )
 
     is_settled = previous.isNotNull() & end.isNotNull()
-    product = Window.partitionBy("product_id")
-    later_periods = product.orderBy(start.desc()).rowsBetween(Window.unboundedPreceding, -1)
+    # Both windows run in the same direction, so that they share one sort.
+    latest_first = Window.partitionBy("product_id").orderBy(start.desc())
+    later_periods = latest_first.rowsBetween(Window.unboundedPreceding, -1)
     # Where a day opens at the price of the day before, the next change comes when that period ends.
     next_change = F.min(F.when(is_change, start).otherwise(end)).over(later_periods)
     linked = (
-        daily.where(~is_settled)
-        .withColumn("previous", F.coalesce(previous, F.lag(price).over(product.orderBy(start))))
+        spread(daily.where(~is_settled), "product_id")
+        .withColumn("previous", F.coalesce(previous, F.lead(price).over(latest_first)))
         .withColumn("valid_to", F.coalesce(end, next_change))
         .where(is_change)
     )

@@ -1,5 +1,6 @@
 """How much the jobs shuffle, and how much one task holds in memory."""
 
+import re
 from datetime import date
 
 from shopmetrics.jobs.gold import rebuild_gold
@@ -9,7 +10,7 @@ from shopmetrics.models.recommendations import product_recommendations
 from shopmetrics.operators.anomalies import suspected_crawlers
 from shopmetrics.operators.cleaning import new_events
 from shopmetrics.operators.dimensions import dimension_summary
-from shopmetrics.plans import layers, prices, sessions, steps, storage
+from shopmetrics.plans import layers, prices, products, sessions, steps, storage
 from shopmetrics.session import temporary_settings
 from tests.support import (
     cleaned_of,
@@ -90,3 +91,9 @@ def test_the_products_of_a_shopper_are_not_listed_in_the_search_for_crawlers(spa
 def test_a_session_is_summed_up_in_the_task_that_cleaned_it(spark, one_split_dir):
     with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         assert shuffled_rows(spark, sessions.session_summary(spark, one_split_dir).collect) < 200_000
+
+
+def test_price_periods_are_linked_with_one_sort_in_tasks_that_are_not_merged(spark, odd_dir):
+    plan = final_plan(products.product_price_history(spark, odd_dir))
+    assert len(re.findall(r"Sort \[product_id#\d+L ASC NULLS FIRST, valid_from", plan)) == 1
+    assert re.search(r"hashpartitioning\(product_id#\d+L, 8\), REPARTITION_BY_NUM", plan)
