@@ -6,7 +6,10 @@ from pyspark.sql import functions as F
 from shopmetrics.functions.events import CART, PURCHASE, finite_price, is_type
 from shopmetrics.functions.times import DAY, seconds_between
 from shopmetrics.operators.cleaning import drop_missing_keys
-from shopmetrics.operators.joins import attach
+from shopmetrics.operators.joins import attach, spread_by_size
+
+# A logged cart is stored in about ten bytes, and is held twice in memory: grouped, and then sorted.
+_LOG_WEIGHT = 8
 
 
 def unbought_carts(silver: DataFrame) -> DataFrame:
@@ -19,15 +22,19 @@ def carts_without_purchase(silver: DataFrame) -> DataFrame:
 
     Those hours lie within two dates, so only two purchases can decide: the last one on the cart's
     date and the first one on the next. That replaces a range join by one more row per user, product and date.
-    Carts are first reduced to one row per second, which bounds the rows of any such key.
+    Carts are first reduced to one row per second, which bounds the rows of any such key. Both steps follow one
+    shuffle, since grouping before it would hold all carts of an input split in memory.
     """
     keys = ["user_id", "product_id", "event_date"]
     time, carted_at, days_later = F.col("event_time"), F.col("carted_at"), F.col("days_later")
-    moments = (
+    entries = (
         drop_missing_keys(silver, ["product_id"])
         .where(is_type(CART) | is_type(PURCHASE))
         .withColumn("days_later", F.explode_outer(F.when(is_type(PURCHASE), F.lit([0, 1]))))
         .withColumn("event_date", F.date_sub("event_date", F.zeroifnull(days_later)))
+    )
+    moments = (
+        spread_by_size(entries, *keys, weight=_LOG_WEIGHT)
         .groupBy(*keys, F.when(is_type(CART), time).alias("carted_at"))
         .agg(
             F.max(finite_price()).alias("price"),

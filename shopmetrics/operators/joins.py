@@ -1,13 +1,21 @@
 """Joins that stay parallel when one key holds a large share of the rows."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopmetrics.sources.files import stored_bytes
+
 _TILE_SIDE = 256
 # The most rows of keys or ids that are sent to every executor.
 MAX_BROADCAST_ROWS = 500_000
+# The usual and the largest share of the input files for one task. In memory, events take about 20 times as much.
+_USUAL_TASK_BYTES = 8 << 20
+_MAX_TASK_BYTES = 32 << 20
+# With more partitions than this, Spark by default buffers the rows of a task before it writes them to a shuffle.
+_UNBUFFERED_PARTITIONS = 200
 
 
 def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -53,6 +61,19 @@ def spread(rows: DataFrame, *keys: str, groups: int | None = None) -> DataFrame:
     return rows.repartition(min(partitions, 4 * groups) if groups else partitions, *keys)
 
 
+def spread_by_size(rows: DataFrame, *keys: Column | str, weight: int = 1) -> DataFrame:
+    """Shuffle by keys ahead of work that holds its rows in memory: more input makes more tasks, not larger ones.
+
+    Adaptive execution can only merge partitions, and goes by their compressed size. So their number follows the size
+    of the files behind the rows. Rows from small files, or from none, are left to the session's settings.
+    ``weight`` says how many times as much memory a stored byte takes in this work as in comparing whole events.
+    """
+    spark, size = rows.sparkSession, weight * stored_bytes(rows)
+    needed = max(min(math.ceil(size / _USUAL_TASK_BYTES), _UNBUFFERED_PARTITIONS), math.ceil(size / _MAX_TASK_BYTES))
+    assured = min(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return rows.repartition(needed, *keys) if needed > assured else rows.repartition(*keys)
+
+
 def tiled_join(ones: DataFrame, others: DataFrame, keys: Sequence[str], member: str) -> DataFrame:
     """Match the rows of two tables that agree on ``keys``, as the structs ``one`` and ``other``.
 

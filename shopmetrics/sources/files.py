@@ -1,10 +1,12 @@
 """Folder listings and small marker files, on any file system that Spark can reach."""
 
 import re
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _FIRST_LINE_BYTES = 1 << 16
+_MEASURED_FILES = 64
 
 
 def _locate(spark: SparkSession, path: str):
@@ -40,6 +42,17 @@ def entries(spark: SparkSession, path: str) -> list[str]:
     return _visible_names(file_system.globStatus(location))
 
 
+def stored_bytes(rows: DataFrame) -> int:
+    """About how large the files are from which rows are read; 0 without files, and for a stream.
+
+    Asking for a size is a remote call, so of many files only some, evenly spaced, are measured.
+    """
+    paths = [] if rows.isStreaming else sorted(rows.inputFiles())
+    measured = [_locate(rows.sparkSession, unquote(path)) for path in paths[:: len(paths) // _MEASURED_FILES + 1]]
+    sizes = [file_system.getFileStatus(location).getLen() for file_system, location in measured]
+    return sum(sizes) * len(paths) // len(sizes) if sizes else 0
+
+
 def any_file(spark: SparkSession, folder: str) -> str | None:
     """The path of one of a folder's files, without listing them all; none if it has no file."""
     file_system, location = _locate(spark, folder)

@@ -8,10 +8,12 @@ from shopmetrics.jobs.purge import purge_crawlers
 from shopmetrics.jobs.silver import replace_silver
 from shopmetrics.models.recommendations import product_recommendations
 from shopmetrics.operators.anomalies import suspected_crawlers
+from shopmetrics.operators.carts import carts_without_purchase
 from shopmetrics.operators.cleaning import new_events
 from shopmetrics.operators.dimensions import dimension_summary
 from shopmetrics.plans import layers, prices, products, sessions, steps, storage
 from shopmetrics.session import temporary_settings
+from shopmetrics.sources.files import stored_bytes
 from tests.support import (
     cleaned_of,
     event,
@@ -21,6 +23,7 @@ from tests.support import (
     shuffled_rows,
     silver_of,
     task_megabytes,
+    write_parquet,
 )
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -97,3 +100,20 @@ def test_price_periods_are_linked_with_one_sort_in_tasks_that_are_not_merged(spa
     plan = final_plan(products.product_price_history(spark, odd_dir))
     assert len(re.findall(r"Sort \[product_id#\d+L ASC NULLS FIRST, valid_from", plan)) == 1
     assert re.search(r"hashpartitioning\(product_id#\d+L, 8\), REPARTITION_BY_NUM", plan)
+
+
+def test_settling_carts_does_not_hold_a_split_of_their_log(spark):
+    log = spark.range(0, 300_000, 1, 1).selectExpr(
+        *("id AS user_id", "id AS product_id", "'cart' AS event_type", "10D AS price"),
+        *("timestamp_seconds(0) AS event_time", "DATE '1970-01-01' AS event_date"),
+    )
+    assert task_megabytes(spark, lambda *_: carts_without_purchase(log), "") < 20
+
+
+def test_the_size_of_the_input_is_found_under_any_name_and_for_many_files(spark, tmp_path):
+    folder = tmp_path / "50% off + more"
+    for number in range(100):
+        write_parquet(folder / f"{number}.parquet", [event()])
+    rows = spark.read.parquet(str(folder))
+    assert stored_bytes(rows) == sum(part.stat().st_size for part in folder.iterdir())
+    assert stored_bytes(spark.readStream.schema(rows.schema).parquet(str(folder))) == stored_bytes(spark.range(3)) == 0
