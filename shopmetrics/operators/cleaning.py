@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from shopmetrics.functions import times
 from shopmetrics.functions.events import UNKNOWN, id_to_string, main_category
 from shopmetrics.functions.fields import parse_decimal, parse_integer
-from shopmetrics.operators.joins import broadcast_if_small, lookup
+from shopmetrics.operators.joins import broadcast_if_small, lookup, spread_by_size
 from shopmetrics.schemas import EVENT_COLUMNS, ID_COLUMNS, LABEL_COLUMNS
 
 _FINGERPRINT = ["fingerprint_0", "fingerprint_1"]
@@ -180,4 +180,4 @@ def _sitting() -> Column:
 
 def _shuffled_by(rows: DataFrame, key: Column) -> DataFrame:
     """Rows partitioned by a key in a column of its own. A grouping that includes that column needs no shuffle."""
-    return rows.withColumn(_GROUP, key).repartition(_GROUP)
+    return spread_by_size(rows.withColumn(_GROUP, key), _GROUP)

@@ -1,8 +1,11 @@
 """How much the jobs shuffle, and how much one task holds in memory."""
 
+import random
 import re
 from datetime import date
 
+import pytest
+
 from shopmetrics.jobs.gold import rebuild_gold
 from shopmetrics.jobs.purge import purge_crawlers
 from shopmetrics.jobs.silver import replace_silver
@@ -24,9 +27,11 @@ from tests.support import (
     silver_of,
     task_megabytes,
     write_parquet,
+    write_tables,
 )
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+ONE_PARTITION = {"spark.sql.shuffle.partitions": "1"}
 
 
 def test_the_front_places_of_a_shelf_are_not_shuffled_for_every_user(spark):
@@ -117,3 +122,16 @@ def test_the_size_of_the_input_is_found_under_any_name_and_for_many_files(spark,
     rows = spark.read.parquet(str(folder))
     assert stored_bytes(rows) == sum(part.stat().st_size for part in folder.iterdir())
     assert stored_bytes(spark.readStream.schema(rows.schema).parquet(str(folder))) == stored_bytes(spark.range(3)) == 0
+
+
+@pytest.fixture(scope="module")
+def bulky_dir(tmp_path_factory):
+    """40,000 different events whose made-up session tokens take 40 MB, both stored and in memory."""
+    draw = random.Random(1)
+    events = [event(user_session=draw.randbytes(500).hex(), price=float(number % 100)) for number in range(40_000)]
+    return write_tables(tmp_path_factory.mktemp("bulky"), shop_events=events)
+
+
+def test_a_larger_snapshot_is_cleaned_by_more_tasks(spark, bulky_dir):
+    with temporary_settings(spark, ONE_PARTITION):
+        assert task_megabytes(spark, storage.parquet_snapshot, bulky_dir) < 20
