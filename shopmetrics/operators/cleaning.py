@@ -106,7 +106,7 @@ def drop_duplicates(events: DataFrame, together: Column | None = None) -> DataFr
     """
     if together is not None:
         return _shuffled_by(events, together).distinct().drop(_GROUP)
-    return events.repartition(*[events[position] for position in range(len(events.columns))]).distinct()
+    return spread_by_size(events, *[events[position] for position in range(len(events.columns))]).distinct()
 
 
 def with_text_category_id(events: DataFrame) -> DataFrame:

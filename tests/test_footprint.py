@@ -5,6 +5,7 @@ import re
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from shopmetrics.jobs.gold import rebuild_gold
 from shopmetrics.jobs.purge import purge_crawlers
@@ -14,7 +15,7 @@ from shopmetrics.operators.anomalies import suspected_crawlers
 from shopmetrics.operators.carts import carts_without_purchase
 from shopmetrics.operators.cleaning import new_events
 from shopmetrics.operators.dimensions import dimension_summary
-from shopmetrics.plans import layers, prices, products, sessions, steps, storage
+from shopmetrics.plans import inputs, layers, prices, products, sessions, steps, storage
 from shopmetrics.session import temporary_settings
 from shopmetrics.sources.files import stored_bytes
 from tests.support import (
@@ -135,3 +136,11 @@ def bulky_dir(tmp_path_factory):
 def test_a_larger_snapshot_is_cleaned_by_more_tasks(spark, bulky_dir):
     with temporary_settings(spark, ONE_PARTITION):
         assert task_megabytes(spark, storage.parquet_snapshot, bulky_dir) < 20
+
+
+def test_the_prices_of_a_larger_export_are_cleaned_by_more_tasks(spark, bulky_dir):
+    with temporary_settings(spark, ONE_PARTITION):
+        tasks = inputs.cleaned(spark, bulky_dir, "price").groupBy(F.spark_partition_id()).count().collect()
+        assert sum(task["count"] for task in tasks) == 40_000
+        assert max(task["count"] for task in tasks) < 12_000
+        assert task_megabytes(spark, prices.trim_above_quantile, bulky_dir) < 20
