@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shopmetrics.functions.events import PURCHASE, finite_revenue, is_type, sums
 from shopmetrics.functions.times import seconds_between, time_slot
+from shopmetrics.operators.joins import spread_by_size
 
 # A pause of more than this many seconds starts a new visit.
 IDLE_SECONDS = 1_800
@@ -32,7 +33,8 @@ def join_pieces(pieces: DataFrame, idle_seconds: int = IDLE_SECONDS) -> DataFram
     active_until = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     continues = seconds_between(active_until, F.col("started_at")) <= idle_seconds
     return (
-        pieces.withColumn("opens", F.when(continues, None).otherwise(F.col("started_at")))
+        spread_by_size(pieces, "user_id")
+        .withColumn("opens", F.when(continues, None).otherwise(F.col("started_at")))
         .withColumn("started_at", F.max("opens").over(in_order))
         .groupBy("user_id", "started_at")
         .agg(F.max("ended_at").alias("ended_at"), *sums("events", "purchases", "revenue"))

@@ -15,6 +15,7 @@ from shopmetrics.operators.anomalies import suspected_crawlers
 from shopmetrics.operators.carts import carts_without_purchase
 from shopmetrics.operators.cleaning import new_events
 from shopmetrics.operators.dimensions import dimension_summary
+from shopmetrics.operators.visits import join_pieces
 from shopmetrics.plans import inputs, layers, prices, products, sessions, steps, storage
 from shopmetrics.session import temporary_settings
 from shopmetrics.sources.files import stored_bytes
@@ -144,3 +145,15 @@ def test_the_prices_of_a_larger_export_are_cleaned_by_more_tasks(spark, bulky_di
         assert sum(task["count"] for task in tasks) == 40_000
         assert max(task["count"] for task in tasks) < 12_000
         assert task_megabytes(spark, prices.trim_above_quantile, bulky_dir) < 20
+
+
+def test_more_pieces_of_visits_are_joined_by_more_tasks(spark, tmp_path):
+    pieces = spark.range(600_000).selectExpr(
+        *("id DIV 2 AS user_id", "timestamp_seconds(id) AS started_at", "timestamp_seconds(id) AS ended_at"),
+        *("1L AS events", "0L AS purchases", "0D AS revenue"),
+    )
+    pieces.write.option("parquet.enable.dictionary", False).parquet(f"{tmp_path}/pieces", compression="none")
+    with temporary_settings(spark, ONE_PARTITION):
+        tasks = join_pieces(spark.read.parquet(f"{tmp_path}/pieces")).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(task["count"] for task in tasks) == 300_000
+    assert max(task["count"] for task in tasks) < 110_000
