@@ -3,46 +3,50 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopmetrics.functions.events import VIEW, finite_revenue, is_type, step_counts
+from shopmetrics.functions.events import VIEW, finite_revenue, is_type, step_counts, sums
 from shopmetrics.functions.times import seconds_between, time_slot
 from shopmetrics.operators.cleaning import drop_missing_keys, drop_missing_session
 from shopmetrics.operators.graphs import page_rank
 from shopmetrics.operators.joins import lookup
 from shopmetrics.operators.ordering import top_k_per_group, value_changes
 
+_EVENTS_PER_SLICE = 20_000
+
 
 def session_summary(cleaned: DataFrame) -> DataFrame:
     """Each session's users, span, activity, revenue and first product.
 
-    Sessions are first split by product and by user, which yields both distinct counts and spreads a
-    crawler's session over all tasks.
+    An ordinary session is summed up whole, and crosses the shuffles as one row. A crawler's is cut into slices for
+    many tasks. Each product and each user belongs to one slice, so the slices' distinct counts add up.
     """
-    members = ("product_id", "user_id")
-    totals = ("events", "views", "carts", "purchases", "revenue")
-    parts = (
-        drop_missing_keys(cleaned, ["event_time"])
-        .groupingSets([["user_session", member] for member in members], "user_session", *members)
-        .agg(
-            (F.grouping("user_id") == 0).alias("is_user_row"),
-            F.min("event_time").alias("first"),
-            F.max("event_time").alias("last"),
-            F.count("*").alias("events"),
-            *step_counts(),
-            finite_revenue().alias("revenue"),
-        )
+    timed = drop_missing_keys(cleaned, ["event_time"])
+    sizes = timed.groupBy("user_session").agg(F.ceil(F.count("*") / _EVENTS_PER_SLICE).alias("slices"))
+    events = lookup(timed, F.broadcast(sizes.where(F.col("slices") > 1)), ["user_session"], "left")
+    of_product, of_user = (F.pmod(F.hash(name), F.coalesce("slices", F.lit(1))) for name in ("product_id", "user_id"))
+    # An event counts in its product's slice. If its user belongs to another, that one learns only the user and time.
+    counts_here = F.col("slice") == of_product
+    sliced = events.withColumn("slice", F.explode(F.array_distinct(F.array(of_product, of_user)))).select(
+        *("user_session", "slice", "event_time", "price"),
+        counts_here.alias("counts_here"),
+        *[F.when(counts_here, F.col(name)).alias(name) for name in ("event_type", "product_id")],
+        F.when(F.col("slice") == of_user, F.col("user_id")).alias("user_id"),
+    )
+    slices = sliced.groupBy("user_session", "slice").agg(
+        F.size(F.collect_set("user_id")).alias("users"),
+        F.min("event_time").alias("first"),
+        F.max("event_time").alias("last"),
+        F.count_if("counts_here").alias("events"),
+        *step_counts(),
+        F.size(F.collect_set("product_id")).alias("products"),
+        finite_revenue().alias("revenue"),
+        F.min(F.when(F.col("product_id").isNotNull(), F.struct("event_time", "product_id"))).alias("entry"),
     )
-    entry = F.min(F.when(F.col("product_id").isNotNull(), F.struct("first", "product_id")))
-    sessions = parts.groupBy("user_session").agg(
-        F.count("user_id").alias("users"),
+    return slices.groupBy("user_session").agg(
+        *sums("users"),
         F.min("first").alias("started_at"),
         seconds_between(F.min("first"), F.max("last")).alias("duration_s"),
-        *[F.sum(F.when(F.col("is_user_row"), F.col(name))).alias(name) for name in totals],
-        F.count("product_id").alias("products"),
-        entry["product_id"].alias("entry_product_id"),
-    )
-    return sessions.select(
-        *("user_session", "users", "started_at", "duration_s", "events", "views", "carts", "purchases"),
-        *("products", "revenue", "entry_product_id"),
+        *sums("events", "views", "carts", "purchases", "products", "revenue"),
+        F.min("entry")["product_id"].alias("entry_product_id"),
     )
 
 

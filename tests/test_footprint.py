@@ -20,6 +20,7 @@ from shopmetrics.plans import inputs, layers, prices, products, sessions, steps,
 from shopmetrics.session import temporary_settings
 from shopmetrics.sources.files import stored_bytes
 from tests.support import (
+    assert_matches_sql,
     cleaned_of,
     event,
     final_plan,
@@ -157,3 +158,20 @@ def test_more_pieces_of_visits_are_joined_by_more_tasks(spark, tmp_path):
         tasks = join_pieces(spark.read.parquet(f"{tmp_path}/pieces")).groupBy(F.spark_partition_id()).count().collect()
     assert sum(task["count"] for task in tasks) == 300_000
     assert max(task["count"] for task in tasks) < 110_000
+
+
+def test_a_session_is_not_shuffled_once_for_each_of_its_products(spark, tmp_path):
+    events = [event(user_session=f"s{number // 20}", product_id=number) for number in range(4_000)]
+    summary = sessions.session_summary(spark, write_tables(tmp_path, shop_events=events))
+    assert shuffled_rows(spark, summary.collect) < 1.25 * len(events)
+
+
+def test_the_slices_of_an_endless_session_add_up(spark, tmp_path):
+    crawl = [
+        event(f"2020-04-01 {23 - number % 24:02}:00:00", ("view", "cart", "purchase", None, "view")[number % 5])
+        | {"product_id": number % 997 or None, "user_id": number % 13 or None, "price": float(number)}
+        for number in range(45_000)
+    ]
+    others = [event(user_session="s2", product_id=None, user_id=None), event(None, user_session="s3")]
+    folder = write_tables(tmp_path, shop_events=crawl + crawl[:50] + others)
+    assert_matches_sql(sessions.session_summary(spark, folder), folder, sessions.SESSION_SUMMARY_SQL)
