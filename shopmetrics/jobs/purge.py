@@ -6,18 +6,19 @@ from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shopmetrics.operators.anomalies import suspected_crawlers
 from shopmetrics.operators.gold import GOLD_KEYS, daily_product_metrics, events_per_gold_key
 from shopmetrics.operators.joins import broadcast_if_small, lookup
-from shopmetrics.schemas import TRACED_SILVER
+from shopmetrics.schemas import STAGED_PURGE, TRACED_SILVER
 from shopmetrics.sources import files
 from shopmetrics.sources.parquet import (
     DatedTable,
-    compact_writer,
     distinct_dates,
     gold_table,
     parquet_scan,
+    parquet_split,
     silver_table,
 )
 from shopmetrics.workspace import checkpoint, scratch_folder
@@ -39,12 +40,13 @@ def purge_crawlers(spark: SparkSession, silver_path: str, gold_path: str, quaran
     if files.exists(spark, plan):
         _carry_out(plan, silver, gold, quarantine)
 
-    crawlers = broadcast_if_small(checkpoint(suspected_crawlers(silver.read()).select("user_id")))
-    if dates := distinct_dates(lookup(silver.read(), crawlers, ["user_id"], "semi"), "event_date"):
-        events, staged = silver.read_dates(dates), scratch_folder(spark, "purge")
-        compact_writer(lookup(events, crawlers, ["user_id"], "anti")).parquet(f"{staged}/silver")
-        set_aside = lookup(events, crawlers, ["user_id"], "semi").union(quarantine.read_dates(dates))
-        set_aside.write.parquet(f"{staged}/quarantine")
+    crawlers = checkpoint(suspected_crawlers(silver.read(), with_dates=True).select("user_id", "dates"))
+    if dates := distinct_dates(crawlers.select(F.explode("dates").alias("event_date")), "event_date"):
+        marks = broadcast_if_small(crawlers.select("user_id", F.lit(True).alias("set_aside")))
+        events = lookup(silver.read_dates(dates), marks, ["user_id"], "left").fillna(False, ["set_aside"])
+        earlier = quarantine.read_dates(dates).withColumn("set_aside", F.lit(True))
+        staged = scratch_folder(spark, "purge")
+        parquet_split(events.unionByName(earlier), f"{staged}/events", "set_aside")
         files.write_marker(spark, plan, json.dumps({"staged": staged, "dates": dates}, default=str))
         _carry_out(plan, silver, gold, quarantine)
 
@@ -56,8 +58,9 @@ def _carry_out(plan_path: str, silver: DatedTable, gold: DatedTable, quarantine:
     spark = silver.spark
     plan = json.loads(files.read_marker(spark, plan_path))
     staged, dates = plan["staged"], [date.fromisoformat(text) for text in plan["dates"]]
-    remaining = parquet_scan(spark, f"{staged}/silver", TRACED_SILVER)
-    quarantine.replace_dates(parquet_scan(spark, f"{staged}/quarantine", TRACED_SILVER), dates)
+    events = parquet_scan(spark, f"{staged}/events", STAGED_PURGE)
+    remaining = events.where(~F.col("set_aside")).drop("set_aside")
+    quarantine.replace_dates(events.where("set_aside").drop("set_aside"), dates)
     silver.replace_dates(remaining, dates, rebalance=False)
     gold.replace_dates(daily_product_metrics(remaining), dates)
     files.rename(spark, plan_path, f"{quarantine.path}/_plans/{staged.rpartition('/')[2]}.json")

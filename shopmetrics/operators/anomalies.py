@@ -25,7 +25,9 @@ def feed_gaps(silver: DataFrame, min_seconds: int = 3 * HOUR) -> DataFrame:
     )
 
 
-def suspected_crawlers(silver: DataFrame, min_products: int = 25, min_pace: float = 3.0) -> DataFrame:
+def suspected_crawlers(
+    silver: DataFrame, min_products: int = 25, min_pace: float = 3.0, with_dates: bool = False
+) -> DataFrame:
     """The users who behave like machines, with their share of the traffic.
 
     Such a user never carts or buys, and on some date goes through at least ``min_products`` different products at
@@ -34,7 +36,8 @@ def suspected_crawlers(silver: DataFrame, min_products: int = 25, min_pace: floa
     them at will. The verdict on a user does not depend on the other users.
 
     Plain counts first clear everyone who shops or has too few events on every date. Different products and
-    minutes, which take memory for each one, are counted only for the rest.
+    minutes, which take memory for each one, are counted only for the rest. ``with_dates`` adds the ``dates`` on
+    which each crawler has any event, at no further scan; the calendar bounds their number.
     """
     days = silver.groupBy("user_id", "event_date").agg(
         F.count("*").alias("events"),
@@ -50,7 +53,11 @@ def suspected_crawlers(silver: DataFrame, min_products: int = 25, min_pace: floa
         F.count_distinct(time_slot(F.col("event_time"), 60)).alias("minutes"),
     )
     is_sweep = (F.col("products") >= min_products) & (F.col("products") >= min_pace * F.col("minutes"))
-    crawlers = lookup(suspects, their_days.where(is_sweep), ["user_id"], "semi")
+    verdicts = their_days.groupBy("user_id").agg(
+        F.bool_or(is_sweep).alias("is_crawler"), F.collect_list("event_date").alias("dates")
+    )
+    crawlers = lookup(suspects, verdicts.where("is_crawler"), ["user_id"])
+    share = (F.col("events") / F.col("all_events")).alias("traffic_share")
     return attach(crawlers, silver.agg(F.count("*").alias("all_events"))).select(
-        "user_id", "events", "active_days", (F.col("events") / F.col("all_events")).alias("traffic_share")
+        "user_id", "events", "active_days", share, *(["dates"] if with_dates else [])
     )

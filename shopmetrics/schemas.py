@@ -6,6 +6,7 @@ a single bad value.
 
 from pyspark.sql.types import (
     BinaryType,
+    BooleanType,
     DataType,
     DateType,
     DoubleType,
@@ -43,6 +44,8 @@ LABEL_COLUMNS = ("category_code", "brand")
 SILVER = _table(RAW_EVENTS, event_time=TimestampType(), arrived_at=TimestampType(), event_date=DateType())
 # Silver that was loaded from CSV also holds the file of each event, which jobs have no need to read.
 TRACED_SILVER = _table(SILVER, file_name=StringType())
+# The events of the dates that a purge rewrites; set_aside marks those that belong in the quarantine.
+STAGED_PURGE = _table(TRACED_SILVER, set_aside=BooleanType())
 
 CLEANED = _table(RAW_EVENTS, event_time=TimestampType(), category_id=StringType())
 SNAPSHOT = _table(

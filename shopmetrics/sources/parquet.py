@@ -16,7 +16,7 @@ from shopmetrics.literals import literal_table
 from shopmetrics.session import is_set, temporary_settings
 from shopmetrics.sources import files
 
-# A task keeps a file open for each of its dates, and sorts its rows only if it meets more dates than this.
+# A task keeps a file open for each of its folders, and sorts its rows only if it meets more folders than this.
 _UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "64"}
 
 
@@ -45,6 +45,12 @@ def parquet_overwrite(rows: DataFrame, path: str) -> None:
     rows.write.mode("overwrite").parquet(path)
 
 
+def parquet_split(rows: DataFrame, path: str, column: str) -> None:
+    """Write a new table with a folder for each of a column's few values, without shuffling or sorting the rows."""
+    with temporary_settings(rows.sparkSession, _UNSORTED_WRITES):
+        compact_writer(rows).partitionBy(column).parquet(path)
+
+
 def parquet_snapshot(rows: DataFrame, prefix: str) -> tuple[str, int]:
     """Save rows as ``<prefix>-cleaned-<row count>.parquet``; return that path and the count.
 

@@ -176,6 +176,11 @@ def shuffled_rows(spark: SparkSession, work: Callable[[], object]) -> int:
     return sum(task_figures(spark, work, "Shuffle Records Written"))
 
 
+def rows_read(spark: SparkSession, work: Callable[[], object]) -> int:
+    """How many rows tasks read from storage while some work is done."""
+    return sum(task_figures(spark, work, "Records Read"))
+
+
 def task_megabytes(spark: SparkSession, query: Callable[[SparkSession, str], DataFrame], data_dir: str) -> float:
     """The most memory that one task of a query takes, if shuffle partitions are too large to be merged."""
 

@@ -26,6 +26,7 @@ from tests.support import (
     final_plan,
     frame,
     rows_of,
+    rows_read,
     shuffled_rows,
     silver_of,
     task_megabytes,
@@ -59,6 +60,16 @@ def test_a_purge_does_not_shuffle_the_events_that_stay(spark, tmp_path):
     assert silver.read().count() == 5_000
 
 
+def test_a_purge_reads_silver_only_to_search_it_and_to_split_the_crawled_dates_once(spark, tmp_path):
+    crawled_date = [event()] * 5_000 + [event(user_id=9, product_id=product) for product in range(30)]
+    events = crawled_date + [event("2020-04-02 12:00:00")] * 5_000
+    silver = replace_silver(frame(spark, events), f"{tmp_path}/silver")
+    paths = silver.path, rebuild_gold(silver.read(), f"{tmp_path}/gold").path, f"{tmp_path}/quarantine"
+    search, split, new_silver_and_gold = 2 * len(events), len(crawled_date), 2 * len(crawled_date)
+    assert rows_read(spark, lambda: purge_crawlers(spark, *paths)) <= search + split + new_silver_and_gold
+    assert silver.read().count() == 10_000
+
+
 def test_removing_repeats_does_not_hold_an_input_split(spark, one_split_dir):
     assert task_megabytes(spark, steps.drop_duplicates, one_split_dir) < 14
 

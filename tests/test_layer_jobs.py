@@ -16,6 +16,7 @@ from shopmetrics.jobs.migration import migrate_silver
 from shopmetrics.jobs.purge import purge_crawlers
 from shopmetrics.jobs.quarantine import quarantine_lines
 from shopmetrics.jobs.silver import LoadReport, MalformedTimesError, bronze_to_silver, replace_silver
+from shopmetrics.operators import joins
 from shopmetrics.operators.gold import daily_product_metrics
 from shopmetrics.sources.csv import csv_lines
 from shopmetrics.sources.jdbc import Database
@@ -285,6 +286,30 @@ def test_a_purge_that_was_stopped_moves_each_crawler_event_once(spark, tmp_path,
     assert stored_files(f"{silver.path}/event_date={APRIL_2}") == untouched
 
 
+@pytest.mark.parametrize("broadcast_rows", [0, joins.MAX_BROADCAST_ROWS])
+def test_a_later_purge_adds_odd_and_repeated_events_to_the_quarantine(spark, tmp_path, monkeypatch, broadcast_rows):
+    def crawl(user):
+        blank = dict.fromkeys(schemas.EVENT_COLUMNS) | {"event_time": "1582-10-10 12:00:00 UTC", "user_id": user}
+        odd = event("2020-04-02 08:00:00", "", user_id=user, brand="", price=math.nan)
+        return [event(user_id=user, product_id=product) for product in range(30)] + [blank, odd] * 2
+
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", broadcast_rows)
+    silver = replace_silver(frame(spark, crawl(9)), f"{tmp_path}/silver")
+    gold = gold_jobs.rebuild_gold(silver.read(), f"{tmp_path}/gold")
+    quarantine = silver_table(spark, f"{tmp_path}/quarantine")
+    assert purge_crawlers(spark, silver.path, gold.path, quarantine.path).isEmpty()
+    assert silver.read().isEmpty()
+
+    replace_silver(frame(spark, EVENTS + crawl(8)), silver.path)
+    gold_jobs.rebuild_gold(silver.read(), gold.path)
+    purged = purge_crawlers(spark, silver.path, gold.path, quarantine.path)
+    assert_same_table(purged.drop("removed_events"), daily_product_metrics(silver_of(spark, EVENTS)))
+    assert_same_table(silver.read().drop("arrived_at"), silver_of(spark, EVENTS))
+    assert_same_table(quarantine.read().drop("arrived_at"), silver_of(spark, crawl(9) + crawl(8)))
+    for path in (silver.path, quarantine.path):
+        assert set(spark.read.parquet(path).columns) == set(schemas.TRACED_SILVER.names)
+
+
 def test_reconciliation_finds_stale_and_missing_dates(spark, silver, gold):
     late.merge_late_events(delivery(spark, [event(user_id=5), event("2020-04-09 08:00:00")]), silver.path)
     statuses = late.reconcile_layers(spark, silver.path, gold.path).select("event_date", "status")
