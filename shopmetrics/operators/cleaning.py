Look up only events of stored dates in stream_clean_events

Symptom: The cleaned stream cached every batch and went over it three or four times in search of stored copies, even when the table was empty or lacked the events' dates.
Evidence: On 4.2 million events stream_clean_events ran 26 stages with 7 scans of a cached batch, and shuffled 573 MB, of which 45 MB were the batch's hashes and the stored rows joined to them.
Fix: Only events of dates that the table holds are hashed and looked up, so a batch for an empty table is read once and not cached. A batch whose dates are all stored does the same work as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1384 -> 1029 s, shuffle 5.42 -> 5.21 GB, spill 0.00 -> 0.00 GB, read 10.00 -> 7.31 GB, longest task 21 -> 13 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 7225 -> 5257 s, shuffle 32.98 -> 31.71 GB, spill 16.20 -> 16.20 GB, read 59.19 -> 43.56 GB, longest task 41 -> 54 s, peak JVM execution memory of a task 2248 -> 2248 MB; with hot keys, at 1 GB of input CPU 1392 -> 1337 s, shuffle 5.52 -> 5.31 GB, spill 0.00 -> 0.00 GB, read 9.92 -> 7.25 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -141,16 +141,19 @@ def cleaned_columns(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
     return drop_duplicates(events.select(*_FINGERPRINT, *columns)).select(*columns)
 
 
-def new_events(events: DataFrame, stored: DataFrame) -> DataFrame:
+def new_events(events: DataFrame, stored: DataFrame, may_be_stored: Column | None = None) -> DataFrame:
     """One copy of each event that ``stored`` lacks. ``events`` is read several times, so it should be kept.
 
     A hash picks out the few stored events that may be equal, and those are compared in all nine columns. Unless
     the events are very many, their hashes are broadcast, and the other stored events are never shuffled.
     One shuffle brings an event together with both its copies and its stored original. Of any further column,
     the smallest value among the copies is kept.
+
+    If only the events that meet a condition ``may_be_stored``, the others are not looked for.
     """
     mark = fingerprint(EVENT_COLUMNS)[0]
-    wanted = broadcast_if_small(events.select(mark))
+    candidates = events if may_be_stored is None else events.where(may_be_stored)
+    wanted = broadcast_if_small(candidates.select(mark))
     alike = lookup(stored.select(*EVENT_COLUMNS, mark), wanted, _FINGERPRINT[:1], "semi").select(*EVENT_COLUMNS)
     both = events.unionByName(alike.withColumn("_stored", F.lit(True)), allowMissingColumns=True)
     smallest = [F.min(name).alias(name) for name in both.drop(*EVENT_COLUMNS).columns]

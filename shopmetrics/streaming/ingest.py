@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopmetrics import schemas
-from shopmetrics.functions.times import event_date
+from shopmetrics.functions.times import event_date, is_any_date
 from shopmetrics.operators.cleaning import (
     fingerprint,
     new_events,
@@ -41,7 +41,7 @@ def keep_cleaned_events(raw: DataFrame, path: str, run: StreamRun) -> DataFrame:
     """Append each distinct cleaned event of a raw stream to a table, once; return the table.
 
     A copy has the date of its original, so it is recognised there however long after it comes. That also
-    makes a batch that is replayed after a crash harmless.
+    makes a batch that is replayed after a crash harmless. Events of a date that the table lacks are not looked up.
     """
     table = DatedTable(raw.sparkSession, path, schemas.LIVE_CLEANED, "filed_under")
     bucket = F.pmod(fingerprint(schemas.EVENT_COLUMNS)[0], F.lit(_UNDATED_BUCKETS)).cast("int")
@@ -49,9 +49,13 @@ def keep_cleaned_events(raw: DataFrame, path: str, run: StreamRun) -> DataFrame:
     events = with_text_category_id(standardised_events(raw)).withColumn(table.date_column, filed_under)
 
     def append_new(batch: DataFrame, _number: int) -> None:
-        batch.persist()
+        dates = set(table.dates())
         try:
-            table.append(new_events(batch, table.read_dates(distinct_dates(batch, table.date_column))))
+            # With nothing stored to look up, the batch is read just once and need not be kept.
+            if dates:
+                batch.persist()
+                dates &= set(distinct_dates(batch, table.date_column))
+            table.append(new_events(batch, table.read_dates(dates), is_any_date(table.date_column, dates)))
         finally:
             batch.unpersist()
 

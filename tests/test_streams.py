@@ -1,5 +1,6 @@
 """The streaming jobs end with the batch result, whatever the arrival order, restarts and crashes."""
 
+import math
 import os
 import threading
 import time
@@ -11,6 +12,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from shopmetrics import schemas
+from shopmetrics.operators import joins
 from shopmetrics.operators.carts import unbought_carts
 from shopmetrics.operators.gold import daily_product_metrics
 from shopmetrics.operators.visits import user_visits
@@ -26,6 +28,7 @@ from tests.support import (
     fail_on_call,
     instant,
     rows_of,
+    rows_read,
     shuffled_rows,
     silver_of,
     stored_files,
@@ -136,6 +139,37 @@ def test_copies_are_recognised_across_restarts_and_replays(spark, deliver, monke
     assert_same_table(cleaned, cleaned_of(spark, EVENTS).select(*schemas.EVENT_COLUMNS))
 
 
+def test_a_batch_for_an_empty_cleaned_table_is_read_once(spark, deliver):
+    events = [event(product_id=product) for product in range(50)] * 2
+    assert rows_read(spark, partial(deliver, ingest.keep_cleaned_events, events)) == len(events)
+    assert deliver(ingest.keep_cleaned_events, None).count() == 50
+
+
+def test_a_backlog_looks_up_only_its_events_of_stored_dates(spark, deliver, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 100)
+    stored = [event(product_id=product) for product in range(2_000)]
+    backlog = stored[:10] + [event("2020-04-02 12:00:00", product_id=product) for product in range(2_000)]
+    deliver(ingest.keep_cleaned_events, stored)
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert shuffled_rows(spark, partial(deliver, ingest.keep_cleaned_events, backlog)) < 2.1 * len(backlog)
+    assert deliver(ingest.keep_cleaned_events, None).count() == 4_000
+
+
+def test_odd_events_are_kept_once_whether_their_date_is_stored_or_new(spark, deliver):
+    def odd_events(time):
+        blank = dict.fromkeys(schemas.EVENT_COLUMNS[1:]) | {"user_session": ""}
+        changes = [blank, {"price": math.nan}, {"brand": None}, {"brand": "unknown"}, {"user_session": None}]
+        return [event(time) | change for change in changes] * 2
+
+    first, of_new_date = odd_events("2020-04-01 12:00:00") + odd_events(None), odd_events("1582-10-10 12:00:00")
+    mixed = first + of_new_date + odd_events("2020-04-31 12:00:00") + odd_events("1970-01-02 00:00:00")
+    delivered = []
+    for batch in ([], first, of_new_date, [], mixed):
+        delivered += batch
+        expected = cleaned_of(spark, delivered).select(*schemas.EVENT_COLUMNS)
+        assert_same_table(deliver(ingest.keep_cleaned_events, batch), expected)
+
+
 def test_a_late_event_counts_in_its_own_hour(deliver):
     deliver(metrics.keep_hourly_funnel, [event("2020-04-01 12:59:59"), event("2020-04-30 00:00:00", "cart")])
     late = [event("2020-04-01 12:00:00", "purchase"), event("2020-04-01 13:00:00", "purchase", category_code=None)]
