@@ -33,18 +33,19 @@ class LoadReport:
     """Row counts before and after cleaning.
 
     ``rows_in`` is tallied while the export is read, so work redone after losing an executor can
-    inflate it. ``rows_clean`` is counted in the stored table.
+    inflate it. ``rows_clean`` is counted by the tasks that write the table, and is exact.
     """
 
     rows_in: int
     rows_clean: int
 
 
-def replace_silver(raw: DataFrame, path: str, strict: bool = False) -> DatedTable:
+def replace_silver(raw: DataFrame, path: str, strict: bool = False, written: Observation | None = None) -> DatedTable:
     """Replace the silver table at ``path`` with the raw events that have a user and a valid time.
 
     A ``strict`` load raises :class:`MalformedTimesError` if any time is malformed, before the stored
     table is touched. Missing times are dropped either way. A ``file_name`` column is stored along.
+    ``written`` is told the number of ``rows`` that were stored.
     """
     if strict:
         findings = checkpoint(malformed_times(raw))
@@ -52,7 +53,7 @@ def replace_silver(raw: DataFrame, path: str, strict: bool = False) -> DatedTabl
             raise MalformedTimesError(findings, example.event_time)
     silver = silver_table(raw.sparkSession, path)
     events = silver_events(raw.select(*EVENT_COLUMNS, *{"file_name"}.intersection(raw.columns)))
-    silver.overwrite(events.withColumn("arrived_at", F.lit(None).cast("timestamp")))
+    silver.overwrite(events.withColumn("arrived_at", F.lit(None).cast("timestamp")), written)
     return silver
 
 
@@ -80,9 +81,9 @@ def bronze_to_silver(
     else:
         raw = csv_scan_by_header(session, paths, allow_infinite=True, multiline=multiline)
     log.info("Read %s as %s", input_path, raw.schema.simpleString())
-    tally = Observation()
-    silver = replace_silver(raw if strict else raw.observe(tally, F.count("*").alias("rows")), output_path, strict)
-    rows_clean = silver.read().count()
+    tally, written = Observation(), Observation()
+    replace_silver(raw if strict else raw.observe(tally, F.count("*").alias("rows")), output_path, strict, written)
+    rows_clean = written.get["rows"]
     # Spark discards the tally of a stage that yields no rows.
     rows_in = tally.get["rows"] if rows_clean and not strict else raw.count()
     log.info("Wrote %s: %d rows before cleaning, %d after", output_path, rows_in, rows_clean)

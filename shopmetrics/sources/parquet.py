@@ -6,7 +6,7 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -121,11 +121,16 @@ class DatedTable:
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         return reader.parquet(*map(self._folder, wanted)).select(*self.schema.names)
 
-    def overwrite(self, rows: DataFrame) -> None:
-        """Replace the whole table."""
+    def overwrite(self, rows: DataFrame, written: Observation | None = None) -> None:
+        """Replace the whole table. ``written`` is told the number of ``rows``, which saves reading them back."""
         self._refuse_if_fed_by_stream()
         _refuse_to_replace_other_files(self.spark, self.path, f"{self.date_column}=")
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path)
+        laid_out = self.by_date(rows)
+        if written:
+            # After the last shuffle the count is exact: Spark adds up a final task once, however often it runs.
+            laid_out = laid_out.observe(written, F.count("*").alias("rows"))
+        writer = self._writer(laid_out, rebalance=False)
+        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows and leave the existing files alone."""

@@ -28,6 +28,7 @@ from tests.support import (
     frame,
     instant,
     rows_of,
+    rows_read,
     silver_of,
     stored_files,
     table,
@@ -91,6 +92,24 @@ def test_a_load_without_usable_rows_empties_silver(spark, silver, tmp_path):
     assert bronze_to_silver(spark, write_csv(tmp_path / "bad.csv", [MALFORMED]), silver.path) == LoadReport(1, 0)
 
 
+def test_a_load_counts_its_rows_without_reading_silver_back(spark, export, tmp_path):
+    assert rows_read(spark, lambda: bronze_to_silver(spark, export, f"{tmp_path}/silver")) == len(EVENTS)
+
+
+@pytest.mark.parametrize("strict", [False, True])
+@pytest.mark.parametrize(("records", "kept"), [([], 0), ([event(None), event(user_id=None)], 0), (EVENTS * 100, 500)])
+def test_a_load_reports_as_many_rows_as_it_stored(spark, large_cluster, tmp_path, records, kept, strict):
+    export, silver = write_csv(tmp_path / "export.csv", records), silver_table(spark, f"{tmp_path}/silver")
+    assert bronze_to_silver(spark, export, silver.path, strict) == LoadReport(len(records), kept)
+    assert silver.read().count() == kept
+
+
+def test_a_load_of_a_file_without_a_line_reports_no_rows(spark, silver, tmp_path):
+    (tmp_path / "empty.csv").touch()
+    assert bronze_to_silver(spark, f"{tmp_path}/empty.csv", silver.path) == LoadReport(0, 0)
+    assert silver.read().isEmpty()
+
+
 def test_a_refused_strict_load_leaves_silver_untouched(spark, silver, tmp_path):
     before = stored_files(silver.path)
     with pytest.raises(MalformedTimesError) as refusal:
